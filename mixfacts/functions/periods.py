@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The weeks that start in one semester span at most 189 days, which fit three 64-bit words.
+_WORDS_PER_SEMESTER = 3
+
 
 def week_start(day: Column | str, anchor: str) -> Column:
     """The ``anchor`` weekday on or before the day."""
@@ -39,3 +42,17 @@ def in_semester(day: Column, label: str) -> Column:
     if label.startswith("H1"):
         return day.between(date(year, 1, 1), date(year, 6, 30))
     return day.between(date(year, 7, 1), date(year, 12, 31))
+
+
+def count_days_in_semester(day: str) -> Column:
+    """The exact number of distinct days in a group whose weeks all start in one semester.
+
+    Each day sets one bit, so the count merges before the shuffle; ``count_distinct`` would need
+    a shuffle of its own.
+    """
+    bit = f"pmod(unix_date(`{day}`), {64 * _WORDS_PER_SEMESTER})"
+    words = (
+        f"bit_count(bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)))"
+        for word in range(_WORDS_PER_SEMESTER)
+    )
+    return F.expr(" + ".join(words))

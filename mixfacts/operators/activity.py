@@ -5,7 +5,7 @@ once into *regional sums* that keep what any rule or report could need, unmatche
 keys included, and the rule is chosen and applied on that much smaller table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.columns import (
@@ -20,20 +20,25 @@ from mixfacts.columns import (
     TOUCHPOINT_FACT,
 )
 from mixfacts.functions.numbers import nan_to_null, round_half_even, total
-from mixfacts.operators.frames import all_present, combine, stack
+from mixfacts.operators.frames import all_present, stack
 from mixfacts.operators.geography import attach_links, attach_regions
-from mixfacts.operators.joins import join_summary
-from mixfacts.operators.units import adjusted_value, classify_units
+from mixfacts.operators.units import apply_unit_rule, classify_units
 from mixfacts.rules import Rules
 
 
-def sum_prescriber_activity(feeds: DataFrame, lookup: DataFrame) -> DataFrame:
+def sum_prescriber_activity(
+    feeds: DataFrame, lookup: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Regional sums of named prescriber feeds; a row counts fully in each of its regions."""
-    measures = {"value": total, "pairs": F.sum}
-    rows = feeds.select(*FEED_KEYS, PRESCRIBER, *ACTIVITY_DETAIL, "value", F.lit(1).alias("pairs"))
-    paired = attach_regions(rows, lookup, measures).drop(PRESCRIBER)
-    return combine(paired, measures).withColumns(
-        {"by_market": F.lit(False), "weighted_value": F.lit(None).cast("double")}
+    rows = feeds.select(*FEED_KEYS, PRESCRIBER, *ACTIVITY_DETAIL, "value")
+    return (
+        attach_regions(rows, lookup, census)
+        .groupBy(*FEED_KEYS, *ACTIVITY_KEYS)
+        .agg(
+            total("value").alias("value"),
+            F.count("*").alias("pairs"),
+            F.lit(False).alias("by_market"),
+        )
     )
 
 
@@ -60,17 +65,16 @@ def judged_units(sums: DataFrame) -> DataFrame:
     return judged.select(*FEED_KEYS, "by_market", "unit").distinct()
 
 
-def harmonize(sums: DataFrame, rules: Rules, rule: str | None = None) -> DataFrame:
+def harmonize(sums: DataFrame, rules: Rules, unit_rule: DataFrame | str | None = None) -> DataFrame:
     """Each feed's regional activity under its unit rule, without the rows that lack a key.
 
-    By default each feed's units choose its rule, which reads ``sums`` twice; materialize them
-    first. Naming a ``rule`` for all feeds needs only one read.
+    ``unit_rule`` is one rule's name or a table of each feed's rule. By default the feeds' units
+    choose, which reads ``sums`` twice; materialize them first.
     """
-    complete = sums.where(all_present(*ACTIVITY_KEYS))
-    if rule is not None:
-        return _adjust(complete, F.lit(rule), rules)
-    chosen = classify_units(judged_units(sums), rules).select(*FEED_KEYS, "rule")
-    return _adjust(join_summary(complete, chosen, FEED_KEYS), F.col("rule"), rules)
+    if unit_rule is None:
+        unit_rule = classify_units(judged_units(sums), rules)
+    adjusted = apply_unit_rule(sums.where(all_present(*ACTIVITY_KEYS)), unit_rule, rules)
+    return adjusted.select(*FEED_KEYS, *ACTIVITY_KEYS, "value")
 
 
 def stack_activity(regional: DataFrame, pass_through: DataFrame) -> DataFrame:
@@ -97,7 +101,3 @@ def round_prescriptions(activity: DataFrame, rules: Rules) -> DataFrame:
     return activity.withColumn(
         "value", F.when(is_count, round_half_even("value")).otherwise(F.col("value"))
     )
-
-
-def _adjust(sums: DataFrame, rule: Column, rules: Rules) -> DataFrame:
-    return sums.select(*FEED_KEYS, *ACTIVITY_KEYS, adjusted_value(rule, rules).alias("value"))

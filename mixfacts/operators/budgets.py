@@ -41,6 +41,12 @@ def override_budget(plan: DataFrame, billed: DataFrame, rules: Rules) -> DataFra
     )
 
 
+def unbilled_budget(plan: DataFrame) -> DataFrame:
+    """What `override_budget` gives before anything has been billed."""
+    untouched = {"planned_spend": F.col("total_spend"), "billed_rows": F.lit(0).cast("long")}
+    return plan.withColumns(untouched)
+
+
 def refresh_budget(plan: DataFrame, feed: DataFrame, rules: Rules) -> DataFrame:
     """The semester plan, updated with what the feed billed in the closing semester."""
     return override_budget(plan, closing_spend(feed, rules), rules).select(*plan.columns)

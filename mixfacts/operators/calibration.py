@@ -1,6 +1,7 @@
 """Scaling the feeds that see only part of the market up to the level of trusted sales."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from mixfacts.operators.sales import is_new_channel
 from mixfacts.reporting import describe, logger
 from mixfacts.rules import Rules
 
+_VOLUMES = ("funnel_volume", "sell_out_volume")
+
 
 def calibration_rows(sales: DataFrame, rules: Rules) -> DataFrame:
     """The new prescriptions inside the window on which two sales feeds are compared."""
@@ -19,14 +22,19 @@ def calibration_rows(sales: DataFrame, rules: Rules) -> DataFrame:
     return sales.where(is_new_channel(rules) & in_window)
 
 
-def compare_volumes(sell_out: DataFrame, funnel: DataFrame, *keys: Column | str) -> DataFrame:
-    """Both feeds' volume and their ratio per key; without keys, exactly one row.
+def side_by_side(sell_out: DataFrame, funnel: DataFrame) -> DataFrame:
+    """The lines of both feeds, each with its volume in a column named after the feed.
 
     The feeds are stacked rather than joined, so this also works on two streams.
     """
-    sides = {"funnel_volume": funnel, "sell_out_volume": sell_out}
-    volumes = stack(rows.withColumnRenamed("volume", name) for name, rows in sides.items())
-    return sum_by(volumes, keys, *sides).withColumn("factor", F.try_divide(*sides))
+    feeds = zip(_VOLUMES, (funnel, sell_out))
+    return stack(rows.withColumnRenamed("volume", name) for name, rows in feeds)
+
+
+def compare_volumes(sell_out: DataFrame, funnel: DataFrame, *keys: Column | str) -> DataFrame:
+    """Both feeds' volume and their ratio per key; without keys, exactly one row."""
+    sums = sum_by(side_by_side(sell_out, funnel), keys, *_VOLUMES)
+    return sums.withColumn("factor", F.try_divide(*_VOLUMES))
 
 
 def measure_coverage(sell_out: DataFrame, funnel: DataFrame, rules: Rules) -> DataFrame:
@@ -43,8 +51,12 @@ def require_factor(coverage: DataFrame) -> float:
     return measured.factor
 
 
-def rescale(rows: DataFrame, factor: float, where: Column | None = None) -> DataFrame:
-    """Divide ``value`` and ``volume``, as far as they exist, in the rows that meet ``where``."""
+def rescale(
+    rows: DataFrame,
+    factor: float,
+    where: Column | None = None,
+    measures: Sequence[str] = SALES_MEASURES,
+) -> DataFrame:
+    """Divide the measures, as far as the table has them, in the rows that meet ``where``."""
     divisor = F.lit(factor) if where is None else F.when(where, factor).otherwise(1.0)
-    present = [measure for measure in SALES_MEASURES if measure in rows.columns]
-    return rows.withColumns({measure: F.col(measure) / divisor for measure in present})
+    return rows.withColumns({m: F.col(m) / divisor for m in measures if m in rows.columns})

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.operators.joins import join_summary
-
-_BANDS_PER_DOUBLING = 1024
+from mixfacts.sources.scratch import materialize
 
 
 def with_totals_above(
     histogram: DataFrame, group: str, level: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Add ``<measure>_above`` and ``<measure>_total`` to one row per group and positive level.
+    """Add ``<measure>_above`` and ``<measure>_total`` to a table with one row per group and level.
 
-    "Above" sums the group's rows with a strictly greater level. Levels are cut into narrow
-    logarithmic bands; each band is summed on its own and then offset by the bands above it, so
-    only the band totals of a group ever meet in one task. The histogram is read twice.
+    "Above" sums the group's rows with a strictly greater level. The levels are cut into bands of
+    about equal size; each band is summed on its own and then offset by the bands above it, so
+    only the band totals of a group ever meet in one task.
     """
-    banded = histogram.withColumn("_band", F.floor(F.log2(level) * _BANDS_PER_DOUBLING))
+    ranged = histogram.repartitionByRange(group, F.desc(level))
+    banded = materialize(ranged.withColumn("_band", F.spark_partition_id()))
     before = (Window.unboundedPreceding, -1)
     all_bands = Window.partitionBy(group)
-    higher_bands = all_bands.orderBy(F.desc("_band")).rowsBetween(*before)
+    higher_bands = all_bands.orderBy("_band").rowsBetween(*before)
     higher_levels = Window.partitionBy(group, "_band").orderBy(F.desc(level)).rowsBetween(*before)
 
     bands = banded.groupBy(group, "_band").agg(*(F.sum(m).alias(m) for m in measures))

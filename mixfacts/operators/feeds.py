@@ -7,11 +7,12 @@ from mixfacts.columns import DATE, FIELD_RECORD, GEO
 from mixfacts.functions.numbers import nan_to_null, plain_decimal
 from mixfacts.functions.periods import week_start
 from mixfacts.rules import Rules
+from mixfacts.sources.schemas import MARKET_TABLES
 
 
 def comparable_records(field_activity: DataFrame) -> DataFrame:
-    """Field-force rows with NaN values as null, so that copies of a record compare equal."""
-    return field_activity.withColumn("value", nan_to_null("value"))
+    """Field-force rows with NaN as null and -0.0 as 0.0, so that copies are equal bit for bit."""
+    return field_activity.withColumn("value", nan_to_null("value") + 0.0)
 
 
 def distinct_records(field_activity: DataFrame) -> DataFrame:
@@ -68,3 +69,14 @@ def name_feed(rows: DataFrame, table: str) -> DataFrame:
     """Label rows with their table; a table without a ``feed`` column is a single feed."""
     labels = ["table_name"] if "feed" in rows.columns else ["table_name", "feed"]
     return rows.withColumns({label: F.lit(table) for label in labels})
+
+
+def execution_rows(rows: DataFrame, table: str, rules: Rules) -> DataFrame:
+    """What counts as execution in the named activity table, labelled with its feed."""
+    if table == "field_activity":
+        rows = consolidate(rows, rules)
+    elif table == "tv_ratings":
+        rows = tv_airings(rows, rules)
+    elif table == "digital_media":
+        rows = rows.where(~is_spend(rules))
+    return name_feed(with_market(rows) if table in MARKET_TABLES else rows, table)

@@ -1,5 +1,7 @@
 """The two routes to a region: by prescriber through the map, by market through the bridge."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from mixfacts.columns import (
     REGION_AUDIENCE,
 )
 from mixfacts.operators.feeds import with_market
-from mixfacts.operators.frames import Measures
-from mixfacts.operators.joins import join_dimension
+from mixfacts.operators.frames import Measures, combine
+from mixfacts.operators.joins import join_lookup, join_null_safe
 
 
 def region_lookup(hcp_map: DataFrame) -> DataFrame:
@@ -44,11 +46,27 @@ def placed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(GEO).isNotNull())
 
 
-def attach_regions(rows: DataFrame, lookup: DataFrame, measures: Measures) -> DataFrame:
+def one_region_per_key(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Enough of a lookup or of links to tell whether a row finds a region, without repeating it."""
+    return routes.groupBy(*keys).agg(F.min(GEO).alias(GEO))
+
+
+def attach_regions(
+    rows: DataFrame, lookup: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Pair rows with each lookup row of their prescriber and product, or with a null region."""
-    return join_dimension(rows, lookup, PRESCRIBER_KEYS, measures)
+    return join_lookup(rows, lookup, PRESCRIBER_KEYS, "left", census)
+
+
+def place_in_regions(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Give each row once for every region of its prescriber and product; unmatched rows drop."""
+    return join_lookup(rows, placed(lookup), PRESCRIBER_KEYS, "inner")
 
 
 def attach_links(rows: DataFrame, links: DataFrame, measures: Measures) -> DataFrame:
-    """Pair rows with each linked region of their market and product, or with a null region."""
-    return join_dimension(rows, links, MARKET_KEYS, measures)
+    """Pair rows with each link of their market and product, or with a null region.
+
+    The rows are combined first. Markets are few, so that leaves little to join, and the largest
+    market enters the join with one row per date and code, like any other.
+    """
+    return join_null_safe(combine(rows, measures), links, MARKET_KEYS, "left")

@@ -1,18 +1,22 @@
 """Joins that stay balanced when a single key holds much of the data.
 
-These are the only places that ask for a broadcast. Both check the side's size against the
-session's ``spark.sql.autoBroadcastJoinThreshold`` and have another plan beyond it.
+These are the only places that ask for a broadcast. A side is broadcast if its size is within the
+session's ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the rows are shuffled once, with
+their most frequent keys salted.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.operators.frames import Measures, combine
 from mixfacts.sources.scratch import materialize
 
-SALTS = 32
+# Any key outside this many most frequent ones holds less than a thousandth of the rows.
+SALTED_KEYS = 1000
+
+_CENSUS_FRACTION = 0.01
+_HASHED_BYTES_PER_TASK = 8 * 2**20
 
 
 def join_null_safe(
@@ -25,43 +29,61 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
-    measures: Measures,
     how: str = "left",
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Null-safe join of facts, which the caller goes on to aggregate, to a dimension of any size.
+    """Null-safe join of many rows to a lookup, whose size is judged by its input files.
 
-    A small dimension is broadcast and the facts are not shuffled at all. Otherwise the facts are
-    combined first: a pooled account with a third of all lines then enters the join with one row
-    per date and code, like any other key.
+    Frequent keys are looked for in ``census``. It defaults to the rows themselves; pass their raw
+    input if they are costly to compute a second time.
     """
-    if _planned_bytes(dimension) <= _broadcast_limit(dimension):
-        return join_null_safe(facts, F.broadcast(dimension), keys, how)
-    return join_null_safe(combine(facts, measures), dimension, keys, how)
+    census = rows if census is None else census
+    return _join_by_size(rows, lookup, _planned_bytes(lookup), keys, how, census)
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join every row to a derived table with few keys, such as rates or cut-offs.
+    """Null-safe join of many rows to a derived table, such as rates or cut-offs.
 
-    The summary is computed once and measured. If it is too large to broadcast, each input
-    partition joins its own copy of it, so the few keys do not become a few huge tasks. The salt
-    is the partition's number rather than a random draw, so a retried task repeats its output.
+    Spark cannot foresee the size of an aggregate, and would shuffle the rows before finding out.
+    So the summary is computed and measured first.
     """
     summary = materialize(summary)
-    if _measured_bytes(summary) <= _broadcast_limit(summary):
-        return rows.join(F.broadcast(summary), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _join_by_size(rows, summary, _measured_bytes(summary), keys, how, census=rows)
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _join_by_size(
+    rows: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, census: DataFrame
+) -> DataFrame:
+    settings = rows.sparkSession._jconf
+    if size <= settings.autoBroadcastJoinThreshold():
+        return join_null_safe(rows, F.broadcast(side), keys, how)
+
+    tasks = settings.numShufflePartitions()
+    frequent = F.broadcast(_frequent_keys(census, keys).withColumn("_salts", F.lit(tasks)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = join_null_safe(frame, frequent, keys, "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+    # The partition number also spreads equal rows, and a retried task draws the same one again.
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if size <= tasks * _HASHED_BYTES_PER_TASK:
+        copies = copies.hint("shuffle_hash")
+    return join_null_safe(spread, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys to salt, stored so that both sides see the same ones. They never alter a result."""
+    counts = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0).groupBy(*keys).count()
+    return materialize(counts.orderBy(F.desc("count")).limit(SALTED_KEYS).drop("count"))
 
 
 def _planned_bytes(frame: DataFrame) -> int:

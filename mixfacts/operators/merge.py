@@ -1,30 +1,36 @@
 """Folding new rows into a stored table without rebuilding its history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.columns import FIELD_RECORD, LOADED_AT
 from mixfacts.operators.feeds import comparable_records
-from mixfacts.operators.frames import Measures, combine
+from mixfacts.operators.frames import Measures, combine, stack
 from mixfacts.operators.joins import join_null_safe
+from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import Notes, StoredTable
 
 
-def merge_into(table: StoredTable, increment: DataFrame, measures: Measures, notes: Notes) -> None:
-    """Combine an increment with the stored rows of the same key, and insert its new keys.
+def merge_into(
+    table: StoredTable, increment: DataFrame, merge: Callable[[DataFrame], DataFrame], notes: Notes
+) -> None:
+    """Rewrite the partitions that an increment touches, and no others.
 
-    The increment has one row per key. Only the partitions that it touches are read and rewritten;
-    their names are saved in the table's notes as ``changed``.
+    ``merge`` gets their stored rows stacked with the increment and returns their new content.
     """
-    increment.persist()
-    try:
-        changed = table.partitions_of(increment)
-        merged = increment
-        if table.exists:
-            merged = combine(table.read(changed).unionByName(increment), measures)
-        table.replace_partitions(merged, changed, {**notes, "changed": changed})
-    finally:
-        increment.unpersist()
+    if not table.exists:
+        table.replace(merge(increment), notes)
+        return
+    increment = materialize(increment)
+    touched = table.partitions_of(increment)
+    table.replace_partitions(merge(stack([table.read(touched), increment])), touched, notes)
+
+
+def add_into(table: StoredTable, increment: DataFrame, measures: Measures, notes: Notes) -> None:
+    """Combine an increment with the stored rows of the same key, and insert its new keys."""
+    merge_into(table, increment, lambda rows: combine(rows, measures), notes)
 
 
 def append_unseen_records(ledger: StoredTable, delivery: DataFrame) -> None:

@@ -5,10 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import CHANNEL, GEO, PRESCRIBER, SALES_DETAIL, SALES_KEYS, SALES_MEASURES
+from mixfacts.columns import (
+    CHANNEL,
+    DATE,
+    GEO,
+    PRESCRIBER,
+    PRODUCT,
+    SALES_DETAIL,
+    SALES_KEYS,
+    SALES_MEASURES,
+)
 from mixfacts.functions.numbers import round_half_even, total
-from mixfacts.operators.frames import Measures, all_present, combine
-from mixfacts.operators.geography import attach_regions, placed
+from mixfacts.functions.periods import week_start
+from mixfacts.operators.frames import Measures, all_present, combine, report_names, sum_by
+from mixfacts.operators.geography import attach_regions, place_in_regions
 from mixfacts.rules import Rules
 
 SALES_SUMS: Measures = dict.fromkeys(SALES_MEASURES, total)
@@ -24,18 +34,22 @@ def is_total_member(rules: Rules) -> Column:
     return F.col(CHANNEL).isin(*rules.total_members)
 
 
+def placed_lines(sales: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each sales line in full in every region of its prescriber, unless one of its keys is null."""
+    return place_in_regions(sales.where(all_present(*SALES_DETAIL)), lookup)
+
+
 def regional_sales(
     sales: DataFrame, lookup: DataFrame, by: Sequence[str] = (), measures: Measures = SALES_SUMS
 ) -> DataFrame:
-    """Sales by region, and by the extra columns ``by``.
+    """The placed lines summed by region and all their codes, and by the extra columns ``by``."""
+    return combine(placed_lines(sales, lookup).select(*by, *SALES_KEYS, *measures), measures)
 
-    A line counts fully in each region of its prescriber. Lines without a region or with a null
-    key are dropped.
-    """
-    lines = sales.where(all_present(*SALES_DETAIL))
-    lines = lines.select(*by, PRESCRIBER, *SALES_DETAIL, *measures)
-    paired = placed(attach_regions(lines, lookup, measures))
-    return combine(paired.select(*by, *SALES_KEYS, *measures), measures)
+
+def weekly_volume(sales: DataFrame, rules: Rules, *by: str) -> DataFrame:
+    """The volume of placed sales by region, product, the extra columns ``by``, and week."""
+    week = week_start(DATE, rules.week_anchor).alias("week")
+    return report_names(sum_by(sales, [GEO, PRODUCT, *by, week], "volume"))
 
 
 def sum_sales_with_losses(feeds: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -44,12 +58,12 @@ def sum_sales_with_losses(feeds: DataFrame, lookup: DataFrame) -> DataFrame:
     Matched lines are summed by region and unmatched ones by prescriber and channel, so a single
     pass over the largest tables serves both the facts and the coverage reports.
     """
-    measures = {**SALES_SUMS, "pairs": F.sum}
-    lines = feeds.withColumn("pairs", F.lit(1)).select("feed", PRESCRIBER, *SALES_DETAIL, *measures)
+    lines = feeds.select("feed", PRESCRIBER, *SALES_DETAIL, *SALES_MEASURES)
     matched = F.col(GEO).isNotNull()
     grain = {name: F.when(matched, F.col(name)) for name in SALES_DETAIL if name != CHANNEL}
     grain[PRESCRIBER] = F.when(~matched, F.col(PRESCRIBER))
-    return combine(attach_regions(lines, lookup, measures).withColumns(grain), measures)
+    paired = attach_regions(lines, lookup).withColumns({**grain, "pairs": F.lit(1)})
+    return combine(paired, {**SALES_SUMS, "pairs": F.sum})
 
 
 def without_losses(sums: DataFrame) -> DataFrame:

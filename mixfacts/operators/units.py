@@ -5,10 +5,15 @@ so they are halved. Rating points are rates, so they are averaged with audience
 with any other unit among its rows, or a null one, is left as it is.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.columns import FEED_KEYS
+from mixfacts.errors import ConfigurationError
+from mixfacts.operators.joins import join_summary
+from mixfacts.reporting import log_report
 from mixfacts.rules import Rules
 
 HALVE, WEIGHT, NONE = "halve", "weight", "none"
@@ -30,16 +35,24 @@ def classify_units(units: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def unadjusted_units(units: DataFrame, rules: Rules) -> DataFrame:
-    """The units of the feeds that no rule fits, whose values reach every region in full."""
-    unadjusted = classify_units(units, rules).where(F.col("rule") == NONE)
-    return units.join(unadjusted, list(FEED_KEYS), "semi").select("feed", "unit")
+def warn_of_unadjusted(units: DataFrame, unit_rules: DataFrame) -> None:
+    """Log the units of the feeds that no rule fits, whose values reach every region in full."""
+    unadjusted = units.join(unit_rules.where(F.col("rule") == NONE), list(FEED_KEYS), "semi")
+    log_report("no adjustment applies", unadjusted.select("feed", "unit"), logging.WARNING)
 
 
-def adjusted_value(rule: Column, rules: Rules) -> Column:
-    """The amount under a rule, from the plain ``value`` and the ``weighted_value``."""
-    return (
-        F.when(rule == HALVE, F.col("value") / rules.split_divisor)
-        .when(rule == WEIGHT, F.col("weighted_value"))
-        .otherwise(F.col("value"))
-    )
+def apply_unit_rule(rows: DataFrame, unit_rule: DataFrame | str, rules: Rules) -> DataFrame:
+    """Adjust ``value`` under one named rule, or under each feed's own from `classify_units`.
+
+    Rows that went through the market bridge carry their ``weighted_value``; others have none.
+    """
+    if isinstance(unit_rule, DataFrame):
+        ruled = join_summary(rows, unit_rule, FEED_KEYS)
+    elif unit_rule in (HALVE, NONE) or (unit_rule == WEIGHT and "weighted_value" in rows.columns):
+        ruled = rows.withColumn("rule", F.lit(unit_rule))
+    else:
+        raise ConfigurationError(f"{unit_rule!r} is not a unit rule that these rows can have")
+    adjusted = F.when(F.col("rule") == HALVE, F.col("value") / rules.split_divisor)
+    if "weighted_value" in rows.columns:
+        adjusted = adjusted.when(F.col("rule") == WEIGHT, F.col("weighted_value"))
+    return ruled.withColumn("value", adjusted.otherwise(F.col("value"))).select(*rows.columns)

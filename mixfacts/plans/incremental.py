@@ -11,7 +11,7 @@ from mixfacts.functions.numbers import total
 from mixfacts.functions.periods import in_semester, semester_label
 from mixfacts.operators.calibration import measure_coverage, require_factor, rescale
 from mixfacts.operators.frames import combine, report_names, stack_named
-from mixfacts.operators.merge import merge_into
+from mixfacts.operators.merge import add_into
 from mixfacts.operators.sales import SALES_SUMS, finish_sales, regional_sales
 from mixfacts.reporting import logger
 from mixfacts.rules import Rules
@@ -42,7 +42,7 @@ def apply_sales_delivery(table: StoredTable, delivery: str, increment: DataFrame
     if delivery in applied:
         logger.info("delivery %r is already in %s", delivery, table.path)
         return False
-    merge_into(table, increment, _DELIVERY_MEASURES, {"deliveries": [*applied, delivery]})
+    add_into(table, increment, _DELIVERY_MEASURES, {"deliveries": [*applied, delivery]})
     return True
 
 

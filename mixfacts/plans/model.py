@@ -1,8 +1,12 @@
 """The graph of tables that leads from the raw inputs to the two fact tables."""
 
+from collections.abc import Iterable
+from os import PathLike, fspath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixfacts.columns import FEED_KEYS
 from mixfacts.concurrency import concurrently, shared_property
 from mixfacts.operators import (
     activity,
@@ -16,28 +20,33 @@ from mixfacts.operators import (
 )
 from mixfacts.operators.frames import stack, stack_named
 from mixfacts.operators.reconciliation import reconcile
+from mixfacts.operators.units import classify_units
 from mixfacts.rules import Rules
 from mixfacts.sources.catalog import Inputs
 from mixfacts.sources.schemas import MARKET_TABLES, PRESCRIBER_TABLES, SALES_TABLES
-from mixfacts.sources.scratch import materialize
+from mixfacts.sources.scratch import materialize, new_folder
 
 
 class DataModel:
     """The tables of one run. Each is built when first asked for, from only the inputs it needs.
 
     Tables that several steps read are materialized, so asking for one can start Spark jobs. All
-    of those are regional or smaller; the large inputs are never cached or copied.
+    of those are sums; the large inputs are never cached or copied. Jobs store their results under
+    ``output``, which defaults to a new folder inside ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, inputs: Inputs, rules: Rules | None = None) -> None:
+    def __init__(
+        self, inputs: Inputs, rules: Rules | None = None, output: str | None = None
+    ) -> None:
         self.spark = inputs.spark
         self.inputs = inputs
         self.rules = rules or Rules()
+        self._output = output
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "DataModel":
-        """The model of a folder of Parquet inputs, under the default rules."""
-        return cls(Inputs.from_folder(spark, folder))
+    @shared_property
+    def output(self) -> str:
+        """The folder under which this run stores its results."""
+        return self._output or new_folder(self.spark)
 
     @shared_property
     def lookup(self) -> DataFrame:
@@ -76,24 +85,24 @@ class DataModel:
         """The rows of the published sales table."""
         return sales.finish_sales(sales.without_losses(self.sales_sums), self.rules)
 
-    def execution_feed(self, table: str) -> DataFrame:
-        """The rows of an activity table that count as execution, labelled with their feed."""
-        rows = self.inputs[table]
-        if table == "field_activity":
-            rows = feeds.consolidate(rows, self.rules)
-        elif table == "tv_ratings":
-            rows = feeds.tv_airings(rows, self.rules)
-        elif table == "digital_media":
-            rows = rows.where(~feeds.is_spend(self.rules))
-        return feeds.name_feed(feeds.with_market(rows) if table in MARKET_TABLES else rows, table)
+    def raw_feeds(self, tables: Iterable[str], *columns: str) -> DataFrame:
+        """Some columns of several inputs, stacked and labelled with their table and feed."""
+        labelled = (feeds.name_feed(self.inputs[table], table) for table in tables)
+        return stack(rows.select(*FEED_KEYS, *columns) for rows in labelled)
+
+    def execution_feeds(self, *tables: str) -> DataFrame:
+        """The rows of activity tables that count as execution, labelled with their feed."""
+        return stack(feeds.execution_rows(self.inputs[t], t, self.rules) for t in tables)
 
     def sum_activity(self, *tables: str) -> DataFrame:
         """Regional sums of some activity tables, with one join per route to the regions."""
         sums = []
-        if by_prescriber := [self.execution_feed(t) for t in tables if t in PRESCRIBER_TABLES]:
-            sums.append(activity.sum_prescriber_activity(stack(by_prescriber), self.lookup))
-        if by_market := [self.execution_feed(t) for t in tables if t in MARKET_TABLES]:
-            sums.append(activity.sum_market_activity(stack(by_market), self.links))
+        if by_prescriber := [table for table in tables if table in PRESCRIBER_TABLES]:
+            rows = self.execution_feeds(*by_prescriber)
+            census = stack(self.inputs[table] for table in by_prescriber)
+            sums.append(activity.sum_prescriber_activity(rows, self.lookup, census))
+        if by_market := [table for table in tables if table in MARKET_TABLES]:
+            sums.append(activity.sum_market_activity(self.execution_feeds(*by_market), self.links))
         return stack(sums)
 
     @shared_property
@@ -101,6 +110,11 @@ class DataModel:
         """Regional sums of all feeds that have to be moved to regions."""
         return materialize(self.sum_activity(*PRESCRIBER_TABLES, *MARKET_TABLES))
 
+    @shared_property
+    def unit_rules(self) -> DataFrame:
+        """The adjustment that each of those feeds gets."""
+        return materialize(classify_units(activity.judged_units(self.activity_sums), self.rules))
+
     @property
     def is_calibrated_activity(self) -> Column:
         """Whether a labelled activity row belongs to the feed that is scaled like the funnel."""
@@ -112,7 +126,7 @@ class DataModel:
         """Every feed's activity by region, calibrated and under the feed's unit rule."""
         harmonized, factor = concurrently(
             self.spark,
-            lambda: activity.harmonize(self.activity_sums, self.rules),
+            lambda: activity.harmonize(self.activity_sums, self.rules, self.unit_rules),
             lambda: self.factor,
         )
         return calibration.rescale(harmonized, factor, where=self.is_calibrated_activity)
@@ -185,3 +199,17 @@ class DataModel:
     def touchpoint_facts(self) -> DataFrame:
         """The rows of the published marketing table: execution plus the money spread over it."""
         return stack([self.spend, self.execution_facts])
+
+
+Source = DataModel | str | PathLike
+
+
+def open_model(spark: SparkSession, source: Source) -> DataModel:
+    """The model that a job runs on.
+
+    A folder stands for the Parquet inputs in it, under the default rules. Pass a `DataModel` to
+    choose locations and rules, or to let several jobs share its intermediate tables.
+    """
+    if isinstance(source, DataModel):
+        return source
+    return DataModel(Inputs.from_folder(spark, fspath(source)))

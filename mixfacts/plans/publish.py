@@ -1,6 +1,6 @@
 """Publishing the fact tables: every check first, then the writes.
 
-The output location gets one stored table per fact table, plus ``reports/<name>`` for coverage
+The model's output folder gets one stored table per fact table, plus ``reports/<name>`` for coverage
 and reconciliation and ``quarantine/<input>`` for the rows that were set aside.
 """
 
@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixfacts.concurrency import concurrently
-from mixfacts.operators.activity import judged_units
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.feeds import unreadable_airings
 from mixfacts.operators.reconciliation import OK, require_balanced
 from mixfacts.operators.sheets import invalid_rows
-from mixfacts.operators.units import classify_units
 from mixfacts.plans.model import DataModel
 from mixfacts.reporting import log_report, logger
 from mixfacts.sources.schemas import BUDGET_TABLES, SALES_TABLES, SCHEMAS
@@ -43,7 +41,6 @@ class _Publication:
 
 def publish(
     model: DataModel,
-    output: str,
     tables: Sequence[str] = PUBLISHED_TABLES,
     *,
     resume: bool = False,
@@ -59,7 +56,7 @@ def publish(
     record is still true is left alone, which finishes an interrupted run. ``stop_after`` ends the
     run once that many tables are written, although all are checked first.
     """
-    spark = model.spark
+    spark, output = model.spark, model.output
     stored = {t: StoredTable(spark, f"{output}/{t}", file_format=file_format) for t in tables}
     origins = dict(zip(tables, concurrently(spark, *(partial(_origin, model, t) for t in tables))))
     pending = [t for t in tables if not (resume and stored[t].notes == origins[t])]
@@ -100,7 +97,7 @@ def _prepare_touchpoints(model: DataModel) -> _Publication:
     require_balanced(reconciliation, model.rules.gate_years)
     reports = {
         "unmatched_activity": unmatched_share(model.activity_sums.where(~F.col("by_market"))),
-        "unit_rules": classify_units(judged_units(model.activity_sums), model.rules),
+        "unit_rules": model.unit_rules,
         "reconciliation": reconciliation,
     }
     quarantine = {t: invalid_rows(model.inputs[t], grain) for grain, t in BUDGET_TABLES.items()}

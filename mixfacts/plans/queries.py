@@ -1,8 +1,4 @@
-"""The data model's jobs, ready to run on a folder of Parquet inputs.
-
-Jobs that store something take an ``output`` location; without one they write to a new folder
-under ``spark.checkpoint.dir``.
-"""
+"""The data model's jobs. Each runs on a folder of Parquet inputs or on a configured `DataModel`."""
 
 import logging
 from datetime import date
@@ -30,9 +26,9 @@ from mixfacts.operators import activity, allocation, budgets, calibration, feeds
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.frames import all_present, report_names, stack, stack_named
 from mixfacts.operators.merge import append_unseen_records
-from mixfacts.operators.units import WEIGHT, unadjusted_units
+from mixfacts.operators.units import WEIGHT, classify_units, warn_of_unadjusted
 from mixfacts.plans import incremental
-from mixfacts.plans.model import DataModel
+from mixfacts.plans.model import DataModel, Source, open_model
 from mixfacts.plans.publish import (
     PUBLISHED_TABLES,
     SALES_FACTS,
@@ -42,90 +38,88 @@ from mixfacts.plans.publish import (
 )
 from mixfacts.reporting import log_report
 from mixfacts.sources.schemas import BUDGET_TABLES, MARKET_TABLES
-from mixfacts.sources.scratch import materialize, output_folder
+from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import store
 
 PUBLICATION_CUTOFF = date(2023, 1, 1)
 
 
-def build_data_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_data_model(spark: SparkSession, source: Source) -> DataFrame:
     """Validate the inputs, check the spend and publish both fact tables; return them stacked."""
-    output = output_folder(spark, output)
-    publish(DataModel.from_folder(spark, data_dir), output)
+    model = open_model(spark, source)
+    publish(model)
     shared = GEO, PRODUCT, DATE, RESPONSE_GEO
     of_touchpoints = TOUCHPOINT, "metric", "unit", CAMPAIGN
     of_sales = CHANNEL, "frequency", "currency", "sale_type"
-    return _both_published(spark, output).select(
+    return _both_published(model).select(
         "table_name", *shared, *of_touchpoints, *of_sales, *SALES_MEASURES
     )
 
 
-def build_sales_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_sales_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Publish regional sales: both feeds calibrated, mapped, rounded and with a total channel."""
-    output = output_folder(spark, output)
-    publish(DataModel.from_folder(spark, data_dir), output, [SALES_FACTS])
-    return read_published(spark, output, SALES_FACTS)
+    model = open_model(spark, source)
+    publish(model, [SALES_FACTS])
+    return read_published(spark, model.output, SALES_FACTS)
 
 
-def build_touchpoint_facts(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def build_touchpoint_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Publish regional marketing: all execution plus the budget money spread over it."""
-    output = output_folder(spark, output)
-    publish(DataModel.from_folder(spark, data_dir), output, [TOUCHPOINT_FACTS])
-    return read_published(spark, output, TOUCHPOINT_FACTS)
+    model = open_model(spark, source)
+    publish(model, [TOUCHPOINT_FACTS])
+    return read_published(spark, model.output, TOUCHPOINT_FACTS)
 
 
-def resume_data_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resume_data_model(spark: SparkSession, source: Source) -> DataFrame:
     """Rehearse recovery: stop a run between its two writes, restart it, and total what is stored.
 
     A third start finds both tables complete and does nothing.
     """
-    output = output_folder(spark, output)
+    model = open_model(spark, source)
     for stop_after in (1, None, None):
-        publish(DataModel.from_folder(spark, data_dir), output, resume=True, stop_after=stop_after)
+        restarted = DataModel(model.inputs, model.rules, model.output)
+        publish(restarted, resume=True, stop_after=stop_after)
     return report_names(
-        _both_published(spark, output)
+        _both_published(model)
         .groupBy("table_name", PRODUCT, F.coalesce(CHANNEL, "metric").alias("series"))
         .agg(F.count("*").alias("row_count"), total("value").alias("total_value"))
     )
 
 
-def load_budgets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_budgets(spark: SparkSession, source: Source) -> DataFrame:
     """The valid rows of both budget sheets, typed; the others go to a quarantine."""
-    inputs = DataModel.from_folder(spark, data_dir).inputs
-    output = output_folder(spark, output)
-    raw = {grain: inputs.verified(table) for grain, table in BUDGET_TABLES.items()}
+    model = open_model(spark, source)
+    raw = {grain: model.inputs.verified(table) for grain, table in BUDGET_TABLES.items()}
     valid = {}
-    for grain, sheet in raw.items():
-        store(sheets.invalid_rows(sheet, grain), f"{output}/quarantine/{BUDGET_TABLES[grain]}")
-        valid[grain] = sheets.valid_rows(sheet, grain).withColumnRenamed(grain, "period")
+    for grain, table in BUDGET_TABLES.items():
+        store(sheets.invalid_rows(raw[grain], grain), f"{model.output}/quarantine/{table}")
+        valid[grain] = sheets.valid_rows(raw[grain], grain).withColumnRenamed(grain, "period")
     return stack_named(valid, "grain")
 
 
-def consolidate_field_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_field_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The field-force feeds as one: each record once, dated by its week."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     return feeds.consolidate(model.inputs["field_activity"], model.rules)
 
 
-def prepare_hcp_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_hcp_map(spark: SparkSession, source: Source) -> DataFrame:
     """The region lookup that all prescriber-level feeds use."""
-    return DataModel.from_folder(spark, data_dir).lookup
+    return open_model(spark, source).lookup
 
 
-def calibration_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_factor(spark: SparkSession, source: Source) -> DataFrame:
     """The share of trusted new-prescription volume that the funnel feed sees."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     sell_out, funnel = model.inputs["sell_out"], model.inputs["rx_funnel"]
     return calibration.measure_coverage(sell_out, funnel, model.rules)
 
 
-def calibrate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """Every funnel and prescription row, scaled up to the level of trusted sales."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     funnel = feeds.name_feed(model.inputs["rx_funnel"], "rx_funnel")
-    prescriptions = model.execution_feed("hcp_activity").where(model.is_calibrated_activity)
+    prescriptions = model.execution_feeds("hcp_activity").where(model.is_calibrated_activity)
     of_sales = CHANNEL, "frequency", RESPONSE_GEO, "currency", "sale_type"
     measures = (nan_to_null(measure).alias(measure) for measure in SALES_MEASURES)
     rows = stack([funnel, prescriptions]).select(
@@ -134,42 +128,42 @@ def calibrate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.rescale(rows, model.factor)
 
 
-def harmonize_field_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_field_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly field-force activity by region, from the raw daily contacts."""
-    return _harmonize(DataModel.from_folder(spark, data_dir), "field_activity").drop(*FEED_KEYS)
+    return _harmonize(open_model(spark, source), "field_activity").drop(*FEED_KEYS)
 
 
-def harmonize_hcp_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_hcp_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Regional totals of each weekly prescriber feed, with prescriptions calibrated."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     regional, factor = concurrently(
         spark, lambda: _harmonize(model, "hcp_activity"), lambda: model.factor
     )
     return calibration.rescale(regional, factor, model.is_calibrated_activity).drop("table_name")
 
 
-def harmonize_tv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def harmonize_tv(spark: SparkSession, source: Source) -> DataFrame:
     """Audience-weighted rating points by region; unreadable market codes go to a quarantine."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     unreadable = feeds.unreadable_airings(model.inputs["tv_ratings"], model.rules)
-    store(unreadable, f"{output_folder(spark, output)}/quarantine/tv_ratings")
+    store(unreadable, f"{model.output}/quarantine/tv_ratings")
     sums = model.sum_activity("tv_ratings")
     return activity.harmonize(sums, model.rules, WEIGHT).drop(*FEED_KEYS)
 
 
-def harmonize_digital(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_digital(spark: SparkSession, source: Source) -> DataFrame:
     """Digital impressions and clicks moved from media markets to regions."""
-    return _harmonize(DataModel.from_folder(spark, data_dir), "digital_media").drop(*FEED_KEYS)
+    return _harmonize(open_model(spark, source), "digital_media").drop(*FEED_KEYS)
 
 
-def harmonize_consumer_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_consumer_mail(spark: SparkSession, source: Source) -> DataFrame:
     """Consumer mail moved from media markets to regions."""
-    return _harmonize(DataModel.from_folder(spark, data_dir), "consumer_mail").drop(*FEED_KEYS)
+    return _harmonize(open_model(spark, source), "consumer_mail").drop(*FEED_KEYS)
 
 
-def harmonize_sell_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_sell_out(spark: SparkSession, source: Source) -> DataFrame:
     """Trusted sales lines summed to regions, with a report of what the map cannot place."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     lines = feeds.name_feed(model.inputs["sell_out"], "sell_out")
     sums = materialize(sales.sum_sales_with_losses(lines, model.lookup))
     concurrently(
@@ -180,22 +174,22 @@ def harmonize_sell_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.without_losses(sums)
 
 
-def prescriber_total_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescriber_total_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Total prescriptions, continuing plus new, of each prescriber and date."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     keys = [name for name in (PRESCRIBER, *SALES_DETAIL) if name != CHANNEL]
     lines = model.inputs["sell_out"].where(all_present(*keys))
     return sales.total_channel(lines.select(*keys, CHANNEL, *SALES_MEASURES), model.rules)
 
 
-def build_execution_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_execution_facts(spark: SparkSession, source: Source) -> DataFrame:
     """All marketing feeds in one regional table of activity, stamped and rounded."""
-    return DataModel.from_folder(spark, data_dir).execution_facts
+    return open_model(spark, source).execution_facts
 
 
-def actual_spend_by_semester(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_spend_by_semester(spark: SparkSession, source: Source) -> DataFrame:
     """Billed digital spend of every semester, in the shape of a budget sheet."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     return budgets.billed_spend(model.inputs["digital_media"], model.rules).select(
         "semester",
         TOUCHPOINT,
@@ -205,57 +199,57 @@ def actual_spend_by_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_budget_from_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_budget_from_actuals(spark: SparkSession, source: Source) -> DataFrame:
     """The semester budget, with billed digital spend in place of the closing semester's plan."""
-    return DataModel.from_folder(spark, data_dir).semester_budget
+    return open_model(spark, source).semester_budget
 
 
-def yearly_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_budget(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals: the refreshed semester budget and the annual budget, added up by year."""
-    return DataModel.from_folder(spark, data_dir).yearly_budget
+    return open_model(spark, source).yearly_budget
 
 
-def execution_at_budget_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def execution_at_budget_grain(spark: SparkSession, source: Source) -> DataFrame:
     """Activity per semester with subtactics folded together and family subtotals added."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     totals = allocation.execution_totals(model.execution_facts)
     return allocation.totals_at_budget_grain(totals, model.rules)
 
 
-def semester_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def semester_unit_costs(spark: SparkSession, source: Source) -> DataFrame:
     """The cost of one unit of activity under each semester budget, by the codes it prices."""
-    return DataModel.from_folder(spark, data_dir).semester_rates
+    return open_model(spark, source).semester_rates
 
 
-def allocate_semester_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_semester_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each semester budget spread over regional weekly activity, across both hierarchies."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     return model.price(model.semester_rates)
 
 
-def allocate_annual_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_annual_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each annual budget spread over that year's regional weekly activity."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     return model.price(model.annual_rates)
 
 
-def reconcile_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Whether allocated spend adds up to the budgets, by year, tactic and product family.
 
     This only reports; `mixfacts.operators.reconciliation.require_balanced` makes it a gate.
     """
-    return DataModel.from_folder(spark, data_dir).reconciliation
+    return open_model(spark, source).reconciliation
 
 
 def upsert_sales_deliveries(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = PUBLICATION_CUTOFF
+    spark: SparkSession, source: Source, cutoff: date = PUBLICATION_CUTOFF
 ) -> DataFrame:
     """Load regional sales as known at the cutoff, then merge each later quarter's arrivals.
 
     The last delivery is offered twice, as after a lost acknowledgement, and counts once.
     """
-    model = DataModel.from_folder(spark, data_dir)
-    table = incremental.table_by_semester(spark, f"{output_folder(spark, output)}/regional_sales")
+    model = open_model(spark, source)
+    table = incremental.table_by_semester(spark, f"{model.output}/regional_sales")
     arrived = F.to_date(LOADED_AT)
     quarterly = F.concat(F.lit("quarter of "), F.trunc(arrived, "quarter").cast("string"))
     delivery = F.when(arrived < cutoff, f"before {cutoff}").otherwise(quarterly)
@@ -269,26 +263,26 @@ def upsert_sales_deliveries(
     return table.read()
 
 
-def append_new_field_contacts(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def append_new_field_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Feed each year's field-force arrivals into a ledger that takes only unseen records.
 
     The last delivery is fed twice and adds nothing the second time.
     """
-    contacts = DataModel.from_folder(spark, data_dir).inputs["field_activity"]
-    ledger = incremental.table_by_semester(spark, f"{output_folder(spark, output)}/field_ledger")
+    model = open_model(spark, source)
+    contacts = model.inputs["field_activity"]
+    ledger = incremental.table_by_semester(spark, f"{model.output}/field_ledger")
     years = sorted(row[0] for row in contacts.select(F.year(LOADED_AT)).distinct().collect())
-    deliveries = [contacts.where(F.year(LOADED_AT) == year) for year in years] or [contacts]
+    in_year = (F.to_date(LOADED_AT).between(date(y, 1, 1), date(y, 12, 31)) for y in years)
+    deliveries = [contacts.where(arrived) for arrived in in_year] or [contacts]
     for delivery in (*deliveries, deliveries[-1]):
         append_unseen_records(ledger, delivery)
     return ledger.read()
 
 
-def reprice_semester(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reprice_semester(spark: SparkSession, source: Source) -> DataFrame:
     """Store spend as planned, rewrite only the closing semester as billed, and show the effect."""
-    model = DataModel.from_folder(spark, data_dir)
-    table = incremental.table_by_semester(spark, f"{output_folder(spark, output)}/semester_spend")
+    model = open_model(spark, source)
+    table = incremental.table_by_semester(spark, f"{model.output}/semester_spend")
 
     def store_planned() -> DataFrame:
         rates = allocation.semester_rates(model.execution_totals, model.planned_budget, model.rules)
@@ -300,29 +294,32 @@ def reprice_semester(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def sales_restatement(
-    spark: SparkSession, data_dir: str, cutoff: date = PUBLICATION_CUTOFF
+    spark: SparkSession, source: Source, cutoff: date = PUBLICATION_CUTOFF
 ) -> DataFrame:
     """How deliveries since the cutoff restate the sales figures that were published then."""
-    model = DataModel.from_folder(spark, data_dir)
+    model = open_model(spark, source)
     sell_out, funnel = model.inputs["sell_out"], model.inputs["rx_funnel"]
     return incremental.restated_sales(sell_out, funnel, model.lookup, cutoff, model.rules)
 
 
-def _both_published(spark: SparkSession, output: str) -> DataFrame:
-    tables = {table: read_published(spark, output, table) for table in PUBLISHED_TABLES}
+def _both_published(model: DataModel) -> DataFrame:
+    tables = {table: read_published(model.spark, model.output, table) for table in PUBLISHED_TABLES}
     return stack_named(tables, "table_name")
 
 
 def _harmonize(model: DataModel, table: str) -> DataFrame:
     """One table's regional activity, with a warning about what the move loses or multiplies."""
     sums = materialize(model.sum_activity(table))
+    units = materialize(activity.judged_units(sums))
+    unit_rules = classify_units(units, model.rules)
 
     def warn() -> None:
         if table in MARKET_TABLES:
-            units = unadjusted_units(activity.judged_units(sums), model.rules)
-            log_report("no adjustment applies", units, logging.WARNING)
+            warn_of_unadjusted(units, unit_rules)
         else:
             log_report("unmatched rows", unmatched_share(sums), logging.WARNING)
 
-    regional, _ = concurrently(model.spark, lambda: activity.harmonize(sums, model.rules), warn)
+    regional, _ = concurrently(
+        model.spark, lambda: activity.harmonize(sums, model.rules, unit_rules), warn
+    )
     return regional

@@ -1,4 +1,4 @@
-SELECT nullif(internal_geo_code, 'NaN') AS linked_market,
+SELECT if(isnan(internal_geo_code), NULL, internal_geo_code) AS linked_market,
        internal_product_code AS linked_product,
        sub_national_code AS region,
        nb_hcp_per_dma_key_cross_sub_national_code AS audience,

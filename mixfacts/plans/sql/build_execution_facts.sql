@@ -1,9 +1,5 @@
--- uses: regional_activity
-SELECT internal_geo_code, internal_product_code, internal_touchpoint_code, period_start,
-       unit AS metric, unit, 'usa' AS internal_response_geo_code, 'unknown' AS campaign_code,
-       if(internal_touchpoint_code = 'prescriptions', round_even(value, 0) + 0.0, value) AS value
-FROM (
-    SELECT * EXCLUDE (feed) FROM regional_activity
-    UNION ALL
-    SELECT * EXCLUDE (loaded_at) REPLACE (nullif(value, 'NaN') AS value) FROM competitor_tv
+-- uses: stamped_activity
+SELECT * REPLACE (
+    if(internal_touchpoint_code = 'prescriptions', round_even(value, 0) + 0.0, value) AS value
 )
+FROM stamped_activity

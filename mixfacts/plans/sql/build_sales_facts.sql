@@ -1,15 +1,8 @@
--- uses: calibrated_regional_sales
-WITH rounded AS (
-    SELECT * EXCLUDE (feed) REPLACE (
-        if(contains(channel_code, 'nbrx'), round_even(value, 0) + 0.0, value) AS value,
-        if(contains(channel_code, 'nbrx'), round_even(volume, 0) + 0.0, volume) AS volume
-    )
-    FROM calibrated_regional_sales
-)
-SELECT * FROM rounded
+-- uses: rounded_regional_sales
+SELECT * FROM rounded_regional_sales
 UNION ALL
 SELECT internal_geo_code, internal_product_code, 'trx', period_start, frequency,
        internal_response_geo_code, currency, sale_type, sum(value), sum(volume)
-FROM rounded
+FROM rounded_regional_sales
 WHERE channel_code IN ('cbrx', 'nbrx_old')
 GROUP BY ALL

@@ -7,6 +7,6 @@ WHERE feed = 'rx_funnel'
 UNION ALL
 SELECT feed, hcp_id, internal_product_code, period_start, NULL, NULL, NULL, NULL, NULL,
        internal_touchpoint_code, metric, unit,
-       nullif(value, 'NaN') / (SELECT factor FROM calibration_factor), NULL
+       if(isnan(value), NULL, value) / (SELECT factor FROM calibration_factor), NULL
 FROM hcp_activity
 WHERE feed = 'prescriptions'

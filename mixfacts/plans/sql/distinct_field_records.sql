@@ -1,3 +1,3 @@
 SELECT DISTINCT hcp_id, internal_product_code, internal_touchpoint_code, period_start, metric, unit,
-       nullif(value, 'NaN') AS value
+       if(isnan(value), NULL, value) AS value
 FROM field_activity

@@ -2,7 +2,7 @@
 WITH matched AS (
     SELECT feed, region AS internal_geo_code, internal_product_code, internal_touchpoint_code,
            period_start, metric, unit,
-           nullif(value, 'NaN')
+           if(isnan(value), NULL, value)
                / if(feed = 'prescriptions', (SELECT factor FROM calibration_factor), 1)
                / if(bool_and(coalesce(unit, '') IN ('impressions', 'clicks')) OVER by_feed, 2, 1)
                AS amount

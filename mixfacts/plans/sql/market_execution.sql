@@ -6,8 +6,8 @@ WITH numbered AS (
     UNION ALL
     SELECT 'tv_ratings', * FROM readable_airings
 )
-SELECT feed, nullif(internal_geo_code, 'NaN') AS market, internal_product_code,
-       internal_touchpoint_code, period_start, metric, unit, nullif(value, 'NaN') AS value,
+SELECT feed, if(isnan(internal_geo_code), NULL, internal_geo_code) AS market, internal_product_code,
+       internal_touchpoint_code, period_start, metric, unit, if(isnan(value), NULL, value) AS value,
        loaded_at,
        CASE
            WHEN bool_and(coalesce(unit, '') IN ('impressions', 'clicks')) OVER by_feed THEN 'halve'

@@ -1,20 +1,16 @@
--- uses: yearly_budget, dated_spend
-WITH planned AS (
-    SELECT year,
-           if(internal_touchpoint_code IN ('detailing_excl_pulm_sf', 'detailing_pulm_sf'),
-              'detailing', internal_touchpoint_code) AS tactic,
-           if(internal_product_code IN ('AM', 'NP'), 'Resp', internal_product_code) AS family,
-           sum(total_spend) AS budgeted
-    FROM yearly_budget
-    GROUP BY ALL
-)
-SELECT year, tactic AS internal_touchpoint_code, family AS internal_product_code,
-       budgeted, allocated,
+-- uses: budget_by_family, dated_spend
+SELECT *,
        CASE
            WHEN allocated IS NULL THEN 'unallocated'
            WHEN round_even(budgeted, 0) = round_even(allocated, 0) THEN 'ok'
            ELSE 'mismatch'
        END AS status
-FROM planned
-LEFT JOIN (SELECT year, tactic, family, sum(value) AS allocated FROM dated_spend GROUP BY ALL)
-    USING (year, tactic, family)
+FROM (
+    SELECT * EXCLUDE (total_spend), sum(total_spend) AS budgeted FROM budget_by_family GROUP BY ALL
+)
+NATURAL LEFT JOIN (
+    SELECT year, tactic AS internal_touchpoint_code, family AS internal_product_code,
+           sum(value) AS allocated
+    FROM dated_spend
+    GROUP BY year, tactic, family
+)

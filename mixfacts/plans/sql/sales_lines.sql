@@ -1,4 +1,4 @@
-SELECT * REPLACE (nullif(value, 'NaN') AS value, nullif(volume, 'NaN') AS volume)
+SELECT * REPLACE (if(isnan(value), NULL, value) AS value, if(isnan(volume), NULL, volume) AS volume)
 FROM (
     SELECT 'sell_out' AS feed, * FROM sell_out
     UNION ALL

@@ -50,6 +50,10 @@ class Rules:
     refreshed_semester: str = "H22022"
     gate_years: Sequence[int] = (2020,)
 
+    # Response models see the weeks that start on or between these days.
+    panel_start: date = date(2020, 1, 1)
+    panel_end: date = date(2022, 12, 31)
+
     # Labels written into the results.
     refreshed_source: str = "Cleaned data"
     spend_metric: str = "spend_value"
@@ -63,5 +67,7 @@ class Rules:
             raise ConfigurationError("refreshed_semester must be H1 or H2 followed by the year")
         if self.calibration_start > self.calibration_end:
             raise ConfigurationError("calibration_start must not be after calibration_end")
+        if (self.panel_end - self.panel_start).days < 6:
+            raise ConfigurationError("panel_start and panel_end must span at least a week")
         if self.split_divisor <= 0:
             raise ConfigurationError("split_divisor must be positive")

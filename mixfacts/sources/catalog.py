@@ -29,6 +29,13 @@ class Delivery:
         declared = SCHEMAS[self.table]
         return StructType([f for f in declared if self.feed is None or f.name != "feed"])
 
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """The delivered rows with exactly the columns of their table."""
+        if self.feed is not None:
+            rows = rows.withColumn("feed", F.lit(self.feed))
+        names = SCHEMAS[self.table].names
+        return rows if rows.columns == names else rows.select(*names)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -94,6 +101,20 @@ class Inputs:
             self._delivered_columns(delivery)
         return self[table]
 
+    def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of the files that land in its folders.
+
+        CSV files must have their columns in the declared order; any other header fails the stream.
+        """
+        streams = []
+        for delivery in self._deliveries_of(table):
+            reader = self.spark.readStream.schema(delivery.schema)
+            if max_files_per_batch is not None:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+            rows = reader.load(delivery.path, **read_options(delivery.format))
+            streams.append(delivery.as_declared(rows))
+        return stack(streams)
+
     def fingerprint(self, tables: Iterable[str]) -> str:
         """A digest of the names, sizes and times of the tables' files; no content is read."""
         paths = [part.path for table in tables for part in self._deliveries_of(table)]
@@ -121,11 +142,7 @@ class Inputs:
             types = {f.name: f.dataType for f in schema}
             header = self._delivered_columns(delivery)
             schema = StructType([StructField(n, types.get(n, StringType())) for n in header])
-        rows = self._load(delivery, schema)
-        if delivery.feed is not None:
-            rows = rows.withColumn("feed", F.lit(delivery.feed))
-        declared = SCHEMAS[delivery.table]
-        return rows if schema == declared else rows.select(*declared.names)
+        return delivery.as_declared(self._load(delivery, schema))
 
     def _delivered_columns(self, delivery: Delivery) -> list[str]:
         found = self._load(delivery, schema=None).columns
@@ -139,17 +156,3 @@ class Inputs:
             return self.spark.read.load(delivery.path, schema=schema, **options)
         except AnalysisException as error:
             raise InputError(f"cannot load {delivery.table!r} from {delivery.path}") from error
-
-
-def read_stream(
-    spark: SparkSession,
-    table: str,
-    folder: str,
-    file_format: str = "parquet",
-    max_files_per_batch: int = 1000,
-) -> DataFrame:
-    """A stream of the files that land in a folder, read with the table's declared schema."""
-    if table not in SCHEMAS:
-        raise InputError(f"unknown input {table!r}; the inputs are {', '.join(SCHEMAS)}")
-    options = {**read_options(file_format), "maxFilesPerTrigger": max_files_per_batch}
-    return spark.readStream.load(folder, schema=SCHEMAS[table], **options)

@@ -20,7 +20,13 @@ _READ_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**_CSV_DIALECT, "mode": "FAILFAST", "multiLine": "true", "nullValue": uuid4().hex},
+    "csv": {
+        **_CSV_DIALECT,
+        "mode": "FAILFAST",
+        "multiLine": "true",
+        "enforceSchema": "false",
+        "nullValue": uuid4().hex,
+    },
 }
 _WRITE_OPTIONS = {
     "parquet": {},

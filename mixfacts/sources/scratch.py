@@ -2,14 +2,16 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mixfacts.errors import ConfigurationError
-from mixfacts.reporting import logger
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
@@ -25,17 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="mixfacts-")
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output`` if the caller gave one, else a new folder inside the shared one."""
-    if output is None:
-        output = f"{shared_folder(spark).rstrip('/')}/mixfacts-{uuid4().hex}"
-        logger.info("no output location was given; writing to %s", output)
-    return output
+def new_folder(spark: SparkSession) -> str:
+    """A path inside the shared folder that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/mixfacts-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, where it outlives any executor."""
+    """Compute a table once into the shared folder, where it outlives any executor.
+
+    A table that came from this function is returned as it is.
+    """
+    if frame in _materialized:
+        return frame
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _materialized.add(stored)
+    return stored
