@@ -29,7 +29,12 @@ FEATURES = {
     "contacts_last_year": ("is_contact", -12, 0),
 }
 _INTERCEPT = "intercept"
-_PRIOR_STRENGTH = 50.0
+
+# The penalty is worth this many examples. Last year's sales are scaled up so that it hardly
+# touches them: with few prescribers the model falls back on that one reliable ranking, instead of
+# fitting noise in the other features.
+_PRIOR_STRENGTH = 500.0
+_SCALES = {**dict.fromkeys(FEATURES, 1.0), "sales_last_year": 10.0}
 
 
 def snapshots(
@@ -79,7 +84,7 @@ def fit_weights(training: DataFrame) -> DataFrame:
     """The model as a ``weight`` per ``term``; without both outcomes it is only an intercept."""
     # Prescribers with equal counts become one weighted example, which every iteration rereads.
     label = F.col("wrote_new").cast("double").alias("label")
-    logs = (F.log1p(name).alias(name) for name in FEATURES)
+    logs = ((scale * F.log1p(name)).alias(name) for name, scale in _SCALES.items())
     examples = materialize(training.groupBy(label, *logs).count())
     seen, wrote = examples.selectExpr("sum(count)", "sum(count * label)").na.fill(0).first()
     weights = {_INTERCEPT: math.log((wrote + 1) / (seen - wrote + 1))}
@@ -89,7 +94,8 @@ def fit_weights(training: DataFrame) -> DataFrame:
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         fitted = regression.fit(assembler.transform(examples))
-        weights = {_INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients))}
+        unscaled = fitted.coefficients.toArray() * list(_SCALES.values())
+        weights = {_INTERCEPT: fitted.intercept, **dict(zip(FEATURES, unscaled))}
     terms = (F.struct(F.lit(term), F.lit(float(weight))) for term, weight in weights.items())
     one_row = training.sparkSession.range(1, numPartitions=1)
     return one_row.select(F.inline(F.array(*terms)).alias("term", "weight"))

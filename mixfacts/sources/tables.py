@@ -76,18 +76,22 @@ class StoredTable:
         """What the last writer recorded along with its rows."""
         return self._version.notes
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows. Later writes do not affect the result."""
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of plain files that hold the given partitions, or the whole table."""
         if not self.exists:
             raise StorageError(f"{self.path} holds no complete table")
-        paths = [
+        return [
             f"{self.path}/{folder}"
             for partition, folders in self._version.folders.items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or all rows. Later writes do not affect the result."""
+        folders = self.folders(partitions)
         schema = StructType.fromJson(self._version.schema)
-        return self.spark.read.load(paths, schema=schema, **read_options(self._version.format))
+        return self.spark.read.load(folders, schema=schema, **read_options(self._version.format))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the given rows belong."""

@@ -1,6 +1,8 @@
 """Comparing results as multisets of rows, with a tolerance for the order of float additions."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,13 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that float noise does not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
