@@ -1,20 +1,19 @@
 """Whom the field force reached, what that cost, and which prescriptions followed.
 
-Contacts are never joined to sales. Both are summed into one timeline with a row per prescriber,
-product and day, and a window looks along it. So even a pooled account with a third of all rows
+Contacts are never joined to sales. Both are summed by day into one timeline per prescriber and
+product, and a window looks along it. So even a pooled account with a third of all rows
 puts only a calendar's worth of them into its partition.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.columns import (
     ACTIVITY_DETAIL,
     DATE,
     GEO,
-    PRESCRIBER,
     PRESCRIBER_KEYS,
     PRODUCT,
     SEMESTER_KEYS,
@@ -91,20 +90,18 @@ def credit_last_touch(
     touchpoint. Sales without a contact keep a null touchpoint, so all volume is accounted for.
     """
     sold = sales.where(is_new_channel(rules) & all_present(PRODUCT, DATE))
-    timeline = _timeline(
-        [sold.withColumn("sales_rows", F.lit(1)), contacts(field_activity)],
-        F.min(TOUCHPOINT).alias(TOUCHPOINT),
-        F.count("sales_rows").alias("sales_rows"),
-    )
+    timeline = _timeline(sold, contacts(field_activity))
     contact = F.when(all_present(TOUCHPOINT), F.struct(DATE, TOUCHPOINT))
-    earlier_days = _along_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    # A day's sales sort before its contacts, and its smallest touchpoint sorts last.
+    in_order = Window.partitionBy(*PRESCRIBER_KEYS).orderBy(DATE, F.desc_nulls_first(TOUCHPOINT))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = F.col("latest")
     credited = F.when(F.datediff(DATE, latest[DATE]) <= lookback_days, latest[TOUCHPOINT])
     return report_names(
-        timeline.withColumn("latest", F.last(contact, ignorenulls=True).over(earlier_days))
-        .where("sales_rows > 0")
+        timeline.withColumn("latest", F.last(contact, ignorenulls=True).over(so_far))
+        .where(F.col(TOUCHPOINT).isNull())
         .groupBy(PRODUCT, semester_label(DATE).alias("semester"), credited.alias(TOUCHPOINT))
-        .agg(F.sum("sales_rows").alias("sales_rows"), F.sum("volume").alias("volume"))
+        .agg(F.sum("rows").alias("sales_rows"), F.sum("volume").alias("volume"))
     )
 
 
@@ -115,20 +112,15 @@ def event_lift(
 
     ``events`` are touchpoints. A sale counts for every attendance that has it in range.
     """
-    touchpoint = F.col(TOUCHPOINT)
-    sold = sales.where(is_new_channel(rules) & all_present(PRESCRIBER, PRODUCT, DATE))
-    attended = (F.when(F.some(touchpoint == event), event) for event in dict.fromkeys(events))
-    timeline = _timeline(
-        [sold, contacts(field_activity).where(touchpoint.isin(*events))],
-        F.array(*attended).alias("attended"),
-    )
+    sold = sales.where(is_new_channel(rules) & all_present(*PRESCRIBER_KEYS, DATE))
+    timeline = _timeline(sold, contacts(field_activity).where(F.col(TOUCHPOINT).isin(*events)))
+    by_day = Window.partitionBy(*PRESCRIBER_KEYS).orderBy(F.unix_date(DATE))
     spans = {
-        "volume_before": F.sum("volume").over(_along_timeline().rangeBetween(-days, -1)),
-        "volume_after": F.sum("volume").over(_along_timeline().rangeBetween(1, days)),
+        "volume_before": F.sum("volume").over(by_day.rangeBetween(-days, -1)),
+        "volume_after": F.sum("volume").over(by_day.rangeBetween(1, days)),
     }
     return report_names(
         timeline.withColumns(spans)
-        .withColumn(TOUCHPOINT, F.explode("attended"))
         .where(all_present(TOUCHPOINT))
         .groupBy(PRODUCT, TOUCHPOINT, F.trunc(DATE, "quarter").alias("quarter"))
         .agg(F.count("*").alias("attendances"), *(total(span).alias(span) for span in spans))
@@ -136,10 +128,7 @@ def event_lift(
     )
 
 
-def _timeline(sources: Sequence[DataFrame], *aggregates: Column) -> DataFrame:
-    days = stack(sources).groupBy(*PRESCRIBER_KEYS, DATE)
-    return days.agg(total("volume").alias("volume"), *aggregates)
-
-
-def _along_timeline() -> WindowSpec:
-    return Window.partitionBy(*PRESCRIBER_KEYS).orderBy(F.unix_date(DATE))
+def _timeline(sold: DataFrame, contacted: DataFrame) -> DataFrame:
+    """Per prescriber, product and day: a row for each touchpoint, and one without for the sales."""
+    days = stack([sold, contacted]).groupBy(*PRESCRIBER_KEYS, DATE, TOUCHPOINT)
+    return days.agg(F.count("*").alias("rows"), total("volume").alias("volume"))

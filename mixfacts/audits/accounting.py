@@ -8,23 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import (
-    ACTIVITY_DETAIL,
-    FEED_KEYS,
-    FIELD_RECORD,
-    GEO,
-    MARKET_KEYS,
-    PRESCRIBER_KEYS,
-)
+from mixfacts.columns import ACTIVITY_DETAIL, FEED_KEYS, FIELD_RECORD, MARKET_KEYS, PRESCRIBER_KEYS
 from mixfacts.functions.numbers import nan_to_null
 from mixfacts.operators import feeds
 from mixfacts.operators.frames import all_present, stack
-from mixfacts.operators.geography import (
-    attach_links,
-    attach_regions,
-    one_region_per_key,
-    place_in_regions,
-)
+from mixfacts.operators.geography import mark_placeable
 from mixfacts.rules import Rules
 from mixfacts.sources.schemas import MARKET_TABLES, PRESCRIBER_TABLES
 
@@ -51,17 +39,13 @@ def account_for_rows(
             "row_count",
         )
 
-    by_prescriber = attach_regions(
-        stack(tallied(table, PRESCRIBER_KEYS) for table in PRESCRIBER_TABLES),
-        one_region_per_key(lookup, PRESCRIBER_KEYS),
-        census=stack(tables[table] for table in PRESCRIBER_TABLES),
-    )
-    by_market = attach_links(
-        stack(tallied(table, MARKET_KEYS) for table in MARKET_TABLES),
-        one_region_per_key(links, MARKET_KEYS),
-        {"row_count": F.sum},
-    )
-    late_fate = F.when(F.col(GEO).isNull(), NO_REGION).when(F.col("complete"), USED)
+    def located(names: tuple[str, ...], routes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        rows = stack(tallied(name, keys) for name in names)
+        return mark_placeable(rows, routes, keys, {"row_count": F.sum})
+
+    by_prescriber = located(PRESCRIBER_TABLES, lookup, PRESCRIBER_KEYS)
+    by_market = located(MARKET_TABLES, links, MARKET_KEYS)
+    late_fate = F.when(F.expr("has_region IS NOT TRUE"), NO_REGION).when(F.col("complete"), USED)
     return (
         stack([by_prescriber, by_market])
         .groupBy("feed", F.coalesce("early_fate", late_fate.otherwise(NULL_KEY)).alias("fate"))
@@ -88,7 +72,8 @@ def deciding_units(tables: Mapping[str, DataFrame], lookup: DataFrame, rules: Ru
         labelled = (feeds.name_feed(judged[name], name) for name in names)
         return stack(rows.select(*FEED_KEYS, "unit", *keys) for rows in labelled)
 
-    matched = place_in_regions(units(PRESCRIBER_TABLES, *PRESCRIBER_KEYS), lookup)
+    by_prescriber = units(PRESCRIBER_TABLES, *PRESCRIBER_KEYS)
+    matched = mark_placeable(by_prescriber, lookup, PRESCRIBER_KEYS, {}).where("has_region")
     by_market = F.col("table_name").isin(*MARKET_TABLES).alias("by_market")
     return stack([matched, units(MARKET_TABLES)]).select(*FEED_KEYS, by_market, "unit").distinct()
 

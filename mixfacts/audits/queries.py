@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from mixfacts.audits import accounting, budgets, deliveries, maps
 from mixfacts.columns import CHANNEL, DATE, LOADED_AT, PRESCRIBER_KEYS, PRODUCT
 from mixfacts.concurrency import concurrently
+from mixfacts.functions.numbers import total
 from mixfacts.operators.calibration import rescale
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.frames import stack, stack_named
-from mixfacts.operators.geography import attach_regions
+from mixfacts.operators.joins import join_tallies
 from mixfacts.operators.sales import placed_lines, weekly_volume
 from mixfacts.operators.sheets import fault_counts
 from mixfacts.operators.units import classify_units, warn_of_unadjusted
@@ -46,15 +47,16 @@ def unmatched_row_share(spark: SparkSession, source: Source) -> DataFrame:
     model = open_model(spark, source)
     sales = model.raw_feeds(SALES_TABLES, *PRESCRIBER_KEYS)
     rows = stack([sales, model.execution_feeds(*PRESCRIBER_TABLES)])
-    census = model.raw_feeds((*SALES_TABLES, *PRESCRIBER_TABLES), *PRESCRIBER_KEYS)
-    return unmatched_share(attach_regions(rows, model.lookup, census).withColumn("pairs", F.lit(1)))
+    counted = rows.select("feed", *PRESCRIBER_KEYS, F.lit(1).alias("pairs"))
+    return unmatched_share(join_tallies(counted, model.lookup, PRESCRIBER_KEYS, {"pairs": F.sum}))
 
 
 def lost_volume_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Prescribers without a region, and the continuing and new volume that is lost with them."""
     model = open_model(spark, source)
     lines = model.raw_feeds(SALES_TABLES, *PRESCRIBER_KEYS, CHANNEL, "volume")
-    losses = lost_volume(attach_regions(lines, model.lookup), model.rules)
+    paired = join_tallies(lines, model.lookup, PRESCRIBER_KEYS, {"volume": total})
+    losses = lost_volume(paired, model.rules)
     is_funnel = F.col("feed") == "rx_funnel"
     return rescale(losses, model.factor, is_funnel, measures=["lost_volume", "total_volume"])
 

@@ -15,12 +15,17 @@ from mixfacts.columns import (
 )
 from mixfacts.operators.feeds import with_market
 from mixfacts.operators.frames import Measures, combine
-from mixfacts.operators.joins import join_lookup, join_null_safe
+from mixfacts.operators.joins import join_lookup, join_null_safe, join_tallies
+
+
+def rekey_to_regions(hcp_map: DataFrame) -> DataFrame:
+    """The prescriber map with the region, rather than the market, as its geo code."""
+    return hcp_map.select(*PRESCRIBER_KEYS, F.col(MAP_REGION).alias(GEO))
 
 
 def region_lookup(hcp_map: DataFrame) -> DataFrame:
-    """The distinct regions of each prescriber and product, with the region as the geo code."""
-    return hcp_map.select(*PRESCRIBER_KEYS, F.col(MAP_REGION).alias(GEO)).distinct()
+    """The distinct regions of each prescriber and product."""
+    return rekey_to_regions(hcp_map).distinct()
 
 
 def audience_weight() -> Column:
@@ -46,9 +51,15 @@ def placed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(GEO).isNotNull())
 
 
-def one_region_per_key(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Enough of a lookup or of links to tell whether a row finds a region, without repeating it."""
-    return routes.groupBy(*keys).agg(F.min(GEO).alias(GEO))
+def mark_placeable(
+    rows: DataFrame, routes: DataFrame, keys: Sequence[str], measures: Measures
+) -> DataFrame:
+    """Add whether the lookup or links give a row any region, without repeating the row.
+
+    ``has_region`` is false if the key is listed without a region, and null if it is not listed.
+    """
+    listed = routes.groupBy(*keys).agg((F.count(GEO) > 0).alias("has_region"))
+    return join_tallies(rows, listed, keys, measures)
 
 
 def attach_regions(

@@ -1,21 +1,25 @@
 """Joins that stay balanced when a single key holds much of the data.
 
 These are the only places that ask for a broadcast. A side is broadcast if its size is within the
-session's ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the rows are shuffled once, with
-their most frequent keys salted.
+session's ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, rows that shrink by being summed
+are summed first, and all others are shuffled once with their most frequent keys salted.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixfacts.operators.frames import Measures, combine
 from mixfacts.sources.scratch import materialize
 
 # Any key outside this many most frequent ones holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
 
 _CENSUS_FRACTION = 0.01
+_SALTS_PER_TASK = 8
 _HASHED_BYTES_PER_TASK = 8 * 2**20
 
 
@@ -45,6 +49,18 @@ def join_lookup(
     return _join_by_size(rows, lookup, _planned_bytes(lookup), keys, how, census)
 
 
+def join_tallies(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], measures: Measures, how: str = "left"
+) -> DataFrame:
+    """Like `join_lookup`, for rows with little but keys and measures that are summed afterwards.
+
+    Combining them before a shuffle leaves a few rows per key, so no key needs salt.
+    """
+    if _can_broadcast(lookup, _planned_bytes(lookup)):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_null_safe(combine(rows, measures), lookup, keys, how)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -60,12 +76,11 @@ def join_summary(
 def _join_by_size(
     rows: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, census: DataFrame
 ) -> DataFrame:
-    settings = rows.sparkSession._jconf
-    if size <= settings.autoBroadcastJoinThreshold():
+    if _can_broadcast(side, size):
         return join_null_safe(rows, F.broadcast(side), keys, how)
 
-    tasks = settings.numShufflePartitions()
-    frequent = F.broadcast(_frequent_keys(census, keys).withColumn("_salts", F.lit(tasks)))
+    tasks = rows.sparkSession._jconf.numShufflePartitions()
+    frequent = F.broadcast(_share_out_salts(census, keys, tasks * _SALTS_PER_TASK))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -80,10 +95,21 @@ def _join_by_size(
     return join_null_safe(spread, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys to salt, stored so that both sides see the same ones. They never alter a result."""
+def _share_out_salts(rows: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
+    """The most frequent keys, each with a number of ``_salts`` in proportion to its rows.
+
+    They are counted in a sample, which only steers the work and never alters a result. The short
+    list is fixed here so that both sides of the join see the same one.
+    """
     counts = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0).groupBy(*keys).count()
-    return materialize(counts.orderBy(F.desc("count")).limit(SALTED_KEYS).drop("count"))
+    frequent = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).toArrow()
+    seen = frequent["count"].to_numpy()
+    shares = pa.array(np.ceil(salts * seen / seen.sum()).astype(np.int32))
+    return rows.sparkSession.createDataFrame(frequent.select(keys).append_column("_salts", shares))
+
+
+def _can_broadcast(frame: DataFrame, size: int) -> bool:
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _planned_bytes(frame: DataFrame) -> int:

@@ -20,12 +20,12 @@ def merge_into(
 
     ``merge`` gets their stored rows stacked with the increment and returns their new content.
     """
-    if not table.exists:
-        table.replace(merge(increment), notes)
-        return
     increment = materialize(increment)
-    touched = table.partitions_of(increment)
-    table.replace_partitions(merge(stack([table.read(touched), increment])), touched, notes)
+    if table.exists:
+        touched = table.partitions_of(increment)
+        table.replace_partitions(merge(stack([table.read(touched), increment])), touched, notes)
+    else:
+        table.replace(merge(increment), notes)
 
 
 def add_into(table: StoredTable, increment: DataFrame, measures: Measures, notes: Notes) -> None:

@@ -66,9 +66,9 @@ def sum_sales_with_losses(feeds: DataFrame, lookup: DataFrame) -> DataFrame:
     return combine(paired, {**SALES_SUMS, "pairs": F.sum})
 
 
-def without_losses(sums: DataFrame) -> DataFrame:
+def without_losses(sums: DataFrame, *labels: str) -> DataFrame:
     """The regional sales among such sums. Feeds are not merged, so keys can repeat."""
-    return sums.where(all_present(*SALES_KEYS)).select(*SALES_KEYS, *SALES_MEASURES)
+    return sums.where(all_present(*SALES_KEYS)).select(*labels, *SALES_KEYS, *SALES_MEASURES)
 
 
 def round_new_prescriptions(sales: DataFrame, rules: Rules) -> DataFrame:

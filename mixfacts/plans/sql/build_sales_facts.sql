@@ -1,8 +1,2 @@
--- uses: rounded_regional_sales
-SELECT * FROM rounded_regional_sales
-UNION ALL
-SELECT internal_geo_code, internal_product_code, 'trx', period_start, frequency,
-       internal_response_geo_code, currency, sale_type, sum(value), sum(volume)
-FROM rounded_regional_sales
-WHERE channel_code IN ('cbrx', 'nbrx_old')
-GROUP BY ALL
+-- uses: rounded_regional_sales, regional_total_channel
+SELECT * FROM rounded_regional_sales UNION ALL SELECT * FROM regional_total_channel

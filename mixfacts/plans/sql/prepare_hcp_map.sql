@@ -1,2 +1,2 @@
-SELECT DISTINCT hcp_id, internal_product_code, sub_national_code AS internal_geo_code
-FROM hcp_map
+-- uses: rekeyed_map_rows
+SELECT DISTINCT * FROM rekeyed_map_rows

@@ -7,10 +7,19 @@ step, using the same operators, and runs on a folder of Parquet inputs or a conf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixfacts.columns import ACTIVITY_DETAIL, DATE, FEED_KEYS, PRODUCT, SEMESTER_KEYS, TOUCHPOINT
+from mixfacts.columns import (
+    ACTIVITY_DETAIL,
+    DATE,
+    FEED_KEYS,
+    GEO,
+    PRODUCT,
+    SEMESTER_KEYS,
+    TOUCHPOINT,
+)
 from mixfacts.functions.numbers import nan_to_null, total
 from mixfacts.functions.periods import semester_label, semester_year
 from mixfacts.operators import activity, allocation, calibration, feeds, geography, hierarchy, sales
+from mixfacts.operators.budgets import closing_spend, override_budget
 from mixfacts.operators.frames import stack_named, sum_by
 from mixfacts.operators.reconciliation import compare_totals
 from mixfacts.operators.units import HALVE, NONE, WEIGHT
@@ -28,6 +37,18 @@ def distinct_field_records(spark: SparkSession, source: Source) -> DataFrame:
     return feeds.distinct_records(open_model(spark, source).inputs["field_activity"])
 
 
+def field_records_with_weeks(spark: SparkSession, source: Source) -> DataFrame:
+    """Each field-force record dated by its week, beside the ``day`` on which it happened."""
+    model = open_model(spark, source)
+    records = distinct_field_records(spark, model).withColumn("day", F.col(DATE))
+    return feeds.snap_to_weeks(records, model.rules)
+
+
+def rekeyed_map_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Every row of the prescriber map with its region as the geo code, before copies are merged."""
+    return geography.rekey_to_regions(open_model(spark, source).inputs["hcp_map"])
+
+
 def tv_rating_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The TV rows that hold rating points, with their market codes as delivered."""
     model = open_model(spark, source)
@@ -66,6 +87,19 @@ def sales_lines_by_region(spark: SparkSession, source: Source) -> DataFrame:
     return geography.place_in_regions(_missing_as_null(model.inputs["sell_out"]), model.lookup)
 
 
+def unplaced_sales_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The trusted sales lines that the coverage reports count as lost for lack of a region."""
+    model = open_model(spark, source)
+    paired = geography.attach_regions(_missing_as_null(model.inputs["sell_out"]), model.lookup)
+    return paired.where(F.col(GEO).isNull()).drop(GEO)
+
+
+def total_channel_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The trusted sales lines whose channel counts toward total prescriptions."""
+    model = open_model(spark, source)
+    return _missing_as_null(model.inputs["sell_out"].where(sales.is_total_member(model.rules)))
+
+
 def digital_by_market_and_region(spark: SparkSession, source: Source) -> DataFrame:
     """Each market's digital execution beside each of its links; no link gives a null region."""
     model = open_model(spark, source)
@@ -115,12 +149,23 @@ def rounded_prescriptions(spark: SparkSession, source: Source) -> DataFrame:
     return activity.round_prescriptions(counts, model.rules)
 
 
+def calibrated_regional_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Each sales feed summed to regions, with the funnel calibrated and nothing rounded."""
+    return sales.without_losses(open_model(spark, source).sales_sums, "feed")
+
+
 def rounded_regional_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Both feeds' regional sales with new prescriptions rounded, before totals are derived."""
     model = open_model(spark, source)
     return sales.round_new_prescriptions(sales.without_losses(model.sales_sums), model.rules)
 
 
+def regional_total_channel(spark: SparkSession, source: Source) -> DataFrame:
+    """Only the derived rows of the sales facts: total prescriptions by region."""
+    model = open_model(spark, source)
+    return sales.total_channel(rounded_regional_sales(spark, model), model.rules)
+
+
 def field_records_by_semester(spark: SparkSession, source: Source) -> DataFrame:
     """Each weekly field-force record with the semester whose budget pays for it."""
     model = open_model(spark, source)
@@ -153,6 +198,13 @@ def execution_with_families(spark: SparkSession, source: Source) -> DataFrame:
     return sum_by(repeated, SEMESTER_KEYS, "total_execution")
 
 
+def plan_against_billed(spark: SparkSession, source: Source) -> DataFrame:
+    """Each semester budget row with its planned amount and the billed rows that replaced it."""
+    model = open_model(spark, source)
+    billed = closing_spend(model.inputs["digital_media"], model.rules)
+    return override_budget(model.planned_budget, billed, model.rules)
+
+
 def budget_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """The refreshed semester budget as allocation reads it: keys and amounts only."""
     return open_model(spark, source).semester_budget.select(*SEMESTER_KEYS, "total_spend")

@@ -7,6 +7,7 @@ from mixfacts.columns import (
     ACTIVITY_DETAIL,
     ACTIVITY_KEYS,
     DATE,
+    FIELD_RECORD,
     GEO,
     LOADED_AT,
     MARKET_KEYS,
@@ -17,13 +18,7 @@ from mixfacts.columns import (
 from mixfacts.functions.numbers import plain_decimal, total
 from mixfacts.operators import feeds, sales
 from mixfacts.operators.frames import Measures, all_present, combine, report_names, stack
-from mixfacts.operators.geography import (
-    attach_links,
-    attach_regions,
-    one_region_per_key,
-    place_in_regions,
-    placed,
-)
+from mixfacts.operators.geography import attach_links, mark_placeable, place_in_regions, placed
 from mixfacts.operators.joins import join_lookup
 from mixfacts.rules import Rules
 
@@ -38,6 +33,17 @@ UNMATCHED_MEASURES: Measures = {
 UNROUNDED = {measure: f"unrounded_{measure}" for measure in SALES_MEASURES}
 
 
+def unseen_records(stream: DataFrame) -> DataFrame:
+    """In update mode, each field-force record of a stream in the first batch that holds it.
+
+    ``dropDuplicates`` would send every copy of a record to one task, whereas an aggregation merges
+    them before the shuffle. The current timestamp is fixed per batch, also on a replay.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    stamped = feeds.comparable_records(stream).withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*FIELD_RECORD).agg(is_new.alias("new")).where("new").drop("new")
+
+
 def field_totals(records: DataFrame, lookup: DataFrame, rules: Rules) -> DataFrame:
     """The value and number of distinct field-force records by region and week."""
     paired = place_in_regions(feeds.snap_to_weeks(records, rules), lookup)
@@ -95,14 +101,17 @@ def unplaced_airings(tv_ratings: DataFrame, links: DataFrame, rules: Rules) -> D
 
 def unmatched_sales(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """The sales of each prescriber and product without a region, and the ``reason``."""
-    known = one_region_per_key(lookup, PRESCRIBER_KEYS).withColumn("in_map", F.lit(True))
-    unmatched = attach_regions(lines, known).where(F.col(GEO).isNull())
-    listed = unmatched.select(
+    tallies = lines.select(
         *PRESCRIBER_KEYS,
-        F.when(F.col("in_map"), "null_region").otherwise("not_in_map").alias("reason"),
         F.lit(1).alias("row_count"),
         "volume",
         F.col(DATE).alias("first_period"),
         F.col(DATE).alias("last_period"),
     )
-    return combine(report_names(listed), UNMATCHED_MEASURES)
+    reason = F.when(F.col("has_region").isNull(), "not_in_map").otherwise("null_region")
+    unmatched = (
+        mark_placeable(tallies, lookup, PRESCRIBER_KEYS, UNMATCHED_MEASURES)
+        .where("has_region IS NOT TRUE")
+        .select(*PRESCRIBER_KEYS, reason.alias("reason"), *UNMATCHED_MEASURES)
+    )
+    return combine(report_names(unmatched), UNMATCHED_MEASURES)

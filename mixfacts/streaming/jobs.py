@@ -13,25 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixfacts.columns import (
-    ACTIVITY_DETAIL,
-    DATE,
-    FIELD_RECORD,
-    LOADED_AT,
-    PRESCRIBER_KEYS,
-    PRODUCT,
-)
+from mixfacts.columns import ACTIVITY_DETAIL, DATE, LOADED_AT, PRESCRIBER_KEYS, PRODUCT
 from mixfacts.functions.periods import semester_label
 from mixfacts.operators.budgets import closing_spend, override_budget, unbilled_budget
 from mixfacts.operators.calibration import compare_volumes
-from mixfacts.operators.feeds import comparable_records, is_rating
+from mixfacts.operators.feeds import is_rating
 from mixfacts.operators.frames import all_present, report_names
 from mixfacts.operators.merge import add_into, merge_into
 from mixfacts.operators.sales import is_new_channel
 from mixfacts.plans.model import DataModel
+from mixfacts.session import temporary_settings
 from mixfacts.sources.tables import Notes, StoredTable
 from mixfacts.streaming import increments
-from mixfacts.streaming.sinks import Target, start, state_on_disk
+from mixfacts.streaming.sinks import Target, start
+
+# The records ever seen outgrow any heap, so they are kept in RocksDB unless the session says
+# otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def keep_field_activity(
@@ -43,11 +47,11 @@ def keep_field_activity(
         totals = increments.field_totals(records, model.lookup, model.rules)
         add_into(table, totals, increments.FIELD_MEASURES, notes)
 
-    complete = comparable_records(field_activity).where(all_present(*ACTIVITY_DETAIL))
-    unseen = complete.select(*FIELD_RECORD).dropDuplicates()
+    unseen = increments.unseen_records(field_activity.where(all_present(*ACTIVITY_DETAIL)))
     target = Target(_path(model, "field_activity"), update, semester_label(DATE))
-    with state_on_disk(model.spark):
-        return start(unseen, [target], every, stateful=True)
+    settings = {name: model.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with temporary_settings(model.spark, settings):
+        return start(unseen, [target], every, "update")
 
 
 def keep_sales_with_total(
@@ -108,7 +112,7 @@ def keep_budget_refresh(
     if not stored.exists:
         stored.replace(unbilled_budget(model.planned_budget))
     billed_so_far = closing_spend(digital_media, model.rules)
-    return start(billed_so_far, [target], every, stateful=True, output_mode="complete")
+    return start(billed_so_far, [target], every, "complete")
 
 
 def keep_calibration_drift(
@@ -119,7 +123,7 @@ def keep_calibration_drift(
     month = F.trunc(DATE, "month").alias("month")
     factors = compare_volumes(sell_out.where(counted), rx_funnel.where(counted), PRODUCT, month)
     target = Target(_path(model, "calibration_drift"), StoredTable.replace)
-    return start(report_names(factors), [target], every, stateful=True, output_mode="complete")
+    return start(report_names(factors), [target], every, "complete")
 
 
 # Each streamed table, with the job that keeps it and the inputs that the job reads as streams.

@@ -4,20 +4,20 @@ After a crash Spark offers the unfinished batch again. A table saves the batch's
 same step as its rows, and so can tell whether it already has them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mixfacts.concurrency import concurrently
 from mixfacts.errors import StorageError
+from mixfacts.session import temporary_settings
+from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import Notes, StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -38,43 +38,26 @@ class Target:
 
 
 def start(
-    stream: DataFrame,
-    targets: Sequence[Target],
-    every: str | None,
-    *,
-    stateful: bool = False,
-    output_mode: str = "append",
+    stream: DataFrame, targets: Sequence[Target], every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Feed a stream into tables at an interval such as ``"5 minutes"``.
 
-    Without an interval, the query works off what has arrived and stops. Its checkpoint lies in
-    the first table's folder, so the two can only be moved or dropped together.
+    Without an interval, the query works off what has arrived and stops. Plain rows are appended;
+    an aggregation needs the mode ``"update"`` or ``"complete"``. The checkpoint lies in the first
+    table's folder, so the two can only be moved or dropped together.
     """
+    # Spark turns adaptive execution off for streams with state, but the merges are batch queries.
+    for_merges = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def apply(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        try:
-            if stateful:
-                # State only advances when the whole batch is computed, even if no table needs it.
-                batch.persist().count()
+        if output_mode != "append":
+            # State only advances when the whole batch is computed, even if no table needs it.
+            batch = materialize(batch)
+        with temporary_settings(spark, for_merges):
             concurrently(spark, *(partial(t.apply, batch, stream_id, number) for t in targets))
-        finally:
-            batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
     return writer.start(checkpointLocation=f"{targets[0].path}/checkpoint")
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the streams started here keep state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
