@@ -51,13 +51,18 @@ def sum_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def choose_shapes(moments: pd.DataFrame) -> pd.DataFrame:
-    """Pick each tactic's shape and non-negative effect for a product, by coordinate descent."""
+    """Pick each tactic's shape and non-negative effect for a product, by coordinate descent.
+
+    The best of many shapes always explains some noise, so a tactic only gets an effect if it
+    explains more than that (Foster and George's risk inflation criterion).
+    """
     exposure, scatter = sum(moments["exposure"]), sum(moments["scatter"])
     scatter = scatter.reshape(len(exposure), -1)
     noise = scatter[-1, -1] / moments["weeks"].sum()
     prior = noise * (exposure[:-1] / exposure[-1] / SHARE_PRIOR) ** 2 + _TINY
     gram, with_sales = scatter[:-1, :-1] + np.diag(prior), scatter[:-1, -1]
 
+    by_chance = 2 * np.log(len(_RETENTION)) * noise
     effects = np.zeros(len(gram))
     tactics = np.arange(len(gram)).reshape(-1, len(_RETENTION))
     for _ in range(_MAX_SWEEPS):
@@ -66,8 +71,9 @@ def choose_shapes(moments: pd.DataFrame) -> pd.DataFrame:
             effects[candidates] = 0
             unexplained = np.maximum(with_sales[candidates] - gram[candidates] @ effects, 0)
             fitted = unexplained / gram[candidates, candidates]
-            best = np.argmax(unexplained * fitted)
-            effects[candidates[best]] = fitted[best]
+            gains = unexplained * fitted
+            if gains.max() > by_chance:
+                effects[candidates[gains.argmax()]] = fitted[gains.argmax()]
         if np.allclose(effects, before, rtol=1e-9, atol=_TINY):
             break
     chosen = effects[tactics]

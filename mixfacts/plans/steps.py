@@ -229,13 +229,13 @@ def budget_level_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_level_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Those unit costs after each family's has been copied to its products."""
+    """The semester unit costs, with each family's rate copied to its products."""
     model = open_model(spark, source)
     return hierarchy.expand_parent_product(budget_level_rates(spark, model), model.rules)
 
 
 def subtactic_level_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Those unit costs after each tactic's has also been copied to its subtactics."""
+    """The semester unit costs by product, with each tactic's rate copied to its subtactics."""
     model = open_model(spark, source)
     return hierarchy.expand_subtactics(product_level_rates(spark, model), model.rules)
 

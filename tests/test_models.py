@@ -125,6 +125,20 @@ def test_known_curves_are_recovered_and_predict_held_out_weeks(spark):
     assert contributions["idle"] < 0.03 * contributions["tv"]
 
 
+def test_spend_that_is_unrelated_to_sales_gets_little_credit(spark):
+    chance = np.random.default_rng(11)
+    weeks = [(f"R{region}", "AM", week(number)) for region in range(10) for number in range(100)]
+    panel = [(*key, float(chance.poisson(5)), 0.0) for key in weeks]
+    paid = [(*key, f"tactic {n}", chance.exponential()) for key in weeks for n in range(12)]
+    fitted = pandas_of(
+        curves.fit_curves(
+            frame(spark, f"{WEEKLY}, {RESPONSE} double, competitor_grp double", panel),
+            frame(spark, f"{WEEKLY}, tactic string, spend double", paid),
+        )
+    )
+    assert fitted.dropna(subset="tactic")["contribution"].sum() < 0.1 * fitted["contribution"].sum()
+
+
 def test_base_and_contributions_add_up_to_sales(model, folder):
     fitted = pandas_of(queries.fit_response_curves(model.spark, model))
     panel = run_sql(definition("response_model_panel"), folder).to_pandas()
