@@ -33,21 +33,23 @@ def voice_shares(own_ratings: DataFrame, competitor_tv: DataFrame, rules: Rules)
     return report_names(quarterly.withColumn("share", share))
 
 
-def split_by_audience(feed: DataFrame, market_bridge: DataFrame, rules: Rules) -> DataFrame:
-    """Share each market's delivery counts among its regions in proportion to their audience.
+def split_by_audience(feed: DataFrame, market_bridge: DataFrame) -> DataFrame:
+    """Share each market's counts or money among its regions in proportion to their audience.
 
     Unlike halving, this conserves totals: what no region can take stays under the null region.
     """
     audience = F.col(CROSS_AUDIENCE).cast("double")
-    share = audience / F.sum(audience).over(Window.partitionBy(*MARKET_KEYS))
+    share = F.col("audience") / F.sum("audience").over(Window.partitionBy(*MARKET_KEYS))
     shares = (
         with_market(market_bridge)
         .where(all_present(MAP_REGION) & (audience > 0))
-        .select(*MARKET_KEYS, F.col(MAP_REGION).alias(GEO), share.alias("share"))
+        .groupBy(*MARKET_KEYS, F.col(MAP_REGION).alias(GEO))
+        .agg(F.sum(audience).alias("audience"))
+        .withColumn("share", share)
     )
     codes = PRODUCT, TOUCHPOINT, DATE, "unit"
-    counts = with_market(feed).where(F.col("unit").isin(*rules.split_units) & all_present(*codes))
-    linked = attach_links(counts.select("market", *codes, "value"), shares, {"value": total})
+    amounts = with_market(feed).where(all_present(*codes)).select("market", *codes, "value")
+    linked = attach_links(amounts, shares, {"value": total})
     parts = linked.withColumn("value", F.col("value") * F.coalesce("share", F.lit(1.0)))
     return report_names(sum_by(parts, [GEO, *codes], "value"))
 

@@ -9,6 +9,7 @@ from mixfacts.analytics import audiences, field_force, media, prescribers, sales
 from mixfacts.columns import CHANNEL
 from mixfacts.concurrency import concurrently
 from mixfacts.operators.activity import harmonize
+from mixfacts.operators.feeds import is_spend
 from mixfacts.operators.sales import weekly_volume
 from mixfacts.operators.units import WEIGHT, apply_unit_rule
 from mixfacts.plans.model import DataModel, Source, open_model
@@ -34,6 +35,14 @@ def digital_budget_pacing(spark: SparkSession, source: Source) -> DataFrame:
     return spend.pace_against_plan(model.inputs["digital_media"], model.planned_budget, model.rules)
 
 
+def billed_against_allocated(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether digital budgets are allocated to the regions in which they were actually billed."""
+    model = open_model(spark, source)
+    bills = model.inputs["digital_media"].where(is_spend(model.rules))
+    billed = media.split_by_audience(bills, model.inputs["market_bridge"])
+    return spend.compare_with_bills(model.spend, billed)
+
+
 def regional_spend_in_cents(spark: SparkSession, source: Source) -> DataFrame:
     """Semester spend booked to regions in whole cents that add up exactly to each total."""
     model = open_model(spark, source)
@@ -50,8 +59,8 @@ def share_of_voice(spark: SparkSession, source: Source) -> DataFrame:
 def split_digital_by_audience(spark: SparkSession, source: Source) -> DataFrame:
     """Digital impressions and clicks shared among regions by audience size, conserving totals."""
     model = open_model(spark, source)
-    digital, bridge = model.inputs["digital_media"], model.inputs["market_bridge"]
-    return media.split_by_audience(digital, bridge, model.rules)
+    counts = model.inputs["digital_media"].where(F.col("unit").isin(*model.rules.split_units))
+    return media.split_by_audience(counts, model.inputs["market_bridge"])
 
 
 def rebuild_market_bridge(spark: SparkSession, source: Source) -> DataFrame:

@@ -77,6 +77,20 @@ def pace_against_plan(feed: DataFrame, plan: DataFrame, rules: Rules) -> DataFra
     )
 
 
+def compare_with_bills(spend: DataFrame, billed: DataFrame) -> DataFrame:
+    """Each region's share of the allocated and of the billed money, wherever both exist.
+
+    ``billed`` is by region, product, touchpoint and date. Allocation assumes that a unit costs
+    the same everywhere; unequal shares show where it does not.
+    """
+    sides = {"allocated": report_names(spend), "billed": billed}
+    amounts = stack(rows.withColumnRenamed("value", name) for name, rows in sides.items())
+    keys = semester_label(DATE).alias("semester"), "product", "touchpoint", "region"
+    all_regions = Window.partitionBy("semester", "product", "touchpoint")
+    shares = {f"{name}_share": F.try_divide(name, F.sum(name).over(all_regions)) for name in sides}
+    return sum_by(amounts, keys, *sides).withColumns(shares).where(all_present(*shares))
+
+
 def book_in_cents(spend: DataFrame) -> DataFrame:
     """Spend by semester, product, touchpoint and region, in cents that add up over the regions."""
     keys = semester_label(DATE).alias("semester"), PRODUCT, TOUCHPOINT, GEO

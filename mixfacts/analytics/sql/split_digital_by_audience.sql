@@ -1,12 +1,2 @@
--- uses: market_execution, bridge_links
-SELECT region, internal_product_code AS product, internal_touchpoint_code AS touchpoint,
-       period_start, unit, coalesce(sum(if(region IS NULL, value, value * share)), 0) AS value
-FROM market_execution
-LEFT JOIN (
-    SELECT *, audience / sum(audience) OVER (PARTITION BY linked_market, linked_product) AS share
-    FROM bridge_links
-    WHERE audience > 0
-) ON market IS NOT DISTINCT FROM linked_market AND internal_product_code = linked_product
-WHERE feed = 'digital_media' AND unit IN ('impressions', 'clicks')
-  AND product IS NOT NULL AND touchpoint IS NOT NULL AND period_start IS NOT NULL
-GROUP BY ALL
+-- uses: digital_by_audience
+SELECT * FROM digital_by_audience WHERE unit IN ('impressions', 'clicks')

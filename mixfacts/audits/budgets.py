@@ -1,16 +1,19 @@
-"""Budgets that are not spent in full, and activity that is paid for twice.
+"""Budgets that are not spent in full, and activity that is paid for twice, oddly or not at all.
 
-Both reports start from `mixfacts.operators.allocation.execution_totals`. Pricing is linear, so
+The reports start from `mixfacts.operators.allocation.execution_totals`. Pricing is linear, so
 they need no pass over the facts of their own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixfacts.columns import SEMESTER_KEYS
+from mixfacts.columns import PRODUCT, SEMESTER_KEYS, TOUCHPOINT
+from mixfacts.functions.periods import semester_year
+from mixfacts.operators.allocation import unit_costs
 from mixfacts.operators.frames import report_names, stack_named, sum_by
 from mixfacts.operators.hierarchy import lift_to_budget_codes, misses_its_rate
 from mixfacts.rules import Rules
+from mixfacts.sources.scratch import materialize
 
 
 def unspent_budgets(totals: DataFrame, budget: DataFrame, rules: Rules) -> DataFrame:
@@ -58,3 +61,40 @@ def priced_repeatedly(
             (F.col("total_execution") * F.col("cost_per_exec")).alias("spend"),
         )
     )
+
+
+def never_priced(totals: DataFrame, rates: DataFrame) -> DataFrame:
+    """Activity that gets no spend, although its touchpoint and its semester both have rates.
+
+    That leaves out what is never paid for, such as rivals' advertising, and periods outside the
+    budgets. What remains is usually a forgotten budget line or a misspelt product.
+    """
+    rates = materialize(rates)
+    return report_names(
+        totals.where("valued_rows > 0")
+        .join(rates, TOUCHPOINT, "semi")
+        .join(rates, "semester", "semi")
+        .join(rates, list(SEMESTER_KEYS), "anti")
+        .select(*SEMESTER_KEYS, F.col("total_execution").alias("execution"), "valued_rows")
+    )
+
+
+def cost_jumps(totals: DataFrame, budget: DataFrame, rules: Rules, ratio: float) -> DataFrame:
+    """Budgets whose unit cost is ``ratio`` times above or below that of their previous semester.
+
+    The previous semester is the latest earlier one with a rate. A change of sign, or from or to
+    zero, always counts.
+    """
+    rates = unit_costs(lift_to_budget_codes(totals, rules), budget, "semester")
+    in_time = Window.partitionBy(PRODUCT, TOUCHPOINT).orderBy(semester_year("semester"), "semester")
+    previous = {
+        "previous_semester": F.lag("semester").over(in_time),
+        "previous_cost": F.lag("cost_per_exec").over(in_time),
+    }
+    is_steady = F.zeroifnull("change").between(1 / ratio, ratio)
+    return report_names(
+        sum_by(rates, SEMESTER_KEYS, "cost_per_exec")
+        .withColumns(previous)
+        .withColumn("change", F.try_divide("cost_per_exec", "previous_cost"))
+        .where((F.col("cost_per_exec") != F.col("previous_cost")) & ~is_steady)
+    )

@@ -1,15 +1,19 @@
-"""How complete, punctual and repetitive the feeds are."""
+"""How complete, punctual, consistent and repetitive the feeds are."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixfacts.columns import DATE, FIELD_RECORD, LOADED_AT, PRODUCT, TOUCHPOINT
+from mixfacts.columns import CHANNEL, DATE, FIELD_RECORD, LOADED_AT, PRODUCT, TOUCHPOINT
 from mixfacts.functions.numbers import total
 from mixfacts.functions.periods import semester_label, week_start
 from mixfacts.operators.feeds import comparable_records, distinct_records
-from mixfacts.operators.frames import all_present, report_names
+from mixfacts.operators.frames import all_present, report_names, stack
 from mixfacts.rules import Rules
 
+_CODE_COLUMNS = (PRODUCT, TOUCHPOINT, CHANNEL, "metric", "unit", "currency", "sale_type")
+
 
 def outages(feeds: DataFrame, rules: Rules) -> DataFrame:
     """Each run of weeks without a row that lies between two delivered weeks of a feed and product.
@@ -83,6 +87,35 @@ def shared_records(field_activity: DataFrame) -> DataFrame:
     )
 
 
+def variant_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Codes that differ from a more frequent one only in case or outer spaces, by table.
+
+    Codes compare exactly, so such rows miss their maps and budgets. The usual spelling is the one
+    with the most rows over all tables.
+    """
+
+    def counted(table: str, rows: DataFrame) -> DataFrame:
+        codes = [name for name in _CODE_COLUMNS if name in rows.columns]
+        combinations = rows.groupBy(F.lit(table).alias("table_name"), *codes).count()
+        return combinations.unpivot(["table_name", "count"], codes, "column_name", "code")
+
+    spelled = (
+        stack(counted(table, rows) for table, rows in tables.items())
+        .where(all_present("code"))
+        .groupBy("table_name", "column_name", "code")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("plain", F.lower(F.trim("code")))
+    )
+    everywhere = F.sum("row_count").over(Window.partitionBy("column_name", "code"))
+    most_used = Window.partitionBy("column_name", "plain").orderBy(F.desc("everywhere"), "code")
+    return (
+        spelled.withColumn("everywhere", everywhere)
+        .withColumn("usual_code", F.first("code").over(most_used))
+        .where("code <> usual_code")
+        .select("table_name", "column_name", "code", "usual_code", "row_count")
+    )
+
+
 def shifted_by_week_snap(field_activity: DataFrame, rules: Rules) -> DataFrame:
     """The field-force records whose week starts in the semester before their own date."""
     actual = semester_label(DATE)

@@ -73,6 +73,11 @@ def field_duplicate_sources(spark: SparkSession, source: Source) -> DataFrame:
     return deliveries.shared_records(open_model(spark, source).inputs["field_activity"])
 
 
+def code_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Codes that are misspelt by case or spaces, and so miss their maps and budgets."""
+    return deliveries.variant_spellings(open_model(spark, source).inputs.named(*FACT_TABLES))
+
+
 def missing_feed_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """Outages: weeks in which a feed sent nothing, so that its budget falls on other weeks."""
     model = open_model(spark, source)
@@ -130,3 +135,19 @@ def overlapping_budgets(spark: SparkSession, source: Source) -> DataFrame:
     model = open_model(spark, source)
     rates = concurrently(spark, lambda: model.semester_rates, lambda: model.annual_rates)
     return budgets.priced_repeatedly(model.execution_totals, *rates)
+
+
+def unbudgeted_activity(spark: SparkSession, source: Source) -> DataFrame:
+    """Activity of paid tactics that no budget prices, and that a model would take to be free."""
+    model = open_model(spark, source)
+    rates = model.rates
+    return budgets.never_priced(model.execution_totals, rates)
+
+
+def unit_cost_jumps(spark: SparkSession, source: Source, ratio: float = 2) -> DataFrame:
+    """Unit costs that jump between semesters, as after a typing error or a short delivery."""
+    model = open_model(spark, source)
+    totals, budget = concurrently(
+        spark, lambda: model.execution_totals, lambda: model.semester_budget
+    )
+    return budgets.cost_jumps(totals, budget, model.rules, ratio)

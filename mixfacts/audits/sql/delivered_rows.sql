@@ -1,5 +1,4 @@
-SELECT table_name, coalesce(feed, table_name) AS feed, internal_product_code AS product,
-       period_start, loaded_at
+SELECT * REPLACE (coalesce(feed, table_name) AS feed)
 FROM (
     SELECT 'sell_out' AS table_name, * FROM sell_out
     UNION ALL BY NAME SELECT 'rx_funnel' AS table_name, * FROM rx_funnel
@@ -10,4 +9,3 @@ FROM (
     UNION ALL BY NAME SELECT 'consumer_mail' AS table_name, * FROM consumer_mail
     UNION ALL BY NAME SELECT 'competitor_tv' AS table_name, * FROM competitor_tv
 )
-WHERE period_start IS NOT NULL

@@ -1,8 +1,9 @@
 -- uses: delivered_rows
 WITH present AS (
-    SELECT DISTINCT feed, product, period_start - ((dayofweek(period_start) + 1) % 7)::INT AS week
+    SELECT DISTINCT feed, internal_product_code AS product,
+           period_start - ((dayofweek(period_start) + 1) % 7)::INT AS week
     FROM delivered_rows
-    WHERE product IS NOT NULL
+    WHERE product IS NOT NULL AND period_start IS NOT NULL
 )
 SELECT feed, product, earlier.week + 7 AS first_week, min(later.week) - 7 AS last_week,
        (min(later.week) - earlier.week) // 7 - 1 AS weeks

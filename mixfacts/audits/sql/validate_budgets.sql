@@ -13,8 +13,14 @@ WITH cells(table_name, column_name, cell, form) AS (
         SELECT 'budget_year' AS sheet, * FROM budget_year
     )
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER (coalesce(cell, '') = '') AS missing_count,
-       count(*) FILTER (cell <> '' AND NOT regexp_full_match(cell, form)) AS malformed_count
-FROM cells
+SELECT table_name, column_name, count(form) AS row_count,
+       count(form) FILTER (coalesce(cell, '') = '') AS missing_count,
+       count(form) FILTER (cell <> '' AND NOT regexp_full_match(cell, form)) AS malformed_count
+FROM (
+    SELECT 'budget_' || grain AS table_name,
+           unnest([grain, 'internal_product_code', 'internal_touchpoint_code', 'total_spend'])
+               AS column_name
+    FROM (VALUES ('semester'), ('year')) AS sheets(grain)
+)
+LEFT JOIN cells USING (table_name, column_name)
 GROUP BY ALL

@@ -11,6 +11,11 @@ def nan_to_null(measure: Column | str) -> Column:
     return F.nanvl(measure, F.lit(None))
 
 
+def finite_or_zero(measure: str) -> Column:
+    """The measure as a model can use it: 0 if it is missing, or too large to be squared."""
+    return F.when(F.abs(measure) < 1e100, F.col(measure)).otherwise(0.0)
+
+
 def total(measure: Column | str, where: Column | None = None) -> Column:
     """Sum of the measure over the rows that meet ``where``; missing values and no rows give 0."""
     amount = nan_to_null(measure)

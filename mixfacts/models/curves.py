@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.columns import DATE, GEO, PRODUCT, TOUCHPOINT
+from mixfacts.functions.numbers import finite_or_zero
 from mixfacts.functions.periods import week_start
 from mixfacts.models import curve_fitting
 from mixfacts.models.panel import RESPONSE
@@ -32,14 +33,15 @@ from mixfacts.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(curve_fitting)
 
 _SERIES = ["product", "region"]
+_OBSERVED = (RESPONSE, "competitor_grp")
 
 
 def weekly_spend(spend: DataFrame, rules: Rules) -> DataFrame:
-    """Money by region, product, tactic and week; a week of net credit counts as no spend."""
+    """Money by region, product, tactic and week."""
     tactics = fold_subtactics(spend, rules).withColumnRenamed("value", "spend")
     week = week_start(DATE, rules.week_anchor).alias("week")
     keys = GEO, PRODUCT, F.col(TOUCHPOINT).alias("tactic"), week
-    return report_names(sum_by(tactics, keys, "spend").where("spend > 0"))
+    return report_names(sum_by(tactics, keys, "spend"))
 
 
 def fit_curves(panel: DataFrame, spend: DataFrame) -> DataFrame:
@@ -47,9 +49,10 @@ def fit_curves(panel: DataFrame, spend: DataFrame) -> DataFrame:
 
     ``spend`` and ``contribution`` are totals over the weeks, and a region's contributions add up
     to its new prescriptions. ``elasticity`` is the percentage by which a contribution grows if
-    all of its weekly spend grows by one percent.
+    all of its weekly spend grows by one percent. A week of net credit counts as one without spend.
     """
-    series = materialize(regional_series(panel, spend))
+    usable = panel.withColumns({name: finite_or_zero(name) for name in _OBSERVED})
+    series = materialize(regional_series(usable, spend.where(finite_or_zero("spend") > 0)))
     shapes = (
         series.mapInPandas(curve_fitting.sum_moments, curve_fitting.MOMENTS)
         .groupBy("product")
@@ -68,13 +71,12 @@ def regional_series(panel: DataFrame, spend: DataFrame) -> DataFrame:
     """
     selling = panel.where(F.col(RESPONSE) != 0)
     launches = selling.groupBy("product").agg(F.min("week").alias("first"))
-    observed = F.struct("week", RESPONSE, "competitor_grp")
     sold = (
         panel.join(launches, "product")
         .where("week >= first")
         .groupBy(*_SERIES, "first")
         .agg(
-            F.sort_array(F.collect_list(observed)).alias("sold"),
+            F.sort_array(F.collect_list(F.struct("week", *_OBSERVED))).alias("sold"),
             F.max("week").alias("last"),
             # One extra prescription keeps the size of a region without sales above zero.
             ((F.sum(F.abs(RESPONSE)) + 1) / F.count("*")).alias("typical"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.functions.linear import dot, ridge_coefficients, symmetric_matrix
-from mixfacts.functions.numbers import total
+from mixfacts.functions.numbers import finite_or_zero, total
 from mixfacts.operators.frames import stack, sum_by
 from mixfacts.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def forecast_weeks(weekly: DataFrame, origin: Column, horizon: int) -> DataFrame
     """
     ahead = F.col("ahead")
     weekly = materialize(weekly.withColumn("ahead", (F.datediff("week", origin) / 7).cast("int")))
-    history = weekly.where(ahead <= 0)
+    history = weekly.where(ahead <= 0).withColumn("volume", finite_or_zero("volume"))
     series = history.groupBy(*_SERIES).agg(
         F.greatest(F.sum(_recency() * F.col("volume")), F.lit(0.0)).alias("standing"),
         (total("volume", ahead > -RECENT_WEEKS) / RECENT_WEEKS).alias("recent_mean"),

@@ -179,6 +179,12 @@ class DataModel:
         )
         return allocation.annual_rates(totals, budget)
 
+    @shared_property
+    def rates(self) -> DataFrame:
+        """Unit costs under both budgets."""
+        rates = concurrently(self.spark, lambda: self.semester_rates, lambda: self.annual_rates)
+        return stack(rates)
+
     def price(self, rates: DataFrame) -> DataFrame:
         """The spend rows that the given rates put on the execution facts."""
         return allocation.price(self.execution_facts, rates, self.rules)
@@ -186,14 +192,13 @@ class DataModel:
     @shared_property
     def spend(self) -> DataFrame:
         """The spend rows of both budgets."""
-        rates = concurrently(self.spark, lambda: self.semester_rates, lambda: self.annual_rates)
-        return self.price(stack(rates))
+        return self.price(self.rates)
 
     @shared_property
     def reconciliation(self) -> DataFrame:
         """Budgeted against allocated money."""
         spend, budget = concurrently(self.spark, lambda: self.spend, lambda: self.yearly_budget)
-        return reconcile(budget, spend, self.rules)
+        return materialize(reconcile(budget, spend, self.rules))
 
     @shared_property
     def touchpoint_facts(self) -> DataFrame:

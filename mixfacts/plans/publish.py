@@ -1,11 +1,11 @@
 """Publishing the fact tables: every check first, then the writes.
 
-The model's output folder gets one stored table per fact table, plus ``reports/<name>`` for coverage
-and reconciliation and ``quarantine/<input>`` for the rows that were set aside.
+The model's output folder gets one stored table per fact table, plus ``reports/<name>`` for
+coverage and reconciliation and ``quarantine/<input>`` for the rows that were set aside.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -20,19 +20,18 @@ from mixfacts.operators.sheets import invalid_rows
 from mixfacts.plans.model import DataModel
 from mixfacts.reporting import log_report, logger
 from mixfacts.sources.schemas import BUDGET_TABLES, SALES_TABLES, SCHEMAS
-from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import Notes, StoredTable, store
 
 SALES_FACTS = "sell_out_own"
 TOUCHPOINT_FACTS = "touchpoint_facts"
-PUBLISHED_TABLES = (SALES_FACTS, TOUCHPOINT_FACTS)
+PUBLISHED_TABLES = (TOUCHPOINT_FACTS, SALES_FACTS)
 
 _INPUTS = {SALES_FACTS: (*SALES_TABLES, "hcp_map"), TOUCHPOINT_FACTS: tuple(SCHEMAS)}
 
 
 @dataclass(frozen=True)
 class _Publication:
-    """A fact table that has passed its checks, and what is written along with it."""
+    """A fact table and what is written along with it."""
 
     facts: DataFrame
     reports: dict[str, DataFrame]
@@ -60,16 +59,20 @@ def publish(
     stored = {t: StoredTable(spark, f"{output}/{t}", file_format=file_format) for t in tables}
     origins = dict(zip(tables, concurrently(spark, *(partial(_origin, model, t) for t in tables))))
     pending = [t for t in tables if not (resume and stored[t].notes == origins[t])]
+    if not pending:
+        logger.info("the tables in %s are up to date", output)
+        return []
 
-    needed = dict.fromkeys(name for table in pending for name in _INPUTS[table])
-    checked = concurrently(
-        spark,
-        *(partial(model.inputs.verified, name) for name in needed),
-        *(partial(_PREPARE[table], model) for table in pending),
+    wanted = pending[:stop_after]
+    _, *publications = concurrently(
+        spark, partial(_check, model, pending), *(partial(_BUILD[t], model) for t in wanted)
     )
-    ready = dict(zip(pending[:stop_after], checked[len(needed) :]))
-    concurrently(spark, *(partial(_write, ready[t], stored[t], origins[t], output) for t in ready))
-    return list(ready)
+    writes = (
+        partial(_write, publication, stored[table], origins[table], output)
+        for table, publication in zip(wanted, publications)
+    )
+    concurrently(spark, *writes)
+    return wanted
 
 
 def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
@@ -81,34 +84,41 @@ def _origin(model: DataModel, table: str) -> Notes:
     return {"inputs": model.inputs.fingerprint(_INPUTS[table]), "rules": repr(model.rules)}
 
 
-def _prepare_sales(model: DataModel) -> _Publication:
-    facts = model.sales_facts
+def _check(model: DataModel, tables: Sequence[str]) -> None:
+    inputs = dict.fromkeys(name for table in tables for name in _INPUTS[table])
+    checks = [*(partial(model.inputs.verified, name) for name in inputs), lambda: model.factor]
+    if TOUCHPOINT_FACTS in tables:
+        checks.append(partial(_check_spend, model))
+    concurrently(model.spark, *checks)
+
+
+def _check_spend(model: DataModel) -> None:
+    unbalanced = model.reconciliation.where(F.col("status") != OK)
+    log_report("unbalanced budget", unbalanced, logging.WARNING)
+    require_balanced(model.reconciliation, model.rules.gate_years)
+
+
+def _build_sales(model: DataModel) -> _Publication:
     reports = {
-        "calibration": model.funnel_coverage,
         "unmatched_sales": unmatched_share(model.sales_sums),
         "lost_volume": lost_volume(model.sales_sums, model.rules),
+        "calibration": model.funnel_coverage,
     }
-    return _Publication(facts, reports)
+    return _Publication(model.sales_facts, reports)
 
 
-def _prepare_touchpoints(model: DataModel) -> _Publication:
-    reconciliation = materialize(model.reconciliation)
-    log_report("unbalanced budget", reconciliation.where(F.col("status") != OK), logging.WARNING)
-    require_balanced(reconciliation, model.rules.gate_years)
+def _build_touchpoints(model: DataModel) -> _Publication:
     reports = {
         "unmatched_activity": unmatched_share(model.activity_sums.where(~F.col("by_market"))),
         "unit_rules": model.unit_rules,
-        "reconciliation": reconciliation,
+        "reconciliation": model.reconciliation,
     }
     quarantine = {t: invalid_rows(model.inputs[t], grain) for grain, t in BUDGET_TABLES.items()}
     quarantine["tv_ratings"] = unreadable_airings(model.inputs["tv_ratings"], model.rules)
     return _Publication(model.touchpoint_facts, reports, quarantine)
 
 
-_PREPARE: dict[str, Callable[[DataModel], _Publication]] = {
-    SALES_FACTS: _prepare_sales,
-    TOUCHPOINT_FACTS: _prepare_touchpoints,
-}
+_BUILD = {SALES_FACTS: _build_sales, TOUCHPOINT_FACTS: _build_touchpoints}
 
 
 def _write(publication: _Publication, table: StoredTable, origin: Notes, output: str) -> None:

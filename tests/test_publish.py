@@ -38,13 +38,13 @@ def test_an_interrupted_run_is_finished_without_touching_what_is_complete(spark,
         model = DataModel(Inputs.from_folder(spark, inputs), output=output)
         return publish(model, resume=True, **options)
 
-    assert start(stop_after=1) == [SALES_FACTS]
+    assert start(stop_after=1) == [TOUCHPOINT_FACTS]
     with pytest.raises(StorageError):
-        read_published(spark, output, TOUCHPOINT_FACTS)
-    finished = files_under(f"{output}/{SALES_FACTS}")
+        read_published(spark, output, SALES_FACTS)
+    finished = files_under(f"{output}/{TOUCHPOINT_FACTS}")
 
-    assert start() == [TOUCHPOINT_FACTS]
-    assert files_under(f"{output}/{SALES_FACTS}") == finished
+    assert start() == [SALES_FACTS]
+    assert files_under(f"{output}/{TOUCHPOINT_FACTS}") == finished
     everything = files_under(output)
     assert start() == []
     assert files_under(output) == everything
