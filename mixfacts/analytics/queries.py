@@ -11,7 +11,7 @@ from mixfacts.concurrency import concurrently
 from mixfacts.operators.activity import harmonize
 from mixfacts.operators.feeds import is_spend
 from mixfacts.operators.sales import weekly_volume
-from mixfacts.operators.units import WEIGHT, apply_unit_rule
+from mixfacts.operators.units import WEIGHT, apply_unit_rule, rule_of
 from mixfacts.plans.model import DataModel, Source, open_model
 from mixfacts.sources.tables import store
 
@@ -100,7 +100,7 @@ def field_spend_by_prescriber(spark: SparkSession, source: Source) -> DataFrame:
     model = open_model(spark, source)
     rates = model.semester_rates
     records = model.execution_feeds("field_activity")
-    adjusted = apply_unit_rule(records, model.unit_rules, model.rules)
+    adjusted = apply_unit_rule(records, rule_of(model.unit_rules, "field_activity"), model.rules)
     return field_force.cost_by_prescriber(adjusted, model.lookup, rates)
 
 

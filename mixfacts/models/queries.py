@@ -1,6 +1,7 @@
 """The models as jobs. Each runs on a folder of Parquet inputs or on a configured `DataModel`.
 
-Fitted models are stored as tables under ``models/`` in the output folder.
+Fitted models are stored as tables under ``models/`` in the output folder, and their accuracy
+under ``reports/``.
 """
 
 from datetime import date
@@ -16,7 +17,7 @@ from mixfacts.models import budget_mix, curves, forecast, potential, propensity,
 from mixfacts.models.panel import carry_over, weekly_panel
 from mixfacts.operators.sales import is_total_member, placed_lines, weekly_volume
 from mixfacts.plans.model import DataModel, Source, open_model
-from mixfacts.reporting import log_report
+from mixfacts.plans.publish import publish_report
 from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import store
 
@@ -68,7 +69,7 @@ def forecast_regional_volume(
     lines = placed_lines(model.inputs["sell_out"].where(is_total_member(model.rules)), model.lookup)
     origin = week_start(F.lit(last_known), model.rules.week_anchor)
     weeks = materialize(forecast.forecast_weeks(weekly_volume(lines, model.rules), origin, horizon))
-    log_report("mean squared error", forecast.forecast_errors(weeks))
+    publish_report(model.output, "forecast_errors", forecast.forecast_errors(weeks))
     return weeks.drop("recent_mean")
 
 
@@ -89,7 +90,7 @@ def score_prescriber_propensity(
     training, scoring = propensity.snapshots(sell_out, field_activity, model.rules, as_of)
     weights = store(propensity.fit_weights(training), f"{model.output}/models/propensity")
     scored = propensity.score(scoring, weights)
-    log_report("propensity", propensity.quality(scored))
+    publish_report(model.output, "propensity_quality", propensity.quality(scored))
     return scored.select(PRESCRIBER, "product", "wrote_new", "score")
 
 

@@ -35,6 +35,12 @@ def classify_units(units: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def rule_of(unit_rules: DataFrame, table: str) -> str:
+    """The rule of a table that is a single feed; without judged rows, nothing is adjusted."""
+    found = unit_rules.where(F.col("table_name") == table).first()
+    return found.rule if found else NONE
+
+
 def warn_of_unadjusted(units: DataFrame, unit_rules: DataFrame) -> None:
     """Log the units of the feeds that no rule fits, whose values reach every region in full."""
     unadjusted = units.join(unit_rules.where(F.col("rule") == NONE), list(FEED_KEYS), "semi")

@@ -18,7 +18,7 @@ from mixfacts.rules import Rules
 from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import StoredTable
 
-_DELIVERY_MEASURES = {**SALES_SUMS, "last_loaded_on": F.max}
+_DELIVERY_MEASURES = {**SALES_SUMS, LOADED_AT: F.max}
 
 
 def table_by_semester(spark: SparkSession, path: str) -> StoredTable:
@@ -28,8 +28,31 @@ def table_by_semester(spark: SparkSession, path: str) -> StoredTable:
 
 def sales_increment(sales: DataFrame, lookup: DataFrame, *by: str) -> DataFrame:
     """What delivered sales lines add to the regional table, with each key's latest arrival."""
-    dated = sales.withColumn("last_loaded_on", F.to_date(LOADED_AT))
-    return regional_sales(dated, lookup, by, _DELIVERY_MEASURES)
+    return regional_sales(sales, lookup, by, _DELIVERY_MEASURES)
+
+
+def pending_deliveries(
+    table: StoredTable, sales: DataFrame, lookup: DataFrame, cutoff: date
+) -> list[tuple[str, DataFrame]]:
+    """The increments of the lines that arrived after all those in the table, oldest first.
+
+    Arrivals before the cutoff form one delivery, and later ones a delivery per quarter. Each is
+    named after its latest arrival, so a quarter that has grown since the last run is not mistaken
+    for a replay. Lines with the same arrival time must become visible together.
+    """
+    latest_arrival = F.max(LOADED_AT).cast("string").alias("until")
+    if table.exists and (stored_until := table.read().agg(latest_arrival).first().until):
+        sales = sales.where(F.col(LOADED_AT) > F.lit(stored_until).cast("timestamp_ntz"))
+    arrived = F.to_date(LOADED_AT)
+    lines = sales.withColumn("quarter", F.when(arrived >= cutoff, F.trunc(arrived, "quarter")))
+    increments = materialize(sales_increment(lines, lookup, "quarter"))
+    latest = increments.groupBy("quarter").agg(latest_arrival)
+    deliveries = [
+        (f"until {until}", increments.where(F.col("quarter").eqNullSafe(quarter)).drop("quarter"))
+        for quarter, until in sorted(latest.collect(), key=lambda delivery: delivery.until)
+    ]
+    # Applying an empty delivery still creates the table.
+    return deliveries or [("nothing", increments.drop("quarter"))]
 
 
 def apply_sales_delivery(table: StoredTable, delivery: str, increment: DataFrame) -> bool:

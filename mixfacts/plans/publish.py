@@ -80,6 +80,11 @@ def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
     return StoredTable(spark, f"{output}/{table}").read()
 
 
+def publish_report(output: str, name: str, rows: DataFrame) -> None:
+    """Store a small report under ``reports/`` and write it to the log."""
+    log_report(name, store(rows, f"{output}/reports/{name}"))
+
+
 def _origin(model: DataModel, table: str) -> Notes:
     return {"inputs": model.inputs.fingerprint(_INPUTS[table]), "rules": repr(model.rules)}
 
@@ -122,16 +127,13 @@ _BUILD = {SALES_FACTS: _build_sales, TOUCHPOINT_FACTS: _build_touchpoints}
 
 
 def _write(publication: _Publication, table: StoredTable, origin: Notes, output: str) -> None:
-    def report(name: str, rows: DataFrame) -> None:
-        log_report(name, store(rows, f"{output}/reports/{name}"))
-
     def set_aside(name: str, rows: DataFrame) -> None:
         store(rows, f"{output}/quarantine/{name}")
 
     # The facts go last: a table that counts as complete always has its reports beside it.
     concurrently(
         table.spark,
-        *(partial(report, *named) for named in publication.reports.items()),
+        *(partial(publish_report, output, *named) for named in publication.reports.items()),
         *(partial(set_aside, *named) for named in publication.quarantine.items()),
     )
     table.replace(publication.facts, origin)

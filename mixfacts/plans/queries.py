@@ -37,7 +37,8 @@ from mixfacts.plans.publish import (
     read_published,
 )
 from mixfacts.reporting import log_report
-from mixfacts.sources.schemas import BUDGET_TABLES, MARKET_TABLES
+from mixfacts.sources.profile import profile_columns
+from mixfacts.sources.schemas import BUDGET_TABLES, MARKET_TABLES, SCHEMAS
 from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import store
 
@@ -77,7 +78,7 @@ def resume_data_model(spark: SparkSession, source: Source) -> DataFrame:
     """
     model = open_model(spark, source)
     for stop_after in (1, None, None):
-        restarted = DataModel(model.inputs, model.rules, model.output)
+        restarted = DataModel(model.inputs.reopened(), model.rules, model.output)
         publish(restarted, resume=True, stop_after=stop_after)
     return report_names(
         _both_published(model)
@@ -86,6 +87,11 @@ def resume_data_model(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def profile_inputs(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows, missing and distinct values of every input column, to compare with the sender's."""
+    return profile_columns(open_model(spark, source).inputs.named(*SCHEMAS))
+
+
 def load_budgets(spark: SparkSession, source: Source) -> DataFrame:
     """The valid rows of both budget sheets, typed; the others go to a quarantine."""
     model = open_model(spark, source)
@@ -246,21 +252,15 @@ def upsert_sales_deliveries(
 ) -> DataFrame:
     """Load regional sales as known at the cutoff, then merge each later quarter's arrivals.
 
-    The last delivery is offered twice, as after a lost acknowledgement, and counts once.
+    The last delivery is offered twice, as after a lost acknowledgement, and counts once. A later
+    run on the same output merges only what has arrived since.
     """
     model = open_model(spark, source)
     table = incremental.table_by_semester(spark, f"{model.output}/regional_sales")
-    arrived = F.to_date(LOADED_AT)
-    quarterly = F.concat(F.lit("quarter of "), F.trunc(arrived, "quarter").cast("string"))
-    delivery = F.when(arrived < cutoff, f"before {cutoff}").otherwise(quarterly)
-    lines = model.inputs["sell_out"].withColumn("delivery", delivery)
-    increments = materialize(incremental.sales_increment(lines, model.lookup, "delivery"))
-    found = (row.delivery for row in increments.select("delivery").distinct().collect())
-    names = sorted({f"before {cutoff}", *found})
-    for name in (*names, names[-1]):
-        increment = increments.where(F.col("delivery") == name).drop("delivery")
+    pending = incremental.pending_deliveries(table, model.inputs["sell_out"], model.lookup, cutoff)
+    for name, increment in (*pending, pending[-1]):
         incremental.apply_sales_delivery(table, name, increment)
-    return table.read()
+    return table.read().withColumn("last_loaded_on", F.to_date(LOADED_AT)).drop(LOADED_AT)
 
 
 def append_new_field_contacts(spark: SparkSession, source: Source) -> DataFrame:

@@ -61,6 +61,10 @@ class Rules:
     campaign: str = "unknown"
 
     def __post_init__(self) -> None:
+        lists = [self.total_members, self.split_units, self.subtactic_products, self.gate_years]
+        for members in (*lists, *self.product_families.values(), *self.subtactics.values()):
+            if isinstance(members, str) or not isinstance(members, Sequence):
+                raise ConfigurationError(f"{members!r} must be given as a list")
         if self.week_anchor not in WEEKDAYS:
             raise ConfigurationError(f"week_anchor must be one of {', '.join(WEEKDAYS)}")
         if not re.fullmatch(SEMESTER_FORM, self.refreshed_semester):

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, locations: Iterable[Location]) -> None:
         self.spark = spark
-        self._deliveries = [part for location in locations for part in location.deliveries()]
+        self._locations = tuple(locations)
+        self._deliveries = [part for location in self._locations for part in location.deliveries()]
         self._loaded: dict[Delivery, DataFrame] = {}
 
     @classmethod
@@ -84,6 +86,10 @@ class Inputs:
         """Inputs that all lie in one folder as ``<table>.parquet``."""
         return cls(spark, [Location(folder, tables=tuple(SCHEMAS))])
 
+    def reopened(self) -> "Inputs":
+        """The same locations as a new run would find them, with any files that arrived since."""
+        return Inputs(self.spark, self._locations)
+
     def __getitem__(self, table: str) -> DataFrame:
         """The table, with its declared columns and types."""
         return stack(self._rows(delivery) for delivery in self._deliveries_of(table))
@@ -116,8 +122,15 @@ class Inputs:
         return stack(streams)
 
     def fingerprint(self, tables: Iterable[str]) -> str:
-        """A digest of the names, sizes and times of the tables' files; no content is read."""
-        paths = [part.path for table in tables for part in self._deliveries_of(table)]
+        """A digest of the names, sizes and times of the tables' files; no content is read.
+
+        Ask before loading the tables. Afterwards the files may no longer be those that were
+        listed, so the answer is one that matches no other.
+        """
+        deliveries = [part for table in tables for part in self._deliveries_of(table)]
+        if any(delivery in self._loaded for delivery in deliveries):
+            return f"unknown:{uuid4().hex}"
+        paths = [delivery.path for delivery in deliveries]
         files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup="true")
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return "{}:{}".format(*files.agg(F.count("*"), F.hex(digest)).first())

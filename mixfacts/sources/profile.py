@@ -1,5 +1,6 @@
 """A column profile of loaded tables, to show that a delivery arrived whole."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,40 +13,22 @@ from mixfacts.operators.frames import stack
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, missing values, exact distinct values and total text length of every column.
 
-    Each table is scanned once. Its cells become (column, value) pairs that are counted before
-    the shuffle, so a value that fills most of a column costs one row per task. A pair has one
-    slot per data type, which keeps values exact without rendering them as text.
+    The cells of each data type become (column, value) pairs that are counted before the shuffle,
+    so a value that fills most of a column costs one row per task.
     """
-    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
-    slots = {kind: f"slot_{n}" for n, kind in enumerate({"string", *(c[2] for c in columns)})}
-
-    def cell(table: str, name: str, kind: str) -> Column:
-        value = nan_to_null(name) if kind in ("double", "float") else F.col(name)
-        values = (
-            (value if other == kind else F.lit(None)).cast(other).alias(slot)
-            for other, slot in slots.items()
-        )
-        return F.struct(F.lit(columns.index((table, name, kind))).alias("position"), *values)
+    columns = [[table, *column] for table, rows in tables.items() for column in rows.dtypes]
+    by_type: dict[str, dict[str, list[Column]]] = defaultdict(lambda: defaultdict(list))
+    for position, (table, name, kind) in enumerate(columns):
+        by_type[kind][table].append(F.col(name).alias(str(position)))
 
-    cells = stack(
-        rows.select(F.inline(F.array(*(cell(table, *column) for column in rows.dtypes))))
-        for table, rows in tables.items()
-    )
-    missing = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
-    counts = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("position")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(missing, F.col("count"))).alias("missing_count"),
-            F.count_if(~missing).alias("distinct_count"),
-            F.sum(F.char_length(slots["string"]) * F.col("count")).alias("text_length"),
-        )
-    )
+    def cells(kind: str) -> DataFrame:
+        parts = by_type[kind].items()
+        return stack(tables[table].unpivot([], part, "position", "cell") for table, part in parts)
+
+    counts = stack(_count_cells(cells(kind), kind) for kind in by_type)
     # Starting from the declared columns gives an empty table its rows too.
-    declared = cells.sparkSession.range(1).select(
-        F.posexplode(F.lit([list(column) for column in columns])).alias("position", "column")
+    declared = counts.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(columns)).alias("position", "column")
     )
     return declared.join(counts, "position", "left").select(
         F.col("column")[0].alias("table_name"),
@@ -53,3 +36,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         *(F.zeroifnull(c).alias(c) for c in ("row_count", "missing_count", "distinct_count")),
         F.when(F.col("column")[2] == "string", F.zeroifnull("text_length")).alias("text_length"),
     )
+
+
+def _count_cells(cells: DataFrame, kind: str) -> DataFrame:
+    cell = nan_to_null("cell") if kind in ("double", "float") else F.col("cell")
+    length = F.char_length("cell") if kind == "string" else F.lit(0)
+    return (
+        cells.groupBy("position", cell.alias("cell"))
+        .count()
+        .groupBy(F.col("position").cast("int").alias("position"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("cell").isNull(), F.col("count"))).alias("missing_count"),
+            F.count("cell").alias("distinct_count"),
+            F.sum(length * F.col("count")).alias("text_length"),
+        )
+    )

@@ -1,12 +1,11 @@
 """Comparing results as multisets of rows, with a tolerance for the order of float additions."""
 
-import io
-import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mixfacts.sources.schemas import SCHEMAS
@@ -22,16 +21,14 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that float noise does not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(list(columns)) if columns else table
-    floats_last = sorted(range(table.num_columns), key=lambda i: table[i].type == pa.float64())
+    floats_last = _floats_last(table)
 
     def order(row: tuple) -> list[tuple]:
         return [_sortable(row[position]) for position in floats_last]
@@ -43,9 +40,16 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """Fail unless both have the same columns, types and rows."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    for found, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert all(map(_same, found, wanted)), f"first difference: {found} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    order = [(actual.column_names[position], "ascending") for position in _floats_last(actual)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    same = np.logical_and.reduce([_same(*pair) for pair in zip(actual.columns, expected.columns)])
+    found, wanted = (t.take(np.flatnonzero(~same)[:1]).to_pylist() for t in (actual, expected))
+    assert same.all(), f"first difference: {found} != {wanted}"
+
+
+def _floats_last(table: pa.Table) -> list[int]:
+    return sorted(range(table.num_columns), key=lambda i: table[i].type == pa.float64())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -58,8 +62,9 @@ def _sortable(value: object) -> tuple:
     return (2,) if value != value else (1, value)
 
 
-def _same(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+def _same(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(found.is_null(), wanted.is_null()).to_numpy()
+    if found.type == pa.float64():
+        numbers = found.to_numpy(), wanted.to_numpy()
+        return same_nulls & np.isclose(*numbers, rtol=1e-9, atol=1e-9, equal_nan=True)
+    return same_nulls & pc.equal(found, wanted).fill_null(True).to_numpy()

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run many short queries, for which quick compilation beats fast code.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

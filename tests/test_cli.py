@@ -57,6 +57,8 @@ def test_a_faulty_configuration_is_refused(tmp_path, text):
         {"calibration_end": date(2020, 1, 1)},
         {"panel_end": date(2020, 1, 2)},
         {"split_divisor": 0},
+        {"split_units": "clicks"},
+        {"gate_years": 2020},
     ],
 )
 def test_impossible_rules_are_refused(settings):

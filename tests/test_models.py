@@ -100,7 +100,7 @@ def test_known_curves_are_recovered_and_predict_held_out_weeks(spark):
         panel += [(region, "AM", week(n), volume[n], 0.0) for n in range(known)]
     panel += [("no spend", "AM", week(n), 1.0, 0.0) for n in range(known)]
     panel += [("R0", "unpromoted", week(0), 3.0, np.inf), ("R0", "unsold", week(0), 0.0, 0.0)]
-    paid += [("no spend", "AM", week(n), "tv", odd) for n, odd in enumerate((-5.0, np.inf, np.nan))]
+    paid += [("no spend", "AM", week(n), "tv", x) for n, x in enumerate((-5.0, np.inf, np.nan))]
 
     fitted = pandas_of(
         curves.fit_curves(

@@ -11,6 +11,7 @@ from mixfacts.errors import CalibrationError, InputError, ReconciliationError, S
 from mixfacts.operators.merge import append_unseen_records
 from mixfacts.plans import incremental
 from mixfacts.plans.publish import SALES_FACTS, TOUCHPOINT_FACTS
+from mixfacts.plans.queries import upsert_sales_deliveries
 from tests.compare import rows_of
 from tests.tables import SATURDAY, input_frame, write_inputs
 
@@ -105,14 +106,27 @@ def test_a_delivery_adds_to_old_keys_once_and_leaves_other_semesters(spark, mode
     applied, replayed = deliver("late", late, late)
 
     assert not applied
-    assert rows_of(replayed, DATE, "volume", "last_loaded_on") == [
-        (old, 1, date(2021, 7, 12)),
-        (SATURDAY, 3, date(2023, 2, 1)),
+    assert rows_of(replayed, DATE, "volume", "loaded_at") == [
+        (old, 1, datetime(2021, 7, 12)),
+        (SATURDAY, 3, late["loaded_at"]),
     ]
     kept = set(first.inputFiles()) & set(replayed.inputFiles())
     assert kept and all("H12020" in path for path in kept)
 
 
+def test_a_later_run_takes_in_the_rest_of_a_quarter(spark, tmp_path):
+    def run(*days):
+        lines = [{"loaded_at": datetime(2023, 2, day, 3, 0, 0, 250)} for day in days]
+        inputs = Inputs.from_folder(spark, write_inputs(tmp_path / "in", {"sell_out": lines}))
+        model = DataModel(inputs, output=str(tmp_path / "out"))
+        return rows_of(upsert_sales_deliveries(spark, model), "volume", "last_loaded_on")
+
+    write_inputs(tmp_path / "in", {"hcp_map": [{}]})
+    assert run() == []
+    assert run(1) == [(1, date(2023, 2, 1))]
+    assert run(8, 8) == run() == [(3, date(2023, 2, 8))]
+
+
 def test_replacing_a_semester_with_nothing_empties_only_that_semester(spark, tmp_path):
     old = date(2020, 1, 4)
     table = incremental.table_by_semester(spark, str(tmp_path))

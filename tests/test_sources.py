@@ -15,7 +15,7 @@ from mixfacts.sources.profile import profile_columns
 from mixfacts.sources.scratch import materialize, shared_folder
 from mixfacts.sources.tables import StoredTable, store
 from tests.compare import assert_same_table, rows_of
-from tests.tables import frame, input_frame
+from tests.tables import frame, input_frame, write_inputs
 
 # Made up for the test: texts that file formats tend to mangle.
 AWKWARD_TEXTS = [None, "", " ", " a ", 'say "x", twice', "a\nb", "a\r\nb", "\\", "#é", "null", '""']
@@ -66,6 +66,18 @@ def test_a_location_rejects_what_it_cannot_hold(settings):
         Location("anywhere", **settings)
 
 
+def test_a_fingerprint_never_vouches_for_files_that_a_run_has_not_seen(spark, tmp_path):
+    inputs = Inputs.from_folder(spark, write_inputs(tmp_path, {"sell_out": [{}]}))
+    at_start = inputs.fingerprint(["sell_out"])
+    assert inputs.reopened().fingerprint(["sell_out"]) == at_start
+    assert inputs["sell_out"].count() == 1
+
+    write_inputs(tmp_path, {"sell_out": [{}]})
+    assert inputs["sell_out"].count() == 1
+    now = inputs.reopened().fingerprint(["sell_out"])
+    assert now not in (at_start, inputs.fingerprint(["sell_out"]))
+
+
 def test_the_profile_counts_missing_distinct_and_code_points(spark):
     rows = [("é\U0001f48a", 0.0), ("", -0.0), (None, math.nan), ("", None)]
     tables = {
