@@ -1,10 +1,11 @@
 """Submitting independent Spark jobs side by side, so that short ones do not idle the cluster."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import cached_property
 from threading import Lock
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,11 +14,24 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps at once under the caller's job group and return their results in order.
 
-    All steps have ended when this returns or raises, so a failure leaves nothing running.
+    The first failure cancels the other steps' Spark jobs, and is raised once they have all ended.
     """
+    context, tag = spark.sparkContext, f"mixfacts-{uuid4().hex}"
+
+    def tagged(step: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        started = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        running = set(started)
+        try:
+            ended, running = wait(started, return_when=FIRST_EXCEPTION)
+            return [step.result() for step in started if step in ended]
+        finally:
+            while running:
+                context.cancelJobsWithTag(tag)
+                running = wait(running, timeout=0.5).not_done
 
 
 class shared_property(cached_property):

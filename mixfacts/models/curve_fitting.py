@@ -28,7 +28,7 @@ MOMENTS = "product string, weeks long, exposure array<double>, scatter array<dou
 SHAPES = "product string, shapes array<int>, effects array<double>"
 CURVES = (
     "product string, region string, tactic string, retention double, half_saturation double, "
-    "ceiling double, spend double, contribution double, elasticity double"
+    "ceiling double, spend double, contribution double, elasticity double, r_squared double"
 )
 
 
@@ -108,8 +108,13 @@ def _regional_curves(series: Any) -> pd.DataFrame:
             "elasticity": (pressure * (1 - pressure)).sum(axis=0) / np.maximum(reached, _TINY),
         }
     ).query("spend > 0")
-    base = {"spend": [0.0], "contribution": [series.volume.sum() - tactics["contribution"].sum()]}
-    return pd.concat([tactics, pd.DataFrame(base)])
+    residuals = _beyond_base(series.volume - pressure @ ceiling, series)
+    base = {
+        "spend": 0.0,
+        "contribution": series.volume.sum() - tactics["contribution"].sum(),
+        "r_squared": 1 - residuals.var() / (series.volume.var() or np.nan),
+    }
+    return pd.concat([tactics, pd.DataFrame([base])])
 
 
 def _weekly_spend(series: Any) -> np.ndarray:

@@ -50,6 +50,7 @@ def fit_curves(panel: DataFrame, spend: DataFrame) -> DataFrame:
     ``spend`` and ``contribution`` are totals over the weeks, and a region's contributions add up
     to its new prescriptions. ``elasticity`` is the percentage by which a contribution grows if
     all of its weekly spend grows by one percent. A week of net credit counts as one without spend.
+    The base row's ``r_squared`` is the share of the region's weekly variation that is explained.
     """
     usable = panel.withColumns({name: finite_or_zero(name) for name in _OBSERVED})
     series = materialize(regional_series(usable, spend.where(finite_or_zero("spend") > 0)))

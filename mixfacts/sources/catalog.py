@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from mixfacts.errors import ConfigurationError, InputError
 from mixfacts.operators.frames import stack
+from mixfacts.sources.files import Folder
 from mixfacts.sources.formats import read_options, require_format
 from mixfacts.sources.schemas import SCHEMAS
 
@@ -114,6 +115,8 @@ class Inputs:
         """
         streams = []
         for delivery in self._deliveries_of(table):
+            if not Folder(self.spark, delivery.path).exists():
+                raise InputError(f"to stream {table!r}, {delivery.path} must be a folder")
             reader = self.spark.readStream.schema(delivery.schema)
             if max_files_per_batch is not None:
                 reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -15,6 +15,10 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a folder, rather than a file or nothing, at the path."""
+        return self._files.isDirectory(self._root)
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries that match a glob relative to the folder."""
         entries = self._files.globStatus(self._path(pattern)) or ()

@@ -114,10 +114,6 @@ class StoredTable:
         """Add the rows to the table."""
         return self._commit(rows, self._version.folders, notes)
 
-    def compact(self) -> "StoredTable":
-        """Gather the small files that many appends leave behind; rows and notes stay the same."""
-        return self.replace(self.read(), self.notes)
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes, for a retention policy to act on."""
         used = {f.split("/")[1] for folders in self._version.folders.values() for f in folders}

@@ -3,7 +3,8 @@
 Rows arrive up to years late and all of them count, so there are no watermarks. Where a stream
 meets a map, the join runs inside the batch, with the same guard against hot keys as the batch
 jobs, and the stored table is the only state. Small totals and the memory of seen records live in
-Spark's state store. Starting a job again on the same output continues where it stopped.
+Spark's state store. Starting a job again on the same output continues where it stopped. Maps and
+budgets are taken as they are at the start, and a changed map does not restate earlier batches.
 """
 
 from collections.abc import Callable
@@ -36,6 +37,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A few totals per product need only a few state partitions, each of which writes a file per batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def keep_field_activity(
@@ -111,8 +114,8 @@ def keep_budget_refresh(
     stored = StoredTable(model.spark, target.path)
     if not stored.exists:
         stored.replace(unbilled_budget(model.planned_budget))
-    billed_so_far = closing_spend(digital_media, model.rules)
-    return start(billed_so_far, [target], every, "complete")
+    with temporary_settings(model.spark, _SMALL_STATE):
+        return start(closing_spend(digital_media, model.rules), [target], every, "complete")
 
 
 def keep_calibration_drift(
@@ -123,7 +126,8 @@ def keep_calibration_drift(
     month = F.trunc(DATE, "month").alias("month")
     factors = compare_volumes(sell_out.where(counted), rx_funnel.where(counted), PRODUCT, month)
     target = Target(_path(model, "calibration_drift"), StoredTable.replace)
-    return start(report_names(factors), [target], every, "complete")
+    with temporary_settings(model.spark, _SMALL_STATE):
+        return start(report_names(factors), [target], every, "complete")
 
 
 # Each streamed table, with the job that keeps it and the inputs that the job reads as streams.

@@ -1,5 +1,6 @@
 """The command line and its configuration file."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from mixfacts.config import Config
 from mixfacts.errors import ConfigurationError
 from mixfacts.jobs import JOBS
 from mixfacts.sources.schemas import SCHEMAS
+from mixfacts.streaming.jobs import STREAMS
 from tests.compare import rows_of
 from tests.tables import write_inputs
 
@@ -71,6 +73,11 @@ def test_list_describes_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_exactly_the_jobs_and_streams():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == {*JOBS, *STREAMS}
+
+
 def test_publish_follows_the_configuration(spark, tmp_path):
     inputs, output = write_inputs(tmp_path / "in", INPUTS), str(tmp_path / "out")
     settings = f"""

@@ -110,6 +110,7 @@ def test_known_curves_are_recovered_and_predict_held_out_weeks(spark):
     )
     bases = fitted[fitted["tactic"].isna()].set_index(["product", "region"])["contribution"]
     assert bases["AM", "no spend"] == known and bases["unpromoted", "R0"] == 3
+    assert (fitted["r_squared"] > 0.9).sum() == 12
 
     tactics = fitted.dropna(subset="tactic").set_index(["tactic", "region"]).sort_index()
     for tactic in ("tv", "mail"):

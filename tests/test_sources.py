@@ -110,11 +110,10 @@ def test_a_reader_keeps_its_version_and_a_reopened_table_finds_the_newest(spark,
     assert len(table.unused_folders()) == 5
 
 
-def test_compacting_keeps_rows_and_notes(spark, tmp_path):
+def test_appends_add_to_their_partitions(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partition=F.col("id"))
-    table.append(spark.range(2)).append(spark.range(2), {"batch": 1}).compact()
-    assert len(table.folders()) == 2 and table.notes == {"batch": 1}
-    assert rows_of(table.read(["1"])) == [(1,), (1,)]
+    table.append(spark.range(2)).append(spark.range(1, 3))
+    assert rows_of(table.read(["1"])) == [(1,), (1,)] and table.read().count() == 4
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from mixfacts import DataModel, Inputs
 from mixfacts.columns import CHANNEL, DATE, GEO, PRODUCT
-from mixfacts.errors import StorageError
+from mixfacts.errors import InputError, StorageError
 from mixfacts.sources.tables import StoredTable
 from mixfacts.streaming.jobs import STREAMS, read_streamed
 from mixfacts.streaming.sinks import Target
@@ -125,6 +125,13 @@ def test_drift_does_not_depend_on_which_stream_runs_ahead(spark, tmp_path):
     assert rows_of(caught_up) == [("P3", july, 1, 4, 0.25)]
 
 
+def test_only_a_folder_can_be_streamed(spark, tmp_path):
+    (tmp_path / "sell_out.parquet").touch()
+    for table in ("sell_out", "rx_funnel"):
+        with pytest.raises(InputError, match="must be a folder"):
+            Inputs.from_folder(spark, str(tmp_path)).stream(table)
+
+
 def test_a_table_refuses_batches_from_another_checkpoint(spark, tmp_path):
     target = Target(str(tmp_path), StoredTable.append)
     target.apply(spark.range(1), "first stream", 5)
