@@ -67,11 +67,11 @@ def never_priced(totals: DataFrame, rates: DataFrame) -> DataFrame:
     """Activity that gets no spend, although its touchpoint and its semester both have rates.
 
     That leaves out what is never paid for, such as rivals' advertising, and periods outside the
-    budgets. What remains is usually a forgotten budget line or a misspelt product.
+    budgets. What remains lacks a budget line, or is booked on a level that no rate reaches.
     """
     rates = materialize(rates)
     return report_names(
-        totals.where("valued_rows > 0")
+        totals.where("total_execution <> 0")
         .join(rates, TOUCHPOINT, "semi")
         .join(rates, "semester", "semi")
         .join(rates, list(SEMESTER_KEYS), "anti")

@@ -12,3 +12,4 @@ ANTI JOIN rated USING (semester, internal_product_code, internal_touchpoint_code
 WHERE value IS NOT NULL AND semester IN (SELECT semester FROM rated)
   AND touchpoint IN (SELECT internal_touchpoint_code FROM rated)
 GROUP BY ALL
+HAVING execution <> 0
