@@ -3,6 +3,7 @@
 from mixfacts.plans.model import DataModel
 from mixfacts.plans.publish import publish, read_published
 from mixfacts.rules import Rules
-from mixfacts.sources.catalog import Inputs, Location
+from mixfacts.sources.catalog import Inputs
+from mixfacts.sources.deliveries import Location
 
 __all__ = ["DataModel", "Inputs", "Location", "Rules", "publish", "read_published"]

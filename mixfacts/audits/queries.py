@@ -28,7 +28,7 @@ from mixfacts.sources.scratch import materialize
 def validate_budgets(spark: SparkSession, source: Source) -> DataFrame:
     """Missing and malformed cells in each checked column of the two budget sheets."""
     inputs = open_model(spark, source).inputs
-    faults = {t: fault_counts(inputs.verified(t), grain) for grain, t in BUDGET_TABLES.items()}
+    faults = {t: fault_counts(inputs[t], grain) for grain, t in BUDGET_TABLES.items()}
     return stack_named(faults, "table_name")
 
 

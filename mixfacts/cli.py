@@ -11,10 +11,10 @@ from mixfacts.config import Config
 from mixfacts.errors import ConfigurationError, MixfactsError
 from mixfacts.jobs import JOBS, JOBS_BY_TOPIC
 from mixfacts.plans.model import DataModel
-from mixfacts.plans.publish import PUBLISHED_TABLES, publish
+from mixfacts.plans.publish import PUBLISHED_TABLES, expose_as_view, publish
 from mixfacts.reporting import logger
 from mixfacts.session import create_session
-from mixfacts.sources.catalog import Location
+from mixfacts.sources.deliveries import Location
 from mixfacts.sources.schemas import SCHEMAS
 from mixfacts.sources.tables import store
 from mixfacts.streaming.jobs import STREAMS
@@ -44,7 +44,11 @@ def _list(_: argparse.Namespace) -> None:
 def _publish(arguments: argparse.Namespace) -> None:
     config = _config(arguments)
     tables = [arguments.table] if arguments.table else PUBLISHED_TABLES
-    publish(_open(config), tables, resume=arguments.resume, file_format=config.output_format)
+    model = _open(config)
+    publish(model, tables, resume=arguments.resume, file_format=config.output_format)
+    if config.database:
+        for table in tables:
+            expose_as_view(model.spark, model.output, table, config.database)
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from mixfacts.errors import ConfigurationError
 from mixfacts.plans.model import DataModel
 from mixfacts.rules import Rules
-from mixfacts.sources.catalog import Inputs, Location
+from mixfacts.sources.catalog import Inputs
+from mixfacts.sources.deliveries import Location
 from mixfacts.sources.formats import require_format
 
 
@@ -21,6 +22,7 @@ class Config:
     locations: Sequence[Location]
     output: str
     output_format: str = "parquet"
+    database: str | None = None
     rules: Rules = field(default_factory=Rules)
     spark: Mapping[str, str] = field(default_factory=dict)
 

@@ -87,12 +87,13 @@ class DataModel:
 
     def raw_feeds(self, tables: Iterable[str], *columns: str) -> DataFrame:
         """Some columns of several inputs, stacked and labelled with their table and feed."""
-        labelled = (feeds.name_feed(self.inputs[table], table) for table in tables)
+        labelled = (feeds.name_feed(rows, t) for t, rows in self.inputs.named(*tables).items())
         return stack(rows.select(*FEED_KEYS, *columns) for rows in labelled)
 
     def execution_feeds(self, *tables: str) -> DataFrame:
         """The rows of activity tables that count as execution, labelled with their feed."""
-        return stack(feeds.execution_rows(self.inputs[t], t, self.rules) for t in tables)
+        loaded = self.inputs.named(*tables).items()
+        return stack(feeds.execution_rows(rows, table, self.rules) for table, rows in loaded)
 
     def sum_activity(self, *tables: str) -> DataFrame:
         """Regional sums of some activity tables, with one join per route to the regions."""
@@ -145,7 +146,7 @@ class DataModel:
     @shared_property
     def planned_budget(self) -> DataFrame:
         """The valid rows of the semester sheet."""
-        return sheets.typed_budget(self.inputs.verified("budget_semester"), "semester")
+        return sheets.typed_budget(self.inputs["budget_semester"], "semester")
 
     @shared_property
     def semester_budget(self) -> DataFrame:
@@ -156,7 +157,7 @@ class DataModel:
     @shared_property
     def annual_budget(self) -> DataFrame:
         """The valid rows of the annual sheet."""
-        return sheets.typed_budget(self.inputs.verified("budget_year"), "year")
+        return sheets.typed_budget(self.inputs["budget_year"], "year")
 
     @shared_property
     def yearly_budget(self) -> DataFrame:

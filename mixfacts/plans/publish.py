@@ -63,10 +63,10 @@ def publish(
         logger.info("the tables in %s are up to date", output)
         return []
 
+    model.inputs.named(*{name for table in pending for name in _INPUTS[table]})
     wanted = pending[:stop_after]
-    _, *publications = concurrently(
-        spark, partial(_check, model, pending), *(partial(_BUILD[t], model) for t in wanted)
-    )
+    gates = [partial(_check_spend, model)] if TOUCHPOINT_FACTS in pending else []
+    publications = concurrently(spark, *(partial(_BUILD[t], model) for t in wanted), *gates)
     writes = (
         partial(_write, publication, stored[table], origins[table], output)
         for table, publication in zip(wanted, publications)
@@ -80,6 +80,11 @@ def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
     return StoredTable(spark, f"{output}/{table}").read()
 
 
+def expose_as_view(spark: SparkSession, output: str, table: str, database: str) -> None:
+    """Point the view ``<database>.<table>`` at the current version of a published fact table."""
+    StoredTable(spark, f"{output}/{table}").create_view(f"{database}.{table}")
+
+
 def publish_report(output: str, name: str, rows: DataFrame) -> None:
     """Store a small report under ``reports/`` and write it to the log."""
     log_report(name, store(rows, f"{output}/reports/{name}"))
@@ -89,14 +94,6 @@ def _origin(model: DataModel, table: str) -> Notes:
     return {"inputs": model.inputs.fingerprint(_INPUTS[table]), "rules": repr(model.rules)}
 
 
-def _check(model: DataModel, tables: Sequence[str]) -> None:
-    inputs = dict.fromkeys(name for table in tables for name in _INPUTS[table])
-    checks = [*(partial(model.inputs.verified, name) for name in inputs), lambda: model.factor]
-    if TOUCHPOINT_FACTS in tables:
-        checks.append(partial(_check_spend, model))
-    concurrently(model.spark, *checks)
-
-
 def _check_spend(model: DataModel) -> None:
     unbalanced = model.reconciliation.where(F.col("status") != OK)
     log_report("unbalanced budget", unbalanced, logging.WARNING)

@@ -95,7 +95,7 @@ def profile_inputs(spark: SparkSession, source: Source) -> DataFrame:
 def load_budgets(spark: SparkSession, source: Source) -> DataFrame:
     """The valid rows of both budget sheets, typed; the others go to a quarantine."""
     model = open_model(spark, source)
-    raw = {grain: model.inputs.verified(table) for grain, table in BUDGET_TABLES.items()}
+    raw = {grain: model.inputs[table] for grain, table in BUDGET_TABLES.items()}
     valid = {}
     for grain, table in BUDGET_TABLES.items():
         store(sheets.invalid_rows(raw[grain], grain), f"{model.output}/quarantine/{table}")

@@ -29,7 +29,7 @@ from mixfacts.sources.schemas import PRESCRIBER_TABLES, SALES_TABLES
 
 def loaded_input(spark: SparkSession, source: Source, table: str = "sell_out") -> DataFrame:
     """One input as loaded by name, after checking that it has its declared columns."""
-    return _missing_as_null(open_model(spark, source).inputs.verified(table))
+    return _missing_as_null(open_model(spark, source).inputs[table])
 
 
 def distinct_field_records(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,79 +1,25 @@
 """Loading the input tables by logical name from wherever they are delivered."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from mixfacts.concurrency import concurrently
 from mixfacts.errors import ConfigurationError, InputError
 from mixfacts.operators.frames import stack
-from mixfacts.sources.files import Folder
-from mixfacts.sources.formats import read_options, require_format
+from mixfacts.sources.deliveries import CATALOG, Delivery, Location
 from mixfacts.sources.schemas import SCHEMAS
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """One file or folder that holds a table, or one feed of it."""
-
-    table: str
-    path: str
-    format: str
-    feed: str | None = None
-
-    @property
-    def schema(self) -> StructType:
-        """The columns expected in the files; a feed delivered on its own does not name itself."""
-        declared = SCHEMAS[self.table]
-        return StructType([f for f in declared if self.feed is None or f.name != "feed"])
-
-    def as_declared(self, rows: DataFrame) -> DataFrame:
-        """The delivered rows with exactly the columns of their table."""
-        if self.feed is not None:
-            rows = rows.withColumn("feed", F.lit(self.feed))
-        names = SCHEMAS[self.table].names
-        return rows if rows.columns == names else rows.select(*names)
-
-
-@dataclass(frozen=True)
-class Location:
-    """A folder of deliveries in one format, each named ``<table or feed>.<format>``.
-
-    ``tables`` lists the tables that arrive whole. ``feeds`` lists, per table, the feeds that
-    arrive as deliveries of their own and are stacked on loading.
-    """
-
-    path: str
-    format: str = "parquet"
-    tables: Sequence[str] = ()
-    feeds: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        require_format(self.format)
-        if unknown := sorted({*self.tables, *self.feeds} - set(SCHEMAS)):
-            raise ConfigurationError(f"{self.path} lists unknown tables: {', '.join(unknown)}")
-        if whole := [table for table in self.feeds if "feed" not in SCHEMAS[table].names]:
-            raise ConfigurationError(f"these tables do not consist of feeds: {', '.join(whole)}")
-
-    def deliveries(self) -> list[Delivery]:
-        """Everything that is expected in this folder."""
-        parts = [(table, None) for table in self.tables]
-        parts += [(table, feed) for table, feeds in self.feeds.items() for feed in feeds]
-        return [
-            Delivery(table, f"{self.path}/{feed or table}.{self.format}", self.format, feed)
-            for table, feed in parts
-        ]
-
-
 class Inputs:
     """The input tables of one run.
 
-    A table's files are listed once, when it is first asked for, so every step of the run sees
-    the same rows even if more files arrive meanwhile.
+    A table's files are listed and its columns checked once, when it is first asked for, so every
+    step of the run sees the same rows even if more files arrive meanwhile.
     """
 
     def __init__(self, spark: SparkSession, locations: Iterable[Location]) -> None:
@@ -81,6 +27,8 @@ class Inputs:
         self._locations = tuple(locations)
         self._deliveries = [part for location in self._locations for part in location.deliveries()]
         self._loaded: dict[Delivery, DataFrame] = {}
+        if len(set(self._deliveries)) < len(self._deliveries):
+            raise ConfigurationError("a delivery is listed twice, which would double its rows")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -96,45 +44,30 @@ class Inputs:
         return stack(self._rows(delivery) for delivery in self._deliveries_of(table))
 
     def named(self, *tables: str) -> dict[str, DataFrame]:
-        """Several tables, by name."""
+        """Several tables by name, whose files are listed side by side."""
+        unloaded = (d for t in tables for d in self._deliveries_of(t) if d not in self._loaded)
+        concurrently(self.spark, *(partial(self._rows, delivery) for delivery in unloaded))
         return {table: self[table] for table in tables}
 
-    def verified(self, table: str) -> DataFrame:
-        """The table, after making sure that its files have every declared column.
-
-        Reading with a declared schema would otherwise fill an absent column with nulls.
-        """
-        for delivery in self._deliveries_of(table):
-            self._delivered_columns(delivery)
-        return self[table]
-
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that land in its folders.
-
-        CSV files must have their columns in the declared order; any other header fails the stream.
-        """
-        streams = []
-        for delivery in self._deliveries_of(table):
-            if not Folder(self.spark, delivery.path).exists():
-                raise InputError(f"to stream {table!r}, {delivery.path} must be a folder")
-            reader = self.spark.readStream.schema(delivery.schema)
-            if max_files_per_batch is not None:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-            rows = reader.load(delivery.path, **read_options(delivery.format))
-            streams.append(delivery.as_declared(rows))
-        return stack(streams)
+        """The table as a stream of what lands in its locations."""
+        deliveries = self._deliveries_of(table)
+        return stack(delivery.stream(self.spark, max_files_per_batch) for delivery in deliveries)
 
     def fingerprint(self, tables: Iterable[str]) -> str:
         """A digest of the names, sizes and times of the tables' files; no content is read.
 
         Ask before loading the tables. Afterwards the files may no longer be those that were
-        listed, so the answer is one that matches no other.
+        listed, so the answer matches no other; the same goes for tables of Spark's catalog.
         """
         deliveries = [part for table in tables for part in self._deliveries_of(table)]
-        if any(delivery in self._loaded for delivery in deliveries):
+        if any(part in self._loaded or part.format == CATALOG for part in deliveries):
             return f"unknown:{uuid4().hex}"
         paths = [delivery.path for delivery in deliveries]
-        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup="true")
+        try:
+            files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup="true")
+        except AnalysisException as error:
+            raise InputError(f"cannot list the inputs: {error}") from error
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return "{}:{}".format(*files.agg(F.count("*"), F.hex(digest)).first())
 
@@ -148,27 +81,5 @@ class Inputs:
 
     def _rows(self, delivery: Delivery) -> DataFrame:
         if delivery not in self._loaded:
-            self._loaded.setdefault(delivery, self._read(delivery))
+            self._loaded.setdefault(delivery, delivery.read(self.spark))
         return self._loaded[delivery]
-
-    def _read(self, delivery: Delivery) -> DataFrame:
-        schema = delivery.schema
-        if delivery.format == "csv":
-            # CSV columns are matched by position, so the schema has to follow the header.
-            types = {f.name: f.dataType for f in schema}
-            header = self._delivered_columns(delivery)
-            schema = StructType([StructField(n, types.get(n, StringType())) for n in header])
-        return delivery.as_declared(self._load(delivery, schema))
-
-    def _delivered_columns(self, delivery: Delivery) -> list[str]:
-        found = self._load(delivery, schema=None).columns
-        if absent := [name for name in delivery.schema.names if name not in found]:
-            raise InputError(f"{delivery.path} lacks declared columns: {', '.join(absent)}")
-        return found
-
-    def _load(self, delivery: Delivery, schema: StructType | None) -> DataFrame:
-        options = read_options(delivery.format)
-        try:
-            return self.spark.read.load(delivery.path, schema=schema, **options)
-        except AnalysisException as error:
-            raise InputError(f"cannot load {delivery.table!r} from {delivery.path}") from error

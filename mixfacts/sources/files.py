@@ -14,6 +14,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.full_path: str = self._files.makeQualified(self._root).toString()
 
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at the path."""

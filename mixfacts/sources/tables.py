@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mixfacts.errors import StorageError
+from mixfacts.errors import ConfigurationError, StorageError
 from mixfacts.sources.files import Folder
 from mixfacts.sources.formats import read_options, write_options
 
@@ -58,9 +58,9 @@ class StoredTable:
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.path = path
-        self._format = file_format
         self._folder = Folder(spark, path)
+        self.path = self._folder.full_path
+        self._format = file_format
         self._version = self._newest_version()
         self._partition = None
         if partition is not None:
@@ -93,6 +93,14 @@ class StoredTable:
         schema = StructType.fromJson(self._version.schema)
         return self.spark.read.load(folders, schema=schema, **read_options(self._version.format))
 
+    def create_view(self, name: str) -> None:
+        """Make a view in Spark's catalog show this version, for tools that read tables by name."""
+        if self._version.format not in ("parquet", "orc"):
+            raise ConfigurationError("a view needs files that carry their schema: Parquet or ORC")
+        quoted = (folder.replace("`", "``") for folder in self.folders())
+        parts = (f"SELECT * FROM {self._version.format}.`{folder}`" for folder in quoted)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the given rows belong."""
         if self._partition is None:

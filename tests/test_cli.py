@@ -83,6 +83,7 @@ def test_publish_follows_the_configuration(spark, tmp_path):
     settings = f"""
         output = '{output}'
         output_format = 'orc'
+        database = 'default'
         locations = [{{path = '{inputs}', tables = ['sell_out', 'rx_funnel', 'hcp_map']}}]
         rules = {{total_channel = 'all'}}
     """
@@ -91,6 +92,7 @@ def test_publish_follows_the_configuration(spark, tmp_path):
     published = read_published(spark, output, "sell_out_own")
     assert ("all", 4) in rows_of(published, "channel_code", "volume")
     assert all(path.endswith(".orc") for path in published.inputFiles())
+    assert rows_of(spark.table("default.sell_out_own")) == rows_of(published)
 
 
 def test_run_stores_each_job_and_hands_out_options(spark, folders):

@@ -1,20 +1,24 @@
 """Loading inputs by name, and tables that change all at once."""
 
+import json
 import math
-from datetime import datetime
+import re
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mixfacts import Inputs, Location
+from mixfacts import Inputs, Location, Rules
+from mixfacts.columns import DATE, GEO, PRODUCT, TOUCHPOINT
 from mixfacts.errors import ConfigurationError, InputError, StorageError
+from mixfacts.operators.calibration import calibration_rows
 from mixfacts.sources.formats import FORMATS, write_options
 from mixfacts.sources.profile import profile_columns
 from mixfacts.sources.scratch import materialize, shared_folder
 from mixfacts.sources.tables import StoredTable, store
-from tests.compare import assert_same_table, rows_of
+from tests.compare import assert_same_table, plan_of, rows_of
 from tests.tables import frame, input_frame, write_inputs
 
 # Made up for the test: texts that file formats tend to mangle.
@@ -29,7 +33,7 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     lines = input_frame(spark, "sell_out", *rows)
     lines.write.save(f"{tmp_path}/sell_out.{file_format}", **write_options(file_format))
     inputs = Inputs(spark, [Location(str(tmp_path), file_format, ["sell_out"])])
-    assert_same_table(inputs.verified("sell_out"), lines)
+    assert_same_table(inputs["sell_out"], lines)
     assert_same_table(store(lines, f"{tmp_path}/stored", file_format), lines)
 
 
@@ -40,12 +44,62 @@ def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     assert rows_of(inputs["budget_year"]) == [("2020", "AM", "tv", "5")]
 
 
+def test_other_types_are_cast_to_the_declared_ones(spark, tmp_path):
+    amounts = {"year": F.lit(2020.0), "total_spend": F.lit(12_500_000.25)}
+    sheet = input_frame(spark, "budget_year", {"total_spend": "12500000.25"})
+    sheet.withColumns(amounts).write.parquet(f"{tmp_path}/budget_year.parquet")
+    airings = input_frame(spark, "tv_ratings", {"geo": "1001"}, {"geo": None})
+    retyped = {
+        GEO: F.coalesce(F.col(GEO).cast("double"), F.lit(math.nan)),
+        DATE: F.col(DATE).cast("timestamp_ntz"),
+        "value": F.col("value").cast("int"),
+    }
+    airings.withColumns(retyped).write.parquet(f"{tmp_path}/tv_ratings.parquet")
+    inputs = Inputs.from_folder(spark, str(tmp_path))
+    assert_same_table(inputs["budget_year"], sheet)
+    assert_same_table(inputs["tv_ratings"], airings)
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_an_absent_column_fails_in_every_format(spark, tmp_path, file_format):
+    incomplete = input_frame(spark, "budget_year", {}).drop("total_spend")
+    incomplete.write.save(f"{tmp_path}/budget_year.{file_format}", **write_options(file_format))
+    with pytest.raises(InputError, match="lacks declared columns: total_spend"):
+        Inputs(spark, [Location(str(tmp_path), file_format, ["budget_year"])])["budget_year"]
+
+
+def test_json_lines_may_leave_out_nulls_or_be_empty(spark, tmp_path):
+    lines = ({"year": "2020", PRODUCT: "AM"}, {TOUCHPOINT: "tv", "total_spend": "5"})
+    (tmp_path / "budget_year.json").write_text("\n".join(map(json.dumps, lines)))
+    (tmp_path / "hcp_map.json").touch()
+    inputs = Inputs(spark, [Location(str(tmp_path), "json", ["budget_year", "hcp_map"])])
+    assert rows_of(inputs["budget_year"]) == [(None, None, "tv", "5"), ("2020", "AM", None, None)]
+    assert inputs["hcp_map"].isEmpty()
+
+
+def test_a_partitioned_catalog_table_is_an_input_and_gets_pruned(spark):
+    lines = input_frame(spark, "sell_out", {}, {"day": date(2020, 1, 4)})
+    spark.sql("CREATE DATABASE lake")
+    lines.write.partitionBy(DATE).saveAsTable("lake.sell_out")
+    inputs = Inputs(spark, [Location("lake", "table", ["sell_out"])])
+    assert inputs.fingerprint(["sell_out"]) != inputs.fingerprint(["sell_out"])
+    assert_same_table(inputs["sell_out"], lines)
+    assert inputs.stream("sell_out").dtypes == lines.dtypes
+    plan = plan_of(calibration_rows(inputs["sell_out"], Rules()), "formatted")
+    assert re.search(r"PartitionFilters: .*>= 2021-07-01", plan)
+
+
+def test_a_delivery_cannot_be_listed_twice(spark):
+    with pytest.raises(ConfigurationError, match="twice"):
+        Inputs(spark, [Location("anywhere", tables=["sell_out"])] * 2)
+
+
 def test_feeds_delivered_on_their_own_are_stacked_and_named(spark, tmp_path):
     for value, feed in enumerate(("calls", "samples")):
         rows = input_frame(spark, "field_activity", {"value": value}).drop("feed")
         rows.write.parquet(f"{tmp_path}/{feed}.parquet")
     location = Location(str(tmp_path), feeds={"field_activity": ["calls", "samples"]})
-    loaded = Inputs(spark, [location]).verified("field_activity")
+    loaded = Inputs(spark, [location])["field_activity"]
     assert rows_of(loaded, "feed", "value") == [("calls", 0), ("samples", 1)]
 
 
