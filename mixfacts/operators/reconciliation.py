@@ -15,12 +15,14 @@ from mixfacts.rules import Rules
 
 OK, MISMATCH, UNALLOCATED, UNBUDGETED = "ok", "mismatch", "unallocated", "unbudgeted"
 _EXAMPLES_IN_ERROR = 10
+_SUMMING_NOISE = 0.001
 
 
 def compare_totals(yearly_budget: DataFrame, spend: DataFrame) -> DataFrame:
     """Budgeted against allocated money by year, touchpoint and product, with a ``status``.
 
-    The two agree if they round to the same whole number; this is not a tolerance.
+    The two agree if they round to the same whole number. They also agree if only the noise of
+    summing parts them, which would otherwise fail a budget of exactly 100.50 by chance.
     """
     budgeted = yearly_budget.withColumn("budgeted", F.col("total_spend"))
     allocated = spend.withColumns({"year": F.year(DATE), "allocated": F.col("value")})
@@ -28,6 +30,7 @@ def compare_totals(yearly_budget: DataFrame, spend: DataFrame) -> DataFrame:
         F.when(F.col("allocated").isNull(), UNALLOCATED)
         .when(F.col("budgeted").isNull(), UNBUDGETED)
         .when(round_half_even("budgeted") == round_half_even("allocated"), OK)
+        .when(F.abs(F.col("budgeted") - F.col("allocated")) < _SUMMING_NOISE, OK)
         .otherwise(MISMATCH)
     )
     return (

@@ -1,6 +1,7 @@
 """The data model's jobs. Each runs on a folder of Parquet inputs or on a configured `DataModel`."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from mixfacts.operators import activity, allocation, budgets, calibration, feeds
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.frames import all_present, report_names, stack, stack_named
 from mixfacts.operators.merge import append_unseen_records
+from mixfacts.operators.reconciliation import require_balanced
 from mixfacts.operators.units import WEIGHT, classify_units, warn_of_unadjusted
 from mixfacts.plans import incremental
 from mixfacts.plans.model import DataModel, Source, open_model
@@ -239,12 +241,16 @@ def allocate_annual_spend(spark: SparkSession, source: Source) -> DataFrame:
     return model.price(model.annual_rates)
 
 
-def reconcile_spend(spark: SparkSession, source: Source) -> DataFrame:
+def reconcile_spend(
+    spark: SparkSession, source: Source, gate_years: Sequence[int] = ()
+) -> DataFrame:
     """Whether allocated spend adds up to the budgets, by year, tactic and product family.
 
-    This only reports; `mixfacts.operators.reconciliation.require_balanced` makes it a gate.
+    A mismatch is only reported, unless it lies in one of ``gate_years``; then the job fails.
     """
-    return open_model(spark, source).reconciliation
+    report = open_model(spark, source).reconciliation
+    require_balanced(report, gate_years)
+    return report
 
 
 def upsert_sales_deliveries(

@@ -3,6 +3,7 @@ SELECT *,
        CASE
            WHEN allocated IS NULL THEN 'unallocated'
            WHEN round_even(budgeted, 0) = round_even(allocated, 0) THEN 'ok'
+           WHEN abs(budgeted - allocated) < 0.001 THEN 'ok'
            ELSE 'mismatch'
        END AS status
 FROM (

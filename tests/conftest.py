@@ -5,7 +5,7 @@ import pytest
 
 from mixfacts import DataModel, Inputs, Rules
 from mixfacts.session import create_session
-from tests.tables import write_dirty_copy, write_inputs
+from tests.tables import write_dirty_copy, write_inputs, write_random_inputs
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,17 @@ def dirty(shuffling_spark, dirty_folder):
     return DataModel(Inputs.from_folder(shuffling_spark, dirty_folder))
 
 
+@pytest.fixture(scope="session")
+def drawn_folder(tmp_path_factory):
+    return write_random_inputs(tmp_path_factory.mktemp("drawn"))
+
+
+@pytest.fixture(scope="session")
+def drawn(spark, drawn_folder):
+    """Random budgets do not balance, so no year is a gate."""
+    return DataModel(Inputs.from_folder(spark, drawn_folder), Rules(gate_years=()))
+
+
 @pytest.fixture(params=["usual", "dirty"])
 def dataset(request):
     return request.param

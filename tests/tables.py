@@ -3,7 +3,7 @@
 import math
 import random
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mixfacts import columns
-from mixfacts.sources.schemas import SCHEMAS
+from mixfacts.sources.schemas import FACT_TABLES, SCHEMAS
 
 SATURDAY = date(2021, 7, 3)
 
@@ -62,7 +62,7 @@ _DEFAULTS_BY_TABLE = {
 
 # Made up for the tests: cells that a careless source could deliver.
 _ODD_CELLS = {
-    pa.string(): [None, None, "", " ", 'é "x",\ny', "\U0001f48a", "￮", "z" * 1500],
+    pa.string(): [None, None, "", " ", 'é "x",\ny', "\U0001f48a", "\uffee", "z" * 1500],
     pa.float64(): [None, math.nan, 0.0, -0.0, -2.5],
     pa.int64(): [None, 0, -3],
     pa.date32(): [None, date(2021, 1, 1), date(2022, 7, 1), date(2016, 2, 29), date(2030, 1, 1)],
@@ -118,3 +118,49 @@ def write_dirty_copy(source: Path, target: Path) -> str:
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{table}.parquet")
     return str(target)
+
+
+def write_random_inputs(folder: Path) -> str:
+    """Inputs drawn from a few edge values each, so that keys collide and budgets overlap.
+
+    The units make the field feed halved and the digital feed weighted, which usual data never does.
+    """
+    chance = random.Random(3)
+    starts = [date(year, month, 1) for year in range(2020, 2024) for month in (1, 7)]
+    days = [start + timedelta(offset) for start in starts for offset in (-85, -1, 0, 1, 5, 84, 90)]
+    regions = ["R1", "R2", "r1", "", None, "\U0001f48a", "\uffee"]
+    amounts = [None, math.nan, 0.0, -0.0, *(quarters / 4 for quarters in range(-3, 25))]
+    tactics = ["detailing", "tv", "lunch", "speaker", "digital_x", "prescriptions", None]
+    choices = {
+        "id": [None, "", "a", "A", "b", "c", "d", "e", "f"],
+        "product": ["AM", "AM", "NP", "NP", "Resp", "P3", "am", "", None],
+        "touchpoint": [*tactics, "detailing_pulm_sf", "detailing_excl_pulm_sf"],
+        "channel": ["cbrx", "nbrx_old", "nbrx_old", "cbrx_nbrx", "NBRX", "trx", None],
+        "day": [*days, None, None],
+        columns.LOADED_AT: [datetime.combine(day, time.max) for day in days],
+        "geo": [1.0, 2.0, 3.0, 0.0, -0.0, math.nan, None],
+        "region": regions,
+        "in_both": [1, 2, 3, 0, -1, None],
+        "in_region": [4, 8, 8, 0, None],
+        "feed": ["calls", "prescriptions", ""],
+        "metric": ["execution"] * 6 + ["estimate", None],
+        "unit": ["impressions", "clicks"],
+        "value": amounts,
+        "volume": amounts,
+        "semester": ["H22022", "H22022", "H12021", " H22021", "H12020", "h1"],
+        "year": ["2020", "2021 ", "2022", "20"],
+        "total_spend": ["0", "-7.25", " 12 ", "100.5", "333", "981.13", "x", None],
+    }
+    by_table = {
+        "tv_ratings": {"geo": ["1", " 01.0 ", "-0", "", "NaN", None], "unit": ["GRP", "GRP", None]},
+        "competitor_tv": {"geo": regions, "unit": ["GRP", "GRP", None]},
+        "digital_media": {"unit": ["GRP", "spend"]},
+    }
+
+    def draw(table: str) -> list[dict]:
+        cells = {**choices, **by_table.get(table, {})}.items()
+        count = 900 if table in FACT_TABLES else 120
+        rows = [{name: chance.choice(values) for name, values in cells} for _ in range(count)]
+        return rows + [{**row, "feed": "calls"} for row in chance.choices(rows, k=count // 3)]
+
+    return write_inputs(folder, {table: draw(table) for table in SCHEMAS})

@@ -123,6 +123,15 @@ def test_totals_agree_by_rounding_and_not_by_tolerance(spark):
     ]
 
 
+def test_a_budget_on_an_exact_half_is_not_failed_by_float_noise(spark):
+    products = [f"P{number}" for number in range(20)]
+    activity = ((product, "tv", value / 7) for product in products for value in range(1, 30))
+    facts = facts_of(spark, *activity)
+    budget = budget_of(spark, *((name, "tv", 1000.5 + n) for n, name in enumerate(products)))
+    yearly = budget_by_year(budget, budget_of(spark, grain="year"))
+    require_balanced(reconcile(yearly, allocate(facts, budget), RULES), [2021])
+
+
 def test_billed_spend_replaces_only_the_closing_semesters_plan(spark):
     def planned(semester, product):
         return {"semester": semester, "product": product, "touchpoint": "digital_video"}
