@@ -2,13 +2,13 @@
 
 A single region's weeks are too noisy to show a trend or a season, so both are fitted on each
 product's total, with recent weeks weighing more, and shared out by the regions' recent shares.
-The forecast lies halfway between that and the region's plain recent mean, which in rolling
+The forecast lies halfway between that and the region's recent mean, which in rolling
 backtests kept most of the gain and removed the large misses at turning points.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.functions.linear import dot, ridge_coefficients, symmetric_matrix
@@ -20,25 +20,31 @@ RECENT_WEEKS = 26
 
 _WEEKS_PER_YEAR = 365.25 / 7
 _HALF_LIFE_WEEKS = 52
+_OVERLOAD = 10
 _PENALTIES = {"level": 0.0, "trend": 2.0, "sine": 2.0, "cosine": 2.0}
 _SERIES = ["region", "product"]
 
 
 def forecast_weeks(weekly: DataFrame, origin: Column, horizon: int) -> DataFrame:
-    """``forecast``, ``recent_mean`` and ``actual`` for the weeks after the week ``origin``.
+    """``forecast``, ``baseline`` and ``actual`` for the weeks after the week ``origin``.
 
-    Only weeks up to then are learned from, and weeks without rows count as 0.
+    Only weeks up to then are learned from, and weeks without rows count as 0. The baseline is the
+    plain mean of the recent weeks, and no forecast exceeds the best of them.
     """
     ahead = F.col("ahead")
     weekly = materialize(weekly.withColumn("ahead", (F.datediff("week", origin) / 7).cast("int")))
-    history = weekly.where(ahead <= 0).withColumn("volume", finite_or_zero("volume"))
+    history = _without_overloads(weekly.where(ahead <= 0))
+    is_recent = ahead > -RECENT_WEEKS
     series = history.groupBy(*_SERIES).agg(
         F.greatest(F.sum(_recency() * F.col("volume")), F.lit(0.0)).alias("standing"),
-        (total("volume", ahead > -RECENT_WEEKS) / RECENT_WEEKS).alias("recent_mean"),
+        (total("volume", is_recent) / RECENT_WEEKS).alias("recent_mean"),
+        F.zeroifnull(F.max(F.when(is_recent, F.col("volume")))).alias("recent_best"),
+        (total("delivered", is_recent) / RECENT_WEEKS).alias("baseline"),
     )
     products = series.groupBy("product").agg(F.sum("standing").alias("all_standing"))
     share = F.zeroifnull(F.try_divide("standing", "all_standing"))
-    shared_out = share * dot(F.col("coefficients"), F.array(*_terms().values()))
+    product_total = dot(F.col("coefficients"), F.array(*_terms().values()))
+    shared_out = F.least(share * product_total, F.col("recent_best"))
     return (
         series.join(products.join(_product_trends(history), "product"), "product")
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -48,19 +54,28 @@ def forecast_weeks(weekly: DataFrame, origin: Column, horizon: int) -> DataFrame
             F.date_add(origin, 7 * ahead).alias("week"),
             F.zeroifnull("volume").alias("actual"),
             F.greatest((shared_out + F.col("recent_mean")) / 2, F.lit(0.0)).alias("forecast"),
-            "recent_mean",
+            "baseline",
         )
     )
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The mean squared error of the forecast, and of the recent mean that it should beat."""
+    """The mean squared error of the forecast, and of the baseline that it should beat."""
     return forecasts.agg(
         F.avg((F.col("forecast") - F.col("actual")) ** 2).alias("forecast_error"),
-        F.avg((F.col("recent_mean") - F.col("actual")) ** 2).alias("baseline_error"),
+        F.avg((F.col("baseline") - F.col("actual")) ** 2).alias("baseline_error"),
     )
 
 
+def _without_overloads(history: DataFrame) -> DataFrame:
+    """Put the series' median in place of a week many times its size, which is a loading error."""
+    delivered = F.col("delivered")
+    usual = F.median(F.when(delivered != 0, F.abs(delivered))).over(Window.partitionBy(*_SERIES))
+    plausible = F.when(F.abs(delivered) > _OVERLOAD * usual, usual).otherwise(delivered)
+    finite = history.withColumn("delivered", finite_or_zero("volume"))
+    return materialize(finite.withColumn("volume", plausible))
+
+
 def _product_trends(history: DataFrame) -> DataFrame:
     """The ``coefficients`` of each product's weekly total, from its first week on."""
     weeks = history.groupBy("product").agg(F.sequence(F.min("ahead"), F.lit(0)).alias("ahead"))

@@ -7,8 +7,8 @@ what they went on to do, so neither features nor labels reach past that date.
 import math
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +30,10 @@ FEATURES = {
 }
 _INTERCEPT = "intercept"
 
-# The penalty is worth this many examples. Last year's sales are scaled up so that it hardly
-# touches them: with few prescribers the model falls back on that one reliable ranking, instead of
-# fitting noise in the other features.
-_PRIOR_STRENGTH = 500.0
+# The penalty stays the same however many examples there are. Last year's sales are scaled up so
+# that it hardly touches them: with few prescribers the model falls back on that one reliable
+# ranking, instead of fitting noise in the other features.
+_PENALTY = 75.0
 _SCALES = {**dict.fromkeys(FEATURES, 1.0), "sales_last_year": 10.0}
 
 
@@ -89,8 +89,8 @@ def fit_weights(training: DataFrame) -> DataFrame:
     seen, wrote = examples.selectExpr("sum(count)", "sum(count * label)").na.fill(0).first()
     weights = {_INTERCEPT: math.log((wrote + 1) / (seen - wrote + 1))}
     if 0 < wrote < seen:
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_PRIOR_STRENGTH / seen
+        regression = LogisticRegression(
+            weightCol="count", regParam=_PENALTY / seen, standardization=False, tol=1e-8
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         fitted = regression.fit(assembler.transform(examples))

@@ -70,7 +70,7 @@ def forecast_regional_volume(
     origin = week_start(F.lit(last_known), model.rules.week_anchor)
     weeks = materialize(forecast.forecast_weeks(weekly_volume(lines, model.rules), origin, horizon))
     publish_report(model.output, "forecast_errors", forecast.forecast_errors(weeks))
-    return weeks.drop("recent_mean")
+    return weeks.drop("baseline")
 
 
 def cluster_prescriber_potential(spark: SparkSession, source: Source) -> DataFrame:

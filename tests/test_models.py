@@ -220,7 +220,17 @@ def test_the_forecast_follows_a_trend_and_cannot_see_ahead(spark):
 
     first = forecast_with(0.0)
     assert_same_table(forecast_with(1e6), first)
-    assert all(mean < guess < 208 for guess, mean in rows_of(first, "forecast", "recent_mean"))
+    assert all(mean < guess < 208 for guess, mean in rows_of(first, "forecast", "baseline"))
+
+
+@pytest.mark.parametrize("overloaded_week", [40, 95])
+def test_one_overloaded_week_does_not_move_the_forecast(spark, overloaded_week):
+    volumes = {(region, "AM", week(n)): 10.0 for region in ("R1", "R2") for n in range(100)}
+    volumes["R1", "AM", week(overloaded_week)] = volumes["R1", "stray", week(40)] = 1e6
+    weekly = frame(spark, f"{WEEKLY}, volume double", [(*key, v) for key, v in volumes.items()])
+    weeks = forecast.forecast_weeks(weekly, F.lit(week(99)), horizon=1)
+    guesses = [guess for _, guess in rows_of(weeks, "product", "forecast")]
+    assert guesses == pytest.approx([10, 10, 0])
 
 
 def test_clusters_are_the_best_of_all_possible_cuts(model, folder):
@@ -291,6 +301,14 @@ def test_propensity_cannot_see_ahead_and_reports_its_quality(usual):
     assert baseline == pytest.approx(expected)
 
 
+def test_propensity_converges_when_examples_stand_for_many_prescribers(usual):
+    tables = usual.inputs["sell_out"], usual.inputs["field_activity"]
+    training, _ = propensity.snapshots(*tables, RULES, date(2023, 1, 1))
+    many = training.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    rows = pandas_of(propensity.score(training, propensity.fit_weights(many)))
+    assert rows["score"].mean() == pytest.approx(rows["wrote_new"].mean(), abs=1e-3)
+
+
 @pytest.mark.parametrize("day", [date(2022, 2, 5), date(2022, 12, 3)])
 def test_propensity_is_a_constant_without_both_outcomes_to_learn_from(spark, model_of, day):
     scored = queries.score_prescriber_propensity(spark, model_of(sell_out=[{"day": day}]))
