@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixfacts.columns import DATE, GEO, PRODUCT
+from mixfacts.columns import DATE, GEO, PRESCRIBER_KEYS, PRODUCT
+from mixfacts.functions.numbers import total
 from mixfacts.operators.calibration import calibration_rows, side_by_side
 from mixfacts.operators.frames import all_present, report_names, sum_by
-from mixfacts.operators.geography import place_in_regions
+from mixfacts.operators.geography import placed
+from mixfacts.operators.joins import join_tallies
 from mixfacts.rules import Rules
 from mixfacts.sources.scratch import materialize
 
@@ -35,10 +37,10 @@ def monthly_coverage(
 ) -> DataFrame:
     """Both feeds' new-prescription volume in the calibration window by product, region, month."""
     lines = calibration_rows(side_by_side(sell_out, funnel), rules).where(all_present(PRODUCT))
-    keys = PRODUCT, GEO, F.trunc(DATE, "month").alias("month")
-    return report_names(
-        sum_by(place_in_regions(lines, lookup), keys, "funnel_volume", "sell_out_volume")
-    )
+    volumes = dict.fromkeys(("funnel_volume", "sell_out_volume"), total)
+    monthly = lines.select(*PRESCRIBER_KEYS, F.trunc(DATE, "month").alias("month"), *volumes)
+    paired = join_tallies(monthly, placed(lookup), PRESCRIBER_KEYS, volumes, "inner")
+    return report_names(sum_by(paired, [PRODUCT, GEO, "month"], *volumes))
 
 
 def rake(coverage: DataFrame, sweeps: int, max_cells: int = MAX_CELLS_PER_TASK) -> DataFrame:

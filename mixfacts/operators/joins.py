@@ -87,8 +87,10 @@ def _join_by_size(
         marked = join_null_safe(frame, frequent, keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    # The partition number also spreads equal rows, and a retried task draws the same one again.
-    spread = salted(rows, F.spark_partition_id() % salts)
+    # Dates spread a key's rows and the partition number spreads exact copies. Unlike a random draw,
+    # both come out the same when a task is retried.
+    dates = (name for name, kind in rows.dtypes if kind == "date")
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *dates), salts))
     copies = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
     if size <= tasks * _HASHED_BYTES_PER_TASK:
         copies = copies.hint("shuffle_hash")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixfacts.concurrency import concurrently
+from mixfacts.errors import ConfigurationError
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.feeds import unreadable_airings
 from mixfacts.operators.reconciliation import OK, require_balanced
@@ -55,6 +56,8 @@ def publish(
     record is still true is left alone, which finishes an interrupted run. ``stop_after`` ends the
     run once that many tables are written, although all are checked first.
     """
+    if unknown := sorted(set(tables) - set(PUBLISHED_TABLES)):
+        raise ConfigurationError(f"not among the fact tables: {', '.join(unknown)}")
     spark, output = model.spark, model.output
     stored = {t: StoredTable(spark, f"{output}/{t}", file_format=file_format) for t in tables}
     origins = dict(zip(tables, concurrently(spark, *(partial(_origin, model, t) for t in tables))))
@@ -63,6 +66,7 @@ def publish(
         logger.info("the tables in %s are up to date", output)
         return []
 
+    # Loading checks the columns before any heavy work; building either table checks the factor.
     model.inputs.named(*{name for table in pending for name in _INPUTS[table]})
     wanted = pending[:stop_after]
     gates = [partial(_check_spend, model)] if TOUCHPOINT_FACTS in pending else []

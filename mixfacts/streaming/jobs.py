@@ -23,7 +23,6 @@ from mixfacts.operators.frames import all_present, report_names
 from mixfacts.operators.merge import add_into, merge_into
 from mixfacts.operators.sales import is_new_channel
 from mixfacts.plans.model import DataModel
-from mixfacts.session import temporary_settings
 from mixfacts.sources.tables import Notes, StoredTable
 from mixfacts.streaming import increments
 from mixfacts.streaming.sinks import Target, start
@@ -53,8 +52,7 @@ def keep_field_activity(
     unseen = increments.unseen_records(field_activity.where(all_present(*ACTIVITY_DETAIL)))
     target = Target(_path(model, "field_activity"), update, semester_label(DATE))
     settings = {name: model.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    with temporary_settings(model.spark, settings):
-        return start(unseen, [target], every, "update")
+    return start(unseen, [target], every, "update", settings)
 
 
 def keep_sales_with_total(
@@ -114,8 +112,8 @@ def keep_budget_refresh(
     stored = StoredTable(model.spark, target.path)
     if not stored.exists:
         stored.replace(unbilled_budget(model.planned_budget))
-    with temporary_settings(model.spark, _SMALL_STATE):
-        return start(closing_spend(digital_media, model.rules), [target], every, "complete")
+    billed_so_far = closing_spend(digital_media, model.rules)
+    return start(billed_so_far, [target], every, "complete", _SMALL_STATE)
 
 
 def keep_calibration_drift(
@@ -126,8 +124,7 @@ def keep_calibration_drift(
     month = F.trunc(DATE, "month").alias("month")
     factors = compare_volumes(sell_out.where(counted), rx_funnel.where(counted), PRODUCT, month)
     target = Target(_path(model, "calibration_drift"), StoredTable.replace)
-    with temporary_settings(model.spark, _SMALL_STATE):
-        return start(report_names(factors), [target], every, "complete")
+    return start(report_names(factors), [target], every, "complete", _SMALL_STATE)
 
 
 # Each streamed table, with the job that keeps it and the inputs that the job reads as streams.

@@ -4,9 +4,10 @@ After a crash Spark offers the unfinished batch again. A table saves the batch's
 same step as its rows, and so can tell whether it already has them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,8 @@ from mixfacts.sources.tables import Notes, StoredTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Target:
@@ -38,13 +41,19 @@ class Target:
 
 
 def start(
-    stream: DataFrame, targets: Sequence[Target], every: str | None, output_mode: str = "append"
+    stream: DataFrame,
+    targets: Sequence[Target],
+    every: str | None,
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Feed a stream into tables at an interval such as ``"5 minutes"``.
 
     Without an interval, the query works off what has arrived and stops. Plain rows are appended;
     an aggregation needs the mode ``"update"`` or ``"complete"``. The checkpoint lies in the first
     table's folder, so the two can only be moved or dropped together.
+
+    A query copies its session as it starts, so ``settings`` are in force for that moment only.
     """
     # Spark turns adaptive execution off for streams with state, but the merges are batch queries.
     for_merges = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
@@ -60,4 +69,5 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{targets[0].path}/checkpoint")
+    with _starting, temporary_settings(stream.sparkSession, settings or {}):
+        return writer.start(checkpointLocation=f"{targets[0].path}/checkpoint")

@@ -95,7 +95,9 @@ def write_inputs(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
         if table in rows or not landing.exists():
             landing.mkdir(parents=True, exist_ok=True)
             name = f"delivery-{len(list(landing.iterdir()))}.parquet"
-            pq.write_table(input_table(table, rows.get(table, [])), landing / name)
+            # Spark skips hidden files, so a running stream never sees half a delivery.
+            pq.write_table(input_table(table, rows.get(table, [])), landing / f".{name}")
+            (landing / f".{name}").rename(landing / name)
     return str(folder)
 
 

@@ -30,13 +30,16 @@ def test_salting_changes_no_result(shuffling_spark, join, how):
     assert_same_table(*(joined.groupBy(*joined.columns).count() for joined in (salted, plain)))
 
 
-@pytest.mark.parametrize("hot_key", ["pooled", None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
+@pytest.mark.parametrize(("hot_key", "one_file"), [("pool", False), (None, False), ("pool", True)])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key, one_file):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows, lookup = skewed(session, hot_key)
+    if one_file:
+        day = F.date_from_unix_date((F.monotonically_increasing_id() % 200).cast("int"))
+        rows = rows.coalesce(1).withColumn("day", day)
     tasks = join_lookup(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
     sizes = [size for (size,) in rows_of(tasks, "count")]
     assert max(sizes) < sum(sizes) / 8

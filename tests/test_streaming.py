@@ -10,7 +10,7 @@ from mixfacts import DataModel, Inputs
 from mixfacts.columns import CHANNEL, DATE, GEO, PRODUCT
 from mixfacts.errors import InputError, StorageError
 from mixfacts.sources.tables import StoredTable
-from mixfacts.streaming.jobs import STREAMS, read_streamed
+from mixfacts.streaming.jobs import STREAMS, keep_field_activity, read_streamed
 from mixfacts.streaming.sinks import Target
 from tests.compare import rows_of
 from tests.tables import SATURDAY, write_inputs
@@ -55,6 +55,22 @@ def test_a_record_counts_once_across_batches_and_a_crash(spark, tmp_path, monkey
     assert rows_of(totals, DATE, "value", "records") == [(SATURDAY, 7, 5)]
 
 
+def test_a_running_stream_takes_batch_after_batch_and_leaves_the_session_as_it_was(spark, tmp_path):
+    stream = Landing(spark, tmp_path, "field_activity", hcp_map=[{}], field_activity=[{}])
+    settings = spark.conf.getAll
+    contacts = stream.model.inputs.stream("field_activity", max_files_per_batch=1)
+    query = keep_field_activity(stream.model, contacts, every="100 milliseconds")
+    try:
+        for rows in ([{}], [{}, {"value": 2}]):
+            write_inputs(stream.folder, {"field_activity": rows})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(read_streamed(stream.model, stream.name), "value", "records") == [(3, 2)]
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == settings
+
+
 def test_sales_are_rounded_on_their_complete_sum(spark, tmp_path, monkeypatch):
     stream = Landing(spark, tmp_path, "sales_with_total", hcp_map=[{}])
     first = stream.deliver(sell_out=[{"volume": 0.5}, {"channel": "trx", "volume": 9}])
