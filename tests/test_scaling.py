@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs viable on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key, one
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_a_salted_join_loses_no_row_when_its_shuffle_is_lost_halfway(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, lookup = skewed(session, "pool")
+    partitions = join_lookup(rows, lookup, ["key"]).toLocalIterator()
+    first = next(partitions)
+    # Forget all shuffle output, as Spark does for an executor that is gone.
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    expected = join_null_safe(rows, lookup, ["key"], "left").collect()
+    assert Counter([first, *partitions]) == Counter(expected)
+
+
 def test_a_small_map_is_broadcast_and_only_regional_sums_are_shuffled(usual):
     plan = plan_of(regional_sales(usual.inputs["sell_out"], usual.lookup))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
