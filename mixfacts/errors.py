@@ -21,5 +21,9 @@ class ReconciliationError(MixfactsError):
     """Allocated spend does not add up to the budgets in a year that must balance."""
 
 
+class ConvergenceError(MixfactsError):
+    """An iterative method did not reach its answer within the allowed number of steps."""
+
+
 class StorageError(MixfactsError):
     """A stored table has no complete version, or another writer changed it first."""

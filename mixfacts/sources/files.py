@@ -1,5 +1,6 @@
 """Small metadata files on whichever file system Spark is configured for."""
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,15 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.full_path: str = self._files.makeQualified(self._root).toString()
 
+    @property
+    def uri(self) -> str:
+        """The full path, percent-encoded for clients other than Hadoop's."""
+        return quote(self.full_path, safe="/:@")
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._root)
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at the path."""
         return self._files.isDirectory(self._root)

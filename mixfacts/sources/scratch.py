@@ -16,15 +16,16 @@ _materialized: WeakSet[DataFrame] = WeakSet()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine falls back to a temporary folder.
+    Only a session that runs in a single process falls back to a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="mixfacts-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="mixfacts-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -35,7 +36,7 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor.
 
-    A table that came from this function is returned as it is.
+    A table that came from this function or from `stage` is returned as it is.
     """
     if frame in _materialized:
         return frame
@@ -45,3 +46,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = frame.checkpoint()
     _materialized.add(stored)
     return stored
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers prune it, and the optimizer knows its size."""
+    if frame in _materialized:
+        return frame
+    path = new_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
