@@ -70,7 +70,10 @@ def fit_additive_model(
         for _ in range(settings.cycles):
             for term, table in tables.items():
                 sums = _histogram(cells[term], table.shape, residuals())
-                step = settings.learning_rate * _grow_tree(sums, settings.depth, settings)
+                if len(term) == 1:
+                    step = settings.learning_rate * _single_tree(sums, settings.depth, settings)
+                else:
+                    step = settings.learning_rate * _pair_tree(sums, settings)
                 table += step
                 log_odds[:] += step.take(cells[term])
         return tables
@@ -81,7 +84,7 @@ def fit_additive_model(
     def strength(pair: Term) -> float:
         shape = shape_of(pair)
         sums = _histogram(_cells(bins, edges, pair, shape), shape, unexplained)
-        return _best_quadrants(sums, settings.ridge)
+        return _quadrant_gains(sums, settings.ridge).sum(axis=(0, 1)).max()
 
     pairs = sorted(combinations(range(len(edges)), 2), key=strength, reverse=True)
     return AdditiveModel(intercept, edges, singles | boost(pairs[: settings.pairs]))
@@ -103,7 +106,7 @@ def _cells(
     bins: Sequence[np.ndarray], edges: Sequence[np.ndarray], term: Term, shape: tuple[int, ...]
 ) -> np.ndarray:
     """Each row's entry in a flattened table, in which neighbouring bins may share a cell."""
-    along = [bins[feature] * size // (len(edges[feature]) + 1) for feature, size in zip(term, shape)]
+    along = [bins[column] * size // (len(edges[column]) + 1) for column, size in zip(term, shape)]
     return np.ravel_multi_index(along, shape)
 
 
@@ -119,29 +122,41 @@ def _gain(sums: np.ndarray, ridge: float) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + ridge)
 
 
-def _grow_tree(sums: np.ndarray, depth: int, settings: Boosting) -> np.ndarray:
-    """The leaf value of each cell under a greedy tree of Newton steps."""
-    axes = range(1, sums.ndim)
-    total = sums.sum(axis=tuple(axes))
-    best, split = _gain(total, settings.ridge) + settings.min_gain, None
-    for axis in axes if depth else ():
-        below = sums.sum(axis=tuple(set(axes) - {axis})).cumsum(axis=1)[:, :-1]
-        gains = _gain(below, settings.ridge) + _gain(total[:, None] - below, settings.ridge)
-        if gains.max(initial=0) > best:
-            best, split = gains.max(), (gains.argmax() + 1, axis)
-    if split is None:
-        return np.full(sums.shape[1:], total[0] / (total[1] + settings.ridge))
-    cut, axis = split
-    halves = [_grow_tree(half, depth - 1, settings) for half in np.split(sums, [cut], axis)]
-    return np.concatenate(halves, axis - 1)
-
-
-def _best_quadrants(sums: np.ndarray, ridge: float) -> float:
-    """What the best single cut on each of two features gains: the paper's FAST ranking."""
+def _single_tree(sums: np.ndarray, depth: int, settings: Boosting) -> np.ndarray:
+    """The leaf value of each bin under a greedy tree of Newton steps."""
+    total = sums.sum(axis=1)
+    below = sums.cumsum(axis=1)[:, :-1]
+    gains = _gain(below, settings.ridge) + _gain(total[:, None] - below, settings.ridge)
+    if depth == 0 or gains.max(initial=0) <= _gain(total, settings.ridge) + settings.min_gain:
+        return np.full(sums.shape[1], total[0] / (total[1] + settings.ridge))
+    halves = np.split(sums, [gains.argmax() + 1], axis=1)
+    return np.concatenate([_single_tree(half, depth - 1, settings) for half in halves])
+
+
+def _pair_tree(sums: np.ndarray, settings: Boosting) -> np.ndarray:
+    """The leaf value of each cell under a cut on one feature, then one on the other on each side.
+
+    The cuts are chosen together, because in a pure interaction the first gains nothing alone.
+    """
+    (low_low, low_high), (high_low, high_high) = _quadrant_gains(sums, settings.ridge)
+    rows_first = (low_low + low_high).max(axis=1) + (high_low + high_high).max(axis=1)
+    columns_first = (low_low + high_low).max(axis=0) + (low_high + high_high).max(axis=0)
+    leaves = np.empty(sums.shape[1:])
+    if rows_first.max() >= columns_first.max():
+        cut, oriented = rows_first.argmax() + 1, leaves
+    else:
+        cut, oriented, sums = columns_first.argmax() + 1, leaves.T, sums.swapaxes(1, 2)
+    for side in (slice(cut), slice(cut, None)):
+        oriented[side] = _single_tree(sums[:, side].sum(axis=1), 1, settings)
+    return leaves
+
+
+def _quadrant_gains(sums: np.ndarray, ridge: float) -> np.ndarray:
+    """For every choice of one cut on each of two features, the gains of the four quadrants."""
     corner = sums.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    quadrants = (corner, rows - corner, columns - corner, total - rows - columns + corner)
-    return float(sum(_gain(quadrant, ridge) for quadrant in quadrants).max())
+    quadrants = (corner, rows - corner), (columns - corner, total - rows - columns + corner)
+    return np.array([[_gain(quadrant, ridge) for quadrant in side] for side in quadrants])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
