@@ -8,10 +8,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import ACTIVITY_DETAIL, FEED_KEYS, FIELD_RECORD, MARKET_KEYS, PRESCRIBER_KEYS
+from mixfacts.columns import (
+    ACTIVITY_DETAIL,
+    FEED_KEYS,
+    FIELD_RECORD,
+    LOADED_AT,
+    MARKET_KEYS,
+    PRESCRIBER_KEYS,
+)
 from mixfacts.functions.numbers import nan_to_null
 from mixfacts.operators import feeds
-from mixfacts.operators.frames import all_present, stack
+from mixfacts.operators.frames import all_present, combine, stack, sum_by
 from mixfacts.operators.geography import mark_placeable
 from mixfacts.rules import Rules
 from mixfacts.sources.schemas import MARKET_TABLES, PRESCRIBER_TABLES
@@ -57,10 +64,12 @@ def account_for_rows(
 
 
 def deciding_units(tables: Mapping[str, DataFrame], lookup: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct units that decide each feed's rule, read from the raw tables.
+    """The units that decide each feed's rule, with their raw rows and first day of arrival.
 
-    Only keys and units are scanned, so the rules can be checked before a full run.
+    Only keys, units and arrival times are scanned, so the rules can be checked before a full run.
     """
+    measures = {"row_count": F.sum, "first_loaded_on": F.min}
+    tally = F.lit(1).alias("row_count"), F.to_date(LOADED_AT).alias("first_loaded_on")
     judged = {
         **tables,
         "field_activity": tables["field_activity"].drop("feed"),
@@ -70,12 +79,24 @@ def deciding_units(tables: Mapping[str, DataFrame], lookup: DataFrame, rules: Ru
 
     def units(names: tuple[str, ...], *keys: str) -> DataFrame:
         labelled = (feeds.name_feed(judged[name], name) for name in names)
-        return stack(rows.select(*FEED_KEYS, "unit", *keys) for rows in labelled)
+        return stack(rows.select(*FEED_KEYS, "unit", *keys, *tally) for rows in labelled)
 
     by_prescriber = units(PRESCRIBER_TABLES, *PRESCRIBER_KEYS)
-    matched = mark_placeable(by_prescriber, lookup, PRESCRIBER_KEYS, {}).where("has_region")
+    matched = mark_placeable(by_prescriber, lookup, PRESCRIBER_KEYS, measures).where("has_region")
     by_market = F.col("table_name").isin(*MARKET_TABLES).alias("by_market")
-    return stack([matched, units(MARKET_TABLES)]).select(*FEED_KEYS, by_market, "unit").distinct()
+    rows = stack([matched, units(MARKET_TABLES)])
+    return combine(rows.select(*FEED_KEYS, by_market, "unit", *measures), measures)
+
+
+def with_unit_effects(units: DataFrame, regional: DataFrame, rules: Rules) -> DataFrame:
+    """Add whether a feed's unit ``bars_halving``, and how much regional activity is in it."""
+    keys = [*FEED_KEYS, "unit"]
+    effects = {
+        "bars_halving": F.coalesce(~F.col("unit").isin(*rules.split_units), F.lit(True)),
+        "regional_value": F.zeroifnull("value"),
+    }
+    valued = units.join(sum_by(regional, keys, "value"), keys, "left")
+    return valued.withColumns(effects).drop("value")
 
 
 def _with_early_fate(rows: DataFrame, table: str, rules: Rules) -> DataFrame:

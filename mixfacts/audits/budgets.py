@@ -4,16 +4,19 @@ The reports start from `mixfacts.operators.allocation.execution_totals`. Pricing
 they need no pass over the facts of their own.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.columns import PRODUCT, SEMESTER_KEYS, TOUCHPOINT
-from mixfacts.functions.periods import semester_year
+from mixfacts.functions.codes import parent_or_self
+from mixfacts.functions.periods import semester_year, semesters_of
 from mixfacts.operators.allocation import unit_costs
-from mixfacts.operators.frames import report_names, stack_named, sum_by
+from mixfacts.operators.frames import report_names, stack, stack_named, sum_by
 from mixfacts.operators.hierarchy import lift_to_budget_codes, misses_its_rate
+from mixfacts.operators.sheets import typed_budget
 from mixfacts.rules import Rules
-from mixfacts.sources.scratch import materialize
 
 
 def unspent_budgets(totals: DataFrame, budget: DataFrame, rules: Rules) -> DataFrame:
@@ -63,19 +66,36 @@ def priced_repeatedly(
     )
 
 
-def never_priced(totals: DataFrame, rates: DataFrame) -> DataFrame:
-    """Activity that gets no spend, although its touchpoint and its semester both have rates.
+def never_priced(
+    totals: DataFrame, rates: DataFrame, sheets: Mapping[str, DataFrame], rules: Rules
+) -> DataFrame:
+    """Activity that gets no spend although a budget sheet, by grain, names its tactic.
 
-    That leaves out what is never paid for, such as rivals' advertising, and periods outside the
-    budgets. What remains lacks a budget line, or is booked on a level that no rate reaches.
+    That leaves out only what is never paid for, such as rivals' advertising. The ``reason`` is
+    ``no_rate`` in a period with valid budget rows, ``missing_period`` between such periods, and
+    ``outside_budgets`` before the first or after the last.
     """
-    rates = materialize(rates)
+    tactic = parent_or_self(TOUCHPOINT, rules.subtactics).alias("tactic")
+    paid = stack(sheet.select(tactic) for sheet in sheets.values())
+    half_years = F.explode(semesters_of(F.col("year"))).alias("semester")
+    periods = typed_budget(sheets["semester"], "semester").select("semester")
+    periods = periods.union(typed_budget(sheets["year"], "year").select(half_years)).distinct()
+
+    # A row per semester, so this window is bounded by the calendar.
+    calendar = stack([periods.withColumn("budgeted", F.lit(True)), totals.select("semester")])
+    calendar = calendar.groupBy("semester").agg(F.max("budgeted").alias("budgeted"))
+    in_time = Window.orderBy(F.substr("semester", F.lit(3)).try_cast("int"), "semester")
+    earlier = F.max("budgeted").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.max("budgeted").over(in_time.rowsBetween(0, Window.unboundedFollowing))
+    reason = F.when(F.col("budgeted"), "no_rate").when(earlier & later, "missing_period")
     return report_names(
         totals.where("total_execution <> 0")
-        .join(rates, TOUCHPOINT, "semi")
-        .join(rates, "semester", "semi")
+        .select("*", tactic)
+        .join(paid, "tactic", "semi")
         .join(rates, list(SEMESTER_KEYS), "anti")
-        .select(*SEMESTER_KEYS, F.col("total_execution").alias("execution"), "valued_rows")
+        .join(calendar.withColumn("reason", reason.otherwise("outside_budgets")), "semester")
+        .select(*SEMESTER_KEYS, "total_execution", "valued_rows", "reason")
+        .withColumnRenamed("total_execution", "execution")
     )
 
 

@@ -5,14 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixfacts.columns import CHANNEL, DATE, FIELD_RECORD, LOADED_AT, PRODUCT, TOUCHPOINT
+from mixfacts.columns import (
+    ACTIVITY_DETAIL,
+    DATE,
+    FIELD_RECORD,
+    LOADED_AT,
+    MAP_REGION,
+    PRESCRIBER,
+    PRODUCT,
+    SALES_DETAIL,
+    TOUCHPOINT,
+)
 from mixfacts.functions.numbers import total
 from mixfacts.functions.periods import semester_label, week_start
 from mixfacts.operators.feeds import comparable_records, distinct_records
-from mixfacts.operators.frames import all_present, report_names, stack
+from mixfacts.operators.frames import all_present, report_names, stack, stack_named
 from mixfacts.rules import Rules
 
-_CODE_COLUMNS = (PRODUCT, TOUCHPOINT, CHANNEL, "metric", "unit", "currency", "sale_type")
+_CODE_COLUMNS = sorted({*ACTIVITY_DETAIL, *SALES_DETAIL, MAP_REGION} - {DATE})
 
 
 def outages(feeds: DataFrame, rules: Rules) -> DataFrame:
@@ -116,6 +126,28 @@ def variant_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def misspelt_prescribers(tables: Mapping[str, DataFrame], hcp_map: DataFrame) -> DataFrame:
+    """Prescriber ids that the map lacks, but holds in another case or without outer spaces.
+
+    The usual spelling is the map's most frequent one. Each id is counted before any join.
+    """
+    plain = F.lower(F.trim(PRESCRIBER)).alias("plain")
+    mapped = hcp_map.groupBy(PRESCRIBER).count().groupBy(plain)
+    mapped = mapped.agg(
+        F.min_by(PRESCRIBER, F.struct(-F.col("count"), PRESCRIBER)).alias("usual_code"),
+        F.collect_set(PRESCRIBER).alias("spellings"),
+    )
+    return (
+        stack_named({name: rows.select(PRESCRIBER) for name, rows in tables.items()}, "table_name")
+        .groupBy("table_name", PRESCRIBER, plain)
+        .agg(F.count("*").alias("row_count"))
+        .join(mapped, "plain")
+        .where(~F.array_contains("spellings", F.col(PRESCRIBER)))
+        .withColumns({"column_name": F.lit(PRESCRIBER), "code": F.col(PRESCRIBER)})
+        .select("table_name", "column_name", "code", "usual_code", "row_count")
+    )
+
+
 def shifted_by_week_snap(field_activity: DataFrame, rules: Rules) -> DataFrame:
     """The field-force records whose week starts in the semester before their own date."""
     actual = semester_label(DATE)

@@ -1,10 +1,12 @@
 """The audits as jobs. Each runs on a folder of Parquet inputs or on a configured `DataModel`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixfacts.audits import accounting, budgets, deliveries, maps
-from mixfacts.columns import CHANNEL, DATE, LOADED_AT, PRESCRIBER_KEYS, PRODUCT
+from mixfacts.audits import accounting, budgets, deliveries, maps, published
+from mixfacts.columns import CHANNEL, DATE, GEO, LOADED_AT, MAP_REGION, PRESCRIBER_KEYS, PRODUCT
 from mixfacts.concurrency import concurrently
 from mixfacts.functions.numbers import total
 from mixfacts.operators.calibration import rescale
@@ -13,16 +15,19 @@ from mixfacts.operators.frames import stack, stack_named
 from mixfacts.operators.joins import join_tallies
 from mixfacts.operators.sales import placed_lines, weekly_volume
 from mixfacts.operators.sheets import fault_counts
-from mixfacts.operators.units import classify_units, warn_of_unadjusted
-from mixfacts.plans.model import Source, open_model
+from mixfacts.operators.units import classify_units, report_unadjusted, unadjusted_units
+from mixfacts.plans.model import DataModel, Source, open_model
+from mixfacts.plans.publish import PUBLISHED_TABLES, publish, read_published
 from mixfacts.sources.schemas import (
     BUDGET_TABLES,
     FACT_TABLES,
     MARKET_TABLES,
     PRESCRIBER_TABLES,
     SALES_TABLES,
+    SCHEMAS,
 )
-from mixfacts.sources.scratch import materialize
+from mixfacts.sources.scratch import settle
+from mixfacts.sources.tables import StoredTable, store
 
 
 def validate_budgets(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,13 +40,42 @@ def validate_budgets(spark: SparkSession, source: Source) -> DataFrame:
 def classify_feed_units(spark: SparkSession, source: Source) -> DataFrame:
     """The adjustment that each activity feed gets on its way to regions, and why."""
     model = open_model(spark, source)
-    tables = model.inputs.named(*PRESCRIBER_TABLES, *MARKET_TABLES)
-    units = materialize(accounting.deciding_units(tables, model.lookup, model.rules))
-    unit_rules = classify_units(units, model.rules)
-    warn_of_unadjusted(units, unit_rules)
+    unit_rules, unadjusted = _judge_units(model)
+    report_unadjusted(unadjusted, f"{model.output}/reports/deciding_units")
     return unit_rules.drop("table_name")
 
 
+def unadjusted_feed_units(spark: SparkSession, source: Source) -> DataFrame:
+    """Every unit of the feeds that no rule adjusts: since when, and with what regional effect."""
+    model = open_model(spark, source)
+    (_, unadjusted), regional = concurrently(
+        spark, lambda: _judge_units(model), lambda: model.regional_activity
+    )
+    report = accounting.with_unit_effects(unadjusted, regional, model.rules)
+    return report_unadjusted(report, f"{model.output}/reports/unadjusted_feed_units")
+
+
+def validate_published_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count and store the published rows that would mislead a response model, check by check.
+
+    The tables are read as stored. One that the output folder lacks is published first.
+    """
+    model = open_model(spark, source)
+    absent = [t for t in PUBLISHED_TABLES if not StoredTable(spark, f"{model.output}/{t}").exists]
+    publish(model, absent)
+    facts = [read_published(spark, model.output, table) for table in PUBLISHED_TABLES]
+    both_maps = model.inputs.named("hcp_map", "market_bridge").values()
+    regions = settle(stack(m.select(F.col(MAP_REGION).alias(GEO)) for m in both_maps).distinct())
+
+    def check(table: str, rows: DataFrame, other: DataFrame) -> DataFrame:
+        failing = published.failing_rows(rows, other, regions, model.rules)
+        findings = store(failing, f"{model.output}/findings/{table}")
+        return published.summarize_findings(findings, rows.count())
+
+    checks = (partial(check, *case) for case in zip(PUBLISHED_TABLES, facts, reversed(facts)))
+    return stack_named(dict(zip(PUBLISHED_TABLES, concurrently(spark, *checks))), "table_name")
+
+
 def unmatched_row_share(spark: SparkSession, source: Source) -> DataFrame:
     """The percentage of each prescriber-level feed that is dropped for lack of a region."""
     model = open_model(spark, source)
@@ -75,7 +109,10 @@ def field_duplicate_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 def code_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Codes that are misspelt by case or spaces, and so miss their maps and budgets."""
-    return deliveries.variant_spellings(open_model(spark, source).inputs.named(*FACT_TABLES))
+    inputs = open_model(spark, source).inputs
+    codes = deliveries.variant_spellings(inputs.named(*SCHEMAS))
+    by_prescriber = inputs.named(*SALES_TABLES, *PRESCRIBER_TABLES)
+    return stack([codes, deliveries.misspelt_prescribers(by_prescriber, inputs["hcp_map"])])
 
 
 def missing_feed_weeks(spark: SparkSession, source: Source) -> DataFrame:
@@ -141,7 +178,8 @@ def unbudgeted_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Activity of paid tactics that no budget prices, and that a model would take to be free."""
     model = open_model(spark, source)
     rates = model.rates
-    return budgets.never_priced(model.execution_totals, rates)
+    sheets = {grain: model.inputs[table] for grain, table in BUDGET_TABLES.items()}
+    return budgets.never_priced(model.execution_totals, rates, sheets, model.rules)
 
 
 def unit_cost_jumps(spark: SparkSession, source: Source, ratio: float = 2) -> DataFrame:
@@ -151,3 +189,11 @@ def unit_cost_jumps(spark: SparkSession, source: Source, ratio: float = 2) -> Da
         spark, lambda: model.execution_totals, lambda: model.semester_budget
     )
     return budgets.cost_jumps(totals, budget, model.rules, ratio)
+
+
+def _judge_units(model: DataModel) -> tuple[DataFrame, DataFrame]:
+    """Each feed's unit rule, and the units of the feeds that have none."""
+    tables = model.inputs.named(*PRESCRIBER_TABLES, *MARKET_TABLES)
+    units = settle(accounting.deciding_units(tables, model.lookup, model.rules))
+    unit_rules = settle(classify_units(units, model.rules))
+    return unit_rules, unadjusted_units(units, unit_rules)

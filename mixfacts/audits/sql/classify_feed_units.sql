@@ -1,24 +1,9 @@
--- uses: prescriber_regions
-WITH judged AS (
-    SELECT feed, unit, false AS by_market
-    FROM (
-        SELECT * REPLACE ('field_activity' AS feed) FROM field_activity
-        UNION ALL
-        SELECT * FROM hcp_activity
-    )
-    JOIN prescriber_regions
-      ON hcp_id IS NOT DISTINCT FROM mapped_id
-     AND internal_product_code IS NOT DISTINCT FROM mapped_product
-    UNION ALL SELECT 'tv_ratings', unit, true FROM tv_ratings WHERE unit = 'GRP'
-    UNION ALL SELECT 'consumer_mail', unit, true FROM consumer_mail
-    UNION ALL
-    SELECT 'digital_media', unit, true FROM digital_media WHERE unit IS DISTINCT FROM 'spend'
-)
+-- uses: judged_rows
 SELECT feed, count(DISTINCT unit) AS unit_count, bool_or(unit IS NULL) AS has_null_unit,
        CASE
            WHEN bool_and(coalesce(unit, '') IN ('impressions', 'clicks')) THEN 'halve'
            WHEN bool_and(by_market AND coalesce(unit, '') = 'GRP') THEN 'weight'
            ELSE 'none'
        END AS rule
-FROM judged
+FROM judged_rows
 GROUP BY feed

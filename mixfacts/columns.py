@@ -37,3 +37,10 @@ YEAR_KEYS = ("year", TOUCHPOINT, PRODUCT)
 
 # Reports use shorter names than the fact tables.
 REPORT_NAMES = {GEO: "region", PRODUCT: "product", TOUCHPOINT: "touchpoint"}
+
+# Names that the data model gives its own columns, and that an extra dimension cannot have.
+RESERVED = frozenset(
+    (*FEED_KEYS, *TOUCHPOINT_FACT, *SALES_KEYS, *SALES_MEASURES, PRESCRIBER, LOADED_AT)
+    + ("market", "links", "weight", "weighted_value", "by_market", "pairs", "rule")
+    + ("semester", "year", "week", "cost_per_exec")
+)

@@ -44,6 +44,13 @@ def in_semester(day: Column, label: str) -> Column:
     return day.between(date(year, 7, 1), date(year, 12, 31))
 
 
+def in_period(day: Column, label: str) -> Column:
+    """Like `in_semester`, for a label that may also be a year."""
+    if label.isdecimal():
+        return day.between(date(int(label), 1, 1), date(int(label), 12, 31))
+    return in_semester(day, label)
+
+
 def count_days_in_semester(day: str) -> Column:
     """The exact number of distinct days in a group whose weeks all start in one semester.
 

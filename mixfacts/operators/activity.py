@@ -5,6 +5,8 @@ once into *regional sums* that keep what any rule or report could need, unmatche
 keys included, and the rule is chosen and applied on that much smaller table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,13 @@ from mixfacts.rules import Rules
 
 
 def sum_prescriber_activity(
-    feeds: DataFrame, lookup: DataFrame, census: DataFrame | None = None
+    feeds: DataFrame, lookup: DataFrame, census: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Regional sums of named prescriber feeds; a row counts fully in each of its regions."""
-    rows = feeds.select(*FEED_KEYS, PRESCRIBER, *ACTIVITY_DETAIL, "value")
+    rows = feeds.select(*FEED_KEYS, PRESCRIBER, *ACTIVITY_DETAIL, *by, "value")
     return (
         attach_regions(rows, lookup, census)
-        .groupBy(*FEED_KEYS, *ACTIVITY_KEYS)
+        .groupBy(*FEED_KEYS, *ACTIVITY_KEYS, *by)
         .agg(
             total("value").alias("value"),
             F.count("*").alias("pairs"),
@@ -42,12 +44,12 @@ def sum_prescriber_activity(
     )
 
 
-def sum_market_activity(feeds: DataFrame, links: DataFrame) -> DataFrame:
+def sum_market_activity(feeds: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Regional sums of named market feeds, both in full and weighted by audience."""
-    rows = feeds.select(*FEED_KEYS, "market", *ACTIVITY_DETAIL, "value")
+    rows = feeds.select(*FEED_KEYS, "market", *ACTIVITY_DETAIL, *by, "value")
     return (
         attach_links(rows, links, {"value": total})
-        .groupBy(*FEED_KEYS, *ACTIVITY_KEYS)
+        .groupBy(*FEED_KEYS, *ACTIVITY_KEYS, *by)
         .agg(
             total(F.col("value") * F.col("links")).alias("value"),
             total(F.col("value") * F.col("weight")).alias("weighted_value"),
@@ -73,8 +75,9 @@ def harmonize(sums: DataFrame, rules: Rules, unit_rule: DataFrame | str | None =
     """
     if unit_rule is None:
         unit_rule = classify_units(judged_units(sums), rules)
-    adjusted = apply_unit_rule(sums.where(all_present(*ACTIVITY_KEYS)), unit_rule, rules)
-    return adjusted.select(*FEED_KEYS, *ACTIVITY_KEYS, "value")
+    keys = *ACTIVITY_KEYS, *rules.dimensions
+    adjusted = apply_unit_rule(sums.where(all_present(*keys)), unit_rule, rules)
+    return adjusted.select(*FEED_KEYS, *keys, "value")
 
 
 def stack_activity(regional: DataFrame, pass_through: DataFrame) -> DataFrame:
@@ -82,7 +85,8 @@ def stack_activity(regional: DataFrame, pass_through: DataFrame) -> DataFrame:
     as_delivered = pass_through.withColumns(
         {GEO: F.col(GEO).cast("string"), "value": nan_to_null("value")}
     )
-    return stack(rows.select(*ACTIVITY_KEYS, "value") for rows in (regional, as_delivered))
+    regional = regional.drop(*FEED_KEYS)
+    return stack([regional, as_delivered]).select(*regional.columns)
 
 
 def stamp(activity: DataFrame, rules: Rules) -> DataFrame:
@@ -92,7 +96,7 @@ def stamp(activity: DataFrame, rules: Rules) -> DataFrame:
         CAMPAIGN: F.lit(rules.campaign),
         "metric": F.col("unit"),
     }
-    return activity.withColumns(labels).select(*TOUCHPOINT_FACT)
+    return activity.withColumns(labels).select(*TOUCHPOINT_FACT, *rules.dimensions)
 
 
 def round_prescriptions(activity: DataFrame, rules: Rules) -> DataFrame:

@@ -1,21 +1,29 @@
-"""Replacing planned budgets with billed spend, and totalling budgets by year."""
+"""Replacing planned budgets with billed spend, and totalling budgets by year.
+
+``grain`` is ``"semester"`` or ``"year"`` and names a budget's period column.
+"""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import DATE, PRODUCT, SEMESTER_KEYS, TOUCHPOINT, YEAR_KEYS
+from mixfacts.columns import DATE, PRODUCT, TOUCHPOINT, YEAR_KEYS
+from mixfacts.errors import ConfigurationError
 from mixfacts.functions.numbers import total
-from mixfacts.functions.periods import in_semester, semester_label, semester_year
+from mixfacts.functions.periods import in_period, in_semester, semester_label, semester_year
 from mixfacts.operators.feeds import is_spend
 from mixfacts.operators.frames import all_present, stack, sum_by
-from mixfacts.rules import Rules
+from mixfacts.rules import SEMESTER_FORM, Rules
 
 
-def billed_spend(feed: DataFrame, rules: Rules) -> DataFrame:
-    """The money that a feed billed, and its number of rows, by semester, product and touchpoint."""
+def billed_spend(feed: DataFrame, rules: Rules, grain: str = "semester") -> DataFrame:
+    """The money that a feed billed, and its number of rows, by period, product and touchpoint."""
+    period = F.year(DATE) if grain == "year" else semester_label(DATE)
     return (
         feed.where(is_spend(rules) & all_present(PRODUCT, TOUCHPOINT, DATE))
-        .groupBy(semester_label(DATE).alias("semester"), PRODUCT, TOUCHPOINT)
+        .groupBy(period.alias(grain), PRODUCT, TOUCHPOINT)
         .agg(total("value").alias("billed"), F.count("*").alias("billed_rows"))
     )
 
@@ -25,22 +33,39 @@ def closing_spend(feed: DataFrame, rules: Rules) -> DataFrame:
     return billed_spend(feed.where(in_semester(F.col(DATE), rules.refreshed_semester)), rules)
 
 
-def override_budget(plan: DataFrame, billed: DataFrame, rules: Rules) -> DataFrame:
+def override_budget(
+    plan: DataFrame, billed: DataFrame, rules: Rules, grain: str = "semester"
+) -> DataFrame:
     """Give each plan row the billed amount of its key, where there is one.
 
     Rows that share a key each get the whole amount, and spend without a plan row is not inserted.
     The original amount is kept as ``planned_spend``.
     """
+    keys = [grain, PRODUCT, TOUCHPOINT]
     is_billed = F.col("billed").isNotNull()
-    return plan.join(billed, list(SEMESTER_KEYS), "left").select(
-        *SEMESTER_KEYS,
+    planned_by = F.col("source") if "source" in plan.columns else None
+    return plan.join(billed, keys, "left").select(
+        *keys,
         F.coalesce("billed", "total_spend").alias("total_spend"),
-        F.when(is_billed, rules.refreshed_source).otherwise(F.col("source")).alias("source"),
+        F.when(is_billed, rules.refreshed_source).otherwise(planned_by).alias("source"),
         F.col("total_spend").alias("planned_spend"),
         F.zeroifnull("billed_rows").alias("billed_rows"),
     )
 
 
+def close_periods(
+    plan: DataFrame, feed: DataFrame, rules: Rules, grain: str, periods: Iterable[str | int]
+) -> DataFrame:
+    """`override_budget` with what the feed billed in those ``periods`` that are of the grain."""
+    closed = F.lit(False)
+    for period in map(str, periods):
+        if not re.fullmatch(f"{SEMESTER_FORM}|[0-9]{{4}}", period):
+            raise ConfigurationError(f"{period!r} is neither a year nor a semester")
+        if period.isdecimal() == (grain == "year"):
+            closed |= in_period(F.col(DATE), period)
+    return override_budget(plan, billed_spend(feed.where(closed), rules, grain), rules, grain)
+
+
 def unbilled_budget(plan: DataFrame) -> DataFrame:
     """What `override_budget` gives before anything has been billed."""
     untouched = {"planned_spend": F.col("total_spend"), "billed_rows": F.lit(0).cast("long")}

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import DATE, SALES_MEASURES
+from mixfacts.columns import DATE, PRESCRIBER_KEYS, SALES_MEASURES
 from mixfacts.errors import CalibrationError
 from mixfacts.operators.frames import stack, sum_by
+from mixfacts.operators.joins import take_census
 from mixfacts.operators.sales import is_new_channel
 from mixfacts.reporting import describe, logger
 from mixfacts.rules import Rules
@@ -18,8 +19,7 @@ _VOLUMES = ("funnel_volume", "sell_out_volume")
 
 def calibration_rows(sales: DataFrame, rules: Rules) -> DataFrame:
     """The new prescriptions inside the window on which two sales feeds are compared."""
-    in_window = F.col(DATE).between(rules.calibration_start, rules.calibration_end)
-    return sales.where(is_new_channel(rules) & in_window)
+    return sales.where(_is_compared(rules))
 
 
 def side_by_side(sell_out: DataFrame, funnel: DataFrame) -> DataFrame:
@@ -33,8 +33,19 @@ def side_by_side(sell_out: DataFrame, funnel: DataFrame) -> DataFrame:
 
 def compare_volumes(sell_out: DataFrame, funnel: DataFrame, *keys: Column | str) -> DataFrame:
     """Both feeds' volume and their ratio per key; without keys, exactly one row."""
-    sums = sum_by(side_by_side(sell_out, funnel), keys, *_VOLUMES)
-    return sums.withColumn("factor", F.try_divide(*_VOLUMES))
+    return volume_ratio(side_by_side(sell_out, funnel), *keys)
+
+
+def volume_ratio(volumes: DataFrame, *keys: Column | str) -> DataFrame:
+    """`compare_volumes` for rows that already hold both feeds' volumes side by side."""
+    return sum_by(volumes, keys, *_VOLUMES).withColumn("factor", F.try_divide(*_VOLUMES))
+
+
+def census_with_volumes(sell_out: DataFrame, funnel: DataFrame, rules: Rules) -> DataFrame:
+    """A census of both feeds' prescribers whose `volume_ratio` is `measure_coverage`."""
+    compared = {name: F.when(_is_compared(rules), F.col(name)) for name in _VOLUMES}
+    lines = side_by_side(sell_out, funnel).withColumns(compared)
+    return take_census(lines.select(*PRESCRIBER_KEYS, *_VOLUMES), PRESCRIBER_KEYS, *_VOLUMES)
 
 
 def measure_coverage(sell_out: DataFrame, funnel: DataFrame, rules: Rules) -> DataFrame:
@@ -60,3 +71,8 @@ def rescale(
     """Divide the measures, as far as the table has them, in the rows that meet ``where``."""
     divisor = F.lit(factor) if where is None else F.when(where, factor).otherwise(1.0)
     return rows.withColumns({m: F.col(m) / divisor for m in measures if m in rows.columns})
+
+
+def _is_compared(rules: Rules) -> Column:
+    in_window = F.col(DATE).between(rules.calibration_start, rules.calibration_end)
+    return is_new_channel(rules) & in_window

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import DATE, FIELD_RECORD, GEO
+from mixfacts.columns import DATE, GEO, LOADED_AT
 from mixfacts.functions.numbers import nan_to_null, plain_decimal
 from mixfacts.functions.periods import week_start
 from mixfacts.rules import Rules
-from mixfacts.sources.schemas import MARKET_TABLES
+from mixfacts.sources.schemas import MARKET_TABLES, SCHEMAS
 
 
 def comparable_records(field_activity: DataFrame) -> DataFrame:
@@ -16,8 +16,11 @@ def comparable_records(field_activity: DataFrame) -> DataFrame:
 
 
 def distinct_records(field_activity: DataFrame) -> DataFrame:
-    """Each field-force record once, whichever feeds delivered it and however often."""
-    return comparable_records(field_activity).select(*FIELD_RECORD).distinct()
+    """Each field-force record once, whichever feeds delivered it and however often.
+
+    Every column but the feed and the arrival time is part of a record, declared or not.
+    """
+    return comparable_records(field_activity).drop("feed", LOADED_AT).distinct()
 
 
 def snap_to_weeks(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -71,11 +74,18 @@ def name_feed(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns({label: F.lit(table) for label in labels})
 
 
+def modelled_columns(rows: DataFrame, table: str, rules: Rules) -> DataFrame:
+    """The rows of an input without the columns that are neither declared nor extra dimensions."""
+    others = set(rows.columns).difference(SCHEMAS[table].names, rules.dimensions)
+    return rows.drop(*others) if others else rows
+
+
 def execution_rows(rows: DataFrame, table: str, rules: Rules) -> DataFrame:
     """What counts as execution in the named activity table, labelled with its feed."""
     if table == "field_activity":
         rows = consolidate(rows, rules)
-    elif table == "tv_ratings":
+    rows = modelled_columns(rows, table, rules)
+    if table == "tv_ratings":
         rows = tv_airings(rows, rules)
     elif table == "digital_media":
         rows = rows.where(~is_spend(rules))

@@ -24,9 +24,14 @@ def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that selects it whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
 
 
 def sum_by(rows: DataFrame, keys: Sequence[Column | str], *measures: str) -> DataFrame:

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixfacts.functions.numbers import total
 from mixfacts.operators.frames import Measures, combine
-from mixfacts.sources.scratch import materialize
+from mixfacts.sources.scratch import settle, stage
 
 # Any key outside this many most frequent ones holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
@@ -43,7 +44,7 @@ def join_lookup(
     """Null-safe join of many rows to a lookup, whose size is judged by its input files.
 
     Frequent keys are looked for in ``census``. It defaults to the rows themselves; pass their raw
-    input if they are costly to compute a second time.
+    input if they are costly to compute a second time, or the result of `take_census`.
     """
     census = rows if census is None else census
     return _join_by_size(rows, lookup, _planned_bytes(lookup), keys, how, census)
@@ -56,7 +57,7 @@ def join_tallies(
 
     Combining them before a shuffle leaves a few rows per key, so no key needs salt.
     """
-    if _can_broadcast(lookup, _planned_bytes(lookup)):
+    if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     return join_null_safe(combine(rows, measures), lookup, keys, how)
 
@@ -69,8 +70,21 @@ def join_summary(
     Spark cannot foresee the size of an aggregate, and would shuffle the rows before finding out.
     So the summary is computed and measured first.
     """
-    summary = materialize(summary)
-    return _join_by_size(rows, summary, _measured_bytes(summary), keys, how, census=rows)
+    return join_lookup(rows, settle(summary), keys, how)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether joins to the lookup need neither a shuffle nor a census."""
+    return _can_broadcast(lookup, _planned_bytes(lookup))
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Count the keys of a sample, in a pass whose ``measures`` add up to those of all rows."""
+    sampled = F.col("_sampled")
+    groups = rows.withColumn("_sampled", F.rand(0) < _CENSUS_FRACTION)
+    groups = groups.groupBy(*(F.when(sampled, F.col(key)).alias(key) for key in keys))
+    sums = (total(measure).alias(measure) for measure in measures)
+    return stage(groups.agg(F.count_if(sampled).alias("_sampled"), *sums))
 
 
 def _join_by_size(
@@ -103,7 +117,10 @@ def _share_out_salts(rows: DataFrame, keys: Sequence[str], salts: int) -> DataFr
     They are counted in a sample, which only steers the work and never alters a result. The short
     list is fixed here so that both sides of the join see the same one.
     """
-    counts = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0).groupBy(*keys).count()
+    if "_sampled" in rows.columns:
+        counts = rows.select(*keys, F.col("_sampled").alias("count")).where("count > 0")
+    else:
+        counts = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0).groupBy(*keys).count()
     frequent = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).toArrow()
     seen = frequent["count"].to_numpy()
     shares = pa.array(np.ceil(salts * seen / seen.sum()).astype(np.int32))
@@ -117,7 +134,3 @@ def _can_broadcast(frame: DataFrame, size: int) -> bool:
 def _planned_bytes(frame: DataFrame) -> int:
     """The size that the optimizer derives from the input files; huge where it cannot tell."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _measured_bytes(frame: DataFrame) -> int:
-    return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

@@ -1,45 +1,34 @@
 """Folding new rows into a stored table without rebuilding its history."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import FIELD_RECORD, LOADED_AT
+from mixfacts.columns import DATE, FIELD_RECORD, LOADED_AT
 from mixfacts.operators.feeds import comparable_records
-from mixfacts.operators.frames import Measures, combine, stack
 from mixfacts.operators.joins import join_null_safe
-from mixfacts.sources.scratch import materialize
-from mixfacts.sources.tables import Notes, StoredTable
+from mixfacts.sources.batches import BatchTable
+from mixfacts.sources.tables import Notes
 
+REVISION = "revision"
 
-def merge_into(
-    table: StoredTable, increment: DataFrame, merge: Callable[[DataFrame], DataFrame], notes: Notes
-) -> None:
-    """Rewrite the partitions that an increment touches, and no others.
-
-    ``merge`` gets their stored rows stacked with the increment and returns their new content.
-    """
-    increment = materialize(increment)
-    if table.exists:
-        touched = table.partitions_of(increment)
-        table.replace_partitions(merge(stack([table.read(touched), increment])), touched, notes)
-    else:
-        table.replace(merge(increment), notes)
 
+def upsert(table: BatchTable, rows: DataFrame, notes: Notes) -> None:
+    """Write the new state of some keys to a table that is merged by `newest`."""
+    table.add(rows.withColumn(REVISION, F.lit(table.batches)), notes)
 
-def add_into(table: StoredTable, increment: DataFrame, measures: Measures, notes: Notes) -> None:
-    """Combine an increment with the stored rows of the same key, and insert its new keys."""
-    merge_into(table, increment, lambda rows: combine(rows, measures), notes)
 
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key that was upserted last."""
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.max_by(name, REVISION).alias(name) for name in others))
 
-def append_unseen_records(ledger: StoredTable, delivery: DataFrame) -> None:
-    """Add the field-force records that the ledger lacks, with where and when each first came.
 
-    Stored rows never change, so a delivery can be repeated safely.
-    """
-    arrivals = (
-        comparable_records(delivery)
+def first_arrivals(field_activity: DataFrame) -> DataFrame:
+    """Each field-force record once, with where and when it first came."""
+    return (
+        comparable_records(field_activity)
         .groupBy(*FIELD_RECORD)
         .agg(F.min(F.struct(LOADED_AT, "feed")).alias("first"))
         .select(
@@ -48,7 +37,16 @@ def append_unseen_records(ledger: StoredTable, delivery: DataFrame) -> None:
             F.to_date(f"first.{LOADED_AT}").alias("first_loaded_on"),
         )
     )
-    if ledger.exists:
-        known = ledger.read(ledger.partitions_of(delivery)).select(*FIELD_RECORD)
-        arrivals = join_null_safe(arrivals, known, FIELD_RECORD, "anti")
-    ledger.append(arrivals)
+
+
+def unseen_in(ledger: BatchTable, arrivals: DataFrame) -> DataFrame:
+    """The arrivals whose record the ledger lacks. Only their range of dates is read from it.
+
+    The arrivals are read twice, so they should be stored.
+    """
+    if not ledger.batches:
+        return arrivals
+    day = F.col(DATE)
+    first, last = arrivals.agg(F.min(day), F.max(day)).first()
+    known = ledger.read().where(day.between(first, last) | day.isNull())
+    return join_null_safe(arrivals, known.select(*FIELD_RECORD), FIELD_RECORD, "anti")

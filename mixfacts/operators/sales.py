@@ -11,6 +11,7 @@ from mixfacts.columns import (
     GEO,
     PRESCRIBER,
     PRODUCT,
+    RESERVED,
     SALES_DETAIL,
     SALES_KEYS,
     SALES_MEASURES,
@@ -52,23 +53,27 @@ def weekly_volume(sales: DataFrame, rules: Rules, *by: str) -> DataFrame:
     return report_names(sum_by(sales, [GEO, PRODUCT, *by, week], "volume"))
 
 
-def sum_sales_with_losses(feeds: DataFrame, lookup: DataFrame) -> DataFrame:
+def sum_sales_with_losses(
+    feeds: DataFrame, lookup: DataFrame, census: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Regional sums of named sales feeds that also account for the lines that get dropped.
 
     Matched lines are summed by region and unmatched ones by prescriber and channel, so a single
     pass over the largest tables serves both the facts and the coverage reports.
     """
-    lines = feeds.select("feed", PRESCRIBER, *SALES_DETAIL, *SALES_MEASURES)
+    detail = *SALES_DETAIL, *by
+    lines = feeds.select("feed", PRESCRIBER, *detail, *SALES_MEASURES)
     matched = F.col(GEO).isNotNull()
-    grain = {name: F.when(matched, F.col(name)) for name in SALES_DETAIL if name != CHANNEL}
+    grain = {name: F.when(matched, F.col(name)) for name in detail if name != CHANNEL}
     grain[PRESCRIBER] = F.when(~matched, F.col(PRESCRIBER))
-    paired = attach_regions(lines, lookup).withColumns({**grain, "pairs": F.lit(1)})
+    paired = attach_regions(lines, lookup, census).withColumns({**grain, "pairs": F.lit(1)})
     return combine(paired, {**SALES_SUMS, "pairs": F.sum})
 
 
 def without_losses(sums: DataFrame, *labels: str) -> DataFrame:
     """The regional sales among such sums. Feeds are not merged, so keys can repeat."""
-    return sums.where(all_present(*SALES_KEYS)).select(*labels, *SALES_KEYS, *SALES_MEASURES)
+    keys = *SALES_KEYS, *(name for name in sums.columns if name not in RESERVED)
+    return sums.where(all_present(*keys)).select(*labels, *keys, *SALES_MEASURES)
 
 
 def round_new_prescriptions(sales: DataFrame, rules: Rules) -> DataFrame:
@@ -80,7 +85,8 @@ def round_new_prescriptions(sales: DataFrame, rules: Rules) -> DataFrame:
 
 
 def total_channel(sales: DataFrame, rules: Rules) -> DataFrame:
-    """Total prescriptions: the member channels summed by all other columns."""
+    """Total prescriptions: the member channels summed by all columns but extra dimensions."""
+    sales = sales.drop(*rules.dimensions)
     members = sales.where(is_total_member(rules)).drop(CHANNEL)
     totals = combine(members, SALES_SUMS).withColumn(CHANNEL, F.lit(rules.total_channel))
     return totals.select(*sales.columns)
@@ -89,4 +95,4 @@ def total_channel(sales: DataFrame, rules: Rules) -> DataFrame:
 def finish_sales(regional: DataFrame, rules: Rules) -> DataFrame:
     """Round, then append the total channel, so that totals equal the sum of the published rows."""
     rounded = round_new_prescriptions(regional, rules)
-    return rounded.unionByName(total_channel(rounded, rules))
+    return rounded.unionByName(total_channel(rounded, rules), allowMissingColumns=True)

@@ -15,9 +15,13 @@ from mixfacts.errors import ConfigurationError
 from mixfacts.operators.joins import join_summary
 from mixfacts.reporting import log_report
 from mixfacts.rules import Rules
+from mixfacts.sources.tables import store
 
 HALVE, WEIGHT, NONE = "halve", "weight", "none"
 
+# The rules of up to this many adjusted feeds are written into the plan, which spares a join.
+INLINE_FEEDS = 32
+
 
 def classify_units(units: DataFrame, rules: Rules) -> DataFrame:
     """Each feed's ``rule``, from one row per feed and unit with a ``by_market`` flag.
@@ -41,10 +45,17 @@ def rule_of(unit_rules: DataFrame, table: str) -> str:
     return found.rule if found else NONE
 
 
-def warn_of_unadjusted(units: DataFrame, unit_rules: DataFrame) -> None:
-    """Log the units of the feeds that no rule fits, whose values reach every region in full."""
-    unadjusted = units.join(unit_rules.where(F.col("rule") == NONE), list(FEED_KEYS), "semi")
-    log_report("no adjustment applies", unadjusted.select("feed", "unit"), logging.WARNING)
+def unadjusted_units(units: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    """The units of the feeds that no rule fits, whose values reach every region in full."""
+    return _with_rules(units, unit_rules).where(F.col("rule") == NONE).select(*units.columns)
+
+
+def report_unadjusted(unadjusted: DataFrame, path: str) -> DataFrame:
+    """Store a table of `unadjusted_units` and warn once for each feed, naming all of its units."""
+    stored = store(unadjusted.drop("table_name", "by_market"), path)
+    units = F.sort_array(F.collect_list(F.struct("unit")))["unit"].alias("units")
+    log_report("no adjustment applies", stored.groupBy("feed").agg(units), logging.WARNING)
+    return stored
 
 
 def apply_unit_rule(rows: DataFrame, unit_rule: DataFrame | str, rules: Rules) -> DataFrame:
@@ -53,7 +64,7 @@ def apply_unit_rule(rows: DataFrame, unit_rule: DataFrame | str, rules: Rules) -
     Rows that went through the market bridge carry their ``weighted_value``; others have none.
     """
     if isinstance(unit_rule, DataFrame):
-        ruled = join_summary(rows, unit_rule, FEED_KEYS)
+        ruled = _with_rules(rows, unit_rule)
     elif unit_rule in (HALVE, NONE) or (unit_rule == WEIGHT and "weighted_value" in rows.columns):
         ruled = rows.withColumn("rule", F.lit(unit_rule))
     else:
@@ -62,3 +73,12 @@ def apply_unit_rule(rows: DataFrame, unit_rule: DataFrame | str, rules: Rules) -
     if "weighted_value" in rows.columns:
         adjusted = adjusted.when(F.col("rule") == WEIGHT, F.col("weighted_value"))
     return ruled.withColumn("value", adjusted.otherwise(F.col("value"))).select(*rows.columns)
+
+
+def _with_rules(rows: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    adjusted = unit_rules.where(F.col("rule") != NONE).take(INLINE_FEEDS + 1)
+    if len(adjusted) > INLINE_FEEDS:
+        return join_summary(rows, unit_rules, FEED_KEYS)
+    table, feed = map(F.col, FEED_KEYS)
+    cases = (F.when((table == f.table_name) & (feed == f.feed), f.rule) for f in sorted(adjusted))
+    return rows.withColumn("rule", F.coalesce(*cases, F.lit(NONE)))

@@ -1,89 +1,140 @@
 """Keeping stored tables current as deliveries arrive, and measuring what late ones change."""
 
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixfacts.columns import CHANNEL, DATE, GEO, LOADED_AT, PRODUCT, TOUCHPOINT
+from mixfacts.columns import CHANNEL, DATE, GEO, LOADED_AT, PRODUCT, SALES_KEYS, TOUCHPOINT
 from mixfacts.concurrency import concurrently
 from mixfacts.functions.numbers import total
 from mixfacts.functions.periods import in_semester, semester_label
 from mixfacts.operators.calibration import measure_coverage, require_factor, rescale
-from mixfacts.operators.frames import combine, report_names, stack_named
-from mixfacts.operators.merge import add_into
+from mixfacts.operators.frames import combine, report_names, stack, stack_named
+from mixfacts.operators.merge import first_arrivals, newest, unseen_in, upsert
 from mixfacts.operators.sales import SALES_SUMS, finish_sales, regional_sales
 from mixfacts.reporting import logger
 from mixfacts.rules import Rules
-from mixfacts.sources.scratch import materialize
-from mixfacts.sources.tables import StoredTable
+from mixfacts.sources.batches import BatchTable
+from mixfacts.sources.scratch import materialize, stage
+from mixfacts.sources.tables import StoredTable, store
 
-_DELIVERY_MEASURES = {**SALES_SUMS, LOADED_AT: F.max}
+_INITIAL_LOAD = "initial load"
+_PUBLISHED_MEASURES = {**SALES_SUMS, LOADED_AT: F.max}
+_CONTENT = {"lines": F.sum, "checksum": F.sum}
+_NO_CONTENT = [0, 0]
 
 
-def table_by_semester(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table of dated rows in which each semester can be rewritten on its own."""
-    return StoredTable(spark, path, partition=semester_label(DATE))
+@dataclass(frozen=True)
+class SalesDelivery:
+    """The lines that arrived in one period: their number and checksum, and their regional sums."""
 
+    name: str
+    content: list[int]
+    sums: DataFrame
 
-def sales_increment(sales: DataFrame, lookup: DataFrame, *by: str) -> DataFrame:
-    """What delivered sales lines add to the regional table, with each key's latest arrival."""
-    return regional_sales(sales, lookup, by, _DELIVERY_MEASURES)
 
+class RegionalSales:
+    """Stored regional sales that follow their input, delivery by delivery.
 
-def pending_deliveries(
-    table: StoredTable, sales: DataFrame, lookup: DataFrame, cutoff: date
-) -> list[tuple[str, DataFrame]]:
-    """The increments of the lines that arrived after all those in the table, oldest first.
-
-    Arrivals before the cutoff form one delivery, and later ones a delivery per quarter. Each is
-    named after its latest arrival, so a quarter that has grown since the last run is not mistaken
-    for a replay. Lines with the same arrival time must become visible together.
+    Equal sales lines are separate sales, and a file can land long after the time on its lines. So
+    a delivery is known by the number and checksum of its lines, saved in the same step as its sums.
+    One that has grown or shrunk since is applied again, which writes only the keys that differ.
     """
-    latest_arrival = F.max(LOADED_AT).cast("string").alias("until")
-    if table.exists and (stored_until := table.read().agg(latest_arrival).first().until):
-        sales = sales.where(F.col(LOADED_AT) > F.lit(stored_until).cast("timestamp_ntz"))
-    arrived = F.to_date(LOADED_AT)
-    lines = sales.withColumn("quarter", F.when(arrived >= cutoff, F.trunc(arrived, "quarter")))
-    increments = materialize(sales_increment(lines, lookup, "quarter"))
-    latest = increments.groupBy("quarter").agg(latest_arrival)
-    deliveries = [
-        (f"until {until}", increments.where(F.col("quarter").eqNullSafe(quarter)).drop("quarter"))
-        for quarter, until in sorted(latest.collect(), key=lambda delivery: delivery.until)
-    ]
-    # Applying an empty delivery still creates the table.
-    return deliveries or [("nothing", increments.drop("quarter"))]
-
-
-def apply_sales_delivery(table: StoredTable, delivery: str, increment: DataFrame) -> bool:
-    """Add a delivery's increment to the table once, and return whether it was new.
-
-    Equal sales lines are separate sales, so a replay can only be told by the delivery's name.
-    The name is saved in the same step as the rows.
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = BatchTable(spark, path, partial(newest, keys=["delivery", *SALES_KEYS]))
+
+    def read(self) -> DataFrame:
+        """The sums over all deliveries, with each key's latest arrival."""
+        sums = self._table.read().where("lines > 0").select(*SALES_KEYS, *_PUBLISHED_MEASURES)
+        return combine(sums, _PUBLISHED_MEASURES)
+
+    def pending(self, sales: DataFrame, lookup: DataFrame, cutoff: date) -> list[SalesDelivery]:
+        """The deliveries in which all lines so far differ from what is stored, oldest first.
+
+        Arrivals before the cutoff form one delivery, and later ones a delivery per quarter. All
+        lines are scanned for their checksums, but only pending ones are joined and shuffled.
+        """
+        arrived = F.to_date(LOADED_AT)
+        quarter = F.concat(F.lit("quarter of "), F.trunc(arrived, "quarter").cast("string"))
+        lines = sales.withColumns(
+            {
+                "delivery": F.when(arrived >= cutoff, quarter).otherwise(_INITIAL_LOAD),
+                "lines": F.lit(1),
+                "checksum": F.xxhash64(*sales.columns).cast("decimal(20, 0)"),
+            }
+        )
+        applied = self._table.notes
+        found = dict.fromkeys([_INITIAL_LOAD, *applied], _NO_CONTENT)
+        for name, *content in combine(lines.select("delivery", *_CONTENT), _CONTENT).collect():
+            found[name] = list(map(int, content))
+        if not (names := sorted(name for name in found if found[name] != applied.get(name))):
+            return []
+        delivery, measures = F.col("delivery"), _PUBLISHED_MEASURES | _CONTENT
+        sums = regional_sales(lines.where(delivery.isin(names)), lookup, ["delivery"], measures)
+        sums = stage(sums, partition_by="delivery")
+        return [SalesDelivery(name, found[name], sums.where(delivery == name)) for name in names]
+
+    def apply(self, delivery: SalesDelivery) -> bool:
+        """Merge a delivery into the table, and return whether it was new or had changed."""
+        applied, changes = self._table.notes, delivery.sums
+        if applied.get(delivery.name) == delivery.content:
+            logger.info("the %s is already in %s", delivery.name, self._table.path)
+            return False
+        if delivery.name in applied:
+            counts = applied[delivery.name][0], delivery.content[0]
+            logger.warning("restating the %s from %d to %d lines", delivery.name, *counts)
+            stored = self._table.read().where(F.col("delivery") == delivery.name).where("lines > 0")
+            withdrawn = stored.join(changes, list(SALES_KEYS), "anti").withColumn("lines", F.lit(0))
+            changes = stack([changes.join(stored, [*SALES_KEYS, *_CONTENT], "anti"), withdrawn])
+        upsert(self._table, changes, {**applied, delivery.name: delivery.content})
+        return True
+
+
+def unseen_by_year(ledger: BatchTable, field_activity: DataFrame) -> list[DataFrame]:
+    """The records that the ledger lacks, as a delivery per year of first arrival; at least one.
+
+    The raw rows are read once. A record belongs to one year only, so the deliveries need no
+    checking against each other.
     """
-    applied = table.notes.get("deliveries", [])
-    if delivery in applied:
-        logger.info("delivery %r is already in %s", delivery, table.path)
-        return False
-    add_into(table, increment, _DELIVERY_MEASURES, {"deliveries": [*applied, delivery]})
-    return True
+    year = F.col("year")
+    arrivals = first_arrivals(field_activity).withColumn("year", F.year("first_loaded_on"))
+    unseen = stage(unseen_in(ledger, stage(arrivals, "year")), "year")
+    years = [row.year for row in unseen.select(year).distinct().orderBy(year).collect()]
+    return [unseen.where(year.eqNullSafe(each)).drop("year") for each in years or [None]]
+
+
+def store_by_semester(table: StoredTable, rows: DataFrame) -> None:
+    """Replace a table with dated rows, in a folder per ``semester``."""
+    labelled = rows.withColumn("semester", semester_label(DATE))
+    # Rebalancing gathers small semesters into few files and splits a large one over tasks.
+    table.replace(labelled.hint("rebalance", "semester"), partition_by="semester")
 
 
 def replace_semester(table: StoredTable, rows: DataFrame, semester: str) -> None:
-    """Replace one semester of a `table_by_semester` with that semester's share of the rows."""
-    table.replace_partitions(rows.where(in_semester(F.col(DATE), semester)), [semester])
+    """Replace one folder of such a table with that semester's share of the rows."""
+    store(rows.where(in_semester(F.col(DATE), semester)), f"{table.path}/semester={semester}")
+
+
+def stored_spend(table: StoredTable) -> DataFrame:
+    """The spend in such a table as it is now, by semester, region, product and touchpoint."""
+    sums = total("value").alias("value"), F.count("*").alias("row_count")
+    return materialize(table.read().groupBy("semester", GEO, PRODUCT, TOUCHPOINT).agg(*sums))
 
 
 def compare_spend(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two versions of the spend rows side by side, by semester, region, product and touchpoint."""
+    """Two results of `stored_spend` side by side."""
     is_after = F.col("version") == "after"
     return report_names(
         stack_named({"before": before, "after": after}, "version")
-        .groupBy(semester_label(DATE).alias("semester"), GEO, PRODUCT, TOUCHPOINT)
+        .groupBy("semester", GEO, PRODUCT, TOUCHPOINT)
         .agg(
             total("value", ~is_after).alias("spend_before"),
             total("value", is_after).alias("spend_after"),
-            F.count_if(is_after).alias("row_count"),
+            F.sum(F.when(is_after, F.col("row_count")).otherwise(0)).alias("row_count"),
         )
     )
 

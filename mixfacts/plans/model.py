@@ -19,12 +19,13 @@ from mixfacts.operators import (
     sheets,
 )
 from mixfacts.operators.frames import stack, stack_named
+from mixfacts.operators.joins import fits_broadcast
 from mixfacts.operators.reconciliation import reconcile
 from mixfacts.operators.units import classify_units
 from mixfacts.rules import Rules
 from mixfacts.sources.catalog import Inputs
 from mixfacts.sources.schemas import MARKET_TABLES, PRESCRIBER_TABLES, SALES_TABLES
-from mixfacts.sources.scratch import materialize, new_folder
+from mixfacts.sources.scratch import materialize, new_folder, settle
 
 
 class DataModel:
@@ -58,11 +59,21 @@ class DataModel:
         """The regions of each market and product."""
         return geography.market_links(self.inputs["market_bridge"])
 
+    @shared_property
+    def sales_census(self) -> DataFrame | None:
+        """The frequent prescribers of the sales feeds, if the map is too large to broadcast."""
+        if fits_broadcast(self.lookup):
+            return None
+        sell_out, funnel = self.inputs["sell_out"], self.inputs["rx_funnel"]
+        return calibration.census_with_volumes(sell_out, funnel, self.rules)
+
     @shared_property
     def funnel_coverage(self) -> DataFrame:
-        """The calibration factor and the two volumes behind it."""
+        """The calibration factor and the two volumes behind it, from the census if there is one."""
+        if (census := vars(self).get("sales_census")) is not None:
+            return settle(calibration.volume_ratio(census))
         sell_out, funnel = self.inputs["sell_out"], self.inputs["rx_funnel"]
-        return materialize(calibration.measure_coverage(sell_out, funnel, self.rules))
+        return settle(calibration.measure_coverage(sell_out, funnel, self.rules))
 
     @shared_property
     def factor(self) -> float:
@@ -72,10 +83,12 @@ class DataModel:
     @shared_property
     def sales_sums(self) -> DataFrame:
         """Both sales feeds by region, calibrated, together with what could not be placed."""
-        lines = stack_named(self.inputs.named(*SALES_TABLES), "feed")
+        tables = self.inputs.named(*SALES_TABLES)
+        lines = stack_named({table: self._with_dimensions(table) for table in tables}, "feed")
+        census, by = self.sales_census, self.rules.dimensions
         sums, factor = concurrently(
             self.spark,
-            lambda: materialize(sales.sum_sales_with_losses(lines, self.lookup)),
+            lambda: materialize(sales.sum_sales_with_losses(lines, self.lookup, census, by)),
             lambda: self.factor,
         )
         return calibration.rescale(sums, factor, where=F.col("feed") == "rx_funnel")
@@ -92,18 +105,20 @@ class DataModel:
 
     def execution_feeds(self, *tables: str) -> DataFrame:
         """The rows of activity tables that count as execution, labelled with their feed."""
-        loaded = self.inputs.named(*tables).items()
+        dimensions = self.rules.dimensions
+        loaded = ((t, self.inputs.with_extras(t, dimensions)) for t in self.inputs.named(*tables))
         return stack(feeds.execution_rows(rows, table, self.rules) for table, rows in loaded)
 
     def sum_activity(self, *tables: str) -> DataFrame:
         """Regional sums of some activity tables, with one join per route to the regions."""
-        sums = []
+        sums, by = [], self.rules.dimensions
         if by_prescriber := [table for table in tables if table in PRESCRIBER_TABLES]:
             rows = self.execution_feeds(*by_prescriber)
             census = stack(self.inputs[table] for table in by_prescriber)
-            sums.append(activity.sum_prescriber_activity(rows, self.lookup, census))
+            sums.append(activity.sum_prescriber_activity(rows, self.lookup, census, by))
         if by_market := [table for table in tables if table in MARKET_TABLES]:
-            sums.append(activity.sum_market_activity(self.execution_feeds(*by_market), self.links))
+            rows = self.execution_feeds(*by_market)
+            sums.append(activity.sum_market_activity(rows, self.links, by))
         return stack(sums)
 
     @shared_property
@@ -114,7 +129,7 @@ class DataModel:
     @shared_property
     def unit_rules(self) -> DataFrame:
         """The adjustment that each of those feeds gets."""
-        return materialize(classify_units(activity.judged_units(self.activity_sums), self.rules))
+        return settle(classify_units(activity.judged_units(self.activity_sums), self.rules))
 
     @property
     def is_calibrated_activity(self) -> Column:
@@ -132,16 +147,23 @@ class DataModel:
         )
         return calibration.rescale(harmonized, factor, where=self.is_calibrated_activity)
 
+    @shared_property
+    def stacked_activity(self) -> DataFrame:
+        """Regional activity and the competitor feed, which need not have the extra dimensions."""
+        delivered = self.inputs.with_extras("competitor_tv")
+        rivals = feeds.modelled_columns(delivered, "competitor_tv", self.rules)
+        return activity.stack_activity(self.regional_activity, rivals)
+
     @shared_property
     def execution_facts(self) -> DataFrame:
         """All marketing activity by region, ready to be priced."""
-        stacked = activity.stack_activity(self.regional_activity, self.inputs["competitor_tv"])
-        return activity.round_prescriptions(activity.stamp(stacked, self.rules), self.rules)
+        stamped = activity.stamp(self.stacked_activity, self.rules)
+        return activity.round_prescriptions(stamped, self.rules)
 
     @shared_property
     def execution_totals(self) -> DataFrame:
         """Execution by period, product and touchpoint: the base of every rate."""
-        return materialize(allocation.execution_totals(self.execution_facts))
+        return settle(allocation.execution_totals(self.execution_facts))
 
     @shared_property
     def planned_budget(self) -> DataFrame:
@@ -152,12 +174,17 @@ class DataModel:
     def semester_budget(self) -> DataFrame:
         """The semester plan, refreshed with billed digital spend."""
         digital = self.inputs["digital_media"]
-        return materialize(budgets.refresh_budget(self.planned_budget, digital, self.rules))
+        return settle(budgets.refresh_budget(self.planned_budget, digital, self.rules))
 
     @shared_property
     def annual_budget(self) -> DataFrame:
-        """The valid rows of the annual sheet."""
-        return sheets.typed_budget(self.inputs["budget_year"], "year")
+        """The valid rows of the annual sheet, with billed digital spend in any refreshed years."""
+        plan = sheets.typed_budget(self.inputs["budget_year"], "year")
+        if not (years := self.rules.refreshed_years):
+            return plan
+        digital = self.inputs["digital_media"]
+        closed = budgets.close_periods(plan, digital, self.rules, "year", years)
+        return settle(closed.select(*plan.columns))
 
     @shared_property
     def yearly_budget(self) -> DataFrame:
@@ -199,13 +226,17 @@ class DataModel:
     def reconciliation(self) -> DataFrame:
         """Budgeted against allocated money."""
         spend, budget = concurrently(self.spark, lambda: self.spend, lambda: self.yearly_budget)
-        return materialize(reconcile(budget, spend, self.rules))
+        return settle(reconcile(budget, spend, self.rules))
 
     @shared_property
     def touchpoint_facts(self) -> DataFrame:
         """The rows of the published marketing table: execution plus the money spread over it."""
         return stack([self.spend, self.execution_facts])
 
+    def _with_dimensions(self, table: str) -> DataFrame:
+        rows = self.inputs.with_extras(table, self.rules.dimensions)
+        return feeds.modelled_columns(rows, table, self.rules)
+
 
 Source = DataModel | str | PathLike
 

@@ -1,6 +1,6 @@
 """Publishing the fact tables: every check first, then the writes.
 
-The model's output folder gets one stored table per fact table, plus ``reports/<name>`` for
+The model's output folder gets one plain folder per fact table, plus ``reports/<name>`` for
 coverage and reconciliation and ``quarantine/<input>`` for the rows that were set aside.
 """
 
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from mixfacts.concurrency import concurrently
 from mixfacts.errors import ConfigurationError
+from mixfacts.operators.activity import judged_units
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.feeds import unreadable_airings
 from mixfacts.operators.reconciliation import OK, require_balanced
 from mixfacts.operators.sheets import invalid_rows
+from mixfacts.operators.units import report_unadjusted, unadjusted_units
 from mixfacts.plans.model import DataModel
 from mixfacts.reporting import log_report, logger
 from mixfacts.sources.schemas import BUDGET_TABLES, SALES_TABLES, SCHEMAS
@@ -37,6 +39,7 @@ class _Publication:
     facts: DataFrame
     reports: dict[str, DataFrame]
     quarantine: dict[str, DataFrame] = field(default_factory=dict)
+    unadjusted_units: DataFrame | None = None
 
 
 def publish(
@@ -69,6 +72,8 @@ def publish(
     # Loading checks the columns before any heavy work; building either table checks the factor.
     model.inputs.named(*{name for table in pending for name in _INPUTS[table]})
     wanted = pending[:stop_after]
+    if SALES_FACTS in wanted and model.sales_census is not None:
+        logger.info("the prescriber map is too large to broadcast; frequent prescribers are salted")
     gates = [partial(_check_spend, model)] if TOUCHPOINT_FACTS in pending else []
     publications = concurrently(spark, *(partial(_BUILD[t], model) for t in wanted), *gates)
     writes = (
@@ -85,7 +90,7 @@ def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
 
 
 def expose_as_view(spark: SparkSession, output: str, table: str, database: str) -> None:
-    """Point the view ``<database>.<table>`` at the current version of a published fact table."""
+    """Point the view ``<database>.<table>`` at a published fact table."""
     StoredTable(spark, f"{output}/{table}").create_view(f"{database}.{table}")
 
 
@@ -121,7 +126,8 @@ def _build_touchpoints(model: DataModel) -> _Publication:
     }
     quarantine = {t: invalid_rows(model.inputs[t], grain) for grain, t in BUDGET_TABLES.items()}
     quarantine["tv_ratings"] = unreadable_airings(model.inputs["tv_ratings"], model.rules)
-    return _Publication(model.touchpoint_facts, reports, quarantine)
+    units = unadjusted_units(judged_units(model.activity_sums), model.unit_rules)
+    return _Publication(model.touchpoint_facts, reports, quarantine, units)
 
 
 _BUILD = {SALES_FACTS: _build_sales, TOUCHPOINT_FACTS: _build_touchpoints}
@@ -131,9 +137,14 @@ def _write(publication: _Publication, table: StoredTable, origin: Notes, output:
     def set_aside(name: str, rows: DataFrame) -> None:
         store(rows, f"{output}/quarantine/{name}")
 
+    def name_units() -> None:
+        if publication.unadjusted_units is not None:
+            report_unadjusted(publication.unadjusted_units, f"{output}/reports/unadjusted_units")
+
     # The facts go last: a table that counts as complete always has its reports beside it.
     concurrently(
         table.spark,
+        name_units,
         *(partial(publish_report, output, *named) for named in publication.reports.items()),
         *(partial(set_aside, *named) for named in publication.quarantine.items()),
     )

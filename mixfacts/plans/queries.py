@@ -26,9 +26,15 @@ from mixfacts.functions.numbers import nan_to_null, total
 from mixfacts.operators import activity, allocation, budgets, calibration, feeds, sales, sheets
 from mixfacts.operators.coverage import lost_volume, unmatched_share
 from mixfacts.operators.frames import all_present, report_names, stack, stack_named
-from mixfacts.operators.merge import append_unseen_records
+from mixfacts.operators.merge import unseen_in
 from mixfacts.operators.reconciliation import require_balanced
-from mixfacts.operators.units import WEIGHT, classify_units, warn_of_unadjusted
+from mixfacts.operators.units import (
+    NONE,
+    WEIGHT,
+    classify_units,
+    report_unadjusted,
+    unadjusted_units,
+)
 from mixfacts.plans import incremental
 from mixfacts.plans.model import DataModel, Source, open_model
 from mixfacts.plans.publish import (
@@ -39,10 +45,11 @@ from mixfacts.plans.publish import (
     read_published,
 )
 from mixfacts.reporting import log_report
+from mixfacts.sources.batches import BatchTable
 from mixfacts.sources.profile import profile_columns
 from mixfacts.sources.schemas import BUDGET_TABLES, MARKET_TABLES, SCHEMAS
-from mixfacts.sources.scratch import materialize
-from mixfacts.sources.tables import store
+from mixfacts.sources.scratch import materialize, settle
+from mixfacts.sources.tables import StoredTable, store
 
 PUBLICATION_CUTOFF = date(2023, 1, 1)
 
@@ -54,9 +61,8 @@ def build_data_model(spark: SparkSession, source: Source) -> DataFrame:
     shared = GEO, PRODUCT, DATE, RESPONSE_GEO
     of_touchpoints = TOUCHPOINT, "metric", "unit", CAMPAIGN
     of_sales = CHANNEL, "frequency", "currency", "sale_type"
-    return _both_published(model).select(
-        "table_name", *shared, *of_touchpoints, *of_sales, *SALES_MEASURES
-    )
+    keys = *shared, *of_touchpoints, *of_sales, *model.rules.dimensions
+    return _both_published(model).select("table_name", *keys, *SALES_MEASURES)
 
 
 def build_sales_facts(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,7 +114,7 @@ def load_budgets(spark: SparkSession, source: Source) -> DataFrame:
 def consolidate_field_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The field-force feeds as one: each record once, dated by its week."""
     model = open_model(spark, source)
-    return feeds.consolidate(model.inputs["field_activity"], model.rules)
+    return feeds.consolidate(model.inputs.with_extras("field_activity"), model.rules)
 
 
 def prepare_hcp_map(spark: SparkSession, source: Source) -> DataFrame:
@@ -212,6 +218,21 @@ def refresh_budget_from_actuals(spark: SparkSession, source: Source) -> DataFram
     return open_model(spark, source).semester_budget
 
 
+def close_budget_periods(
+    spark: SparkSession, source: Source, periods: Sequence[str | int] = ("2020", "H22022")
+) -> DataFrame:
+    """Both budget sheets, with billed digital spend in place of the plans of closed periods."""
+    model = open_model(spark, source)
+    digital, closed = model.inputs["digital_media"], {}
+    for grain, table in BUDGET_TABLES.items():
+        plan = sheets.typed_budget(model.inputs[table], grain)
+        label = F.format_string("%04d" if grain == "year" else "%s", grain).alias("period")
+        closed[grain] = budgets.close_periods(plan, digital, model.rules, grain, periods).select(
+            label, PRODUCT, TOUCHPOINT, "planned_spend", "total_spend", "source"
+        )
+    return stack_named(closed, "grain")
+
+
 def yearly_budget(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals: the refreshed semester budget and the annual budget, added up by year."""
     return open_model(spark, source).yearly_budget
@@ -259,13 +280,13 @@ def upsert_sales_deliveries(
     """Load regional sales as known at the cutoff, then merge each later quarter's arrivals.
 
     The last delivery is offered twice, as after a lost acknowledgement, and counts once. A later
-    run on the same output merges only what has arrived since.
+    run on the same output merges only what has changed since, whatever its arrival time.
     """
     model = open_model(spark, source)
-    table = incremental.table_by_semester(spark, f"{model.output}/regional_sales")
-    pending = incremental.pending_deliveries(table, model.inputs["sell_out"], model.lookup, cutoff)
-    for name, increment in (*pending, pending[-1]):
-        incremental.apply_sales_delivery(table, name, increment)
+    table = incremental.RegionalSales(spark, f"{model.output}/regional_sales")
+    pending = table.pending(model.inputs["sell_out"], model.lookup, cutoff)
+    for delivery in pending + pending[-1:]:
+        table.apply(delivery)
     return table.read().withColumn("last_loaded_on", F.to_date(LOADED_AT)).drop(LOADED_AT)
 
 
@@ -275,28 +296,27 @@ def append_new_field_contacts(spark: SparkSession, source: Source) -> DataFrame:
     The last delivery is fed twice and adds nothing the second time.
     """
     model = open_model(spark, source)
-    contacts = model.inputs["field_activity"]
-    ledger = incremental.table_by_semester(spark, f"{model.output}/field_ledger")
-    years = sorted(row[0] for row in contacts.select(F.year(LOADED_AT)).distinct().collect())
-    in_year = (F.to_date(LOADED_AT).between(date(y, 1, 1), date(y, 12, 31)) for y in years)
-    deliveries = [contacts.where(arrived) for arrived in in_year] or [contacts]
-    for delivery in (*deliveries, deliveries[-1]):
-        append_unseen_records(ledger, delivery)
+    ledger = BatchTable(spark, f"{model.output}/field_ledger")
+    deliveries = incremental.unseen_by_year(ledger, model.inputs["field_activity"])
+    for delivery in deliveries:
+        ledger.add(delivery.sortWithinPartitions(DATE))
+    ledger.add(unseen_in(ledger, deliveries[-1]))
     return ledger.read()
 
 
 def reprice_semester(spark: SparkSession, source: Source) -> DataFrame:
     """Store spend as planned, rewrite only the closing semester as billed, and show the effect."""
     model = open_model(spark, source)
-    table = incremental.table_by_semester(spark, f"{model.output}/semester_spend")
+    table = StoredTable(spark, f"{model.output}/semester_spend")
 
     def store_planned() -> DataFrame:
         rates = allocation.semester_rates(model.execution_totals, model.planned_budget, model.rules)
-        return table.replace(model.price(rates)).read()
+        incremental.store_by_semester(table, model.price(rates))
+        return incremental.stored_spend(table)
 
     before, billed = concurrently(spark, store_planned, lambda: model.price(model.semester_rates))
     incremental.replace_semester(table, billed, model.rules.refreshed_semester)
-    return incremental.compare_spend(before, table.read())
+    return incremental.compare_spend(before, incremental.stored_spend(table))
 
 
 def sales_restatement(
@@ -316,16 +336,17 @@ def _both_published(model: DataModel) -> DataFrame:
 def _harmonize(model: DataModel, table: str) -> DataFrame:
     """One table's regional activity, with a warning about what the move loses or multiplies."""
     sums = materialize(model.sum_activity(table))
-    units = materialize(activity.judged_units(sums))
-    unit_rules = classify_units(units, model.rules)
+    units = activity.judged_units(sums)
+    unit_rules = settle(classify_units(units, model.rules))
 
-    def warn() -> None:
-        if table in MARKET_TABLES:
-            warn_of_unadjusted(units, unit_rules)
-        else:
+    def name_units() -> None:
+        if unit_rules.where(F.col("rule") == NONE).take(1):
+            path = f"{model.output}/reports/unadjusted_units_of_{table}"
+            report_unadjusted(unadjusted_units(units, unit_rules), path)
+
+    def count_losses() -> None:
+        if table not in MARKET_TABLES:
             log_report("unmatched rows", unmatched_share(sums), logging.WARNING)
 
-    regional, _ = concurrently(
-        model.spark, lambda: activity.harmonize(sums, model.rules, unit_rules), warn
-    )
-    return regional
+    concurrently(model.spark, name_units, count_losses)
+    return activity.harmonize(sums, model.rules, unit_rules)

@@ -131,8 +131,7 @@ def regional_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 def stacked_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Regional activity together with the competitor feed, with the metrics as delivered."""
-    model = open_model(spark, source)
-    return activity.stack_activity(model.regional_activity, model.inputs["competitor_tv"])
+    return open_model(spark, source).stacked_activity
 
 
 def stamped_activity(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,21 +1,17 @@
-"""Writing small report tables to the log."""
+"""Writing report tables to the log."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-MAX_LOGGED_ROWS = 200
-
 logger = logging.getLogger("mixfacts")
 
 
 def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log one line per row of a report, and say so if it is too long for a log."""
-    rows = report.take(MAX_LOGGED_ROWS + 1)
-    for line in sorted(describe(row.asDict()) for row in rows[:MAX_LOGGED_ROWS]):
-        logger.log(level, "%s: %s", title, line)
-    if len(rows) > MAX_LOGGED_ROWS:
-        logger.log(level, "%s: more than %d rows, the rest is not logged", title, MAX_LOGGED_ROWS)
+    """Log one line for every row of a report, fetching a partition at a time."""
+    if logger.isEnabledFor(level):
+        for row in report.toLocalIterator():
+            logger.log(level, "%s: %s", title, describe(row.asDict()))
 
 
 def describe(fields: dict[str, object]) -> str:

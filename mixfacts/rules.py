@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from mixfacts.columns import RESERVED
 from mixfacts.errors import ConfigurationError
 
 SEMESTER_FORM = "H[12][0-9]{4}"
@@ -18,6 +19,9 @@ class Rules:
     # First day of the reporting week.
     week_anchor: str = "Sat"
 
+    # Further columns of the feeds by which both fact tables are kept apart.
+    dimensions: Sequence[str] = ()
+
     # Sales channels. A channel is new-to-brand or continuing if its code contains the marker.
     new_marker: str = "nbrx"
     continuing_marker: str = "cbrx"
@@ -46,8 +50,9 @@ class Rules:
     )
     subtactic_products: Sequence[str] = ("AM",)
 
-    # The semester whose plan gives way to billed spend, and the years that must balance.
+    # The periods whose plans give way to billed spend, and the years that must balance.
     refreshed_semester: str = "H22022"
+    refreshed_years: Sequence[int] = ()
     gate_years: Sequence[int] = (2020,)
 
     # Response models see the weeks that start on or between these days.
@@ -62,9 +67,13 @@ class Rules:
 
     def __post_init__(self) -> None:
         lists = [self.total_members, self.split_units, self.subtactic_products, self.gate_years]
+        lists += [self.dimensions, self.refreshed_years]
         for members in (*lists, *self.product_families.values(), *self.subtactics.values()):
             if isinstance(members, str) or not isinstance(members, Sequence):
                 raise ConfigurationError(f"{members!r} must be given as a list")
+        for name in self.dimensions:
+            if not name.isidentifier() or name in RESERVED or self.dimensions.count(name) > 1:
+                raise ConfigurationError(f"{name!r} cannot name an extra dimension")
         if self.week_anchor not in WEEKDAYS:
             raise ConfigurationError(f"week_anchor must be one of {', '.join(WEEKDAYS)}")
         if not re.fullmatch(SEMESTER_FORM, self.refreshed_semester):

@@ -1,6 +1,6 @@
 """Loading the input tables by logical name from wherever they are delivered."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ class Inputs:
         self.spark = spark
         self._locations = tuple(locations)
         self._deliveries = [part for location in self._locations for part in location.deliveries()]
+        self._given: Mapping[str, DataFrame] = {}
         self._loaded: dict[Delivery, DataFrame] = {}
         if len(set(self._deliveries)) < len(self._deliveries):
             raise ConfigurationError("a delivery is listed twice, which would double its rows")
@@ -35,13 +36,29 @@ class Inputs:
         """Inputs that all lie in one folder as ``<table>.parquet``."""
         return cls(spark, [Location(folder, tables=tuple(SCHEMAS))])
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Inputs":
+        """Inputs that the caller has loaded or derived; they are checked and cast like any."""
+        inputs = cls(spark, [Location("given", CATALOG, tuple(tables))])
+        inputs._given = tables
+        return inputs
+
     def reopened(self) -> "Inputs":
         """The same locations as a new run would find them, with any files that arrived since."""
-        return Inputs(self.spark, self._locations)
+        return self if self._given else Inputs(self.spark, self._locations)
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table, with its declared columns and types."""
-        return stack(self._rows(delivery) for delivery in self._deliveries_of(table))
+        parts = map(self._rows, self._deliveries_of(table))
+        return stack(_declared_only(rows, table) for rows in parts)
+
+    def with_extras(self, table: str, required: Sequence[str] = ()) -> DataFrame:
+        """The table with its undeclared columns too, among which must be the ``required``."""
+        parts = {delivery.path: self._rows(delivery) for delivery in self._deliveries_of(table)}
+        for path, rows in parts.items():
+            if absent := [name for name in required if name not in rows.columns]:
+                raise InputError(f"{path} lacks declared dimensions: {', '.join(absent)}")
+        return stack(parts.values())
 
     def named(self, *tables: str) -> dict[str, DataFrame]:
         """Several tables by name, whose files are listed side by side."""
@@ -51,8 +68,8 @@ class Inputs:
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of what lands in its locations."""
-        deliveries = self._deliveries_of(table)
-        return stack(delivery.stream(self.spark, max_files_per_batch) for delivery in deliveries)
+        parts = (d.stream(self.spark, max_files_per_batch) for d in self._deliveries_of(table))
+        return stack(_declared_only(rows, table) for rows in parts)
 
     def fingerprint(self, tables: Iterable[str]) -> str:
         """A digest of the names, sizes and times of the tables' files; no content is read.
@@ -81,5 +98,12 @@ class Inputs:
 
     def _rows(self, delivery: Delivery) -> DataFrame:
         if delivery not in self._loaded:
-            self._loaded.setdefault(delivery, delivery.read(self.spark))
+            given = self._given.get(delivery.table)
+            rows = delivery.read(self.spark) if given is None else delivery.as_declared(given)
+            self._loaded.setdefault(delivery, rows)
         return self._loaded[delivery]
+
+
+def _declared_only(rows: DataFrame, table: str) -> DataFrame:
+    declared = SCHEMAS[table].names
+    return rows if rows.columns == declared else rows.select(*declared)

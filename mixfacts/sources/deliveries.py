@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, FractionalType, StringType, StructField,
 
 from mixfacts.errors import ConfigurationError, InputError
 from mixfacts.functions.numbers import nan_to_null
+from mixfacts.operators.frames import quoted
 from mixfacts.sources.files import Folder
 from mixfacts.sources.formats import read_options, require_format
 from mixfacts.sources.schemas import SCHEMAS
@@ -34,13 +35,13 @@ class Delivery:
         return StructType([f for f in declared if self.feed is None or f.name != "feed"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows. Other types are cast and extra columns ignored, but an absent column fails."""
+        """The rows. Other types are cast and extra columns kept, but an absent column fails."""
         try:
             if self.format == CATALOG:
-                return self._as_declared(spark.read.table(self.path))
+                return self.as_declared(spark.read.table(self.path))
             if self.format == "json":
-                return self._as_declared(self._read_json(spark))
-            return self._as_declared(spark.read.load(self.path, **read_options(self.format)))
+                return self.as_declared(self._read_json(spark))
+            return self.as_declared(spark.read.load(self.path, **read_options(self.format)))
         except AnalysisException as error:
             reason = str(error).splitlines()[0]
             raise InputError(f"cannot load {self.table!r} from {self.path}: {reason}") from error
@@ -51,38 +52,42 @@ class Delivery:
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         if self.format == CATALOG:
-            return self._as_declared(reader.table(self.path))
+            return self.as_declared(reader.table(self.path))
         if not Folder(spark, self.path).exists():
             raise InputError(f"to stream {self.table!r}, {self.path} must be a folder")
         options = read_options(self.format)
-        return self._as_declared(reader.load(self.path, schema=self.schema, **options))
+        return self.as_declared(reader.load(self.path, schema=self.schema, **options))
+
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types, followed by any others."""
+        self._require_columns(rows.columns)
+        declared = SCHEMAS[self.table]
+        if self.feed is not None:
+            rows = rows.withColumn("feed", F.lit(self.feed))
+        if rows.schema == declared:
+            return rows
+        extras = (quoted(name) for name in rows.columns if name not in declared.names)
+        return rows.select(*(_cast(f, rows.schema[f.name].dataType) for f in declared), *extras)
 
     def _read_json(self, spark: SparkSession) -> DataFrame:
         # JSON has no header, so columns are looked for in one line, and only then in all of them.
+        # Any column can tell two field-force records apart, so there all lines are searched.
         lines = spark.read.text(self.path)
         keys = F.explode(F.json_object_keys("value")).alias("key")
-        for searched in (lines.limit(1), lines):
-            declared = searched.select(keys).where(F.col("key").isin(self.schema.names))
-            found = [row.key for row in declared.distinct().collect()]
-            if len(found) == len(self.schema):
+        for searched in [lines] if self.table == "field_activity" else [lines.limit(1), lines]:
+            found = [row.key for row in searched.select(keys).distinct().collect()]
+            if set(found) >= set(self.schema.names):
                 break
         if found or not lines.isEmpty():
             self._require_columns(found)
-        return spark.read.load(self.path, schema=self.schema, **read_options("json"))
+        extras = sorted(set(found) - set(self.schema.names))
+        schema = StructType([*self.schema, *(StructField(name, StringType()) for name in extras)])
+        return spark.read.load(self.path, schema=schema, **read_options("json"))
 
     def _require_columns(self, found: Sequence[str]) -> None:
         if absent := [name for name in self.schema.names if name not in found]:
             raise InputError(f"{self.path} lacks declared columns: {', '.join(absent)}")
 
-    def _as_declared(self, rows: DataFrame) -> DataFrame:
-        self._require_columns(rows.columns)
-        if self.feed is not None:
-            rows = rows.withColumn("feed", F.lit(self.feed))
-        declared = SCHEMAS[self.table]
-        if rows.schema == declared:
-            return rows
-        return rows.select(*(_cast(f, rows.schema[f.name].dataType) for f in declared))
-
 
 @dataclass(frozen=True)
 class Location:

@@ -1,4 +1,4 @@
-"""Small metadata files on whichever file system Spark is configured for."""
+"""Folders and small marker files on whichever file system Spark is configured for."""
 
 from urllib.parse import quote
 from uuid import uuid4
@@ -58,5 +58,16 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise StorageError(f"another writer created {self._path(name).toString()} first")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that nothing has yet."""
+        target = self._new_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise StorageError(f"cannot move {self.full_path} to {path}")
+
+    def remove(self) -> None:
+        """Delete the folder with its content. This is only for folders that the caller made."""
+        self._files.delete(self._root, True)
+
     def _path(self, name: str):
         return self._new_path(self._root, name)

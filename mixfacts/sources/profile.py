@@ -1,6 +1,5 @@
 """A column profile of loaded tables, to show that a delivery arrived whole."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,19 +12,25 @@ from mixfacts.operators.frames import stack
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, missing values, exact distinct values and total text length of every column.
 
-    The cells of each data type become (column, value) pairs that are counted before the shuffle,
+    One scan turns a table's cells into (column, value) pairs that are counted before the shuffle,
     so a value that fills most of a column costs one row per task.
     """
     columns = [[table, *column] for table, rows in tables.items() for column in rows.dtypes]
-    by_type: dict[str, dict[str, list[Column]]] = defaultdict(lambda: defaultdict(list))
-    for position, (table, name, kind) in enumerate(columns):
-        by_type[kind][table].append(F.col(name).alias(str(position)))
+    kinds = list(dict.fromkeys(["string", *(kind for _, _, kind in columns)]))
+    slots = [f"slot_{number}" for number in range(len(kinds))]
 
-    def cells(kind: str) -> DataFrame:
-        parts = by_type[kind].items()
-        return stack(tables[table].unpivot([], part, "position", "cell") for table, part in parts)
+    def cell(position: int, name: str, kind: str) -> Column:
+        """The value in the slot of its type, beside nulls in the others."""
+        value = nan_to_null(name) if kind in ("double", "float") else F.col(name)
+        values = (value if kind == other else F.lit(None).cast(other) for other in kinds)
+        named = (value.alias(slot) for value, slot in zip(values, slots))
+        return F.struct(F.lit(position).alias("position"), *named)
 
-    counts = stack(_count_cells(cells(kind), kind) for kind in by_type)
+    def cells(table: str) -> DataFrame:
+        own = (cell(at, *column) for at, (owner, *column) in enumerate(columns) if owner == table)
+        return tables[table].select(F.inline(F.array(*own)))
+
+    counts = _count_cells(stack(map(cells, tables)), slots)
     # Starting from the declared columns gives an empty table its rows too.
     declared = counts.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(columns)).alias("position", "column")
@@ -38,17 +43,16 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _count_cells(cells: DataFrame, kind: str) -> DataFrame:
-    cell = nan_to_null("cell") if kind in ("double", "float") else F.col("cell")
-    length = F.char_length("cell") if kind == "string" else F.lit(0)
+def _count_cells(cells: DataFrame, slots: list[str]) -> DataFrame:
+    missing = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
     return (
-        cells.groupBy("position", cell.alias("cell"))
+        cells.groupBy("position", *slots)
         .count()
-        .groupBy(F.col("position").cast("int").alias("position"))
+        .groupBy("position")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("cell").isNull(), F.col("count"))).alias("missing_count"),
-            F.count("cell").alias("distinct_count"),
-            F.sum(length * F.col("count")).alias("text_length"),
+            F.sum(F.when(missing, F.col("count"))).alias("missing_count"),
+            F.count_if(~missing).alias("distinct_count"),
+            F.sum(F.char_length(slots[0]) * F.col("count")).alias("text_length"),
         )
     )

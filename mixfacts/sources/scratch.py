@@ -10,7 +10,11 @@ from mixfacts.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Tables of up to this many rows may be kept in the plan instead of in files.
+SMALL_ROWS = 10_000
+
 _materialized: WeakSet[DataFrame] = WeakSet()
+_sized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +40,9 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor.
 
-    A table that came from this function or from `stage` is returned as it is.
+    A table that came from this module is returned as it is.
     """
-    if frame in _materialized:
+    if frame in _materialized or frame in _sized:
         return frame
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
@@ -48,12 +52,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: readers prune it, and the optimizer knows its size."""
-    if frame in _materialized:
+    if frame in _sized:
         return frame
     path = new_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    _materialized.add(stored)
+    _sized.add(stored)
     return stored
+
+
+def settle(frame: DataFrame) -> DataFrame:
+    """`stage` for a table that is usually tiny, which then needs no files and no job to be read."""
+    if frame in _sized:
+        return frame
+    rows = frame.limit(SMALL_ROWS + 1).toArrow()
+    if len(rows) > SMALL_ROWS:
+        return stage(frame)
+    held = frame.sparkSession.createDataFrame(rows.combine_chunks(), frame.schema)
+    _sized.add(held)
+    return held

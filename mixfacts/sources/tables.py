@@ -1,175 +1,82 @@
-"""Result tables that change all at once or not at all.
+"""Result tables: plain folders of Spark's writers that a failed write leaves as they were.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a lost job leaves nothing
-behind and a merge cannot read the table it replaces. Here Spark always writes to a new folder,
-and a numbered JSON file then lists the folders that make up the table::
-
-    <table>/data/<id>/[part=<value>/]*.parquet
-    <table>/versions/<number>.json
-
-Readers follow the highest number. A version also carries the writer's notes, such as the last
-delivery applied, so that rows and progress are saved in one step. Nothing is ever deleted, and
-each table is meant to have one writer at a time.
+Spark's overwrite mode deletes a table before it writes the new one. Here Spark writes to a staging
+folder, which then takes the table's place. What stood there moves to ``_replaced`` beside it and is
+never deleted. Any tool can read the folder; a table is meant to have one writer at a time.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mixfacts.errors import ConfigurationError, StorageError
 from mixfacts.sources.files import Folder
 from mixfacts.sources.formats import read_options, write_options
 
-# The partition of rows whose partition value is null, and of all rows of an unpartitioned table.
-DEFAULT_PARTITION = "default"
+# Written last. It holds the writer's notes, such as what the table was built from.
+_MARKER = "_COMPLETE"
 
 Notes = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    format: str = "parquet"
-    schema: dict[str, Any] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 class StoredTable:
-    """A table as of the version that was newest on opening, plus this object's own writes.
-
-    ``partition`` is an expression with few values, such as the semester of a date. It lets an
-    update rewrite only the partitions it touches; readers do not need to know it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    """A folder of result files, which counts as a table once it is marked complete."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.full_path
         self._format = file_format
-        self._version = self._newest_version()
-        self._partition = None
-        if partition is not None:
-            self._partition = F.coalesce(partition.cast("string"), F.lit(DEFAULT_PARTITION))
 
     @property
     def exists(self) -> bool:
-        """Whether a write has ever been completed."""
-        return self._version.number > 0
+        """Whether a write has been completed."""
+        return self._folder.has(_MARKER)
 
     @property
     def notes(self) -> Notes:
-        """What the last writer recorded along with its rows."""
-        return self._version.notes
+        """What the writer recorded along with its rows."""
+        return self._marker()["notes"] if self.exists else {}
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders of plain files that hold the given partitions, or the whole table."""
-        if not self.exists:
-            raise StorageError(f"{self.path} holds no complete table")
-        return [
-            f"{self.path}/{folder}"
-            for partition, folders in self._version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows. Later writes do not affect the result."""
-        folders = self.folders(partitions)
-        schema = StructType.fromJson(self._version.schema)
-        return self.spark.read.load(folders, schema=schema, **read_options(self._version.format))
-
-    def create_view(self, name: str) -> None:
-        """Make a view in Spark's catalog show this version, for tools that read tables by name."""
-        if self._version.format not in ("parquet", "orc"):
-            raise ConfigurationError("a view needs files that carry their schema: Parquet or ORC")
-        quoted = (folder.replace("`", "``") for folder in self.folders())
-        parts = (f"SELECT * FROM {self._version.format}.`{folder}`" for folder in quoted)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which the given rows belong."""
-        if self._partition is None:
-            return [DEFAULT_PARTITION]
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> "StoredTable":
-        """Make the rows the table's whole content."""
-        return self._commit(rows, {}, notes)
+    def read(self) -> DataFrame:
+        """The rows, with the types they were written with even if the format keeps none."""
+        marker = self._marker()
+        schema = StructType.fromJson(marker["schema"])
+        return self.spark.read.load(self.path, schema=schema, **read_options(marker["format"]))
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, partition_by: str | None = None
     ) -> "StoredTable":
-        """Swap the given partitions for the rows; the files of all others stay as they are."""
-        folders = self._version.folders
-        return self._commit(rows, {p: folders[p] for p in folders if p not in partitions}, notes)
-
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> "StoredTable":
-        """Add the rows to the table."""
-        return self._commit(rows, self._version.folders, notes)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed writes, for a retention policy to act on."""
-        used = {f.split("/")[1] for folders in self._version.folders.values() for f in folders}
-        return [f"{self.path}/data/{n}" for n in self._folder.names("data/*") if n not in used]
-
-    def _commit(
-        self, rows: DataFrame, kept: Mapping[str, list[str]], notes: Notes | None
-    ) -> "StoredTable":
-        file_format = self._version.format if kept else self._format
-        folders = dict(kept)
-        for partition, folder in self._write(rows, file_format).items():
-            folders[partition] = [*kept.get(partition, ()), folder]
-        number = self._version.number + 1
-        version = _Version(number, file_format, rows.schema.jsonValue(), folders, dict(notes or {}))
-        self._folder.create_text(_version_file(number), json.dumps(asdict(version), indent=1))
-        self._version = version
+        """Make the rows the table's whole content."""
+        parent, _, name = self.path.rpartition("/")
+        attempt = f"{name}-{uuid4().hex}"
+        staged = Folder(self.spark, f"{parent}/_staging/{attempt}")
+        rows.write.save(staged.full_path, partitionBy=partition_by, **write_options(self._format))
+        if self._folder.exists():
+            self._folder.move_to(f"{parent}/_replaced/{attempt}")
+        staged.move_to(self.path)
+        marker = {"format": self._format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
+        self._folder.create_text(_MARKER, json.dumps(marker, indent=1))
         return self
 
-    def _write(self, rows: DataFrame, file_format: str) -> dict[str, str]:
-        folder = f"data/{uuid4().hex}"
-        options = write_options(file_format)
-        if self._partition is None:
-            rows.write.save(f"{self.path}/{folder}", **options)
-            return {DEFAULT_PARTITION: folder}
-        # Rebalancing gathers small partitions into few files and splits a large one over tasks.
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        balanced.write.save(f"{self.path}/{folder}", partitionBy="part", **options)
-        names = self._folder.names(f"{folder}/part=*")
-        return {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
-
-    def _newest_version(self) -> _Version:
-        # Versions are numbered without gaps, so bisection spares listing a stream's many commits.
-        def absent(number: int) -> bool:
-            return not self._folder.has(_version_file(number))
-
-        bound = 1
-        while not absent(bound):
-            bound *= 2
-        number = bisect_left(range(1, bound), True, lo=bound // 2, key=absent)
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
+    def create_view(self, name: str) -> None:
+        """Make a view in Spark's catalog show the table, for tools that read tables by name."""
+        file_format = self._marker()["format"]
+        if file_format not in ("parquet", "orc"):
+            raise ConfigurationError("a view needs files that carry their schema: Parquet or ORC")
+        files = f"{file_format}.`{self.path.replace('`', '``')}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {files}")
+
+    def _marker(self) -> dict[str, Any]:
+        if not self.exists:
+            raise StorageError(f"{self.path} holds no complete table")
+        return json.loads(self._folder.read_text(_MARKER))
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with the rows and return them as read back."""
-    return StoredTable(rows.sparkSession, path, file_format=file_format).replace(rows).read()
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
+    return StoredTable(rows.sparkSession, path, file_format).replace(rows).read()

@@ -1,11 +1,15 @@
 """What one batch of rows adds to each streamed table, and how it merges with what is stored."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.columns import (
     ACTIVITY_DETAIL,
     ACTIVITY_KEYS,
+    CHANNEL,
     DATE,
     FIELD_RECORD,
     GEO,
@@ -34,14 +38,19 @@ UNROUNDED = {measure: f"unrounded_{measure}" for measure in SALES_MEASURES}
 
 
 def unseen_records(stream: DataFrame) -> DataFrame:
-    """In update mode, each field-force record of a stream in the first batch that holds it.
+    """Each field-force record of a stream in the first batch that holds it.
 
-    ``dropDuplicates`` would send every copy of a record to one task, whereas an aggregation merges
-    them before the shuffle. The current timestamp is fixed per batch, also on a replay.
+    ``dropDuplicates`` sends every copy of a record to one task and merges none on the way, so
+    the copies within each chunk of rows are removed first.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    stamped = feeds.comparable_records(stream).withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*FIELD_RECORD).agg(is_new.alias("new")).where("new").drop("new")
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    records = feeds.comparable_records(stream).select(*FIELD_RECORD)
+    return records.mapInArrow(thin_out, records.schema).dropDuplicates()
 
 
 def field_totals(records: DataFrame, lookup: DataFrame, rules: Rules) -> DataFrame:
@@ -57,6 +66,11 @@ def unrounded_sales(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     return regional.withColumn("derived", F.lit(False))
 
 
+def touched_sales(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    """The stored rows, of any channel, that share a total with a row of the increment."""
+    return stored.join(increment, [key for key in SALES_KEYS if key != CHANNEL], "semi")
+
+
 def republish_sales(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add up the exact sums of stored and new rows, then round them and derive the totals anew.
 

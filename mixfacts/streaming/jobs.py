@@ -2,9 +2,9 @@
 
 Rows arrive up to years late and all of them count, so there are no watermarks. Where a stream
 meets a map, the join runs inside the batch, with the same guard against hot keys as the batch
-jobs, and the stored table is the only state. Small totals and the memory of seen records live in
-Spark's state store. Starting a job again on the same output continues where it stopped. Maps and
-budgets are taken as they are at the start, and a changed map does not restate earlier batches.
+jobs, and a batch writes only the keys that it changes. Small totals and the memory of seen records
+live in Spark's state store. Starting a job again on the same output continues where it stopped.
+Maps and budgets are taken as they are at the start; a changed map does not restate earlier batches.
 """
 
 from collections.abc import Callable
@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixfacts.columns import ACTIVITY_DETAIL, DATE, LOADED_AT, PRESCRIBER_KEYS, PRODUCT
-from mixfacts.functions.periods import semester_label
+from mixfacts.columns import ACTIVITY_DETAIL, DATE, LOADED_AT, PRESCRIBER_KEYS, PRODUCT, SALES_KEYS
 from mixfacts.operators.budgets import closing_spend, override_budget, unbilled_budget
 from mixfacts.operators.calibration import compare_volumes
 from mixfacts.operators.feeds import is_rating
-from mixfacts.operators.frames import all_present, report_names
-from mixfacts.operators.merge import add_into, merge_into
+from mixfacts.operators.frames import all_present, combine, report_names, stack
+from mixfacts.operators.merge import REVISION, newest, upsert
 from mixfacts.operators.sales import is_new_channel
 from mixfacts.plans.model import DataModel
+from mixfacts.sources.batches import BatchTable, Merge
+from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import Notes, StoredTable
 from mixfacts.streaming import increments
 from mixfacts.streaming.sinks import Target, start
@@ -39,51 +40,58 @@ _STATE_ON_DISK = {
 # A few totals per product need only a few state partitions, each of which writes a file per batch.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+# How the batches of each large table add up. The other tables are small and replaced whole.
+_MERGES: dict[str, Merge] = {
+    "field_activity": partial(combine, measures=increments.FIELD_MEASURES),
+    "sales_with_total": partial(newest, keys=[*SALES_KEYS, "derived"]),
+    "tv_ratings": partial(combine, measures=increments.RATING_MEASURES),
+    "tv_quarantine": lambda rows: rows,
+    "unmatched_prescribers": partial(combine, measures=increments.UNMATCHED_MEASURES),
+}
+
 
 def keep_field_activity(
     model: DataModel, field_activity: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Weekly regional field-force totals, counting a record once however late it is sent again."""
+    table = _table(model, "field_activity")
 
-    def update(table: StoredTable, records: DataFrame, notes: Notes) -> None:
-        totals = increments.field_totals(records, model.lookup, model.rules)
-        add_into(table, totals, increments.FIELD_MEASURES, notes)
+    def update(records: DataFrame, notes: Notes) -> None:
+        table.add(increments.field_totals(records, model.lookup, model.rules), notes)
 
     unseen = increments.unseen_records(field_activity.where(all_present(*ACTIVITY_DETAIL)))
-    target = Target(_path(model, "field_activity"), update, semester_label(DATE))
     settings = {name: model.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    return start(unseen, [target], every, "update", settings)
+    return start(unseen, [Target(table, update)], every, "update", settings)
 
 
 def keep_sales_with_total(
     model: DataModel, sell_out: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Regional sales as published: new prescriptions rounded, and a derived total channel."""
+    table = _table(model, "sales_with_total")
 
-    def update(table: StoredTable, lines: DataFrame, notes: Notes) -> None:
-        republish = partial(increments.republish_sales, rules=model.rules)
-        merge_into(table, increments.unrounded_sales(lines, model.lookup), republish, notes)
+    def update(lines: DataFrame, notes: Notes) -> None:
+        sums = materialize(increments.unrounded_sales(lines, model.lookup))
+        if table.batches:
+            sums = stack([sums, increments.touched_sales(table.read(), sums)])
+        upsert(table, increments.republish_sales(sums, model.rules), notes)
 
-    target = Target(_path(model, "sales_with_total"), update, semester_label(DATE))
-    return start(sell_out.drop(LOADED_AT), [target], every)
+    return start(sell_out.drop(LOADED_AT), [Target(table, update)], every)
 
 
 def keep_tv_ratings(
     model: DataModel, tv_ratings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Weighted regional rating points, with a quarantine of the airings that cannot be placed."""
+    ratings, quarantine = _table(model, "tv_ratings"), _table(model, "tv_quarantine")
 
-    def update(table: StoredTable, airings: DataFrame, notes: Notes) -> None:
-        ratings = increments.regional_ratings(airings, model.links, model.rules)
-        add_into(table, ratings, increments.RATING_MEASURES, notes)
+    def update(airings: DataFrame, notes: Notes) -> None:
+        ratings.add(increments.regional_ratings(airings, model.links, model.rules), notes)
 
-    def set_aside(table: StoredTable, airings: DataFrame, notes: Notes) -> None:
-        table.append(increments.unplaced_airings(airings, model.links, model.rules), notes)
+    def set_aside(airings: DataFrame, notes: Notes) -> None:
+        quarantine.add(increments.unplaced_airings(airings, model.links, model.rules), notes)
 
-    targets = [
-        Target(_path(model, "tv_ratings"), update, semester_label(DATE)),
-        Target(_path(model, "tv_quarantine"), set_aside),
-    ]
+    targets = [Target(ratings, update), Target(quarantine, set_aside)]
     return start(tv_ratings.where(is_rating(model.rules)), targets, every)
 
 
@@ -91,12 +99,12 @@ def keep_unmatched_prescribers(
     model: DataModel, sell_out: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """A work list of the prescribers whose sales are dropped because they have no region."""
+    table = _table(model, "unmatched_prescribers")
 
-    def update(table: StoredTable, lines: DataFrame, notes: Notes) -> None:
-        unmatched = increments.unmatched_sales(lines, model.lookup)
-        add_into(table, unmatched, increments.UNMATCHED_MEASURES, notes)
+    def update(lines: DataFrame, notes: Notes) -> None:
+        table.add(increments.unmatched_sales(lines, model.lookup), notes)
 
-    target = Target(_path(model, "unmatched_prescribers"), update)
+    target = Target(table, update)
     return start(sell_out.select(*PRESCRIBER_KEYS, DATE, "volume"), [target], every)
 
 
@@ -104,14 +112,14 @@ def keep_budget_refresh(
     model: DataModel, digital_media: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """The semester budget, in which billed spend replaces the plan as it comes in."""
+    table = _table(model, "budget_refresh")
 
-    def update(table: StoredTable, billed: DataFrame, notes: Notes) -> None:
+    def update(billed: DataFrame, notes: Notes) -> None:
         table.replace(override_budget(model.planned_budget, billed, model.rules), notes)
 
-    target = Target(_path(model, "budget_refresh"), update)
-    stored = StoredTable(model.spark, target.path)
-    if not stored.exists:
-        stored.replace(unbilled_budget(model.planned_budget))
+    target = Target(table, update)
+    if not table.exists:
+        table.replace(unbilled_budget(model.planned_budget))
     billed_so_far = closing_spend(digital_media, model.rules)
     return start(billed_so_far, [target], every, "complete", _SMALL_STATE)
 
@@ -123,7 +131,8 @@ def keep_calibration_drift(
     counted = is_new_channel(model.rules) & all_present(PRODUCT, DATE)
     month = F.trunc(DATE, "month").alias("month")
     factors = compare_volumes(sell_out.where(counted), rx_funnel.where(counted), PRODUCT, month)
-    target = Target(_path(model, "calibration_drift"), StoredTable.replace)
+    table = _table(model, "calibration_drift")
+    target = Target(table, table.replace)
     return start(report_names(factors), [target], every, "complete", _SMALL_STATE)
 
 
@@ -140,8 +149,11 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
 
 def read_streamed(model: DataModel, name: str) -> DataFrame:
     """The current rows of a streamed table."""
-    return StoredTable(model.spark, _path(model, name)).read().drop(*increments.UNROUNDED.values())
+    return _table(model, name).read().drop(REVISION, *increments.UNROUNDED.values())
 
 
-def _path(model: DataModel, name: str) -> str:
-    return f"{model.output}/streams/{name}"
+def _table(model: DataModel, name: str) -> BatchTable | StoredTable:
+    path = f"{model.output}/streams/{name}"
+    if name in _MERGES:
+        return BatchTable(model.spark, path, _MERGES[name])
+    return StoredTable(model.spark, path)

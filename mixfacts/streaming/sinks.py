@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mixfacts.concurrency import concurrently
 from mixfacts.errors import StorageError
 from mixfacts.session import temporary_settings
+from mixfacts.sources.batches import BatchTable
 from mixfacts.sources.scratch import materialize
 from mixfacts.sources.tables import Notes, StoredTable
 
@@ -27,17 +28,22 @@ _starting = Lock()
 class Target:
     """A stored table, and how a batch changes it; ``update`` must save the notes it is given."""
 
-    path: str
-    update: Callable[[StoredTable, DataFrame, Notes], object]
-    partition: Column | None = None
+    table: BatchTable | StoredTable
+    update: Callable[[DataFrame, Notes], object]
+
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream's progress is kept: with the batches, which are useless without it."""
+        inside = isinstance(self.table, BatchTable)
+        return f"{self.table.path}{'/' if inside else ''}_checkpoint"
 
     def apply(self, batch: DataFrame, stream_id: str, number: int) -> None:
         """Update the table with a stream's batch, unless that has been done."""
-        table = StoredTable(batch.sparkSession, self.path, self.partition)
+        table = self.table
         if table.notes.get("stream", stream_id) != stream_id:
-            raise StorageError(f"{self.path} was filled from another checkpoint; use a new output")
+            raise StorageError(f"{table.path} was filled from another checkpoint; use a new output")
         if table.notes.get("batch", -1) < number:
-            self.update(table, batch, {"stream": stream_id, "batch": number})
+            self.update(batch, {"stream": stream_id, "batch": number})
 
 
 def start(
@@ -50,8 +56,8 @@ def start(
     """Feed a stream into tables at an interval such as ``"5 minutes"``.
 
     Without an interval, the query works off what has arrived and stops. Plain rows are appended;
-    an aggregation needs the mode ``"update"`` or ``"complete"``. The checkpoint lies in the first
-    table's folder, so the two can only be moved or dropped together.
+    a stream with state needs the mode ``"update"`` or ``"complete"``. The checkpoint is that of
+    the first table.
 
     A query copies its session as it starts, so ``settings`` are in force for that moment only.
     """
@@ -70,4 +76,4 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
     with _starting, temporary_settings(stream.sparkSession, settings or {}):
-        return writer.start(checkpointLocation=f"{targets[0].path}/checkpoint")
+        return writer.start(checkpointLocation=targets[0].checkpoint)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from mixfacts import Rules, read_published
 from mixfacts.audits.budgets import unspent_budgets
 from mixfacts.columns import PRODUCT, TOUCHPOINT
-from mixfacts.errors import ReconciliationError
+from mixfacts.errors import ConfigurationError, ReconciliationError
 from mixfacts.operators import allocation
 from mixfacts.operators.budgets import budget_by_year, refresh_budget
 from mixfacts.operators.reconciliation import compare_totals, reconcile, require_balanced
@@ -193,3 +193,22 @@ def test_every_budget_is_either_spent_or_stranded_whatever_the_unit(spark, activ
 
     in_other_units = facts_of(spark, *((p, t, 12 * value) for p, t, value in activity))
     assert_same_table(allocate(in_other_units.repartition(3), budget), spend)
+
+
+def test_a_year_can_be_closed_without_touching_its_semesters(spark, model_of):
+    video = {"touchpoint": "digital_video"}
+    model = model_of(
+        Rules(refreshed_years=[2020]),
+        digital_media=[{"unit": "spend", "day": date(2020, m, 1), "value": 7} for m in (1, 12)],
+        budget_year=[video, {**video, "year": "2021"}],
+        budget_semester=[{**video, "semester": "H22020"}],
+    )
+    closed = queries.close_budget_periods(spark, model, [2020])
+    assert rows_of(closed, "period", "source", "planned_spend", "total_spend") == [
+        ("2020", "Cleaned data", 100, 14),
+        ("2021", None, 100, 100),
+        ("H22020", "plan", 100, 100),
+    ]
+    assert rows_of(model.annual_budget, "year", "total_spend") == [(2020, 14), (2021, 100)]
+    with pytest.raises(ConfigurationError, match="FY20"):
+        queries.close_budget_periods(spark, model, ["FY20"])

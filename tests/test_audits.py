@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta
 import pytest
 
 from mixfacts.audits import queries
+from mixfacts.plans import queries as plans
 from tests.compare import rows_of
 from tests.tables import SATURDAY
 
@@ -143,6 +144,89 @@ def test_budget_audits_name_what_is_left_over_doubled_missed_or_mistyped(spark,
     doubled = queries.overlapping_budgets(spark, budgeted)
     assert rows_of(doubled) == [("H22021", "AM", "tv", 2, 0, 30, 90)]
     missed = queries.unbudgeted_activity(spark, budgeted)
-    assert rows_of(missed) == [("H22021", "P4", "tv", 10, 1), ("H22021", "Resp", "tv", 10, 1)]
+    assert rows_of(missed) == [
+        ("H12023", "P4", "tv", 10, 1, "outside_budgets"),
+        ("H22021", "P4", "tv", 10, 1, "no_rate"),
+        ("H22021", "Resp", "tv", 10, 1, "no_rate"),
+    ]
     jumps = queries.unit_cost_jumps(spark, budgeted)
     assert rows_of(jumps) == [("H12022", "AM", "tv", 10, "H22021", 1, 10)]
+
+
+def test_a_semester_whose_only_budget_is_mistyped_shows_as_missing(spark, model_of):
+    sheet = [{"semester": label} for label in ("H12021", "2021-H2", "H12022")]
+    activity = [{"value": 500}, {"touchpoint": "never paid"}]
+    model = model_of(field_activity=activity, hcp_map=[{}], budget_semester=sheet, **CALIBRATED)
+    missed = queries.unbudgeted_activity(spark, model)
+    assert rows_of(missed) == [("H22021", "P3", "samples", 500, 1, "missing_period")]
+
+
+def test_variants_include_ids_that_miss_the_map_and_codes_in_budgets(spark, model_of):
+    model = model_of(
+        sell_out=[{"id": name} for name in ("a", "A", "A", " a ", "unknown", None)],
+        hcp_map=[{}],
+        budget_semester=[{"product": "p3"}],
+    )
+    assert rows_of(queries.code_variants(spark, model).drop("column_name")) == [
+        ("budget_semester", "p3", "P3", 1),
+        ("sell_out", " a ", "a", 1),
+        ("sell_out", "A", "a", 2),
+    ]
+
+
+def test_every_unit_of_every_unadjusted_feed_is_named_however_many(spark, model_of, caplog):
+    junk = [{"feed": "junk", "unit": f"unit {number}"} for number in range(600)]
+    feeds = [{"feed": f"{unit} {n}", "unit": unit} for unit in ("clicks", "x") for n in range(250)]
+    late = {"unit": None, "loaded_at": datetime(2022, 1, 1)}
+    mail = [{"unit": "clicks", "value": 4}] * 2 + [late]
+    maps = {"hcp_map": [{}], "market_bridge": [{}]}
+    model = model_of(hcp_activity=junk + feeds, consumer_mail=mail, **maps, **CALIBRATED)
+    report = queries.unadjusted_feed_units(spark, model)
+    assert report.count() == 852 and caplog.text.count("no adjustment applies") == 252
+    assert all(f"'unit {number}'" in caplog.text for number in range(600))
+    assert rows_of(report.where("feed = 'consumer_mail'").drop("feed")) == [
+        (None, 1, date(2022, 1, 1), True, 0),
+        ("clicks", 2, date(2021, 7, 12), False, 8),
+    ]
+    regional = plans.harmonize_hcp_activity(spark, model)
+    assert rows_of(regional.where("unit = 'clicks'"), "value") == [(0.5,)] * 250
+    assert caplog.text.count("unmatched rows") == 501
+
+
+def test_budget_faults_are_counted_under_each_faulty_column(spark, model_of):
+    sheet = [{"semester": " H12021 "}, {"semester": "h12021", "total_spend": "12,500"}]
+    sheet += [{"product": "", "total_spend": " "}]
+    faults = queries.validate_budgets(spark, model_of(budget_semester=sheet))
+    assert rows_of(faults.where("table_name = 'budget_semester'").drop("table_name")) == [
+        ("internal_product_code", 3, 1, 0),
+        ("internal_touchpoint_code", 3, 0, 0),
+        ("semester", 3, 0, 1),
+        ("total_spend", 3, 1, 1),
+    ]
+
+
+def test_new_years_day_is_booked_in_the_old_semester_once(spark, model_of):
+    friday, saturday = {"day": date(2021, 1, 1), "value": 3}, {"day": date(2021, 1, 2)}
+    model = model_of(field_activity=[friday, friday, saturday])
+    shifted = queries.week_snap_period_shift(spark, model)
+    assert rows_of(shifted) == [("H12021", "P3", "samples", "packs", "H22020", 1, 3)]
+
+
+def test_bridge_weights_are_summed_with_repeats_and_without_unusable_links(spark, model_of):
+    half = {"in_region": 2}
+    bridge = [half, {**half, "geo": 2}, {"in_region": 0}, {**half, "region": "R2"}]
+    model = model_of(market_bridge=bridge + [{"region": "R3", "geo": None}] * 2)
+    assert rows_of(queries.bridge_weight_audit(spark, model).drop("product")) == [
+        ("R1", 3, 2, 1, 1, "ok"),
+        ("R2", 1, 1, 0, 0.5, "under"),
+        ("R3", 2, 0, 0, 2, "over"),
+    ]
+
+
+def test_halving_invents_activity_in_a_market_with_three_links(spark, model_of):
+    model = model_of(
+        digital_media=[{"value": 10}, {"geo": 2, "value": 8}],
+        market_bridge=[{"region": region} for region in "abc"],
+    )
+    fanout = queries.market_fanout_audit(spark, model)
+    assert rows_of(fanout, "links", "input_value", "regional_value") == [(0, 8, 0), (3, 10, 15)]

@@ -1,19 +1,21 @@
-"""Publishing and maintaining stored tables: what is written when, and what never is."""
+"""Publishing the fact tables: what is written when, and what never is."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from mixfacts import DataModel, Inputs, Rules, publish, read_published
+from mixfacts.audits.queries import validate_published_facts
 from mixfacts.columns import CHANNEL, DATE
 from mixfacts.errors import CalibrationError, InputError, ReconciliationError, StorageError
-from mixfacts.operators.merge import append_unseen_records
-from mixfacts.plans import incremental
 from mixfacts.plans.publish import SALES_FACTS, TOUCHPOINT_FACTS
-from mixfacts.plans.queries import upsert_sales_deliveries
+from mixfacts.plans.queries import build_data_model
+from mixfacts.sources.schemas import FACT_TABLES, SCHEMAS
 from tests.compare import rows_of
-from tests.tables import SATURDAY, input_frame, write_inputs
+from tests.tables import input_frame, write_inputs
 
 # Detailing in 2021 falls short: the plain rows of AM count in the total but get no rate.
 INPUTS = {
@@ -32,7 +34,7 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def test_an_interrupted_run_is_finished_without_touching_what_is_complete(spark, tmp_path):
+def test_an_interrupted_run_is_finished_without_touching_what_is_complete(spark, tmp_path, caplog):
     inputs, output = write_inputs(tmp_path / "in", INPUTS), str(tmp_path / "out")
 
     def start(**options):
@@ -61,12 +63,15 @@ def test_an_interrupted_run_is_finished_without_touching_what_is_complete(spark,
     assert ("sell_out", "nbrx", 1, 3, 4, 0.75) in stored("reports/lost_volume")
     assert stored("reports/unmatched_activity") == [("field_activity", 2, 0, 0)]
     assert stored("reports/unit_rules", "feed", "rule") == [("field_activity", "none")]
+    assert stored("reports/unadjusted_units") == [("field_activity", "packs")]
+    assert "no adjustment applies: feed='field_activity', units=['packs']" in caplog.text
     assert stored("reports/reconciliation", "status") == [("mismatch",)]
     assert stored("quarantine/budget_semester", "total_spend") == [("tbd",)]
 
     write_inputs(tmp_path / "in", {"sell_out": [{"channel": "cbrx", "volume": 5}]})
     assert start(tables=[SALES_FACTS]) == [SALES_FACTS]
     assert stored(SALES_FACTS, "volume") == [(1,), (4,), (5,), (6,)]
+    assert rows_of(spark.read.parquet(f"{output}/{SALES_FACTS}")) == stored(SALES_FACTS)
 
 
 @pytest.mark.parametrize(
@@ -91,58 +96,48 @@ def test_an_absent_budget_column_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_delivery_adds_to_old_keys_once_and_leaves_other_semesters(spark, model_of, tmp_path):
-    lookup = model_of(hcp_map=[{}]).lookup
-    old = date(2020, 1, 4)
-
-    def deliver(name, *lines):
-        increment = incremental.sales_increment(input_frame(spark, "sell_out", *lines), lookup)
-        table = incremental.table_by_semester(spark, str(tmp_path))
-        return incremental.apply_sales_delivery(table, name, increment), table.read()
-
-    _, first = deliver("first", {"day": old}, {})
-    late = {"loaded_at": datetime(2023, 2, 1, 23, 59)}
-    assert deliver("late", late, late)[0]
-    applied, replayed = deliver("late", late, late)
-
-    assert not applied
-    assert rows_of(replayed, DATE, "volume", "loaded_at") == [
-        (old, 1, datetime(2021, 7, 12)),
-        (SATURDAY, 3, late["loaded_at"]),
+def test_a_declared_dimension_survives_de_duplication_sums_and_pricing(spark, model_of):
+    twice = [{"volume": 0.5}] * 2
+    given = model_of(
+        sell_out=twice, rx_funnel=twice, field_activity=[{}] * 3, hcp_map=[{}], budget_semester=[{}]
+    ).inputs.named(*SCHEMAS)
+    line = F.row_number().over(Window.orderBy(DATE))
+    team = F.when(line == 1, "north").otherwise("south")
+    tables = {name: given[name].withColumns({"team": team, "rep": line}) for name in FACT_TABLES}
+    del tables["competitor_tv"]
+
+    def published(frames):
+        model = DataModel(Inputs.from_frames(spark, frames), Rules(dimensions=["team"]))
+        return build_data_model(spark, model)
+
+    facts = published(given | tables)
+    assert rows_of(facts.where("metric IS NOT NULL"), "metric", "team", "value") == [
+        ("packs", "north", 1),
+        ("packs", "south", 2),
+        ("spend_value", "north", pytest.approx(100 / 3)),
+        ("spend_value", "south", pytest.approx(200 / 3)),
+    ]
+    by_team = [("nbrx_old", name, 0) for name in ("north", "north", "south", "south")]
+    sales = facts.where("metric IS NULL")
+    assert rows_of(sales, CHANNEL, "team", "volume") == [*by_team, ("trx", None, 0)]
+    with pytest.raises(InputError, match="lacks declared dimensions: team"):
+        published(given | tables | {"consumer_mail": given["consumer_mail"]})
+
+
+def test_validation_reads_the_stored_tables_and_stores_what_fails(spark, model_of):
+    stray = {"geo": "501", "day": date(2021, 7, 5), "value": None}
+    model = model_of(**INPUTS, competitor_tv=[{}, stray, stray, {"unit": None}])
+    publish(model)
+    facts = model.output.removeprefix("file:") + f"/{TOUCHPOINT_FACTS}"
+    published = files_under(facts)
+    summary = validate_published_facts(spark, model)
+    assert summary.count() == 12 and published and files_under(facts) == published
+    assert rows_of(summary.where("failed_rows > 0"), "check_name", "row_count", "failed_rows") == [
+        ("missing_value", 7, 2),
+        ("no_counterpart", 7, 5),
+        ("null_key", 7, 1),
+        ("off_week", 7, 2),
+        ("repeated_key", 7, 2),
+        ("unknown_region", 7, 2),
     ]
-    kept = set(first.inputFiles()) & set(replayed.inputFiles())
-    assert kept and all("H12020" in path for path in kept)
-
-
-def test_a_later_run_takes_in_the_rest_of_a_quarter(spark, tmp_path):
-    def run(*days):
-        lines = [{"loaded_at": datetime(2023, 2, day, 3, 0, 0, 250)} for day in days]
-        inputs = Inputs.from_folder(spark, write_inputs(tmp_path / "in", {"sell_out": lines}))
-        model = DataModel(inputs, output=str(tmp_path / "out"))
-        return rows_of(upsert_sales_deliveries(spark, model), "volume", "last_loaded_on")
-
-    write_inputs(tmp_path / "in", {"hcp_map": [{}]})
-    assert run() == []
-    assert run(1) == [(1, date(2023, 2, 1))]
-    assert run(8, 8) == run() == [(3, date(2023, 2, 8))]
-
-
-def test_replacing_a_semester_with_nothing_empties_only_that_semester(spark, tmp_path):
-    old = date(2020, 1, 4)
-    table = incremental.table_by_semester(spark, str(tmp_path))
-    table.replace(input_frame(spark, "competitor_tv", {"day": old}, {}))
-    elsewhere = input_frame(spark, "competitor_tv", {"day": old, "value": 9})
-    incremental.replace_semester(table, elsewhere, "H22021")
-    assert rows_of(table.read(), DATE, "value") == [(old, 1)]
-
-
-def test_the_ledger_keeps_the_first_arrival_of_each_record(spark, tmp_path):
-    ledger = incremental.table_by_semester(spark, str(tmp_path))
-    later = {"loaded_at": datetime(2022, 1, 1), "feed": "a"}
-    deliveries = (
-        [{"feed": "c"}, {"feed": "b"}, {"day": None}],
-        [later, {**later, "day": None}, {**later, "value": 2}],
-    )
-    for rows in (*deliveries, deliveries[-1]):
-        append_unseen_records(ledger, input_frame(spark, "field_activity", *rows))
-    assert rows_of(ledger.read(), "first_feed", "value") == [("a", 2), ("b", 1), ("calls", 1)]
+    assert read_published(spark, model.output, f"findings/{TOUCHPOINT_FACTS}").count() == 6

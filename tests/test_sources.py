@@ -4,6 +4,7 @@ import json
 import math
 import re
 from datetime import date, datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from mixfacts import Inputs, Location, Rules
 from mixfacts.columns import DATE, GEO, PRODUCT, TOUCHPOINT
-from mixfacts.errors import ConfigurationError, InputError, StorageError
+from mixfacts.errors import ConfigurationError, InputError
 from mixfacts.operators.calibration import calibration_rows
+from mixfacts.operators.frames import combine
+from mixfacts.sources import batches, scratch
+from mixfacts.sources.batches import BatchTable
 from mixfacts.sources.formats import FORMATS, write_options
 from mixfacts.sources.profile import profile_columns
+from mixfacts.sources.schemas import SCHEMAS
 from mixfacts.sources.scratch import materialize, shared_folder
 from mixfacts.sources.tables import StoredTable, store
 from tests.compare import assert_same_table, plan_of, rows_of
@@ -146,41 +151,66 @@ def test_the_profile_counts_missing_distinct_and_code_points(spark):
 
 
 def test_a_failed_write_leaves_the_last_complete_table(spark, tmp_path):
-    store(spark.range(3), str(tmp_path))
+    path = str(tmp_path / "table")
+    store(spark.range(3), path)
     failing = spark.range(8).where(F.assert_true(F.col("id") < 7).isNull())
     with pytest.raises(PySparkException):
-        store(failing, str(tmp_path))
-    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,), (2,)]
+        store(failing, path)
+    assert rows_of(StoredTable(spark, path).read()) == [(0,), (1,), (2,)]
+    assert spark.read.parquet(path).count() == 3
 
 
-def test_a_reader_keeps_its_version_and_a_reopened_table_finds_the_newest(spark, tmp_path):
-    first = store(spark.range(1), str(tmp_path))
-    for number in range(2, 7):
-        table = StoredTable(spark, str(tmp_path))
+def test_any_reader_finds_just_the_current_rows_and_nothing_is_deleted(spark, tmp_path):
+    path = str(tmp_path / "table")
+    store(spark.range(1), path)
+    for number in (2, 3):
+        table = StoredTable(spark, path)
         assert table.notes.get("number", 1) == number - 1
         table.replace(table.read().withColumn("id", F.col("id") + 1), {"number": number})
-    assert rows_of(first) == [(0,)]
-    assert rows_of(spark.read.parquet(*table.folders())) == [(5,)]
-    assert len(table.unused_folders()) == 5
+    assert rows_of(spark.read.parquet(path)) == [(2,)]
+    assert len(list((tmp_path / "_replaced").iterdir())) == 2
 
 
-def test_appends_add_to_their_partitions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partition=F.col("id"))
-    table.append(spark.range(2)).append(spark.range(1, 3))
-    assert rows_of(table.read(["1"])) == [(1,), (1,)] and table.read().count() == 4
+def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
+    rows = spark.range(0).withColumn("part", F.lit("a"))
+    table = StoredTable(spark, str(tmp_path / "table")).replace(rows, partition_by="part")
+    assert table.read().dtypes == rows.dtypes and table.read().isEmpty()
 
 
-def test_the_second_of_two_writers_fails(spark, tmp_path):
-    first, second = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
-    first.replace(spark.range(1))
-    with pytest.raises(StorageError, match="another writer"):
-        second.replace(spark.range(2))
-    assert StoredTable(spark, str(tmp_path)).read().count() == 1
+def test_many_batches_keep_few_folders_and_leave_those_of_other_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDERS_PER_MERGE", 2)
 
+    def opened():
+        return BatchTable(spark, str(tmp_path), partial(combine, measures={"n": F.sum}))
 
-def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partition=F.col("id")).replace(spark.range(0))
-    assert table.read().dtypes == [("id", "bigint")] and table.read().isEmpty()
+    increment = spark.range(2, numPartitions=1).withColumn("n", F.lit(1).cast("long"))
+    opened().add(increment)
+    table = opened()
+    for number in range(1, 18):
+        table.add(increment, {"number": number})
+        assert len(list(tmp_path.glob("batches-*"))) <= 7
+    (tmp_path / "batches-00000018-00000018").mkdir()
+
+    table = opened()
+    assert (table.notes, rows_of(table.read())) == ({"number": 17}, [(0, 18), (1, 18)])
+    assert len(table.read().inputFiles()) == 2
+    assert [path[-2:] for path in table.unused_folders()] == ["00", "16", "18"]
+
+
+def test_a_settled_table_is_whole_whether_or_not_it_is_small(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SMALL_ROWS", 3)
+    small, large = scratch.settle(spark.range(3)), scratch.settle(spark.range(5))
+    assert (small.count(), large.count()) == (3, 5)
+    assert large.inputFiles() and not small.inputFiles()
+
+
+def test_extra_columns_are_read_from_any_json_line_of_field_records(spark, tmp_path):
+    record = dict.fromkeys(SCHEMAS["field_activity"].names)
+    lines = json.dumps(record), json.dumps({**record, "rep.id": "r7"})
+    (tmp_path / "field_activity.json").write_text("\n".join(lines))
+    inputs = Inputs(spark, [Location(str(tmp_path), "json", ["field_activity"])])
+    assert inputs["field_activity"].columns == list(record)
+    assert rows_of(inputs.with_extras("field_activity"), "rep.id") == [(None,), ("r7",)]
 
 
 def test_a_table_is_materialized_once(spark):

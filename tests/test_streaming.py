@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from mixfacts import DataModel, Inputs
 from mixfacts.columns import CHANNEL, DATE, GEO, PRODUCT
 from mixfacts.errors import InputError, StorageError
-from mixfacts.sources.tables import StoredTable
+from mixfacts.sources.batches import BatchTable
 from mixfacts.streaming.jobs import STREAMS, keep_field_activity, read_streamed
 from mixfacts.streaming.sinks import Target
 from tests.compare import rows_of
@@ -89,6 +89,14 @@ def test_sales_are_rounded_on_their_complete_sum(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_a_late_line_writes_only_its_own_key_and_total(spark, tmp_path):
+    stream = Landing(spark, tmp_path, "sales_with_total", hcp_map=[{}])
+    stream.deliver(sell_out=[{"day": date(2021, 7, day)} for day in range(1, 31)])
+    assert stream.deliver(sell_out=[{"volume": 2}]).count() == 60
+    written = spark.read.parquet(str(max(tmp_path.glob("out/streams/sales_with_total/batches-*"))))
+    assert rows_of(written, CHANNEL, "volume") == [("nbrx_old", 3), ("trx", 3)]
+
+
 def test_every_unplaced_airing_is_quarantined_once(spark, tmp_path, monkeypatch):
     bridge = [{"in_region": 4}, {"in_region": 4}, {"in_region": 0}, {"geo": None, "region": "R2"}]
     stream = Landing(spark, tmp_path, "tv_ratings", market_bridge=bridge)
@@ -149,7 +157,8 @@ def test_only_a_folder_can_be_streamed(spark, tmp_path):
 
 
 def test_a_table_refuses_batches_from_another_checkpoint(spark, tmp_path):
-    target = Target(str(tmp_path), StoredTable.append)
+    table = BatchTable(spark, str(tmp_path))
+    target = Target(table, table.add)
     target.apply(spark.range(1), "first stream", 5)
     with pytest.raises(StorageError, match="another checkpoint"):
         target.apply(spark.range(1), "second stream", 0)
