@@ -12,7 +12,7 @@ from mixfacts.operators.frames import all_present, report_names, sum_by
 from mixfacts.operators.joins import join_summary
 from mixfacts.operators.sales import is_total_member
 from mixfacts.rules import Rules
-from mixfacts.sources.scratch import materialize
+from mixfacts.sources.scratch import stage
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -35,7 +35,7 @@ def rank_into_deciles(volumes: DataFrame) -> DataFrame:
 
     Distinct volumes are ranked rather than prescribers, so equal volumes share a band.
     """
-    volumes = materialize(volumes)
+    volumes = stage(volumes)
     histogram = volumes.groupBy("product", "volume").agg(F.sum("volume").alias("held"))
     tenths_above = F.least(F.floor(10 * F.col("held_above") / F.col("held_total")), F.lit(9))
     bands = with_totals_above(histogram, "product", "volume", ["held"]).select(
@@ -44,7 +44,7 @@ def rank_into_deciles(volumes: DataFrame) -> DataFrame:
         F.col("held_above").alias("volume_above"),
         (10 - tenths_above).cast("int").alias("decile"),
     )
-    return join_summary(volumes, bands, ["product", "volume"])
+    return join_summary(volumes, stage(bands), ["product", "volume"])
 
 
 def volume_quantiles(sales: DataFrame, rules: Rules, percents: Sequence[int]) -> DataFrame:

@@ -9,7 +9,6 @@ from mixfacts.analytics import audiences, field_force, media, prescribers, sales
 from mixfacts.columns import CHANNEL
 from mixfacts.concurrency import concurrently
 from mixfacts.operators.activity import harmonize
-from mixfacts.operators.feeds import is_spend
 from mixfacts.operators.sales import weekly_volume
 from mixfacts.operators.units import WEIGHT, apply_unit_rule, rule_of
 from mixfacts.plans.model import DataModel, Source, open_model
@@ -38,9 +37,8 @@ def digital_budget_pacing(spark: SparkSession, source: Source) -> DataFrame:
 def billed_against_allocated(spark: SparkSession, source: Source) -> DataFrame:
     """Whether digital budgets are allocated to the regions in which they were actually billed."""
     model = open_model(spark, source)
-    bills = model.inputs["digital_media"].where(is_spend(model.rules))
-    billed = media.split_by_audience(bills, model.inputs["market_bridge"])
-    return spend.compare_with_bills(model.spend, billed)
+    digital, unit_rule = model.inputs["digital_media"], rule_of(model.unit_rules, "digital_media")
+    return spend.compare_with_bills(model.spend, digital, model.links, unit_rule, model.rules)
 
 
 def regional_spend_in_cents(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,13 +8,12 @@ from mixfacts.functions.numbers import total
 from mixfacts.operators.calibration import calibration_rows, side_by_side
 from mixfacts.operators.frames import all_present, report_names, sum_by
 from mixfacts.operators.geography import placed
-from mixfacts.operators.joins import join_tallies
+from mixfacts.operators.joins import join_summary, join_tallies
 from mixfacts.rules import Rules
 from mixfacts.sources.scratch import materialize
 
 # A year of whole weeks, so that a week is compared with the same weekdays.
 _DAYS_PER_YEAR = 364
-MAX_CELLS_PER_TASK = 1_000_000
 
 
 def rolling_growth(weekly: DataFrame, weeks: int) -> DataFrame:
@@ -43,25 +42,50 @@ def monthly_coverage(
     return report_names(sum_by(paired, [PRODUCT, GEO, "month"], *volumes))
 
 
-def rake(coverage: DataFrame, sweeps: int, max_cells: int = MAX_CELLS_PER_TASK) -> DataFrame:
+def rake(coverage: DataFrame, sweeps: int) -> DataFrame:
     """Scale the funnel's positive cells toward the trusted total of every region and month.
 
     This is iterative proportional fitting: each sweep matches the regions, then the months, and
-    skips any without a positive target. Up to ``max_cells``, a product's cells are kept together
-    and the sweeps need no shuffle; a larger table is shuffled for every step.
+    skips any without a positive target. The cells never move. A region is one row with an entry
+    per month, so its factor follows from that row, and a sweep shuffles only sums by month.
     """
     coverage = materialize(coverage)
-    if coverage.count() <= max_cells:
-        coverage = coverage.repartition("product")
-    margins = {f"{by}_target": Window.partitionBy("product", by) for by in ("region", "month")}
-    targets = {name: F.sum("sell_out_volume").over(cells) for name, cells in margins.items()}
-    raked = F.col("raked_volume")
-    steps = [
-        raked * F.when(F.col(name) > 0, F.try_divide(name, F.sum(raked).over(cells))).otherwise(1.0)
-        for name, cells in margins.items()
-    ]
-    table = coverage.withColumns({**targets, "raked_volume": F.col("funnel_volume")})
-    table = table.where("funnel_volume > 0")
-    for step in steps * sweeps:
-        table = table.withColumn("raked_volume", step)
-    return table.select("product", "region", "month", "funnel_volume", "raked_volume")
+    months = sorted(row.month for row in coverage.select("month").distinct().collect()) or [None]
+    month, funnel = F.col("month"), F.col("funnel_volume")
+    cells = (F.sum(F.when((month == each) & (funnel > 0), funnel)) for each in months)
+    regions = materialize(
+        coverage.groupBy("product", "region").agg(
+            F.array(*cells).alias("cells"),
+            F.array(*(total("sell_out_volume", month == each) for each in months)).alias("trusted"),
+            total("sell_out_volume").alias("target"),
+        )
+    )
+
+    def factor(target: Column, reached: Column) -> Column:
+        return F.when(target > 0, F.try_divide(target, reached)).otherwise(1.0)
+
+    def month_factor(at: int) -> Column:
+        reached = F.sum(F.col("cells")[at] * F.col("region_factor"))
+        return factor(F.sum(F.col("trusted")[at]), reached)
+
+    scaled = F.zip_with("cells", "month_factors", lambda cell, by: F.zeroifnull(cell * by))
+    region_factor = factor(F.col("target"), F.aggregate(scaled, F.lit(0.0), lambda a, b: a + b))
+    month_factors = F.array(*map(month_factor, range(len(months)))).alias("month_factors")
+
+    matched = regions.withColumn("region_factor", F.lit(1.0))
+    factors = regions.groupBy("product").agg(F.lit([1.0] * len(months)).alias("month_factors"))
+    for _ in range(sweeps):
+        matched = join_summary(regions, factors, ["product"])
+        matched = matched.withColumn("region_factor", region_factor).drop("month_factors")
+        factors = matched.groupBy("product").agg(month_factors)
+
+    entries = join_summary(matched, factors, ["product"])
+    entries = entries.select("*", F.posexplode("cells").alias("at", "funnel_volume"))
+    raked = funnel * F.col("region_factor") * F.get("month_factors", "at")
+    return entries.where(funnel.isNotNull()).select(
+        "product",
+        "region",
+        F.get(F.lit(months).cast("array<date>"), "at").alias("month"),
+        funnel,
+        raked.alias("raked_volume"),
+    )

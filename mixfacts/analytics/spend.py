@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.columns import CHANNEL, DATE, GEO, PRODUCT, SEMESTER_KEYS, TOUCHPOINT
 from mixfacts.functions.numbers import total
 from mixfacts.functions.periods import semester_label, week_start
-from mixfacts.operators.feeds import is_spend
+from mixfacts.operators.feeds import is_spend, with_market
 from mixfacts.operators.frames import all_present, report_names, stack, sum_by
-from mixfacts.operators.geography import placed
+from mixfacts.operators.geography import attach_links, placed
 from mixfacts.operators.hierarchy import append_parent_product, recode_to_top
+from mixfacts.operators.joins import join_summary
+from mixfacts.operators.units import apply_unit_rule
 from mixfacts.rules import Rules
 
 # Four decimals of a cent are coarser than the noise that the order of additions leaves in a sum,
@@ -77,18 +79,33 @@ def pace_against_plan(feed: DataFrame, plan: DataFrame, rules: Rules) -> DataFra
     )
 
 
-def compare_with_bills(spend: DataFrame, billed: DataFrame) -> DataFrame:
-    """Each region's share of the allocated and of the billed money, wherever both exist.
+def compare_with_bills(
+    spend: DataFrame, feed: DataFrame, links: DataFrame, unit_rule: str, rules: Rules
+) -> DataFrame:
+    """Each region's share of the money allocated to a feed's touchpoints, and of what it billed.
 
-    ``billed`` is by region, product, touchpoint and date. Allocation assumes that a unit costs
-    the same everywhere; unequal shares show where it does not.
+    Bills reach the regions through the same links and unit rule as the feed's activity, so shares
+    differ only where prices do. A side without money has null shares. Bills of markets without a
+    region stay whole under the null region, outside the shares.
     """
-    sides = {"allocated": report_names(spend), "billed": billed}
-    amounts = stack(rows.withColumnRenamed("value", name) for name, rows in sides.items())
-    keys = semester_label(DATE).alias("semester"), "product", "touchpoint", "region"
-    all_regions = Window.partitionBy("semester", "product", "touchpoint")
-    shares = {f"{name}_share": F.try_divide(name, F.sum(name).over(all_regions)) for name in sides}
-    return sum_by(amounts, keys, *sides).withColumns(shares).where(all_present(*shares))
+    codes, value = (PRODUCT, TOUCHPOINT, DATE), F.col("value")
+    bills = with_market(feed.where(is_spend(rules) & all_present(*codes)))
+    linked = attach_links(bills.select("market", *codes, "value"), placed(links), {"value": total})
+    amounts = {"value": value * F.col("links"), "weighted_value": value * F.col("weight")}
+    moved = apply_unit_rule(linked.withColumns({**amounts, "whole": value}), unit_rule, rules)
+    in_region = F.col(GEO).isNotNull()
+    billed = moved.withColumn("billed", F.when(in_region, value).otherwise(F.col("whole")))
+    allocated = join_summary(spend, feed.select(TOUCHPOINT).distinct(), [TOUCHPOINT], "semi")
+
+    def share(side: str) -> Column:
+        placed_money = F.when(in_region, F.col(side))
+        all_regions = F.sum(placed_money).over(Window.partitionBy(*SEMESTER_KEYS))
+        return F.try_divide(placed_money, all_regions)
+
+    sides = "allocated", "billed"
+    keys = semester_label(DATE).alias("semester"), PRODUCT, TOUCHPOINT, GEO
+    sums = sum_by(stack([allocated.withColumn("allocated", value), billed]), keys, *sides)
+    return report_names(sums.withColumns({f"{side}_share": share(side) for side in sides}))
 
 
 def book_in_cents(spend: DataFrame) -> DataFrame:
@@ -100,10 +117,10 @@ def book_in_cents(spend: DataFrame) -> DataFrame:
 
 def _largest_remainders(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Round down, then give a group's spare cents to the regions that lost the most."""
-    cents = (100 * F.col("exact_spend")).try_cast(_CENTS)
+    cents = (100 * F.col("exact_spend")).cast(_CENTS)
     whole = F.floor(cents)
     group = Window.partitionBy(*keys)
-    due = F.bround((100 * F.sum("exact_spend").over(group)).try_cast(_CENTS))
+    due = F.bround((100 * F.sum("exact_spend").over(group)).cast(_CENTS))
     place = F.row_number().over(group.orderBy((cents - whole).desc(), GEO))
     spare_cent = (place <= due - F.sum(whole).over(group)).cast("int")
-    return amounts.withColumn("spend_cents", (whole + spare_cent).try_cast("long"))
+    return amounts.withColumn("spend_cents", (whole + spare_cent).cast("long"))

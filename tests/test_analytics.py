@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mixfacts import Rules
 from mixfacts.analytics import audiences, field_force, media, prescribers, queries, sales, spend
 from mixfacts.columns import DATE, PRESCRIBER, PRODUCT, TOUCHPOINT
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import rows_of, run_sql
 from tests.tables import SATURDAY, frame, input_frame
 
 RULES = Rules()
@@ -83,11 +83,10 @@ def test_a_long_chain_of_markets_joins_its_regions(spark):
     assert rows_of(groups) == [*expected, ("alone", "alone", 1, 0)]
 
 
-def test_raking_matches_months_whether_or_not_cells_are_kept_together(usual):
+def test_twenty_sweeps_of_raking_match_every_month(usual):
     sell_out, funnel = usual.inputs["sell_out"], usual.inputs["rx_funnel"]
     coverage = sales.monthly_coverage(sell_out, funnel, usual.lookup, RULES)
-    raked = sales.rake(coverage, sweeps=2).toArrow()
-    assert_same_table(sales.rake(coverage, sweeps=2, max_cells=0), raked)
+    raked = sales.rake(coverage, sweeps=20).toArrow()
     months = raked.to_pandas().groupby(["product", "month"])["raked_volume"].sum()
     targets = coverage.toPandas().groupby(["product", "month"])["sell_out_volume"].sum()
     targets = targets[months.index].loc[lambda target: target > 0]
