@@ -11,9 +11,11 @@ def nan_to_null(measure: Column | str) -> Column:
     return F.nanvl(measure, F.lit(None))
 
 
-def finite_or_zero(measure: str) -> Column:
-    """The measure as a model can use it: 0 if it is missing, or too large to be squared."""
-    return F.when(F.abs(measure) < 1e100, F.col(measure)).otherwise(0.0)
+def model_input(measure: str) -> Column:
+    """The measure, or 0 if it is missing. One that is too large to be squared fails the job."""
+    amount = F.zeroifnull(nan_to_null(measure))
+    fault = F.concat(F.lit(f"no model can be fitted to a {measure} of "), amount.cast("string"))
+    return F.when(F.abs(amount) < 1e100, amount).otherwise(F.raise_error(fault))
 
 
 def total(measure: Column | str, where: Column | None = None) -> Column:

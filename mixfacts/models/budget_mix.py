@@ -1,80 +1,102 @@
 """Moving a fixed budget to where the response curves promise the most prescriptions.
 
-A *cell* is a product, region and tactic. Scaling its weekly spend by ``m`` is taken to yield
-``contribution * m / (elasticity + (1 - elasticity) * m)``: the saturating curve that has the
-fitted value and slope at today's spend. Such curves are concave, so the best mix gives the last
-unit of money the same return in every cell that is not at a limit. The search is for that one
-number, and each pass tries many candidates in a single aggregation.
+A *cell* is a product, region and tactic. If its spend is scaled by ``m``, a week whose fitted
+saturation is ``p`` today yields ``ceiling * m * p / (1 - p + m * p)``. Such curves are concave, so
+the best mix gives the last unit of money the same return in every cell that is not at a limit.
+
+The inverse square root of a cell's return, its *resistance*, is nearly linear in ``m``. Each Newton
+step takes it as linear at the current mix and searches for the common return that spends the
+budget, trying many candidates in one aggregation. The steps end when the mix stands still.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.errors import ConfigurationError
+from mixfacts.errors import ConfigurationError, ConvergenceError
 from mixfacts.sources.scratch import materialize
 
 _LOG_RETURN_RANGE = (-80.0, 80.0)
 _CANDIDATES = 256
 _PASSES = 3
+_MAX_NEWTON_STEPS = 50
+_SETTLED_SCALE = 1e-4
 # Cells without an effect rank last, but still take the money that no other cell has room for.
-_LEAST_RETURN = 1e-15
-_ELASTICITY_RANGE = (0.001, 0.999)
+_LEAST_RETURN = 1e-24
 
 
 def reallocate(curves: DataFrame, lowest: float, highest: float) -> DataFrame:
     """The spend per cell that maximizes predicted prescriptions at an unchanged total.
 
     Every cell keeps between ``lowest`` and ``highest`` times its spend, since a curve says little
-    about amounts far from those it was fitted on. ``marginal_return`` is the prescriptions that
-    one more unit of money would bring after the move.
+    about amounts far from those it was fitted on. A cell without a curve, or in net credit, stays
+    as it is. ``marginal_return`` is what one more unit of money would bring after the move.
     """
     if not 0 <= lowest < 1 < highest:
         raise ConfigurationError("the limits must satisfy 0 <= lowest < 1 < highest")
-    spend, contribution, elasticity = F.col("spend"), F.col("contribution"), F.col("elasticity")
-    cells = materialize(
-        curves.where(spend > 0).withColumn("elasticity", _clip(elasticity, *_ELASTICITY_RANGE))
-    )
-    return_today = contribution * elasticity / spend
-
-    def scale_at(log_return: Column) -> Column:
-        room = F.sqrt(F.greatest(return_today, F.lit(_LEAST_RETURN)) / F.exp(log_return))
-        return _clip((room - elasticity) / (1 - elasticity), lowest, highest)
-
-    overspend = F.sum(spend * (scale_at(F.col("log_return")) - 1))
-    low, high, share = _balance(cells, overspend)
-    scale = F.col("scale")
-    damping = elasticity + (1 - elasticity) * scale
-    best = (1 - share) * scale_at(F.lit(low)) + share * scale_at(F.lit(high))
-    return cells.withColumn("scale", best).select(
+    spend, scale = F.col("spend"), F.col("scale")
+    cells = curves.where(F.col("tactic").isNotNull()).withColumn("scale", F.lit(1.0))
+    movable = (spend > 0) & F.col("saturation").isNotNull()
+    moved = _optimize(cells.where(movable), lowest, highest)
+    return moved.unionByName(cells.where(~movable)).select(
         "product",
         "region",
         "tactic",
         spend.alias("current_spend"),
         (spend * scale).alias("optimal_spend"),
-        contribution.alias("current_volume"),
-        (contribution * scale / damping).alias("optimal_volume"),
-        (return_today / damping**2).alias("marginal_return"),
+        F.col("contribution").alias("current_volume"),
+        F.zeroifnull(scale * _over_weeks(1, 0)).alias("optimal_volume"),
+        F.when(movable, _over_weeks(1, 1) / spend).alias("marginal_return"),
     )
 
 
+def _over_weeks(filled: int, free: int) -> Column:
+    """The sum over a cell's weeks from which its yield and the derivatives in ``m`` follow."""
+
+    def add(so_far: Column, p: Column) -> Column:
+        damping = 1 - p + F.col("scale") * p
+        return so_far + (p / damping) ** filled * ((1 - p) / damping) ** free
+
+    return F.col("ceiling") * F.aggregate("saturation", F.lit(0.0), add)
+
+
+def _optimize(cells: DataFrame, lowest: float, highest: float) -> DataFrame:
+    if cells.isEmpty():
+        return cells
+    spend, scale, gain = F.col("spend"), F.col("scale"), F.col("gain")
+    has_effect, idle = gain > _LEAST_RETURN, _LEAST_RETURN**-0.5
+    tangent = {
+        "resistance": F.when(has_effect, gain**-0.5).otherwise(idle * (1 + scale)),
+        "slope": F.when(has_effect, gain**-1.5 * _over_weeks(2, 1) / spend).otherwise(idle),
+    }
+
+    def scale_at(log_return: Column) -> Column:
+        free = scale + (F.exp(-log_return / 2) - F.col("resistance")) / F.col("slope")
+        return F.least(F.greatest(free, F.lit(lowest)), F.lit(highest))
+
+    overspend = F.sum(spend * (scale_at(F.col("log_return")) - 1))
+    for _ in range(_MAX_NEWTON_STEPS):
+        returns = cells.withColumn("gain", _over_weeks(1, 1) / spend)
+        sloped = materialize(returns.withColumns(tangent))
+        low, high, share = _balance(sloped, overspend)
+        best = (1 - share) * scale_at(F.lit(low)) + share * scale_at(F.lit(high))
+        cells = sloped.withColumn("scale", best).select(*cells.columns)
+        if sloped.where(F.abs(best - scale) > _SETTLED_SCALE).isEmpty():
+            return cells
+    raise ConvergenceError(f"the mix did not settle in {_MAX_NEWTON_STEPS} steps")
+
+
 def _balance(cells: DataFrame, overspend: Column) -> tuple[float, float, float]:
     """Two close log returns that overspend and underspend, and the blend that does neither."""
-    (low, high), share = _LOG_RETURN_RANGE, 0.0
+    low, high = _LOG_RETURN_RANGE
     for _ in range(_PASSES):
         step = (high - low) / _CANDIDATES
-        tried = cells.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_CANDIDATES))))
+        tried = cells.withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(_CANDIDATES + 1))))
         tried = tried.withColumn("log_return", low + step * F.col("step"))
-        outcomes = sorted(tried.groupBy("step").agg(overspend.alias("excess")).collect())
-        excess = np.array([outcome.excess for outcome in outcomes])
+        steps, excess = np.array(sorted(tried.groupBy("step").agg(overspend).collect())).T
         crossings = np.flatnonzero((excess[:-1] >= 0) & (excess[1:] < 0))
         if len(crossings) == 0:
-            break
-        at = int(crossings[0])
-        low, high = low + step * at, low + step * (at + 1)
-        share = float(excess[at] / (excess[at] - excess[at + 1]))
-    return low, high, share
-
-
-def _clip(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+            raise ConvergenceError("no common return spends exactly the budget")
+        at = crossings[0]
+        low, high = (low + step * steps[at : at + 2]).tolist()
+    return low, high, float(excess[at] / (excess[at] - excess[at + 1]))

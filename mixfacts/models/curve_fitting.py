@@ -1,6 +1,8 @@
 """The NumPy steps of the response-curve fit, which `mixfacts.models.curves` runs inside tasks.
 
-A *series* is one row of `mixfacts.models.curves.regional_series`: a single region and product.
+A *series* is one row of `mixfacts.models.curves.regional_series`: a single region and product. It
+also carries each tactic's shape so far, and the number of ``held_out`` weeks at its end that the
+fit must not see.
 """
 
 from collections.abc import Iterator
@@ -10,10 +12,12 @@ from typing import Any
 import numpy as np
 import pandas as pd
 
-# Candidate shapes. Half-saturation is a multiple of the weekly spend usual for a region's size.
-RETENTIONS = (0.0, 0.3, 0.5, 0.7, 0.85)
-HALF_SATURATIONS = (0.5, 2.0, 8.0)
-_RETENTION, _HALF_SATURATION = np.array(list(product(RETENTIONS, HALF_SATURATIONS))).T
+# Where the search starts. Half-saturation is a multiple of the spend usual for a region's size.
+FIRST_RETENTION, FIRST_HALF_SATURATION = 0.45, 2.0
+MAX_RETENTION = 0.97
+
+# Each pass tries this many steps of retention and of half-saturation around the best shape so far.
+_RETENTION_STEPS, _SATURATION_STEPS = np.array(list(product((0, -1, 1, -2, 2), (0, -1, 1)))).T
 
 # Prior standard deviations of a tactic's share of sales, and of a region's effect relative to
 # its product's.
@@ -21,33 +25,41 @@ SHARE_PRIOR = 0.05
 REGION_PRIOR = 0.5
 
 _WEEKS_PER_YEAR = 365.25 / 7
-_MAX_SWEEPS = 200
+_MAX_SWEEPS = 100_000
 _TINY = 1e-12
 
-MOMENTS = "product string, weeks long, exposure array<double>, scatter array<double>"
-SHAPES = "product string, shapes array<int>, effects array<double>"
+_FIT = "product string, held_out int"
+MOMENTS = (
+    f"{_FIT}, retentions array<double>, half_saturations array<double>, "
+    "weeks long, exposure array<double>, scatter array<double>"
+)
+SHAPES = f"{_FIT}, retentions array<double>, half_saturations array<double>, effects array<double>"
 CURVES = (
     "product string, region string, tactic string, retention double, half_saturation double, "
-    "ceiling double, spend double, contribution double, elasticity double, r_squared double"
+    "ceiling double, contribution double, elasticity double, saturation array<double>, "
+    "r_squared double"
 )
+ERRORS = "product string, region string, held_out_error double, base_only_error double"
 
 
-def sum_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce a task's series to one scatter matrix per product, over all candidates and sales.
+def sum_moments(batches: Iterator[pd.DataFrame], zoom: int) -> Iterator[pd.DataFrame]:
+    """Reduce a task's series to one scatter matrix per fit, over all candidates and sales.
 
     Counts vary with their size, so a series is weighted by the inverse of it.
     """
     for batch in batches:
-        for name, regions in batch.groupby("product"):
+        for fit, regions in batch.groupby(["product", "held_out"]):
+            shapes = _candidates(regions.iloc[0], zoom)
             weeks = exposure = scatter = 0
             for series in regions.itertuples():
-                candidates = series.typical * _pressure(series).reshape(len(series.volume), -1)
-                columns = np.column_stack([candidates, series.volume])
-                varying = _beyond_base(columns, series)
-                weeks += len(columns)
-                exposure += np.append(candidates.sum(axis=0), series.typical * len(columns))
+                pressure = _pressure(series, *shapes).reshape(len(series.volume), -1)
+                columns = np.column_stack([series.typical * pressure, series.volume])
+                known = _known(series)
+                varying = _beyond_base(columns, series)[:known]
+                weeks += known
+                exposure += np.append(columns[:known, :-1].sum(axis=0), series.typical * known)
                 scatter += varying.T @ varying / series.typical
-            yield pd.DataFrame([(name, weeks, exposure, scatter.ravel())])
+            yield pd.DataFrame([(*fit, *map(np.ravel, shapes), weeks, exposure, scatter.ravel())])
 
 
 def choose_shapes(moments: pd.DataFrame) -> pd.DataFrame:
@@ -62,9 +74,10 @@ def choose_shapes(moments: pd.DataFrame) -> pd.DataFrame:
     prior = noise * (exposure[:-1] / exposure[-1] / SHARE_PRIOR) ** 2 + _TINY
     gram, with_sales = scatter[:-1, :-1] + np.diag(prior), scatter[:-1, -1]
 
-    by_chance = 2 * np.log(len(_RETENTION)) * noise
+    by_chance = 2 * np.log(len(_RETENTION_STEPS)) * noise
     effects = np.zeros(len(gram))
-    tactics = np.arange(len(gram)).reshape(-1, len(_RETENTION))
+    tactics = np.arange(len(gram)).reshape(-1, len(_RETENTION_STEPS))
+    fit = moments.iloc[0]
     for _ in range(_MAX_SWEEPS):
         before = effects.copy()
         for candidates in tactics:
@@ -74,10 +87,13 @@ def choose_shapes(moments: pd.DataFrame) -> pd.DataFrame:
             gains = unexplained * fitted
             if gains.max() > by_chance:
                 effects[candidates[gains.argmax()]] = fitted[gains.argmax()]
-        if np.allclose(effects, before, rtol=1e-9, atol=_TINY):
+        if np.allclose(effects[tactics].sum(1), before[tactics].sum(1), rtol=1e-9, atol=_TINY):
             break
-    chosen = effects[tactics]
-    return pd.DataFrame([(moments["product"].iat[0], chosen.argmax(axis=1), chosen.max(axis=1))])
+    else:
+        raise RuntimeError(f"the effects of the tactics of {fit['product']!r} did not settle")
+    chosen = tactics[:, 0] + effects[tactics].argmax(axis=1)
+    shapes = fit.retentions[chosen], fit.half_saturations[chosen]
+    return pd.DataFrame([(fit["product"], fit.held_out, *shapes, effects[chosen])])
 
 
 def fit_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,53 +103,77 @@ def fit_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _regional_curves(series).assign(product=series.product, region=series.region)
 
 
-def _regional_curves(series: Any) -> pd.DataFrame:
-    pressure = _pressure(series)[:, np.arange(len(series.tactics)), series.shapes]
+def judge_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The mean squared error in each series' held-out weeks, with and without the tactics."""
+    for batch in batches:
+        for series in batch.itertuples():
+            pressure, ceiling = _regional_fit(series)
+            unexplained = series.volume - pressure @ ceiling, series.volume
+            misses = (_beyond_base(volume, series)[_known(series) :] for volume in unexplained)
+            yield pd.DataFrame([(series.product, series.region, *(np.mean(m**2) for m in misses))])
+
+
+def _candidates(series: Any, zoom: int) -> tuple[np.ndarray, np.ndarray]:
+    """Retentions and half-saturations by tactic and candidate, closer together at each zoom."""
+    retentions = series.retentions[:, None] + _RETENTION_STEPS * FIRST_RETENTION / 2 / 3**zoom
+    half_saturations = series.half_saturations[:, None] * 4 ** (_SATURATION_STEPS / 2**zoom)
+    return retentions.clip(0, MAX_RETENTION), half_saturations
+
+
+def _regional_fit(series: Any) -> tuple[np.ndarray, np.ndarray]:
+    """The pressure by week and tactic under the chosen shapes, and the region's ceilings."""
+    shapes = series.retentions[:, None], series.half_saturations[:, None]
+    pressure, known = _pressure(series, *shapes)[:, :, 0], _known(series)
     pooled = series.typical * series.effects
-    expected = _beyond_base(pressure * pooled, series)
-    missed = _beyond_base(series.volume, series) - expected.sum(axis=1)
+    expected = _beyond_base(pressure * pooled, series)[:known]
+    missed = _beyond_base(series.volume, series)[:known] - expected.sum(axis=1)
     prior = (missed.var() / REGION_PRIOR**2 + _TINY) * np.eye(len(pooled))
     relative = 1 + np.linalg.lstsq(expected.T @ expected + prior, expected.T @ missed)[0]
-    ceiling = pooled * np.maximum(relative, 0)
+    return pressure, pooled * np.maximum(relative, 0)
+
 
+def _regional_curves(series: Any) -> pd.DataFrame:
+    pressure, ceiling = _regional_fit(series)
     reached = pressure.sum(axis=0)
     tactics = pd.DataFrame(
         {
             "tactic": series.tactics,
-            "retention": _RETENTION[series.shapes],
-            "half_saturation": _HALF_SATURATION[series.shapes] * series.typical * series.intensity,
+            "retention": series.retentions,
+            "half_saturation": series.half_saturations * series.typical * series.intensity,
             "ceiling": ceiling,
-            "spend": _weekly_spend(series).sum(axis=0),
             "contribution": ceiling * reached,
             "elasticity": (pressure * (1 - pressure)).sum(axis=0) / np.maximum(reached, _TINY),
+            "saturation": pd.Series(list(pressure.T), dtype=object),
         }
-    ).query("spend > 0")
+    )[reached > 0]
     residuals = _beyond_base(series.volume - pressure @ ceiling, series)
     base = {
-        "spend": 0.0,
         "contribution": series.volume.sum() - tactics["contribution"].sum(),
+        "saturation": None,
         "r_squared": 1 - residuals.var() / (series.volume.var() or np.nan),
     }
     return pd.concat([tactics, pd.DataFrame([base])])
 
 
-def _weekly_spend(series: Any) -> np.ndarray:
-    spend = np.zeros((len(series.volume), len(series.tactics)))
-    spend[series.spend_weeks, series.spend_tactics] = series.spend_amounts
-    return spend
+def _known(series: Any) -> int:
+    return len(series.volume) - series.held_out
 
 
-def _pressure(series: Any) -> np.ndarray:
+def _pressure(series: Any, retentions: np.ndarray, half_saturations: np.ndarray) -> np.ndarray:
     """Spend carried over and saturated to between 0 and 1, by week, tactic and candidate shape."""
-    stock = _weekly_spend(series)[:, :, None] * (1 - _RETENTION)
+    spend = np.zeros((len(series.volume), len(series.tactics)))
+    spend[series.spend_weeks, series.spend_tactics] = series.spend_amounts
+    stock = spend[:, :, None] * (1 - retentions)
     for week in range(1, len(stock)):
-        stock[week] += _RETENTION * stock[week - 1]
-    return stock / (stock + np.outer(series.typical * series.intensity, _HALF_SATURATION))
+        stock[week] += retentions * stock[week - 1]
+    stock = np.maximum(stock, 0)
+    return stock / (stock + series.typical * series.intensity[:, None] * half_saturations)
 
 
 def _beyond_base(columns: np.ndarray, series: Any) -> np.ndarray:
-    """What a level, a trend, the season and rival advertising leave unexplained."""
+    """What a level, a trend, the season and rival advertising of the known weeks leave over."""
     years = np.arange(len(series.volume)) / _WEEKS_PER_YEAR
     season = np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)
     base = np.column_stack([np.ones_like(years), years, *season, series.competitor_grp])
-    return columns - base @ (np.linalg.pinv(base) @ columns)
+    known = _known(series)
+    return columns - base @ (np.linalg.pinv(base[:known]) @ columns[:known])

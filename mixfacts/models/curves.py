@@ -10,28 +10,36 @@ regions share each tactic's retention, and its half-saturation relative to their
 ceilings are shrunk toward the product's, so a region departs from it only as far as its own
 weeks give evidence.
 
-The fit takes two passes over the regional series. The first sums a scatter matrix of every
-candidate shape per product, on which the search needs no more data; the second fits the regions.
+Each pass over the regional series sums a scatter matrix of candidate shapes per product, on which
+the choice needs no more data, and the next pass searches more finely around that choice. A last
+pass fits the regions. The same passes also fit without the latest weeks, to judge the model by.
 The effects are associations in observed data, not the outcome of an experiment.
 """
 
+from functools import partial
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.columns import DATE, GEO, PRODUCT, TOUCHPOINT
-from mixfacts.functions.numbers import finite_or_zero
+from mixfacts.functions.numbers import model_input
 from mixfacts.functions.periods import week_start
 from mixfacts.models import curve_fitting
 from mixfacts.models.panel import RESPONSE
-from mixfacts.operators.frames import report_names, sum_by
+from mixfacts.operators.frames import report_names, stack, sum_by
 from mixfacts.operators.hierarchy import fold_subtactics
+from mixfacts.operators.joins import join_summary
 from mixfacts.rules import Rules
 from mixfacts.sources.scratch import materialize
 
 # Tasks carry this code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(curve_fitting)
 
+HELD_OUT_WEEKS = 13
+
+_SEARCH_PASSES = 4
+_FIT = ["product", "held_out"]
 _SERIES = ["product", "region"]
 _OBSERVED = (RESPONSE, "competitor_grp")
 
@@ -47,20 +55,44 @@ def weekly_spend(spend: DataFrame, rules: Rules) -> DataFrame:
 def fit_curves(panel: DataFrame, spend: DataFrame) -> DataFrame:
     """One curve per product, region and tactic with spend, and a base row with a null tactic.
 
-    ``spend`` and ``contribution`` are totals over the weeks, and a region's contributions add up
-    to its new prescriptions. ``elasticity`` is the percentage by which a contribution grows if
-    all of its weekly spend grows by one percent. A week of net credit counts as one without spend.
-    The base row's ``r_squared`` is the share of the region's weekly variation that is explained.
+    ``spend`` is all of a cell's money, net of credits, which also wear its carry-over down; a cell
+    whose money meets no sales weeks has no curve. A region's contributions add up to its new
+    prescriptions. ``saturation`` is the share of the ceiling reached in each week, and
+    ``elasticity`` the percentage by which a contribution grows if all spend grows by one percent.
+
+    The base row has the share of weekly variation explained, ``r_squared``. It also has the mean
+    squared ``held_out_error`` in the last weeks when they are left out of the fit, beside the
+    ``base_only_error`` of a model without tactics. Curves that do not beat that prove nothing.
     """
-    usable = panel.withColumns({name: finite_or_zero(name) for name in _OBSERVED})
-    series = materialize(regional_series(usable, spend.where(finite_or_zero("spend") > 0)))
-    shapes = (
-        series.mapInPandas(curve_fitting.sum_moments, curve_fitting.MOMENTS)
-        .groupBy("product")
-        .applyInPandas(curve_fitting.choose_shapes, curve_fitting.SHAPES)
+    panel = panel.withColumns({name: model_input(name) for name in _OBSERVED})
+    spend = materialize(spend.withColumn("spend", model_input("spend")).where("spend <> 0"))
+    series = materialize(regional_series(panel, spend))
+    fits = series.withColumn("held_out", F.explode(F.lit([0, HELD_OUT_WEEKS])))
+    fits = fits.where(F.size("volume") > 2 * F.col("held_out"))
+
+    def for_each_tactic(value: float) -> Column:
+        return F.array_repeat(F.lit(value), F.size("tactics"))
+
+    shaped = fits.withColumns(
+        {
+            "retentions": for_each_tactic(curve_fitting.FIRST_RETENTION),
+            "half_saturations": for_each_tactic(curve_fitting.FIRST_HALF_SATURATION),
+        }
     )
-    shaped = series.join(shapes, "product")
-    return shaped.mapInPandas(curve_fitting.fit_regions, curve_fitting.CURVES)
+    for zoom in range(_SEARCH_PASSES):
+        sum_moments = partial(curve_fitting.sum_moments, zoom=zoom)
+        moments = shaped.mapInPandas(sum_moments, curve_fitting.MOMENTS).groupBy(*_FIT)
+        shapes = moments.applyInPandas(curve_fitting.choose_shapes, curve_fitting.SHAPES)
+        shaped = join_summary(fits, shapes, _FIT)
+
+    whole, rehearsed = shaped.where("held_out = 0"), shaped.where("held_out > 0")
+    curves = materialize(whole.mapInPandas(curve_fitting.fit_regions, curve_fitting.CURVES))
+    errors = rehearsed.mapInPandas(curve_fitting.judge_regions, curve_fitting.ERRORS)
+    cell = [*_SERIES, "tactic"]
+    tactics = sum_by(spend, cell, "spend").join(curves, cell, "left")
+    tactics = tactics.fillna(0.0, ["ceiling", "contribution", "elasticity"])
+    bases = curves.where("tactic IS NULL").join(errors, _SERIES, "left")
+    return stack([tactics, bases.withColumn("spend", F.lit(0.0))])
 
 
 def regional_series(panel: DataFrame, spend: DataFrame) -> DataFrame:
@@ -92,7 +124,7 @@ def regional_series(panel: DataFrame, spend: DataFrame) -> DataFrame:
     )
     weeks = F.transform("paid.week", lambda week: (F.datediff(week, "first") / 7).cast("int"))
     tactics = F.transform("paid.tactic", lambda name: F.array_position("mix.tactic", name) - 1)
-    return series.join(_tactic_mix(series), "product", "left").select(
+    return join_summary(series, _tactic_mix(series), ["product"], "left").select(
         *_SERIES,
         "typical",
         F.col("sold")[RESPONSE].alias("volume"),
@@ -109,6 +141,7 @@ def _tactic_mix(series: DataFrame) -> DataFrame:
     """Each product's tactics, with their spend per prescription in the regions that use them."""
     prescriptions = (F.col("typical") * F.size("sold")).alias("prescriptions")
     entries = series.select(*_SERIES, prescriptions, F.inline("paid"))
+    entries = entries.withColumn("spend", F.abs("spend"))
     return (
         sum_by(entries, [*_SERIES, "prescriptions", "tactic"], "spend")
         .groupBy("product", "tactic")

@@ -1,9 +1,10 @@
 """A planning baseline for the coming weeks' prescriptions per region and product.
 
 A single region's weeks are too noisy to show a trend or a season, so both are fitted on each
-product's total, with recent weeks weighing more, and shared out by the regions' recent shares.
-The forecast lies halfway between that and the region's recent mean, which in rolling
-backtests kept most of the gain and removed the large misses at turning points.
+product's total, with recent weeks weighing more. A forecast is the region's recent mean plus its
+share of the movement that this curve expects from there. The curve is trusted only as far as the
+recent weeks clearly followed it, so a launch that has levelled off is not extrapolated, and at most
+halfway, which guards against turning points.
 """
 
 import math
@@ -12,15 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.functions.linear import dot, ridge_coefficients, symmetric_matrix
-from mixfacts.functions.numbers import finite_or_zero, total
+from mixfacts.functions.numbers import model_input, total
 from mixfacts.operators.frames import stack, sum_by
+from mixfacts.operators.joins import join_summary
 from mixfacts.sources.scratch import materialize
 
 RECENT_WEEKS = 26
 
 _WEEKS_PER_YEAR = 365.25 / 7
 _HALF_LIFE_WEEKS = 52
-_OVERLOAD = 10
+_SPIKE_RATIO = 10
+_NEIGHBOUR_WEEKS = 26
+_MOST_TRUST = 0.5
+_STANDARD_ERRORS = 2.5
 _PENALTIES = {"level": 0.0, "trend": 2.0, "sine": 2.0, "cosine": 2.0}
 _SERIES = ["region", "product"]
 
@@ -29,31 +34,29 @@ def forecast_weeks(weekly: DataFrame, origin: Column, horizon: int) -> DataFrame
     """``forecast``, ``baseline`` and ``actual`` for the weeks after the week ``origin``.
 
     Only weeks up to then are learned from, and weeks without rows count as 0. The baseline is the
-    plain mean of the recent weeks, and no forecast exceeds the best of them.
+    plain mean of the recent weeks. The forecast learns a week of `lone_spikes` at the level of its
+    largest neighbour.
     """
     ahead = F.col("ahead")
-    weekly = materialize(weekly.withColumn("ahead", (F.datediff("week", origin) / 7).cast("int")))
-    history = _without_overloads(weekly.where(ahead <= 0))
+    weekly = materialize(_numbered(weekly, origin))
+    history = materialize(_with_spikes_damped(weekly.where(ahead <= 0)))
     is_recent = ahead > -RECENT_WEEKS
     series = history.groupBy(*_SERIES).agg(
-        F.greatest(F.sum(_recency() * F.col("volume")), F.lit(0.0)).alias("standing"),
-        (total("volume", is_recent) / RECENT_WEEKS).alias("recent_mean"),
-        F.zeroifnull(F.max(F.when(is_recent, F.col("volume")))).alias("recent_best"),
+        F.greatest(total("volume", is_recent) / RECENT_WEEKS, F.lit(0.0)).alias("recent_mean"),
         (total("delivered", is_recent) / RECENT_WEEKS).alias("baseline"),
     )
-    products = series.groupBy("product").agg(F.sum("standing").alias("all_standing"))
-    share = F.zeroifnull(F.try_divide("standing", "all_standing"))
-    product_total = dot(F.col("coefficients"), F.array(*_terms().values()))
-    shared_out = F.least(share * product_total, F.col("recent_best"))
+    products = series.groupBy("product").agg(F.sum("recent_mean").alias("product_mean"))
+    share = F.zeroifnull(F.try_divide("recent_mean", "product_mean"))
+    movement = share * F.col("trust") * (_curve() - F.col("recent_curve"))
     return (
-        series.join(products.join(_product_trends(history), "product"), "product")
+        join_summary(series, products.join(_product_trends(history), "product"), ["product"])
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .join(weekly.where(ahead.between(1, horizon)), [*_SERIES, "ahead"], "left")
         .select(
             *_SERIES,
             F.date_add(origin, 7 * ahead).alias("week"),
             F.zeroifnull("volume").alias("actual"),
-            F.greatest((shared_out + F.col("recent_mean")) / 2, F.lit(0.0)).alias("forecast"),
+            F.greatest(F.col("recent_mean") + movement, F.lit(0.0)).alias("forecast"),
             "baseline",
         )
     )
@@ -67,31 +70,60 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _without_overloads(history: DataFrame) -> DataFrame:
-    """Put the series' median in place of a week many times its size, which is a loading error."""
+def lone_spikes(weekly: DataFrame, origin: Column) -> DataFrame:
+    """The known weeks that look like loading errors: ten times any other within half a year.
+
+    Growth never qualifies, because a second week near the new level vouches for the first.
+    """
+    history = _with_spikes_damped(_numbered(weekly, origin).where("ahead <= 0"))
+    learned = F.col("volume").alias("learned_as")
+    return history.where("volume <> delivered").select(*_SERIES, "week", "delivered", learned)
+
+
+def _numbered(weekly: DataFrame, origin: Column) -> DataFrame:
+    return weekly.withColumn("ahead", (F.datediff("week", origin) / 7).cast("int"))
+
+
+def _with_spikes_damped(history: DataFrame) -> DataFrame:
     delivered = F.col("delivered")
-    usual = F.median(F.when(delivered != 0, F.abs(delivered))).over(Window.partitionBy(*_SERIES))
-    plausible = F.when(F.abs(delivered) > _OVERLOAD * usual, usual).otherwise(delivered)
-    finite = history.withColumn("delivered", finite_or_zero("volume"))
-    return materialize(finite.withColumn("volume", plausible))
+    series = Window.partitionBy(*_SERIES).orderBy("ahead")
+    sides = series.rangeBetween(-_NEIGHBOUR_WEEKS, -1), series.rangeBetween(1, _NEIGHBOUR_WEEKS)
+    neighbour = F.greatest(*(F.max(F.abs(delivered)).over(side) for side in sides), F.lit(1.0))
+    damped = F.when(F.abs(delivered) > _SPIKE_RATIO * neighbour, F.signum(delivered) * neighbour)
+    checked = history.withColumn("delivered", model_input("volume"))
+    return checked.withColumn("volume", damped.otherwise(delivered))
 
 
 def _product_trends(history: DataFrame) -> DataFrame:
-    """The ``coefficients`` of each product's weekly total, from its first week on."""
-    weeks = history.groupBy("product").agg(F.sequence(F.min("ahead"), F.lit(0)).alias("ahead"))
+    """The ``coefficients`` of each product's weekly total, with recent level and ``trust``."""
+    first = F.least(F.min("ahead"), F.lit(1 - RECENT_WEEKS))
+    weeks = history.groupBy("product").agg(F.sequence(first, F.lit(0)).alias("ahead"))
     calendar = weeks.withColumn("ahead", F.explode("ahead"))
-    totals = sum_by(stack([history, calendar]), ["product", "ahead"], "volume")
+    totals = materialize(sum_by(stack([history, calendar]), ["product", "ahead"], "volume"))
     scatter = symmetric_matrix(
         [*_PENALTIES, "volume"], lambda first, second: F.expr(f"sum(weight * {first} * {second})")
     )
     coefficients = ridge_coefficients(F.col("scatter"), list(_PENALTIES.values()))
-    return (
+    fitted = (
         totals.withColumns({**_terms(), "weight": _recency()})
         .groupBy("product")
         .agg(scatter.alias("scatter"))
         .select("product", coefficients.alias("coefficients"))
     )
 
+    # The slope of the recent totals on the curve, less what chance could account for.
+    slope = F.try_divide(F.covar_pop("volume", "curve"), F.var_pop("curve"))
+    unexplained = F.abs(F.try_divide(F.var_pop("volume"), F.var_pop("curve")) - slope**2)
+    proven = slope - _STANDARD_ERRORS * F.sqrt(unexplained / (RECENT_WEEKS - 2))
+    trust = F.least(F.greatest(proven, F.lit(0.0)), F.lit(_MOST_TRUST))
+    recent = totals.where(F.col("ahead") > -RECENT_WEEKS).join(fitted, "product")
+    products = recent.withColumn("curve", _curve()).groupBy("product", "coefficients")
+    return products.agg(F.avg("curve").alias("recent_curve"), trust.alias("trust"))
+
+
+def _curve() -> Column:
+    return dot(F.col("coefficients"), F.array(*_terms().values()))
+
 
 def _terms() -> dict[str, Column]:
     years = F.col("ahead") / _WEEKS_PER_YEAR

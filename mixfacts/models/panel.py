@@ -15,9 +15,9 @@ DRIVERS = ("detailing", "tv_grp", "digital_impressions", "competitor_grp")
 
 
 def weekly_panel(
-    sales: DataFrame, execution: DataFrame, spend: DataFrame | None, rules: Rules
+    sales: DataFrame, execution: DataFrame | None, spend: DataFrame | None, rules: Rules
 ) -> DataFrame:
-    """Sales, marketing pressure and, if given, spend for every panel week.
+    """Sales and, if given, marketing pressure and spend for every panel week.
 
     Each region and product with sales facts gets all weeks. A cell without facts is 0, and facts
     outside that grid are ignored. The grid is stacked with the facts, so one sum does it all.
@@ -34,9 +34,9 @@ def weekly_panel(
         "digital_impressions": F.when(touchpoint.startswith("digital_") & is_impression, value),
         "competitor_grp": F.when(touchpoint == "competitor_tv", value),
     }
-    sources = [(sales, volumes), (execution, pressure), (_grid(sales, rules), {"grid": F.lit(1.0)})]
-    if spend is not None:
-        sources.append((spend, {"spend": value}))
+    sources = [(sales, volumes), (execution, pressure), (spend, {"spend": value})]
+    sources = [(rows, measures) for rows, measures in sources if rows is not None]
+    sources.append((_grid(sales, rules), {"grid": F.lit(1.0)}))
 
     cells = stack(rows.withColumns(measures) for rows, measures in sources)
     keys = GEO, PRODUCT, week_start(DATE, rules.week_anchor).alias("week")

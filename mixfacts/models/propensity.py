@@ -17,7 +17,7 @@ from mixfacts.functions.numbers import is_positive
 from mixfacts.operators.frames import all_present, report_names, stack
 from mixfacts.operators.sales import is_new_channel
 from mixfacts.rules import Rules
-from mixfacts.sources.scratch import materialize
+from mixfacts.sources.scratch import materialize, stage
 
 # Each feature counts one kind of row between two months, relative to the date of the snapshot.
 FEATURES = {
@@ -65,7 +65,7 @@ def snapshots(
         return F.struct(*counts, (starts > 0).alias("wrote_new"))
 
     earliest = min(first for _, first, _ in FEATURES.values()) - 3
-    both = materialize(
+    both = stage(
         report_names(
             events.where(all_present(*PRESCRIBER_KEYS) & in_months(earliest, 3))
             .groupBy(*PRESCRIBER_KEYS)
@@ -113,12 +113,12 @@ def score(snapshot: DataFrame, model: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve and squared error, for the model and for a baseline.
 
-    The baseline ranks by last year's sales lines and predicts the overall rate. Scores are taken
-    to three decimals, so only short histograms are sorted.
+    The baseline ranks by last year's sales lines and predicts the overall rate. Only the
+    distinct scores are sorted, and those have six decimals.
     """
     wrote = F.col("wrote_new")
     rankings = scored.select(
-        wrote, F.round("score", 3).alias("model"), F.col("sales_last_year").alias("baseline")
+        wrote, F.col("score").alias("model"), F.col("sales_last_year").alias("baseline")
     )
     histogram = (
         rankings.unpivot("wrote_new", ["model", "baseline"], "ranking", "level")

@@ -4,21 +4,33 @@ Fitted models are stored as tables under ``models/`` in the output folder, and t
 under ``reports/``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixfacts.analytics.media import group_linked_regions
 from mixfacts.analytics.prescribers import active_prescribers
 from mixfacts.columns import PRESCRIBER
 from mixfacts.concurrency import concurrently
 from mixfacts.functions.periods import week_start
-from mixfacts.models import budget_mix, curves, forecast, potential, propensity, response
+from mixfacts.models import (
+    budget_mix,
+    collinearity,
+    curves,
+    forecast,
+    matching,
+    potential,
+    propensity,
+    response,
+    synthetic_control,
+)
 from mixfacts.models.panel import carry_over, weekly_panel
 from mixfacts.operators.sales import is_total_member, placed_lines, weekly_volume
 from mixfacts.plans.model import DataModel, Source, open_model
 from mixfacts.plans.publish import publish_report
-from mixfacts.sources.scratch import materialize
+from mixfacts.sources.scratch import materialize, stage
 from mixfacts.sources.tables import store
 
 
@@ -45,20 +57,14 @@ def fit_response_model(spark: SparkSession, source: Source, penalty: float = 1.0
 
 def fit_response_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Each tactic's carry-over, saturation and regional effect, and what it adds to base sales."""
-    model = open_model(spark, source)
-    panel, spend = concurrently(
-        spark,
-        lambda: materialize(_activity_panel(model)),
-        lambda: curves.weekly_spend(model.spend, model.rules),
-    )
-    return store(curves.fit_curves(panel, spend), f"{model.output}/models/response_curves")
+    return _stored_curves(open_model(spark, source)).drop("saturation")
 
 
 def optimize_budget_mix(
     spark: SparkSession, source: Source, lowest: float = 0.5, highest: float = 2.0
 ) -> DataFrame:
     """The same total spend, moved among tactics, products and regions to win the most."""
-    return budget_mix.reallocate(fit_response_curves(spark, source), lowest, highest)
+    return budget_mix.reallocate(_stored_curves(open_model(spark, source)), lowest, highest)
 
 
 def forecast_regional_volume(
@@ -68,7 +74,9 @@ def forecast_regional_volume(
     model = open_model(spark, source)
     lines = placed_lines(model.inputs["sell_out"].where(is_total_member(model.rules)), model.lookup)
     origin = week_start(F.lit(last_known), model.rules.week_anchor)
-    weeks = materialize(forecast.forecast_weeks(weekly_volume(lines, model.rules), origin, horizon))
+    weekly = materialize(weekly_volume(lines, model.rules))
+    weeks = materialize(forecast.forecast_weeks(weekly, origin, horizon))
+    publish_report(model.output, "forecast_spikes", forecast.lone_spikes(weekly, origin))
     publish_report(model.output, "forecast_errors", forecast.forecast_errors(weeks))
     return weeks.drop("baseline")
 
@@ -76,7 +84,7 @@ def forecast_regional_volume(
 def cluster_prescriber_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Split each product's prescribers into high and low potential, and store the cut-offs."""
     model = open_model(spark, source)
-    volumes = materialize(active_prescribers(model.inputs["sell_out"], model.rules))
+    volumes = stage(active_prescribers(model.inputs["sell_out"], model.rules))
     cutoffs = store(potential.fit_cutoffs(volumes), f"{model.output}/models/potential_cutoffs")
     return potential.assign_clusters(volumes, cutoffs)
 
@@ -94,6 +102,57 @@ def score_prescriber_propensity(
     return scored.select(PRESCRIBER, "product", "wrote_new", "score")
 
 
+def tactic_collinearity(spark: SparkSession, source: Source) -> DataFrame:
+    """Tactics whose weekly regional activity is so alike that a model cannot tell them apart."""
+    model = open_model(spark, source)
+    panel, execution = concurrently(
+        spark, lambda: materialize(_sales_panel(model)), lambda: model.execution_facts
+    )
+    return collinearity.collinear_drivers(execution, panel, model.rules)
+
+
+def synthetic_control_regions(
+    spark: SparkSession, source: Source, test_start: date = date(2022, 10, 8), penalty: float = 1.0
+) -> DataFrame:
+    """Each region's prescriptions against a blend of regions that share none of its markets."""
+    model = open_model(spark, source)
+    series, groups = concurrently(
+        spark,
+        lambda: materialize(synthetic_control.centred_series(_sales_panel(model), test_start)),
+        lambda: group_linked_regions(model.inputs["market_bridge"]),
+    )
+    weights = synthetic_control.fit_donor_weights(series, groups, penalty)
+    weights = store(weights, f"{model.output}/models/donor_weights")
+    compared = materialize(synthetic_control.with_controls(series, weights))
+    publish_report(model.output, "regional_tests", synthetic_control.read_out(compared))
+    return compared
+
+
+def matched_control_effect(
+    spark: SparkSession, source: Source, years: Sequence[int] = (2021, 2022)
+) -> DataFrame:
+    """Each field tactic's effect, against uncontacted prescribers of like earlier volume."""
+    model = open_model(spark, source)
+    sell_out, field_activity = model.inputs["sell_out"], model.inputs["field_activity"]
+    return matching.matched_effects(sell_out, field_activity, model.lookup, model.rules, years)
+
+
+def _stored_curves(model: DataModel) -> DataFrame:
+    panel, spend = concurrently(
+        model.spark,
+        lambda: materialize(_activity_panel(model)),
+        lambda: curves.weekly_spend(model.spend, model.rules),
+    )
+    fitted = store(curves.fit_curves(panel, spend), f"{model.output}/models/response_curves")
+    errors = (F.avg(name).alias(name) for name in ("held_out_error", "base_only_error"))
+    publish_report(model.output, "curve_errors", fitted.groupBy("product").agg(*errors))
+    return fitted
+
+
+def _sales_panel(model: DataModel) -> DataFrame:
+    return weekly_panel(model.sales_facts, None, None, model.rules)
+
+
 def _activity_panel(model: DataModel) -> DataFrame:
     """The panel without its spend column, which needs no budgets."""
     sales, execution = concurrently(

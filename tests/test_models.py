@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mixfacts import Rules, read_published
@@ -17,7 +18,10 @@ from tests.tables import SATURDAY, frame, input_frame
 
 RULES = Rules()
 WEEKLY = "region string, product string, week date"
-CELLS = "product string, region string, tactic string, spend double, contribution double"
+CELLS = (
+    "product string, region string, tactic string, spend double, contribution double, "
+    "ceiling double, saturation array<double>"
+)
 
 
 def week(number):
@@ -85,7 +89,7 @@ def curve(spend, retention, half_saturation, ceiling):
 def test_known_curves_are_recovered_and_predict_held_out_weeks(spark):
     chance = np.random.default_rng(5)
     known, held_out = 130, 26
-    retentions, shares = {"tv": 0.7, "mail": 0.0, "idle": 0.5}, {"tv": 0.3, "mail": 0.1, "idle": 0}
+    retentions, shares = {"tv": 0.6, "mail": 0.0, "idle": 0.5}, {"tv": 0.3, "mail": 0.1, "idle": 0}
     panel, paid, truth = [], [], {}
     for number in range(12):
         region, size, appetite = f"R{number}", 400 * (1 + number % 3), 1.4 if number < 6 else 0.6
@@ -99,8 +103,8 @@ def test_known_curves_are_recovered_and_predict_held_out_weeks(spark):
         volume = expected + chance.normal(0, 0.2 * np.sqrt(size), len(expected))
         panel += [(region, "AM", week(n), volume[n], 0.0) for n in range(known)]
     panel += [("no spend", "AM", week(n), 1.0, 0.0) for n in range(known)]
-    panel += [("R0", "unpromoted", week(0), 3.0, np.inf), ("R0", "unsold", week(0), 0.0, 0.0)]
-    paid += [("no spend", "AM", week(n), "tv", x) for n, x in enumerate((-5.0, np.inf, np.nan))]
+    panel += [("R0", "unpromoted", week(0), 3.0, np.nan), ("R0", "unsold", week(0), 0.0, 0.0)]
+    paid += [("no spend", "AM", week(n), "refund", x) for n, x in enumerate((-5.0, np.nan))]
 
     fitted = pandas_of(
         curves.fit_curves(
@@ -111,10 +115,13 @@ def test_known_curves_are_recovered_and_predict_held_out_weeks(spark):
     bases = fitted[fitted["tactic"].isna()].set_index(["product", "region"])["contribution"]
     assert bases["AM", "no spend"] == known and bases["unpromoted", "R0"] == 3
     assert (fitted["r_squared"] > 0.9).sum() == 12
+    assert fitted["held_out_error"].mean() < 0.1 * fitted["base_only_error"].mean()
+    assert fitted["spend"].sum() == pytest.approx(np.nansum([row[-1] for row in paid]))
 
     tactics = fitted.dropna(subset="tactic").set_index(["tactic", "region"]).sort_index()
     for tactic in ("tv", "mail"):
-        assert set(tactics.loc[tactic, "retention"]) == {retentions[tactic]}
+        (retention,) = set(tactics.loc[tactic, "retention"])
+        assert retention == pytest.approx(retentions[tactic], abs=0.02)
         for region, row in tactics.loc[tactic].iterrows():
             spend, effect = truth[region, tactic]
             shape = row["retention"], row["half_saturation"], row["ceiling"]
@@ -152,29 +159,33 @@ def test_base_and_contributions_add_up_to_sales(model, folder):
 
 
 def test_the_mix_is_as_good_as_moving_money_in_small_steps(spark):
-    cells = np.array([(100, 50, 0.6), (200, 40, 0.9), (50, 30, 0.3), (80, 0, 0.5), (10, 90, 0.8)])
-    spend, contribution, elasticity = cells.T
+    spend, ceiling = np.array([(100.0, 50), (200, 190), (50, 20), (80, 0), (10, 90), (60, 45)]).T
+    weeks = np.random.default_rng(2).random((len(spend), 5)) ** 2
 
     def won(amounts):
-        return contribution * amounts / (elasticity * spend + (1 - elasticity) * amounts)
+        scaled = (amounts / spend)[:, None] * weeks
+        return ceiling * (scaled / (1 - weeks + scaled)).sum(axis=1)
 
     greedy, step = spend / 2, 0.01
     for _ in range(round(spend.sum() / 2 / step)):
         gains = np.where(greedy + step <= 2 * spend + 1e-9, won(greedy + step) - won(greedy), -1)
         greedy[gains.argmax()] += step
 
+    cells = zip(spend, won(spend), ceiling, weeks)
     rows = [("AM", f"R{number}", "tv", *cell) for number, cell in enumerate(cells)]
-    mix = budget_mix.reallocate(frame(spark, f"{CELLS}, elasticity double", rows), 0.5, 2)
+    mix = budget_mix.reallocate(frame(spark, CELLS, rows), 0.5, 2)
     mix = pandas_of(mix).sort_values("region")
     assert mix["optimal_spend"].to_numpy() == pytest.approx(greedy, abs=2 * step)
     assert mix["optimal_volume"].sum() >= won(greedy).sum() - 1e-6
+    assert mix["optimal_volume"].to_numpy() == pytest.approx(won(mix["optimal_spend"].to_numpy()))
 
 
 def test_money_that_nothing_can_use_stays_in_the_budget(spark):
-    rows = [("AM", "R1", "tv", 10.0, 5.0, 0.5), ("AM", "R2", "tv", 1000.0, 0.0, 0.5)]
-    cells = frame(spark, f"{CELLS}, elasticity double", rows)
+    rows = [("AM", "R1", "tv", 10, 5, 10, [0.5]), ("AM", "R2", "tv", 1000, 0, 0, [0.5])]
+    rows += [("AM", "in credit", "tv", -3, 1, 2, [0.5]), ("AM", "no curve", "tv", 7, 0, 0, None)]
+    cells = frame(spark, CELLS, rows)
     mix = dict(rows_of(budget_mix.reallocate(cells, 0.5, 2), "region", "optimal_spend"))
-    assert mix == pytest.approx({"R1": 20, "R2": 990})
+    assert mix == pytest.approx({"R1": 20, "R2": 990, "in credit": -3, "no curve": 7})
     assert budget_mix.reallocate(cells.limit(0), 0.5, 2).isEmpty()
     with pytest.raises(ConfigurationError):
         budget_mix.reallocate(cells, 1.5, 2)
@@ -182,7 +193,8 @@ def test_money_that_nothing_can_use_stays_in_the_budget(spark):
 
 def test_no_further_move_improves_the_optimized_budget(usual):
     mix = pandas_of(queries.optimize_budget_mix(usual.spark, usual))
-    assert mix["optimal_spend"].sum() == pytest.approx(mix["current_spend"].sum(), rel=1e-9)
+    allocated = pytest.approx(usual.spend.agg(F.sum("value")).first()[0], rel=1e-9)
+    assert mix["optimal_spend"].sum() == allocated and mix["current_spend"].sum() == allocated
     assert mix["optimal_volume"].sum() > mix["current_volume"].sum()
     scale = mix["optimal_spend"] / mix["current_spend"]
     can_take, can_give = mix[scale < 2 - 1e-9], mix[scale > 0.5 + 1e-9]
@@ -231,6 +243,25 @@ def test_one_overloaded_week_does_not_move_the_forecast(spark, overloaded_week):
     weeks = forecast.forecast_weeks(weekly, F.lit(week(99)), horizon=1)
     guesses = [guess for _, guess in rows_of(weeks, "product", "forecast")]
     assert guesses == pytest.approx([10, 10, 0])
+    assert forecast.lone_spikes(weekly, F.lit(week(99))).count() == 2
+
+
+def test_a_launch_is_neither_erased_nor_extrapolated(spark):
+    chance, rows = np.random.default_rng(4), []
+    for age in (1, 3, 13, 30, 52):
+        volumes = [2.0] * (156 - age) + list(30 + chance.normal(0, 1, age + 13))
+        rows += [("R1", f"aged {age}", week(number), v) for number, v in enumerate(volumes)]
+    weekly = frame(spark, f"{WEEKLY}, volume double", rows)
+    weeks = pandas_of(forecast.forecast_weeks(weekly, F.lit(week(155)), horizon=13))
+    misses = weeks[["forecast", "baseline"]].sub(weeks["actual"], axis=0)
+    errors = (misses**2).groupby(weeks["product"]).sum()
+    assert len(errors) == 5 and (errors["forecast"] <= 1.1 * errors["baseline"]).all()
+
+
+def test_an_infinite_volume_fails_the_forecast_instead_of_vanishing(spark):
+    weekly = frame(spark, f"{WEEKLY}, volume double", [("R1", "AM", week(0), np.inf)])
+    with pytest.raises(PySparkException, match="volume of Infinity"):
+        forecast.forecast_weeks(weekly, F.lit(week(0)), horizon=1).collect()
 
 
 def test_clusters_are_the_best_of_all_possible_cuts(model, folder):
