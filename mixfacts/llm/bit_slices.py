@@ -20,7 +20,7 @@ _BLOCKS_AT_ONCE = 2**14
 def close_pairs(
     values: np.ndarray, first: np.ndarray, stop: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All positions ``i`` and ``first[i] <= j < stop[i]`` within the radius, in bounded portions."""
+    """All positions ``i`` and ``first[i] <= j < stop[i]`` within the radius, in portions."""
     planes = _bit_planes(values)
     blocks = np.where(stop > first, (stop - 1) // 64 - first // 64 + 1, 0)
     before = offsets_of(blocks)

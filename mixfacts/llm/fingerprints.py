@@ -53,7 +53,7 @@ class OrderMinHash:
         return map_arrays(self._sketch_all, whole_text(text), "string")
 
     def fingerprints(self, *texts: Column | str) -> Column:
-        """An array of the fingerprints of several texts; one that nearby rows share is done once."""
+        """An array of several texts' fingerprints; a text that nearby rows share is done once."""
 
         def sketch_lists(lists: pa.Array) -> pa.Array:
             return pa.ListArray.from_arrays(list_offsets(lists), self._sketch_all(lists.flatten()))

@@ -10,6 +10,9 @@ so a source that grows repeats them first and one that shrinks leaves them out f
 Rates are rounded by Pareto order sampling (Rosén, 1997): documents queue for their last, fractional
 copy by a seeded hash weighted by the fraction, and the queue is cut where the source is nearest
 its target. A source misses its target by at most half of one document.
+
+The Newton steps read a histogram of sizes, not documents. Only the table with one row per source
+is ever ordered in a single task.
 """
 
 import math
@@ -24,7 +27,8 @@ from mixfacts.operators.joins import join_lookup, join_null_safe
 from mixfacts.sources.scratch import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_TOLERANCE = 1e-6
+# Rates are solved to a fraction of a word, as far as double precision allows.
+_WORD_TOLERANCE, _RELATIVE_TOLERANCE = 0.01, 1e-13
 _MAX_NEWTON_STEPS = 100
 _QUEUE_BANDS = 2**14
 
@@ -115,7 +119,8 @@ def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_repeats
         F.try_divide(_exact_sum(F.col("words") * size), F.sum("words")).alias("typical"),
     )
     named = weights.groupBy(F.col("source").cast("string").alias("source"))
-    sources = join_null_safe(sources, named.agg(F.sum("weight").alias("weight")), ["source"], "left")
+    weights = named.agg(F.sum("weight").alias("weight"))
+    sources = join_null_safe(sources, weights, ["source"], "left")
     weight = F.when(F.nanvl("weight", F.lit(0)) > 0, F.col("weight")).otherwise(0.0)
     most = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
 
@@ -139,20 +144,23 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_repeats: int) ->
         F.when(target == 0, -math.inf)
         .when(target >= F.col("source_size") * max_repeats, math.inf)
         .otherwise(growth / F.col("typical"))
+        .alias("tilt")
     )
     bracket = F.least(*ends).alias("low"), F.greatest(*ends).alias("high")
-    state = stage(sources.select("source", "source_size", target, first_guess.alias("tilt"), *bracket))
+    state = stage(sources.select("source", "source_size", target, first_guess, *bracket))
 
     rate = _rate(max_repeats)
     taken = F.col("words") * rate
     curvature = F.when(rate < max_repeats, taken * F.col("size"))
-    derivatives = (_exact_sum(taken) - target).alias("gradient"), _exact_sum(curvature).alias("hessian")
+    excess = _exact_sum(taken) - target
+    derivatives = excess.alias("gradient"), _exact_sum(curvature).alias("hessian")
     gradient = F.col("gradient")
-    solved = F.abs(gradient) <= F.least(_TOLERANCE * (target + 1), F.lit(0.25) + target * 1e-13)
+    solved = F.abs(gradient) <= _WORD_TOLERANCE + _RELATIVE_TOLERANCE * target
     newton = tilt - F.try_divide(gradient, F.col("hessian"))
     # Both ends have the same sign and may lie orders of magnitude apart.
     middle = F.signum(low) * F.sqrt(low * high)
-    next_tilt = F.when(solved, tilt).when((low < newton) & (newton < high), newton).otherwise(middle)
+    inside = (low < newton) & (newton < high)
+    next_tilt = F.when(solved, tilt).when(inside, newton).otherwise(middle)
     narrowed = {
         "low": F.when(gradient < 0, tilt).otherwise(low),
         "high": F.when(gradient > 0, tilt).otherwise(high),

@@ -95,8 +95,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = _fold(3) == 1
     guess = train_language_model(docs.where(~held_out)).identify("text")
-    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("language", "lang_pred")
+    guessed = docs.select("doc_id", guess.alias("guess"))
+    fields = guessed.select("doc_id", held_out.alias("held_out"), "guess.*")
+    return fields.withColumnRenamed("language", "lang_pred")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str = "") -> Data
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     plan = weighted_mixture(read_table(spark, folder, "documents")).plan()
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    details = "source", "rate", "copies"
+    return plan.select("doc_id", "size", "source_size", "target", "taken", *details)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -161,7 +161,7 @@ def _spanning_links(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
 
 
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Union-find for many pairs at once. Each node points straight at its root, before and after."""
+    """Union-find for many pairs at once. Before and after, each node points at its root."""
     while (apart := roots[one] != roots[other]).any():
         one, other = roots[one[apart]], roots[other[apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))

@@ -35,11 +35,12 @@ def write_warc(
     """Write ``page_id``, ``url`` and ``html`` to a new folder and return the number of captures.
 
     A capture is a request, a response with the page in UTF-8, and a metadata record with the page
-    id, tied together by ``WARC-Concurrent-To``. Of equal payloads of at least ``min_revisit_bytes``,
+    id, tied together by ``WARC-Concurrent-To``. Of equal payloads of ``min_revisit_bytes`` or more,
     the page with the smallest id (null last, ties by URL) is the response; the others are revisits
     that refer to it. A null page is empty, a null URL is ``about:blank``, and characters that a URL
     cannot hold are percent-encoded. Repeated rows give records with the same identifiers, which are
-    read as one capture. No rows give a folder without archives. Other columns are ignored.
+    read as one capture. Pages may be of any length. No rows give a folder without archives. Other
+    columns are ignored.
 
     Each task writes one ``.warc.gz`` file under a hidden name and then gives it the name of its
     partition, so a task that is lost or runs twice leaves no partial or doubled archive.

@@ -86,7 +86,8 @@ def test_sources_without_weight_get_nothing_and_none_exceeds_its_cap(spark):
     listed = [("wanted", 0.5), ("zero", 0.0), ("unset", None), ("absent", 9.0)]
     weights = spark.createDataFrame(listed, "source string, weight double")
     plan = mix_sources(docs, weights, max_repeats=2).plan()
-    assert rows_of(plan, "doc_id", "target", "taken") == [(0, 4, 4), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
+    expected = [(0, 4, 4), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
+    assert rows_of(plan, "doc_id", "target", "taken") == expected
 
 
 def test_weights_go_by_code_point_with_null_last(spark):

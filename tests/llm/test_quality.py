@@ -43,7 +43,8 @@ def test_a_table_recovers_a_planted_curve():
 
 
 def test_measures_of_a_hand_counted_text(spark):
-    found = TextMeasures(*values(corpus(spark, ["Buy now.\nBuy now.\n\n$ 42"]), measures("text"))[0])
+    docs = corpus(spark, ["Buy now.\nBuy now.\n\n$ 42"])
+    found = TextMeasures(*values(docs, measures("text"))[0])
     assert (found.words_per_line, found.longest_word_bytes, found.top_word_share) == (2, 4, 2 / 6)
     assert (found.capital_share, found.digit_share, found.symbol_share) == (2 / 23, 2 / 23, 1 / 23)
     assert (found.repeated_line_share, found.finished_line_share) == (1 / 3, 2 / 3)
@@ -51,7 +52,8 @@ def test_measures_of_a_hand_counted_text(spark):
 
 def test_odd_texts_and_odd_labels_give_scores(spark):
     docs = corpus(spark, ODD_TEXTS)
-    labels = table(spark, doc_id=[0, 1, 4, 4, 5, 13, None, 999], quality=[0, None, 0, 1, 1, 0, 1, 1])
+    doc_ids = [0, 1, 4, 4, 5, 13, None, 999]
+    labels = table(spark, doc_id=doc_ids, quality=[0, None, 0, 1, 1, 0, 1, 1])
     classifier = train_quality_classifier(docs, labels)
     assert classifier.model.intercept == pytest.approx(np.log((1.5 + 1) / (2.5 + 1)))
     scores = values(docs, classifier.score("text"))

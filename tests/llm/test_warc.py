@@ -26,7 +26,8 @@ def expected_rows(pages):
 def record(kind, name, block=b"", *headers):
     """A made-up record as another crawler might write it."""
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *headers]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_all_pages_come_back_from_the_archives(spark, usual_folder):
