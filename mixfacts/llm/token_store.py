@@ -11,10 +11,11 @@ a file, so row-group statistics and page indexes lead a reader straight to a ran
 of token positions, and a reader of lengths never touches the ids.
 """
 
+import codecs
 import json
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,16 +30,20 @@ from mixfacts.llm.arrays import (
     Kernel,
     from_buffers,
     join_runs,
-    offsets_of,
+    pack_ids,
     slices,
     unpack_ids,
     whole_text,
 )
-from mixfacts.llm.chunks import ChunkCache, no_cuts, word_pattern_cuts
+from mixfacts.llm.chunks import ChunkCache, word_pattern_cuts
 from mixfacts.operators.joins import join_lookup
 
-# The tokenizer keeps about a kilobyte for each input of a call.
-_BYTES_PER_CALL = 2**14
+# Byte-level vocabularies spell a byte as its Latin-1 character, or if that is invisible, as the
+# next free character from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -124,7 +129,8 @@ def write_token_store(
     Every row is stored: null ids come first, and rows with the same ``doc_id`` go by their text.
     No rows give an empty store. Other columns are ignored.
     """
-    encoder = _encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    spark = docs.sparkSession
+    encoder = _encoder(spark, Path(tokenizer_file).read_text(encoding="utf-8"))
     ending = np.array(end_id, TOKEN_ID).tobytes()
 
     def tokenize_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +150,6 @@ def write_token_store(
     tokens = ordered.mapInArrow(tokenize_shard, schema).withColumn("shard", F.spark_partition_id())
     tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
-    spark = docs.sparkSession
     sizes = F.sum("n_tokens").alias("shard_tokens"), F.count("*").alias("documents")
     shards = spark.read.parquet(f"{path}/tokens").groupBy("shard").agg(*sizes)
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
@@ -152,27 +157,36 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _encoder(definition: str) -> Kernel:
+def _encoder(spark: SparkSession, definition: str) -> Kernel:
     """A kernel from texts to packed ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    configured = Tokenizer.from_str(definition)
+    configured.no_truncation()
+    configured.no_padding()
+    # A tokenizer leaves its word cache behind in the process, so each worker gets only one.
+    shared = spark.sparkContext.broadcast(configured)
+    by_words = _splits_by_word_pattern(json.loads(definition))
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        tokenizer = shared.value
+        tokenizer.encode_special_tokens = True
+        ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pack_ids(pa.array(ids, pa.list_(pa.int32())))
 
     def encode_chunks(chunks: pa.Array) -> pa.Array:
-        # This setting does not travel with a serialized tokenizer.
-        tokenizer.encode_special_tokens = True
-        texts = chunks.to_numpy(zero_copy_only=False).tolist()
-        ids = [
-            encoding.ids
-            for part in slices(chunks, _BYTES_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
-        ]
-        flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-        return from_buffers(offsets_of(list(map(len, ids))), flat)
-
-    cuts = word_pattern_cuts() if _splits_by_word_pattern(json.loads(definition)) else no_cuts()
-    cache = ChunkCache(encode_chunks, pa.binary(), cuts)
-    return lambda texts: join_runs(*cache.look_up(texts))
+        """The tokenizer's own two steps, without the bookkeeping of a full encoding."""
+        split, merge = shared.value.pre_tokenizer.pre_tokenize_str, shared.value.model.tokenize
+        ids, ends = array("I"), array("I", [0])
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            if chunk.removeprefix(" ").isalpha():
+                tokens = merge(codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SPELLING)[0])
+            else:
+                tokens = [token for word, _ in split(chunk) for token in merge(word)]
+            ids.extend([token.id for token in tokens])
+            ends.append(len(ids))
+        return from_buffers(np.asarray(ends), np.asarray(ids, TOKEN_ID))
+
+    cache = ChunkCache(encode_chunks, pa.binary(), word_pattern_cuts())
+    return (lambda texts: join_runs(*cache.look_up(texts))) if by_words else encode_texts
 
 
 def _splits_by_word_pattern(definition: dict) -> bool:
