@@ -7,15 +7,19 @@ lattice and no backtracking. SentencePiece's rules decide close cases:
 - of paths with equal scores, the one whose last piece is longest wins;
 - a character that is not a piece is unknown, and scores 10 below the worst piece;
 - an unknown character counts as its UTF-8 bytes if the model falls back to bytes, and otherwise
-  a run of unknown characters counts as one token.
+  a run of unknown characters counts as one token;
+- scores are added in single precision, and start again from zero once they pass 100,000.
 
-Scores are added in double precision. SentencePiece adds them in single precision, so the two can
-differ where alternatives lie within its rounding error.
+Through that rounding, a word's tokens can depend on all the text before it. Counts of words are
+therefore reused only under scores whose sums never round; other vocabularies walk each text whole.
 """
 
+import heapq
 import math
+from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -28,6 +32,7 @@ from mixfacts.llm.arrays import map_arrays, offsets_of, whole_text
 from mixfacts.llm.chunks import ChunkCache, no_cuts
 
 UNKNOWN_PENALTY = 10.0
+RESTART_SCORE = 100_000.0
 
 # Scores made from ranks are multiples of this step, so that their sums are free of rounding.
 _SCORE_STEP = 1 / 16
@@ -78,11 +83,12 @@ def count_tokens(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
 
 def _viterbi_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     automaton = ahocorasick.Automaton()
-    for piece, score in vocabulary.scores.items():
+    scores = array("f", vocabulary.scores.values())
+    for piece, score in zip(vocabulary.scores, scores):
         automaton.add_word(piece, (len(piece), score, 1))
     automaton.make_automaton()
     alphabet = frozenset(piece for piece in vocabulary.scores if len(piece) == 1)
-    unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+    unknown_score = float(np.float32(min(scores) - UNKNOWN_PENALTY))
     byte_fallback = vocabulary.byte_fallback
 
     def count(text: str) -> int:
@@ -95,16 +101,26 @@ def _viterbi_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
                 for last, character in enumerate(text)
                 if character not in alphabet
             )
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
 
         # Entry i is for the text up to and including position i; entry -1 for the empty start.
-        best = [-math.inf] * len(text) + [0.0]
-        counts = [0] * len(best)
-        in_unknown_run = [False] * len(best)
+        best = array("f", [-math.inf]) * (len(text) + 1)
+        best[-1] = 0.0
+        counts = array("q", [0]) * len(best)
+        in_unknown_run = bytearray(len(best))
+        # Storing a sum in this cell rounds it to single precision.
+        total = array("f", [0.0])
+        restart, set_aside = -1, 0.0
         for last, (length, score, tokens) in matches:
+            if abs(best[last - 1]) > RESTART_SCORE:
+                restart, set_aside = last - 1, best[last - 1]
+                best[restart] = 0.0
             start = last - length
-            if (total := best[start] + score) > best[last]:
-                best[last] = total
+            total[0] = best[start] + score
+            if start < restart:
+                total[0] -= set_aside
+            if total[0] > best[last]:
+                best[last] = total[0]
                 counts[last] = counts[start] + (tokens or not in_unknown_run[start])
                 in_unknown_run[last] = not tokens
         return counts[len(text) - 1]
@@ -113,8 +129,10 @@ def _viterbi_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
 
 
 def _cuts(vocabulary: UnigramVocabulary) -> np.ndarray:
-    """Byte pairs that lie within no piece, no character and no run of unknown characters."""
+    """Byte pairs within no piece, character or run of unknowns; none if sums of scores round."""
     cuts = no_cuts()
+    if any(score % _SCORE_STEP for score in vocabulary.scores.values()):
+        return cuts
     if vocabulary.byte_fallback:
         cuts[:] = True
     else:

@@ -59,13 +59,15 @@ def test_odd_texts_and_no_texts(spark, vocabulary, library):
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("seed", [0, 1])
-def test_ties_and_unknowns_follow_sentencepiece(spark, tmp_path, seed, byte_fallback):
-    """Whole-number scores make paths of different lengths tie all the time."""
+@pytest.mark.parametrize("step", [1.0, 1.1])
+def test_ties_and_unknowns_follow_sentencepiece(spark, tmp_path, step, seed, byte_fallback):
+    """Whole-number scores make paths tie all the time; multiples of 1.1 leave it to rounding."""
     draw = random.Random(seed)
     longer = ("".join(draw.choices("abcé▁", k=draw.randint(2, 4))) for _ in range(120))
-    scores = {piece: -float(draw.randint(1, 4)) for piece in ["a", "b", "▁", *longer]}
+    scores = {piece: -step * draw.randint(1, 4) for piece in ["a", "b", "▁", *longer]}
     (path := tmp_path / "unigram.model").write_bytes(unigram_model(scores, byte_fallback))
     texts = ["".join(draw.choices("aabbcé 語x", k=draw.randrange(30))) for _ in range(1500)]
+    texts += ["".join(draw.choices("aabbcé 語x", k=length)) for length in (2_000, 50_000, 150_000)]
     counts = count_tokens("text", UnigramVocabulary.from_sentencepiece(path))
     expected = map(len, SentencePieceProcessor(model_file=str(path)).encode(texts))
     assert values(corpus(spark, texts).coalesce(1), counts) == list(expected)
