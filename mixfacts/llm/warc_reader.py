@@ -6,12 +6,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mixfacts.llm.arrays import SLICE_BYTES
+from mixfacts.llm.file_systems import open_location
 from mixfacts.llm.warc_format import Fields, parse_fields, split_http, split_records
 from mixfacts.operators.joins import join_lookup
 from mixfacts.sources.scratch import stage
@@ -132,7 +132,7 @@ def _with_originals(captures: DataFrame, revisits: DataFrame) -> DataFrame:
 
 
 def _read_file(location: str, payloads: bool) -> Iterator[pa.RecordBatch]:
-    files, name = FileSystem.from_uri(location)
+    files, name = open_location(location)
     rows, held = [], 0
     with io.BufferedReader(files.open_input_stream(name), 2**20) as stream:
         for number, (headers, block) in enumerate(split_records(stream)):

@@ -8,12 +8,12 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixfacts.errors import StorageError
+from mixfacts.llm.file_systems import open_location
 from mixfacts.llm.groups import join_groups, summarize
 from mixfacts.llm.warc_format import compress_record, format_fields
 from mixfacts.sources.files import Folder
@@ -56,7 +56,7 @@ def write_warc(
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         if (first := next(rows, None)) is None:
             return
-        files, root = FileSystem.from_uri(location)
+        files, root = open_location(location)
         draft = f"{root}/.{uuid4().hex}.open"
         with files.open_output_stream(draft, compression=None, buffer_size=2**20) as archive:
             for captures, page in enumerate(chain([first], rows), 1):
@@ -74,7 +74,7 @@ def write_warc(
 
 def _captures(pages: DataFrame, date: str) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    url = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
+    url = F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).cast("binary")
     rows = pages.select("page_id", url.alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     identity = F.to_json(F.struct("page_id", "url", "digest", F.lit(date)))

@@ -5,9 +5,11 @@ import zlib
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from mixfacts.errors import StorageError
 from mixfacts.llm import queries
+from mixfacts.llm.file_systems import open_location
 from mixfacts.llm.warc_reader import assemble_captures, read_warc
 from mixfacts.llm.warc_writer import write_warc
 from tests.compare import rows_of
@@ -100,6 +102,21 @@ def test_transactions_are_assembled_across_files_and_link_directions(spark, tmp_
     ]
 
 
+def test_a_url_that_is_not_utf8_is_percent_encoded(spark, tmp_path):
+    # A made-up URL, deliberately in Latin-1.
+    url = F.lit(b"http://a.example/caf\xe9").cast("string")
+    pages = table(spark, page_id=[1], html=["made-up page"]).withColumn("url", url)
+    write_warc(pages, str(tmp_path))
+    uris = {row.target_uri for row in read_warc(spark, str(tmp_path)).collect()}
+    assert uris == {"http://a.example/caf%E9"}
+
+
+def test_hadoop_names_of_an_object_store_are_understood():
+    # A made-up bucket; naming its region spares looking it up.
+    files, path = open_location("s3a://made-up/crawl%201/a.warc.gz?region=us-east-1")
+    assert (files.type_name, path) == ("s3", "made-up/crawl 1/a.warc.gz")
+
+
 def test_a_damaged_archive_fails_by_name(spark, tmp_path):
     # A made-up record, deliberately cut short.
     (tmp_path / "cut.warc").write_bytes(record("resource", "r", b"0123456789")[:-8])
