@@ -141,12 +141,13 @@ def _write(publication: _Publication, table: StoredTable, origin: Notes, output:
         if publication.unadjusted_units is not None:
             report_unadjusted(publication.unadjusted_units, f"{output}/reports/unadjusted_units")
 
-    # The facts go last: a table that counts as complete always has its reports beside it.
-    concurrently(
+    # The facts are promoted last: a table that counts as complete always has its reports beside it.
+    promote, *_ = concurrently(
         table.spark,
+        partial(table.prepare, publication.facts, origin),
         name_units,
         *(partial(publish_report, output, *named) for named in publication.reports.items()),
         *(partial(set_aside, *named) for named in publication.quarantine.items()),
     )
-    table.replace(publication.facts, origin)
+    promote()
     logger.info("published %s", table.path)

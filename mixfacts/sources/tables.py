@@ -6,7 +6,7 @@ never deleted. Any tool can read the folder; a table is meant to have one writer
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 from uuid import uuid4
 
@@ -52,16 +52,27 @@ class StoredTable:
         self, rows: DataFrame, notes: Notes | None = None, partition_by: str | None = None
     ) -> "StoredTable":
         """Make the rows the table's whole content."""
+        promote = self.prepare(rows, notes, partition_by)
+        promote()
+        return self
+
+    def prepare(
+        self, rows: DataFrame, notes: Notes | None = None, partition_by: str | None = None
+    ) -> Callable[[], None]:
+        """Write the rows to a staging folder, and return the step that makes them the table."""
         parent, _, name = self.path.rpartition("/")
         attempt = f"{name}-{uuid4().hex}"
         staged = Folder(self.spark, f"{parent}/_staging/{attempt}")
         rows.write.save(staged.full_path, partitionBy=partition_by, **write_options(self._format))
-        if self._folder.exists():
-            self._folder.move_to(f"{parent}/_replaced/{attempt}")
-        staged.move_to(self.path)
         marker = {"format": self._format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
-        self._folder.create_text(_MARKER, json.dumps(marker, indent=1))
-        return self
+
+        def promote() -> None:
+            if self._folder.exists():
+                self._folder.move_to(f"{parent}/_replaced/{attempt}")
+            staged.move_to(self.path)
+            self._folder.create_text(_MARKER, json.dumps(marker, indent=1))
+
+        return promote
 
     def create_view(self, name: str) -> None:
         """Make a view in Spark's catalog show the table, for tools that read tables by name."""

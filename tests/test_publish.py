@@ -87,6 +87,14 @@ def test_a_failed_check_writes_nothing(model_of, tmp_path, changes, error):
     assert not files_under(tmp_path)
 
 
+def test_facts_are_not_promoted_if_a_report_cannot_be_stored(model_of, tmp_path):
+    (tmp_path / "reports").mkdir()
+    (tmp_path / "reports/calibration").write_text("a file where the report's folder belongs")
+    with pytest.raises(StorageError, match="calibration"):
+        publish(model_of(output=str(tmp_path), **INPUTS), [SALES_FACTS])
+    assert not (tmp_path / SALES_FACTS).exists()
+
+
 def test_an_absent_budget_column_writes_nothing(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", INPUTS)
     incomplete = input_frame(spark, "budget_year", {}).drop("total_spend")
