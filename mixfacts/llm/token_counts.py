@@ -46,6 +46,11 @@ class UnigramVocabulary:
     byte_fallback: bool = False
     normalize: Callable[[str], str] = str
 
+    @property
+    def has_exact_sums(self) -> bool:
+        """Whether the scores are so coarse that single precision adds them without rounding."""
+        return not any(score % _SCORE_STEP for score in self.scores.values())
+
     @classmethod
     def from_sentencepiece(cls, path: str | Path, ranked: bool = False) -> "UnigramVocabulary":
         """Read the pieces, scores and normalizer of a SentencePiece model.
@@ -89,7 +94,7 @@ def _viterbi_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     automaton.make_automaton()
     alphabet = frozenset(piece for piece in vocabulary.scores if len(piece) == 1)
     unknown_score = float(np.float32(min(scores) - UNKNOWN_PENALTY))
-    byte_fallback = vocabulary.byte_fallback
+    byte_fallback, exact = vocabulary.byte_fallback, vocabulary.has_exact_sums
 
     def count(text: str) -> int:
         # A match is its last position, then its length, score and tokens; no tokens means that it
@@ -104,23 +109,15 @@ def _viterbi_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
             matches = heapq.merge(matches, unknown, key=itemgetter(0))
 
         # Entry i is for the text up to and including position i; entry -1 for the empty start.
-        best = array("f", [-math.inf]) * (len(text) + 1)
-        best[-1] = 0.0
-        counts = array("q", [0]) * len(best)
-        in_unknown_run = bytearray(len(best))
-        # Storing a sum in this cell rounds it to single precision.
-        total = array("f", [0.0])
-        restart, set_aside = -1, 0.0
+        best = [-math.inf] * len(text) + [0.0]
+        counts = [0] * len(best)
+        in_unknown_run = [False] * len(best)
+        add_rounded = None if exact else _rounding_adder(best)
         for last, (length, score, tokens) in matches:
-            if abs(best[last - 1]) > RESTART_SCORE:
-                restart, set_aside = last - 1, best[last - 1]
-                best[restart] = 0.0
             start = last - length
-            total[0] = best[start] + score
-            if start < restart:
-                total[0] -= set_aside
-            if total[0] > best[last]:
-                best[last] = total[0]
+            total = best[start] + score if exact else add_rounded(start, last, score)
+            if total > best[last]:
+                best[last] = total
                 counts[last] = counts[start] + (tokens or not in_unknown_run[start])
                 in_unknown_run[last] = not tokens
         return counts[len(text) - 1]
@@ -128,10 +125,28 @@ def _viterbi_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     return count
 
 
+def _rounding_adder(best: list[float]) -> Callable[[int, int, float], float]:
+    """Adds a match's score to ``best`` at its start. Matches must come by their last position."""
+    single = array("f", [0.0])
+    restart, set_aside = -1, 0.0
+
+    def add(start: int, last: int, score: float) -> float:
+        nonlocal restart, set_aside
+        if abs(best[last - 1]) > RESTART_SCORE:
+            restart, set_aside = last - 1, best[last - 1]
+            best[restart] = 0.0
+        single[0] = best[start] + score
+        if start < restart:
+            single[0] -= set_aside
+        return single[0]
+
+    return add
+
+
 def _cuts(vocabulary: UnigramVocabulary) -> np.ndarray:
     """Byte pairs within no piece, character or run of unknowns; none if sums of scores round."""
     cuts = no_cuts()
-    if any(score % _SCORE_STEP for score in vocabulary.scores.values()):
+    if not vocabulary.has_exact_sums:
         return cuts
     if vocabulary.byte_fallback:
         cuts[:] = True
