@@ -2,20 +2,29 @@
 
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from itertools import takewhile
+from operator import methodcaller
 from typing import BinaryIO
 
-Fields = list[tuple[str, str]]
+Fields = dict[str, str]
 
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_GZIP_WINDOW = 31
+_LARGE_GZIP_WINDOW, _SMALL_GZIP_WINDOW = 31, 25
+# Deflating a smaller record takes seven times as long as storing it, to save about a third.
+_LEAST_DEFLATED_BYTES = 512
 
+_without_line_end = methodcaller("rstrip", b"\r\n")
 
-def compress_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
+
+def compress_record(header_lines: str, block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, so that a reader can start at any record."""
-    head = f"WARC/1.1\r\n{format_fields(headers)}Content-Length: {len(block)}\r\n\r\n"
-    return zlib.compress(head.encode() + block + b"\r\n\r\n", level, _GZIP_WINDOW)
+    head = f"WARC/1.1\r\n{header_lines}Content-Length: {len(block)}\r\n\r\n"
+    record = b"".join((head.encode(), block, b"\r\n\r\n"))
+    if len(record) < _LEAST_DEFLATED_BYTES:
+        return zlib.compress(record, zlib.Z_NO_COMPRESSION, _SMALL_GZIP_WINDOW)
+    return zlib.compress(record, level, _LARGE_GZIP_WINDOW)
 
 
 def split_records(stream: BinaryIO) -> Iterator[tuple[Fields, bytes]]:
@@ -25,11 +34,8 @@ def split_records(stream: BinaryIO) -> Iterator[tuple[Fields, bytes]]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a record should start here: {line[:40]!r}")
-        lines = []
-        while (line := stream.readline()).rstrip(b"\r\n"):
-            lines.append(line)
-        headers = parse_fields(b"".join(lines))
-        length = dict(headers).get("content-length", "")
+        headers = parse_fields(b"".join(takewhile(_without_line_end, stream)))
+        length = headers.pop("content-length", "")
         if not length.isdecimal():
             raise ValueError("a record has no valid Content-Length")
         block = stream.read(int(length))
@@ -44,15 +50,18 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return head.decode("latin-1"), b"".join(body)
 
 
-def format_fields(fields: Mapping[str, str]) -> str:
-    """Lines of ``name: value``."""
-    return "".join([f"{name}: {value}\r\n" for name, value in fields.items()])
-
-
 def parse_fields(lines: bytes) -> Fields:
-    """Lower-cased names with their values, in order. A value may continue on indented lines."""
+    """Values by lower-cased name, from lines of ``name: value``.
+
+    A value may continue on indented lines. A name that repeats keeps all its values, one per line.
+    """
     text = lines.decode(errors="replace")
     if "\n " in text or "\n\t" in text:
         text = _FOLD.sub(" ", text)
-    parts = [line.partition(":") for line in text.split("\n")]
-    return [(name.lower(), value.strip()) for name, colon, value in parts if colon]
+    fields = {}
+    for line in text.split("\n"):
+        name, colon, value = line.partition(":")
+        if colon:
+            name, value = name.lower(), value.strip()
+            fields[name] = f"{fields[name]}\n{value}" if name in fields else value
+    return fields

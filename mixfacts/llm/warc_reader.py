@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,7 +30,6 @@ _COLUMNS = {
     "warc-payload-digest": "declared_digest",
     "content-type": "content_type",
 }
-_NOT_LISTED = {*_COLUMNS, "warc-concurrent-to", "content-length"}
 _RECORD = pa.schema(
     {
         **dict.fromkeys(_COLUMNS.values(), pa.string()),
@@ -55,7 +54,8 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     Files are streamed, so a task holds little more than one record. The payload is the body of an
     HTTP message as stored, or else the whole block. Its size, and its SHA-256 unless the record is
     a companion, are measured from the bytes; without ``payloads`` the bytes are then left out.
-    A record without an identifier is named by its file and number. A damaged file fails the job.
+    A header or field that repeats has one line per value. A record without an identifier is named
+    by its file and number. A damaged file fails the job.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,38 +79,51 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     the ``original``, if that is among the records. Links count in either direction, directly or
     through one other record. A companion of several captures goes to the nearest, then the first;
     companions of none form a capture with a null response. Records with one identifier count once.
+
+    Repeats and links are worked out on the identifiers alone, so that whole records are usually
+    shuffled just once, to their capture.
     """
-    records = stage(records)
-    kind = F.col("record_type")
-    main = records.where(kind.isin(*CAPTURE_TYPES))
-    main = main.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-
-    companions = records.where(kind.isin(*COMPANION_TYPES))
-    companions = companions.select("record_id", F.struct("*").alias("record"))
-    owners = _owners(records, main.select("capture_id"))
-    companions = companions.join(owners, "record_id", "left").dropDuplicates(["record_id"])
-    owner = F.coalesce("capture_id", F.array_min("record.concurrent_to"), "record_id")
-    gathered = F.array_sort(
-        F.collect_list("record"),
-        lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1),
-    )
-    companions = companions.groupBy(owner.alias("capture_id")).agg(gathered.alias("companions"))
-
-    captures = main.dropDuplicates(["capture_id"]).join(companions, "capture_id", "full")
-    others = F.coalesce("companions", F.array())
-    captures = captures.select(
-        "capture_id",
-        "response",
-        F.filter(others, lambda record: record["record_type"] == "request").alias("requests"),
-        F.filter(others, lambda record: record["record_type"] == "metadata").alias("metadata"),
+    records = _without_repeats(stage(records))
+    kind, record = F.col("record_type"), F.struct(*records.columns)
+    companions = _with_owners(records).select("capture_id", record.alias("record"))
+    main = records.where(kind.isin(*CAPTURE_TYPES)).select(
+        F.col("record_id").alias("capture_id"),
+        record.alias("response"),
+        F.when(kind == "revisit", F.col("refers_to")).alias("refers_to"),
     )
-    revisits = records.where((kind == "revisit") & F.col("refers_to").isNotNull())
-    revisits = revisits.select(F.col("record_id").alias("capture_id"), "refers_to")
-    return _with_originals(captures, revisits)
+    captures = _gather(_with_originals(main, companions), companions, "full")
+    return captures.select("capture_id", "response", "requests", "metadata", "original")
+
+
+def _without_repeats(records: DataFrame) -> DataFrame:
+    if records.groupBy("record_id").count().where(F.col("count") > 1).isEmpty():
+        return records
+    return stage(records.dropDuplicates(["record_id"]))
 
 
-def _owners(records: DataFrame, captures: DataFrame) -> DataFrame:
-    """The ``capture_id`` that each linked ``record_id`` reaches in one or two steps."""
+def _with_owners(records: DataFrame) -> DataFrame:
+    """The companions, each with its ``capture_id``.
+
+    That is the first record that it names, unless this is no capture or some capture names the
+    companion in turn. Only in those cases do the links have to be followed.
+    """
+    main = records.where(F.col("record_type").isin(*CAPTURE_TYPES))
+    captures = main.select(F.col("record_id").alias("capture_id"))
+    first_named = F.coalesce(F.array_min("concurrent_to"), "record_id")
+    companions = records.where(F.col("record_type").isin(*COMPANION_TYPES))
+    companions = companions.withColumn("capture_id", first_named)
+
+    strays = companions.join(captures, "capture_id", "anti").select("record_id")
+    doubtful = stage(strays.union(main.select(F.explode("concurrent_to"))))
+    if doubtful.isEmpty():
+        return companions
+    owners = stage(_nearest_captures(records, captures).join(doubtful, "record_id", "semi"))
+    companions = companions.join(owners, "record_id", "left")
+    return companions.withColumn("capture_id", F.coalesce("nearest", "capture_id"))
+
+
+def _nearest_captures(records: DataFrame, captures: DataFrame) -> DataFrame:
+    """The ``nearest`` capture that each linked ``record_id`` reaches in one or two steps."""
     links = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = links.union(links.select("other", "record_id"))
     direct = links.join(captures, F.col("other") == F.col("capture_id"), "semi")
@@ -118,17 +131,35 @@ def _owners(records: DataFrame, captures: DataFrame) -> DataFrame:
     indirect = links.join(direct.toDF("other", "far"), "other")
     indirect = indirect.groupBy("record_id").agg(F.min("far").alias("far"))
     reached = direct.join(indirect, "record_id", "full")
-    return reached.select("record_id", F.coalesce("near", "far").alias("capture_id"))
+    return reached.select("record_id", F.coalesce("near", "far").alias("nearest"))
 
 
-def _with_originals(captures: DataFrame, revisits: DataFrame) -> DataFrame:
+def _with_originals(main: DataFrame, companions: DataFrame) -> DataFrame:
     """Add each revisit's ``original``. One that very many revisits share is spread by salt."""
-    original = F.struct("response", "metadata").alias("original")
-    originals = captures.select(F.col("capture_id").alias("refers_to"), original)
-    originals = originals.join(revisits.select("refers_to").distinct(), "refers_to", "semi")
-    once = revisits.dropDuplicates(["capture_id"])
-    resolved = join_lookup(once, originals, ["refers_to"], "inner", census=revisits)
-    return captures.join(resolved.drop("refers_to"), "capture_id", "left")
+    refers_to = F.col("refers_to")
+    revisits = main.where(refers_to.isNotNull())
+    wanted = stage(revisits.select(refers_to.alias("capture_id")).distinct())
+    parts = (rows.join(wanted, "capture_id", "semi") for rows in (main, companions))
+    originals = _gather(*parts, "left").select(
+        F.col("capture_id").alias("refers_to"), F.struct("response", "metadata").alias("original")
+    )
+    resolved = join_lookup(revisits, stage(originals), ["refers_to"])
+    return resolved.unionByName(main.where(refers_to.isNull()), allowMissingColumns=True)
+
+
+def _gather(main: DataFrame, companions: DataFrame, how: str) -> DataFrame:
+    """Join the arrays of each capture's ``requests`` and ``metadata`` to its main record."""
+    gathered = companions.groupBy("capture_id").agg(F.collect_list("record").alias("companions"))
+
+    def of_type(record_type: str) -> Column:
+        records = F.coalesce("companions", F.array())
+        return F.array_sort(
+            F.filter(records, lambda record: record["record_type"] == record_type),
+            lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1),
+        )
+
+    arrays = {"requests": of_type("request"), "metadata": of_type("metadata")}
+    return main.join(gathered, "capture_id", how).withColumns(arrays)
 
 
 def _read_file(location: str, payloads: bool) -> Iterator[pa.RecordBatch]:
@@ -136,29 +167,33 @@ def _read_file(location: str, payloads: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     with io.BufferedReader(files.open_input_stream(name), 2**20) as stream:
         for number, (headers, block) in enumerate(split_records(stream)):
-            fallback = {"record_id": f"<{location}#{number}>", "file": location}
-            rows.append(fallback | _describe(headers, block, payloads))
+            if "warc-record-id" not in headers:
+                headers["warc-record-id"] = f"<{location}#{number}>"
+            rows.append((*_describe(headers, block, payloads), location))
             held += len(block) + _BYTES_PER_ROW
             if held > SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _RECORD)
+                yield _batch_of(rows)
                 rows, held = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+    yield _batch_of(rows)
+
+
+def _batch_of(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORD)))
 
 
-def _describe(headers: Fields, block: bytes, payloads: bool) -> dict:
-    row = {_COLUMNS[name]: value for name, value in headers if name in _COLUMNS}
-    row["concurrent_to"] = [value for name, value in headers if name == "warc-concurrent-to"]
-    row["other_headers"] = {name: value for name, value in headers if name not in _NOT_LISTED}
-    content_type = row.get("content_type", "").lower()
+def _describe(headers: Fields, block: bytes, payloads: bool) -> tuple:
+    """A record's values for all fields of `_RECORD` but its file. Uses ``headers`` up."""
+    content_type = headers.get("content-type", "").lower()
+    status = http_head = fields = digest = None
     if content_type.startswith("application/http"):
-        row["http_head"], block = split_http(block)
-        if status := _STATUS.match(row["http_head"]):
-            row["http_status"] = int(status[1])
+        http_head, block = split_http(block)
+        if start_line := _STATUS.match(http_head):
+            status = int(start_line[1])
     elif content_type.startswith("application/warc-fields"):
-        row["fields"] = dict(parse_fields(block))
-    row["payload_bytes"] = len(block)
-    if row.get("record_type") not in COMPANION_TYPES:
-        row["payload_sha256"] = hashlib.sha256(block).hexdigest()
-    if payloads:
-        row["payload"] = block
-    return row
+        fields = parse_fields(block)
+    if headers.get("warc-type") not in COMPANION_TYPES:
+        digest = hashlib.sha256(block).hexdigest()
+    named = [headers.pop(name, None) for name in _COLUMNS]
+    links = headers.pop("warc-concurrent-to", "").splitlines()
+    payload = block if payloads else None
+    return *named, links, headers, status, http_head, fields, len(block), digest, payload

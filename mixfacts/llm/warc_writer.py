@@ -4,6 +4,7 @@ import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from mixfacts.errors import StorageError
 from mixfacts.llm.file_systems import open_location
 from mixfacts.llm.groups import join_groups, summarize
-from mixfacts.llm.warc_format import compress_record, format_fields
+from mixfacts.llm.warc_format import compress_record
 from mixfacts.sources.files import Folder
 from mixfacts.sources.scratch import stage
 
@@ -25,6 +26,17 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _REQUEST, _RESPONSE, _METADATA = range(3)
 
 
+class _Page(NamedTuple):
+    """A row to archive. ``original`` is the capture that it revisits, if any."""
+
+    page_id: str | None
+    url: bytes
+    payload: bytes
+    digest: str
+    capture: str
+    original: str | None
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -53,7 +65,7 @@ def write_warc(
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        rows = chain.from_iterable(map(_pages_of, batches))
         if (first := next(rows, None)) is None:
             return
         files, root = open_location(location)
@@ -66,6 +78,7 @@ def write_warc(
         yield pa.record_batch({"captures": [captures]})
 
     planned = _with_originals(_captures(pages, date), min_revisit_bytes)
+    planned = planned.withColumn("page_id", F.col("page_id").cast("string")).select(*_Page._fields)
     written = planned.mapInArrow(write_partition, "captures long")
     captures = written.agg(F.zeroifnull(F.sum("captures"))).first()[0]
     folder.create_text("_SUCCESS", "")
@@ -91,42 +104,48 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     return captures.join(revisits, "capture", "left")
 
 
-def _transaction(page: dict, date: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and block of a page's three records."""
-    uri = quote(page["url"], safe=string.punctuation)
+def _pages_of(batch: pa.RecordBatch) -> Iterator[_Page]:
+    return map(_Page, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+
+
+def _transaction(page: _Page, date: str) -> Iterator[tuple[str, bytes]]:
+    """The header lines and block of a page's three records."""
+    uri = quote(page.url, safe=string.punctuation)
     host, _, resource = uri.partition("#")[0].split("//", 1)[-1].partition("/")
-    concurrent = {"WARC-Concurrent-To": _record_id(page["capture"], _RESPONSE)}
-
-    def headers(number: int, record_type: str, content_type: str) -> dict[str, str]:
-        return {
-            "WARC-Type": record_type,
-            "WARC-Record-ID": _record_id(page["capture"], number),
-            "WARC-Date": date,
-            "WARC-Target-URI": uri,
-            "Content-Type": content_type,
-        }
-
-    request = headers(_REQUEST, "request", "application/http;msgtype=request")
-    yield request | concurrent, f"GET /{resource} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-
-    payload = page["payload"]
-    described = {"Content-Type": "text/html; charset=utf-8", "Content-Length": str(len(payload))}
-    head = f"HTTP/1.1 200 OK\r\n{format_fields(described)}\r\n".encode()
-    response = headers(_RESPONSE, "response", "application/http;msgtype=response")
-    response["WARC-Payload-Digest"] = f"sha256:{page['digest']}"
-    if page["original"] is None:
-        yield response, head + payload
+    stem = _identifier_stem(page.capture)
+    concurrent = f"WARC-Concurrent-To: <{stem}{_RESPONSE}>\r\n"
+
+    def headers(number: int, record_type: str, content_type: str) -> str:
+        return (
+            f"WARC-Type: {record_type}\r\n"
+            f"WARC-Record-ID: <{stem}{number}>\r\n"
+            f"WARC-Date: {date}\r\n"
+            f"WARC-Target-URI: {uri}\r\n"
+            f"Content-Type: {content_type}\r\n"
+        )
+
+    request = f"GET /{resource} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
+    yield headers(_REQUEST, "request", "application/http;msgtype=request") + concurrent, request
+
+    head = (
+        "HTTP/1.1 200 OK\r\n"
+        "Content-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: {len(page.payload)}\r\n\r\n"
+    ).encode()
+    record_type = "response" if page.original is None else "revisit"
+    response = headers(_RESPONSE, record_type, "application/http;msgtype=response")
+    response += f"WARC-Payload-Digest: sha256:{page.digest}\r\n"
+    if page.original is None:
+        yield response, head + page.payload
     else:
-        original = _record_id(page["original"], _RESPONSE)
-        revisit = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE}
-        yield response | revisit | {"WARC-Refers-To": original}, head
+        original = f"<{_identifier_stem(page.original)}{_RESPONSE}>"
+        yield f"{response}WARC-Profile: {_REVISIT_PROFILE}\r\nWARC-Refers-To: {original}\r\n", head
 
-    fields = {} if page["page_id"] is None else {PAGE_ID_FIELD: quote(str(page["page_id"]))}
-    metadata = headers(_METADATA, "metadata", "application/warc-fields")
-    yield metadata | concurrent, format_fields(fields).encode()
+    fields = "" if page.page_id is None else f"{PAGE_ID_FIELD}: {quote(page.page_id)}\r\n"
+    yield headers(_METADATA, "metadata", "application/warc-fields") + concurrent, fields.encode()
 
 
-def _record_id(capture: str, number: int) -> str:
-    """A version 8 UUID made of a capture's hex hash and the number of the record within it."""
+def _identifier_stem(capture: str) -> str:
+    """A version 8 UUID of a capture's hex hash, less the last digit, which numbers its records."""
     groups = capture[:8], capture[8:12], f"8{capture[12:15]}", f"8{capture[15:18]}", capture[18:29]
-    return f"<urn:uuid:{'-'.join(groups)}{number}>"
+    return f"urn:uuid:{'-'.join(groups)}"

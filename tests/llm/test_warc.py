@@ -102,6 +102,25 @@ def test_transactions_are_assembled_across_files_and_link_directions(spark, tmp_
     ]
 
 
+def test_a_companion_goes_to_the_first_of_its_captures_and_keeps_repeated_fields(spark, tmp_path):
+    to, as_fields = "WARC-Concurrent-To:", "Content-Type: application/warc-fields"
+    outlinks = b"outlink: http://a.example/1\r\nOutlink: http://a.example/2\r\n"
+    records = [
+        record("response", "r1", b"", f"{to} <m>"),
+        record("response", "r2"),
+        record("metadata", "m", outlinks, f"{to} <r2>", as_fields),
+        record("revisit", "r3", b"", "WARC-Refers-To: <r1>"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_warc(spark, str(tmp_path))).selectExpr(
+        "capture_id",
+        "get(metadata, 0).fields['outlink'] AS own",
+        "get(original.metadata, 0).fields['outlink'] AS inherited",
+    )
+    both = "http://a.example/1\nhttp://a.example/2"
+    assert rows_of(captures) == [("<r1>", both, None), ("<r2>", None, None), ("<r3>", None, both)]
+
+
 def test_a_url_that_is_not_utf8_is_percent_encoded(spark, tmp_path):
     # A made-up URL, deliberately in Latin-1.
     url = F.lit(b"http://a.example/caf\xe9").cast("string")
