@@ -8,6 +8,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from mixfacts.llm.arrays import Kernel, from_buffers, to_buffers
 
@@ -15,6 +16,7 @@ from mixfacts.llm.arrays import Kernel, from_buffers, to_buffers
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHE_BYTES = 32 * 2**20
+CACHE_SLOTS = 2**22
 
 _LAST_WHITE_SPACE = 0x3000
 
@@ -37,13 +39,19 @@ def word_pattern_cuts() -> np.ndarray:
 
 
 class ChunkCache:
-    """Cuts texts into chunks and calls ``compute`` only on chunks that it has not seen lately."""
+    """Cuts texts into chunks and calls ``compute`` only on chunks that it has not seen lately.
+
+    A chunk's hash leads to the latest entry with that hash, whose bytes are then compared, so a
+    look-up costs the same however much is known. Past `CACHE_BYTES` the cache starts afresh.
+    """
 
     def __init__(self, compute: Kernel, result_type: pa.DataType, cuts: np.ndarray) -> None:
         self._compute = compute
         self._cuts = cuts.ravel()
-        self._chunks = pa.array([], pa.binary())
-        self._results = pa.array([], result_type)
+        # Unused slots lead to this first entry, which equals no chunk.
+        self._chunks = pa.array([b""])
+        self._results = pa.nulls(1, result_type)
+        self._entry_at: np.ndarray | None = None
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results of all chunks in text order, and the bounds of each text among them."""
@@ -53,12 +61,22 @@ class ChunkCache:
         starts[offsets] = True
         starts = np.flatnonzero(starts)
 
-        fits = self._chunks.nbytes + self._results.nbytes <= CACHE_BYTES
-        known = len(self._chunks) if fits else 0
-        # A dictionary lists values as they first appear, so known chunks keep their numbers.
-        chunks = pa.concat_arrays([self._chunks[:known], from_buffers(starts, data)])
-        numbered = chunks.dictionary_encode()
-        self._chunks = numbered.dictionary
-        fresh = self._compute(self._chunks[known:].cast(pa.string()))
-        self._results = pa.concat_arrays([self._results[:known], fresh])
-        return self._results.take(numbered.indices[known:]), np.searchsorted(starts, offsets)
+        numbered = from_buffers(starts, data).dictionary_encode()
+        results = self._results_of(numbered.dictionary)
+        return results.take(numbered.indices), np.searchsorted(starts, offsets)
+
+    def _results_of(self, distinct: pa.Array) -> pa.Array:
+        if self._entry_at is None or self._chunks.nbytes + self._results.nbytes > CACHE_BYTES:
+            self._chunks, self._results = self._chunks[:1], self._results[:1]
+            self._entry_at = np.zeros(CACHE_SLOTS, np.int32)
+        hashes = map(hash, distinct.to_numpy(zero_copy_only=False))
+        slots = np.fromiter(hashes, np.int64, len(distinct)) % len(self._entry_at)
+        entries = self._entry_at[slots]
+        is_new = pc.not_equal(self._chunks.take(entries), distinct).to_numpy(zero_copy_only=False)
+
+        fresh = distinct.filter(is_new)
+        results = pa.concat_arrays([self._results, self._compute(fresh.cast(pa.string()))])
+        entries[is_new] = np.arange(len(self._chunks), len(results))
+        self._chunks, self._results = pa.concat_arrays([self._chunks, fresh]), results
+        self._entry_at[slots] = entries
+        return results.take(entries)

@@ -16,6 +16,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -158,13 +159,18 @@ def write_token_store(
 
 
 def _encoder(spark: SparkSession, definition: str) -> Kernel:
-    """A kernel from texts to packed ids."""
+    """A kernel from texts to packed ids.
+
+    What is broadcast is loaded once per worker, so its tasks share a tokenizer and its known words.
+    """
     configured = Tokenizer.from_str(definition)
     configured.no_truncation()
     configured.no_padding()
-    # A tokenizer leaves its word cache behind in the process, so each worker gets only one.
+    if _splits_by_word_pattern(json.loads(definition)):
+        cache = ChunkCache(partial(_encode_chunks, configured), pa.binary(), word_pattern_cuts())
+        words = spark.sparkContext.broadcast(cache)
+        return lambda texts: join_runs(*words.value.look_up(texts))
     shared = spark.sparkContext.broadcast(configured)
-    by_words = _splits_by_word_pattern(json.loads(definition))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         tokenizer = shared.value
@@ -172,21 +178,21 @@ def _encoder(spark: SparkSession, definition: str) -> Kernel:
         ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
         return pack_ids(pa.array(ids, pa.list_(pa.int32())))
 
-    def encode_chunks(chunks: pa.Array) -> pa.Array:
-        """The tokenizer's own two steps, without the bookkeeping of a full encoding."""
-        split, merge = shared.value.pre_tokenizer.pre_tokenize_str, shared.value.model.tokenize
-        ids, ends = array("I"), array("I", [0])
-        for chunk in chunks.to_numpy(zero_copy_only=False):
-            if chunk.removeprefix(" ").isalpha():
-                tokens = merge(codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SPELLING)[0])
-            else:
-                tokens = [token for word, _ in split(chunk) for token in merge(word)]
-            ids.extend([token.id for token in tokens])
-            ends.append(len(ids))
-        return from_buffers(np.asarray(ends), np.asarray(ids, TOKEN_ID))
-
-    cache = ChunkCache(encode_chunks, pa.binary(), word_pattern_cuts())
-    return (lambda texts: join_runs(*cache.look_up(texts))) if by_words else encode_texts
+    return encode_texts
+
+
+def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> pa.Array:
+    """The tokenizer's own two steps, without the bookkeeping of a full encoding."""
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    ids, ends = array("I"), array("I", [0])
+    for chunk in chunks.to_numpy(zero_copy_only=False):
+        if chunk.removeprefix(" ").isalpha():
+            tokens = merge(codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SPELLING)[0])
+        else:
+            tokens = [token for word, _ in split(chunk) for token in merge(word)]
+        ids.extend([token.id for token in tokens])
+        ends.append(len(ids))
+    return from_buffers(np.asarray(ends), np.asarray(ids, TOKEN_ID))
 
 
 def _splits_by_word_pattern(definition: dict) -> bool:
