@@ -16,7 +16,6 @@ from mixfacts.columns import (
     CAMPAIGN,
     FEED_KEYS,
     GEO,
-    PRESCRIBER,
     RESPONSE_GEO,
     TOUCHPOINT,
     TOUCHPOINT_FACT,
@@ -29,18 +28,20 @@ from mixfacts.rules import Rules
 
 
 def sum_prescriber_activity(
-    feeds: DataFrame, lookup: DataFrame, census: DataFrame | None = None, by: Sequence[str] = ()
+    feeds: DataFrame,
+    lookup: DataFrame | None,
+    census: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Regional sums of named prescriber feeds; a row counts fully in each of its regions."""
-    rows = feeds.select(*FEED_KEYS, PRESCRIBER, *ACTIVITY_DETAIL, *by, "value")
-    return (
-        attach_regions(rows, lookup, census)
-        .groupBy(*FEED_KEYS, *ACTIVITY_KEYS, *by)
-        .agg(
-            total("value").alias("value"),
-            F.count("*").alias("pairs"),
-            F.lit(False).alias("by_market"),
-        )
+    """Regional sums of named prescriber feeds; a row counts fully in each of its regions.
+
+    Rows that already went through `attach_regions` need no ``lookup``.
+    """
+    paired = feeds if lookup is None else attach_regions(feeds, lookup, census)
+    return paired.groupBy(*FEED_KEYS, *ACTIVITY_KEYS, *by).agg(
+        total("value").alias("value"),
+        F.count("*").alias("pairs"),
+        F.lit(False).alias("by_market"),
     )
 
 
@@ -48,7 +49,7 @@ def sum_market_activity(feeds: DataFrame, links: DataFrame, by: Sequence[str] =
     """Regional sums of named market feeds, both in full and weighted by audience."""
     rows = feeds.select(*FEED_KEYS, "market", *ACTIVITY_DETAIL, *by, "value")
     return (
-        attach_links(rows, links, {"value": total})
+        attach_links(rows, links, {"value": total}, summed_by=[*FEED_KEYS, *ACTIVITY_DETAIL, *by])
         .groupBy(*FEED_KEYS, *ACTIVITY_KEYS, *by)
         .agg(
             total(F.col("value") * F.col("links")).alias("value"),

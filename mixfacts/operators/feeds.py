@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixfacts.columns import DATE, GEO, LOADED_AT
+from mixfacts.columns import DATE, GEO, LOADED_AT, PRESCRIBER_KEYS
 from mixfacts.functions.numbers import nan_to_null, plain_decimal
 from mixfacts.functions.periods import week_start
+from mixfacts.operators.joins import JOIN_KEY, distinct_for_join
 from mixfacts.rules import Rules
 from mixfacts.sources.schemas import MARKET_TABLES, SCHEMAS
 
@@ -15,12 +16,16 @@ def comparable_records(field_activity: DataFrame) -> DataFrame:
     return field_activity.withColumn("value", nan_to_null("value") + 0.0)
 
 
-def distinct_records(field_activity: DataFrame) -> DataFrame:
+def distinct_records(field_activity: DataFrame, salts: DataFrame | None = None) -> DataFrame:
     """Each field-force record once, whichever feeds delivered it and however often.
 
-    Every column but the feed and the arrival time is part of a record, declared or not.
+    Every column but the feed and the arrival time is part of a record, declared or not. Given the
+    prescribers' ``salts``, the records come out partitioned for the join to a large map.
     """
-    return comparable_records(field_activity).drop("feed", LOADED_AT).distinct()
+    records = comparable_records(field_activity).drop("feed", LOADED_AT)
+    if salts is None:
+        return records.distinct()
+    return distinct_for_join(records, PRESCRIBER_KEYS, salts)
 
 
 def snap_to_weeks(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -28,13 +33,15 @@ def snap_to_weeks(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.withColumn(DATE, week_start(DATE, rules.week_anchor))
 
 
-def consolidate(field_activity: DataFrame, rules: Rules) -> DataFrame:
+def consolidate(
+    field_activity: DataFrame, rules: Rules, salts: DataFrame | None = None
+) -> DataFrame:
     """Distinct field-force records, dated by week.
 
     Copies are removed before the dates move: equal contacts on two days of a week are two
     contacts, not one delivered twice.
     """
-    return snap_to_weeks(distinct_records(field_activity), rules)
+    return snap_to_weeks(distinct_records(field_activity, salts), rules)
 
 
 def is_spend(rules: Rules) -> Column:
@@ -76,14 +83,16 @@ def name_feed(rows: DataFrame, table: str) -> DataFrame:
 
 def modelled_columns(rows: DataFrame, table: str, rules: Rules) -> DataFrame:
     """The rows of an input without the columns that are neither declared nor extra dimensions."""
-    others = set(rows.columns).difference(SCHEMAS[table].names, rules.dimensions)
+    others = set(rows.columns).difference(SCHEMAS[table].names, rules.dimensions, [JOIN_KEY])
     return rows.drop(*others) if others else rows
 
 
-def execution_rows(rows: DataFrame, table: str, rules: Rules) -> DataFrame:
+def execution_rows(
+    rows: DataFrame, table: str, rules: Rules, salts: DataFrame | None = None
+) -> DataFrame:
     """What counts as execution in the named activity table, labelled with its feed."""
     if table == "field_activity":
-        rows = consolidate(rows, rules)
+        rows = consolidate(rows, rules, salts)
     rows = modelled_columns(rows, table, rules)
     if table == "tv_ratings":
         rows = tv_airings(rows, rules)

@@ -15,7 +15,13 @@ from mixfacts.columns import (
 )
 from mixfacts.operators.feeds import with_market
 from mixfacts.operators.frames import Measures, combine
-from mixfacts.operators.joins import join_lookup, join_null_safe, join_tallies
+from mixfacts.operators.joins import (
+    fits_broadcast,
+    join_lookup,
+    join_null_safe,
+    join_tallies,
+    shuffle_partitions,
+)
 
 
 def rekey_to_regions(hcp_map: DataFrame) -> DataFrame:
@@ -74,10 +80,19 @@ def place_in_regions(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_lookup(rows, placed(lookup), PRESCRIBER_KEYS, "inner")
 
 
-def attach_links(rows: DataFrame, links: DataFrame, measures: Measures) -> DataFrame:
+def attach_links(
+    rows: DataFrame, links: DataFrame, measures: Measures, summed_by: Sequence[str] = ()
+) -> DataFrame:
     """Pair rows with each link of their market and product, or with a null region.
 
     The rows are combined first. Markets are few, so that leaves little to join, and the largest
     market enters the join with one row per date and code, like any other.
+
+    If the pairs will be summed by region and the columns ``summed_by``, and only the links are
+    small, the shuffle for that sum comes before the join repeats each row for its regions.
     """
-    return join_null_safe(combine(rows, measures), links, MARKET_KEYS, "left")
+    combined = combine(rows, measures)
+    if summed_by and fits_broadcast(links) and not fits_broadcast(rows):
+        # Without a number, Spark would merge partitions by their size before the rows multiply.
+        combined = combined.repartition(shuffle_partitions(rows), *summed_by)
+    return join_null_safe(combined, links, MARKET_KEYS, "left")

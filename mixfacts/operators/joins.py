@@ -9,16 +9,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixfacts.functions.numbers import total
-from mixfacts.operators.frames import Measures, combine
+from mixfacts.operators.frames import Measures, combine, quoted, stack
 from mixfacts.sources.scratch import settle, stage
 
 # Any key outside this many most frequent ones holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
 
+# The keys and the salt in one column, by which `distinct_for_join` partitions its rows.
+JOIN_KEY = "_join_key"
+
 _CENSUS_FRACTION = 0.01
 _SALTS_PER_TASK = 8
 _HASHED_BYTES_PER_TASK = 8 * 2**20
@@ -44,7 +47,8 @@ def join_lookup(
     """Null-safe join of many rows to a lookup, whose size is judged by its input files.
 
     Frequent keys are looked for in ``census``. It defaults to the rows themselves; pass their raw
-    input if they are costly to compute a second time, or the result of `take_census`.
+    input if they are costly to compute a second time, or the result of `take_census`. Rows from
+    `distinct_for_join` are not shuffled again; their census must be the salts that it was given.
     """
     census = rows if census is None else census
     return _join_by_size(rows, lookup, _planned_bytes(lookup), keys, how, census)
@@ -78,6 +82,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return _can_broadcast(lookup, _planned_bytes(lookup))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle before it merges small ones."""
+    return rows.sparkSession._jconf.numShufflePartitions()
+
+
 def take_census(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Count the keys of a sample, in a pass whose ``measures`` add up to those of all rows."""
     sampled = F.col("_sampled")
@@ -87,30 +96,67 @@ def take_census(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFra
     return stage(groups.agg(F.count_if(sampled).alias("_sampled"), *sums))
 
 
+def choose_salts(census: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys, with enough salts to spread them over the session's partitions."""
+    return _share_out_salts(census, keys, shuffle_partitions(census) * _SALTS_PER_TASK)
+
+
+def distinct_for_join(rows: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
+    """The distinct rows and their `JOIN_KEY`, from a shuffle that also serves `join_lookup`.
+
+    ``salts`` come from `choose_salts`. A row's salt follows from its cells, so its copies meet in
+    one task. A key that could overfill a task with copies of one row loses them beforehand.
+    """
+    heavy = F.broadcast(salts.where(F.col("_salts") > _SALTS_PER_TASK))
+    if not heavy.isEmpty():
+        of_heavy_keys = join_null_safe(rows, heavy, keys, "semi").distinct()
+        rows = stack([of_heavy_keys, join_null_safe(rows, heavy, keys, "anti")])
+    salt = F.pmod(F.hash(*map(quoted, rows.columns)), _salt_count())
+    keyed = _with_join_key(_with_salt(rows, keys, salts, salt), keys).repartition(JOIN_KEY)
+
+    # One sort needs less memory than the two hash tables that `distinct` would put into the task.
+    copies = Window.partitionBy(*map(quoted, keyed.columns)).orderBy(F.lit(0))
+    first = keyed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    restored = first.withColumns({key: F.col(JOIN_KEY)[key] for key in keys})
+    return restored.select(*map(quoted, rows.columns), JOIN_KEY)
+
+
 def _join_by_size(
     rows: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, census: DataFrame
 ) -> DataFrame:
     if _can_broadcast(side, size):
         return join_null_safe(rows, F.broadcast(side), keys, how)
 
-    tasks = rows.sparkSession._jconf.numShufflePartitions()
-    frequent = F.broadcast(_share_out_salts(census, keys, tasks * _SALTS_PER_TASK))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = join_null_safe(frame, frequent, keys, "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
+    is_partitioned = JOIN_KEY in rows.columns
+    salts = census if is_partitioned else choose_salts(census, keys)
+    copies = _with_salt(side, keys, salts, F.explode(F.sequence(F.lit(0), _salt_count() - 1)))
+    if size <= shuffle_partitions(rows) * _HASHED_BYTES_PER_TASK:
+        copies = copies.hint("shuffle_hash")
+    if is_partitioned:
+        return rows.join(_with_join_key(copies, keys), JOIN_KEY, how).drop(JOIN_KEY)
 
     # Dates spread a key's rows and the partition number spreads exact copies. Unlike a random draw,
     # both come out the same when a task is retried.
     dates = (name for name, kind in rows.dtypes if kind == "date")
-    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *dates), salts))
-    copies = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
-    if size <= tasks * _HASHED_BYTES_PER_TASK:
-        copies = copies.hint("shuffle_hash")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *dates), _salt_count())
+    spread = _with_salt(rows, keys, salts, salt)
     return join_null_safe(spread, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _with_salt(rows: DataFrame, keys: Sequence[str], salts: DataFrame, salt: Column) -> DataFrame:
+    marked = join_null_safe(rows, F.broadcast(salts), keys, "left")
+    return marked.withColumn("_salt", salt).drop("_salts")
+
+
+def _salt_count() -> Column:
+    return F.coalesce("_salts", F.lit(1))
+
+
+def _with_join_key(salted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move the keys and the salt into a struct, in which a null equals a null."""
+    return salted.withColumn(JOIN_KEY, F.struct(*keys, "_salt")).drop(*keys, "_salt")
+
+
 def _share_out_salts(rows: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
     """The most frequent keys, each with a number of ``_salts`` in proportion to its rows.
 

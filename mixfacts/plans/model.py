@@ -6,7 +6,7 @@ from os import PathLike, fspath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixfacts.columns import FEED_KEYS
+from mixfacts.columns import FEED_KEYS, PRESCRIBER_KEYS
 from mixfacts.concurrency import concurrently, shared_property
 from mixfacts.operators import (
     activity,
@@ -19,7 +19,7 @@ from mixfacts.operators import (
     sheets,
 )
 from mixfacts.operators.frames import stack, stack_named
-from mixfacts.operators.joins import fits_broadcast
+from mixfacts.operators.joins import choose_salts, fits_broadcast
 from mixfacts.operators.reconciliation import reconcile
 from mixfacts.operators.units import classify_units
 from mixfacts.rules import Rules
@@ -103,19 +103,32 @@ class DataModel:
         labelled = (feeds.name_feed(rows, t) for t, rows in self.inputs.named(*tables).items())
         return stack(rows.select(*FEED_KEYS, *columns) for rows in labelled)
 
-    def execution_feeds(self, *tables: str) -> DataFrame:
+    def execution_feeds(self, *tables: str, salts: DataFrame | None = None) -> DataFrame:
         """The rows of activity tables that count as execution, labelled with their feed."""
         dimensions = self.rules.dimensions
         loaded = ((t, self.inputs.with_extras(t, dimensions)) for t in self.inputs.named(*tables))
-        return stack(feeds.execution_rows(rows, table, self.rules) for table, rows in loaded)
+        return stack(feeds.execution_rows(rows, table, self.rules, salts) for table, rows in loaded)
+
+    @shared_property
+    def field_pairs(self) -> DataFrame:
+        """The consolidated field records, each paired with its regions or with a null region.
+
+        If the map is too large to broadcast, one shuffle serves both to remove copies and to join.
+        """
+        salts = None
+        if not fits_broadcast(self.lookup):
+            salts = choose_salts(self.inputs["field_activity"], PRESCRIBER_KEYS)
+        records = self.execution_feeds("field_activity", salts=salts)
+        return geography.attach_regions(records, self.lookup, salts)
 
     def sum_activity(self, *tables: str) -> DataFrame:
-        """Regional sums of some activity tables, with one join per route to the regions."""
+        """Regional sums of some activity tables, each by its route to the regions."""
         sums, by = [], self.rules.dimensions
-        if by_prescriber := [table for table in tables if table in PRESCRIBER_TABLES]:
-            rows = self.execution_feeds(*by_prescriber)
-            census = stack(self.inputs[table] for table in by_prescriber)
-            sums.append(activity.sum_prescriber_activity(rows, self.lookup, census, by))
+        if "field_activity" in tables:
+            sums.append(activity.sum_prescriber_activity(self.field_pairs, lookup=None, by=by))
+        if "hcp_activity" in tables:
+            rows = self.execution_feeds("hcp_activity")
+            sums.append(activity.sum_prescriber_activity(rows, self.lookup, by=by))
         if by_market := [table for table in tables if table in MARKET_TABLES]:
             rows = self.execution_feeds(*by_market)
             sums.append(activity.sum_market_activity(rows, self.links, by))

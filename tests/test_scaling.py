@@ -1,17 +1,25 @@
 """Properties of the physical plans that keep the jobs viable on large, skewed data."""
 
+import math
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from mixfacts import DataModel, Inputs, Rules
 from mixfacts.jobs import JOBS
 from mixfacts.operators.distribution import with_totals_above
-from mixfacts.operators.joins import join_lookup, join_null_safe, join_summary
+from mixfacts.operators.joins import (
+    choose_salts,
+    distinct_for_join,
+    join_lookup,
+    join_null_safe,
+    join_summary,
+)
 from mixfacts.operators.sales import regional_sales
 from tests.compare import assert_same_table, plan_of, rows_of
-from tests.tables import frame
+from tests.tables import frame, input_frame
 
 
 def skewed(spark, hot_key):
@@ -72,6 +80,74 @@ def test_with_a_large_map_the_sales_lines_are_shuffled_once(dirty):
     assert plan.count("Exchange hashpartitioning") == 4
 
 
+def test_with_a_large_map_the_field_records_are_shuffled_once(dirty):
+    contacts = input_frame(dirty.spark, "field_activity", *({"id": str(n)} for n in range(5000)))
+    tables = {"field_activity": contacts, "hcp_map": dirty.inputs["hcp_map"]}
+    sums = DataModel(Inputs.from_frames(dirty.spark, tables)).sum_activity("field_activity")
+    # Two of them move the map, and one the regional sums.
+    assert plan_of(sums).count("Exchange hashpartitioning") == 4
+
+
+@pytest.mark.parametrize("salt_count", [3, 30])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_sharing_a_shuffle_with_the_join_removes_just_the_copies(
+    shuffling_spark, salt_count, copies
+):
+    keys, amounts = [None, "", "a", "A", "unlisted"], [None, math.nan, 0.0, -0.0, 1.5]
+    cells = [(key, amount) for key in keys for amount in amounts]
+    rows = frame(shuffling_spark, "key string, `odd.name` double", cells * copies)
+    entries = [(None, 1), ("", None), ("a", 2), ("a", 2), ("a", 3), ("A", 4)]
+    lookup = frame(shuffling_spark, "key string, entry int", entries)
+    salts = frame(shuffling_spark, "key string, _salts int", [(None, salt_count), ("a", 2)])
+    assert_same_table(
+        join_lookup(distinct_for_join(rows, ["key"], salts), lookup, ["key"], census=salts),
+        join_null_safe(rows.distinct(), lookup, ["key"], "left"),
+    )
+
+
+@pytest.mark.parametrize("hot_key", ["pool", None])
+@pytest.mark.parametrize("all_copies", [False, True])
+def test_a_hot_key_fills_no_task_that_removes_copies(spark, hot_key, all_copies):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows, _ = skewed(session, hot_key)
+    is_copy = F.col("key").eqNullSafe(hot_key) & F.lit(all_copies)
+    rows = rows.withColumn("visit", F.when(~is_copy, F.monotonically_increasing_id()))
+    distinct = distinct_for_join(rows, ["key"], choose_salts(rows, ["key"]))
+    assert len(distinct.toArrow()) == (40_001 if all_copies else 60_000)
+    shuffle = distinct._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    sizes = list(shuffle.head().mapStats().get().bytesByPartitionId())
+    assert max(sizes) < sum(sizes) / 8
+    assert shuffle.head().getRuntimeStatistics().rowCount().get() == distinct.count()
+
+
+def test_field_sums_by_extra_columns_do_not_depend_on_the_map_size(spark, shuffling_spark, drawn):
+    contacts = drawn.inputs["field_activity"].withColumns(
+        {"rep": F.nullif("feed", F.lit("")), "month": F.month("loaded_at")}
+    )
+    tables = {"field_activity": contacts.toArrow(), "hcp_map": drawn.inputs["hcp_map"].toArrow()}
+
+    def sums(session):
+        frames = {name: session.createDataFrame(rows) for name, rows in tables.items()}
+        model = DataModel(Inputs.from_frames(session, frames), Rules(dimensions=["month"]))
+        return model.sum_activity("field_activity")
+
+    assert_same_table(sums(shuffling_spark), sums(spark))
+
+
+def test_market_rows_are_not_shuffled_after_they_multiply(spark, shuffling_spark, drawn_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    tables = "tv_ratings", "digital_media", "consumer_mail"
+    early, late = (
+        DataModel(Inputs.from_folder(each, drawn_folder)).sum_activity(*tables)
+        for each in (session, shuffling_spark)
+    )
+    after_join, join, _ = plan_of(early).partition("BroadcastHashJoin")
+    assert join and "Exchange" not in after_join
+    assert_same_table(early, late)
+
+
 def test_facts_are_priced_without_a_shuffle(usual):
     assert "Exchange hashpartitioning" not in plan_of(usual.touchpoint_facts)
 
