field_spend_by_prescriber: consolidate and place the field records once

Symptom: The job shuffled 583 MB for 0.12 GB of input.
Evidence: After the rates were computed, the field records were de-duplicated a second time (94 MB), then summed and joined to the map again (73 MB).
Fix: The records are staged once with their regions, and both the regional sums and the prescriber costs read that table. The map is not broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 1384 s, shuffle 5.48 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.98 GB, longest task 10 -> 29 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 6097 -> 4617 s, shuffle 27.59 -> 15.34 GB, spill 6.90 -> 0.00 GB, read 8.69 -> 11.87 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1237 -> 1231 s, shuffle 4.81 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.74 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -22,8 +22,8 @@ from mixfacts.columns import (
 from mixfacts.functions.numbers import is_positive, total
 from mixfacts.functions.periods import count_days_in_semester, semester_label, week_start
 from mixfacts.operators.frames import all_present, report_names, stack, sum_by
-from mixfacts.operators.geography import placed
-from mixfacts.operators.joins import join_null_safe, join_summary
+from mixfacts.operators.geography import attach_regions, placed
+from mixfacts.operators.joins import join_summary
 from mixfacts.operators.sales import is_new_channel
 from mixfacts.rules import Rules
 
@@ -60,25 +60,28 @@ def reach_and_frequency(field_activity: DataFrame, lookup: DataFrame, rules: Rul
     )
 
 
-def cost_by_prescriber(records: DataFrame, lookup: DataFrame, rates: DataFrame) -> DataFrame:
+def cost_by_prescriber(records: DataFrame, lookup: DataFrame | None, rates: DataFrame) -> DataFrame:
     """What consolidated field records cost under the given rates, by prescriber and semester.
 
     A record is paid for once in each of its prescriber's regions, as in the regional facts.
+    Records that already went through `attach_regions` need no ``lookup``.
     """
-    valued = records.where(all_present(*ACTIVITY_DETAIL, "value"))
+    paired = records if lookup is None else attach_regions(records, lookup)
+    valued = placed(paired).where(all_present(*ACTIVITY_DETAIL, "value"))
     dated = valued.withColumn("semester", semester_label(DATE))
     costs = (
         join_summary(dated, sum_by(rates, SEMESTER_KEYS, "cost_per_exec"), SEMESTER_KEYS)
-        .groupBy(*PRESCRIBER_KEYS, "semester")
+        .groupBy(*PRESCRIBER_KEYS, "semester", GEO)
         .agg(
             F.count("*").alias("records"),
             F.sum(F.col("value") * F.col("cost_per_exec")).alias("cost"),
         )
     )
-    regions = placed(lookup).groupBy(*PRESCRIBER_KEYS).agg(F.count("*").alias("regions"))
-    spend = (F.col("cost") * F.col("regions")).alias("spend")
-    charged = join_null_safe(costs, regions, PRESCRIBER_KEYS)
-    return report_names(charged.select(*PRESCRIBER_KEYS, "semester", "records", spend))
+    # Each of a prescriber's regions has all of the records, so any one of them gives their number.
+    charged = costs.groupBy(*PRESCRIBER_KEYS, "semester").agg(
+        F.max("records").alias("records"), F.sum("cost").alias("spend")
+    )
+    return report_names(charged)
 
 
 def credit_last_touch(

@@ -96,10 +96,11 @@ def field_reach_and_frequency(spark: SparkSession, source: Source) -> DataFrame:
 def field_spend_by_prescriber(spark: SparkSession, source: Source) -> DataFrame:
     """What field activity cost for each prescriber, at the semester budgets' unit costs."""
     model = open_model(spark, source)
+    # The rates rest on the same pairs, so those are staged first.
+    pairs = model.stage_field_pairs()
     rates = model.semester_rates
-    records = model.execution_feeds("field_activity")
-    adjusted = apply_unit_rule(records, rule_of(model.unit_rules, "field_activity"), model.rules)
-    return field_force.cost_by_prescriber(adjusted, model.lookup, rates)
+    adjusted = apply_unit_rule(pairs, rule_of(model.unit_rules, "field_activity"), model.rules)
+    return field_force.cost_by_prescriber(adjusted, lookup=None, rates=rates)
 
 
 def last_touch_attribution(

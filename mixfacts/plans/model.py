@@ -25,14 +25,14 @@ from mixfacts.operators.units import classify_units
 from mixfacts.rules import Rules
 from mixfacts.sources.catalog import Inputs
 from mixfacts.sources.schemas import MARKET_TABLES, PRESCRIBER_TABLES, SALES_TABLES
-from mixfacts.sources.scratch import materialize, new_folder, settle
+from mixfacts.sources.scratch import materialize, new_folder, settle, stage
 
 
 class DataModel:
     """The tables of one run. Each is built when first asked for, from only the inputs it needs.
 
     Tables that several steps read are materialized, so asking for one can start Spark jobs. All
-    of those are sums; the large inputs are never cached or copied. Jobs store their results under
+    of those are sums, unless a job asks to `stage_field_pairs`. Jobs store their results under
     ``output``, which defaults to a new folder inside ``spark.checkpoint.dir``.
     """
 
@@ -121,6 +121,11 @@ class DataModel:
         records = self.execution_feeds("field_activity", salts=salts)
         return geography.attach_regions(records, self.lookup, salts)
 
+    def stage_field_pairs(self) -> DataFrame:
+        """Compute `field_pairs` once, for the caller and for any regional sums asked for later."""
+        self.field_pairs = stage(self.field_pairs)
+        return self.field_pairs
+
     def sum_activity(self, *tables: str) -> DataFrame:
         """Regional sums of some activity tables, each by its route to the regions."""
         sums, by = [], self.rules.dimensions

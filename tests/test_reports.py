@@ -6,6 +6,7 @@ import pytest
 
 from mixfacts import DataModel, Inputs
 from mixfacts.analytics import queries
+from mixfacts.analytics.field_force import cost_by_prescriber
 from mixfacts.models.queries import response_model_panel
 from mixfacts.plans.queries import prescriber_total_channel
 from tests.compare import rows_of
@@ -113,6 +114,28 @@ def test_the_field_budget_reaches_prescribers_pro_rata(brand):
     assert rows_of(report(queries.field_spend_by_prescriber, brand)) == [("a", 2, 75), ("b", 1, 25)]
 
 
+def test_a_field_record_counts_once_but_is_paid_for_in_each_region(spark, model_of):
+    priced = [{}, {"feed": "resent"}, {"value": 2}, {"id": None, "value": 4}]
+    unpriced = [{"value": None}, {"day": None}, {"touchpoint": "lunch"}, {"id": "b"}, {"id": "c"}]
+    regions_of_a = [{}, {}, {"region": "R2"}, {"region": None}]
+    model = model_of(
+        hcp_map=[*regions_of_a, {"id": None}, {"id": "b", "region": None}],
+        field_activity=priced + unpriced,
+        sell_out=[{}],
+        rx_funnel=[{}],
+        budget_semester=[{}],
+    )
+    expected = [(None, "P3", "H22021", 1, 40), ("a", "P3", "H22021", 2, 60)]
+    assert rows_of(queries.field_spend_by_prescriber(spark, model)) == expected
+    records = model.execution_feeds("field_activity")
+    assert rows_of(cost_by_prescriber(records, model.lookup, model.semester_rates)) == expected
+
+
+def test_without_field_records_no_prescriber_is_charged(spark, model_of):
+    model = model_of(hcp_map=[{}], sell_out=[{}], rx_funnel=[{}], budget_semester=[{}])
+    assert queries.field_spend_by_prescriber(spark, model).isEmpty()
+
+
 def test_a_prescribers_total_is_continuing_plus_new(brand):
     totals = report(prescriber_total_channel, brand)
     assert rows_of(totals, "period_start", "value", "volume")[-1] == (SATURDAY, 250, 8)

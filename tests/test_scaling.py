@@ -148,6 +148,16 @@ def test_market_rows_are_not_shuffled_after_they_multiply(spark, shuffling_spark
     assert_same_table(early, late)
 
 
+def test_prescriber_costs_and_regional_sums_share_one_pass_over_the_field_records(
+    spark, drawn_folder
+):
+    model = DataModel(Inputs.from_folder(spark, drawn_folder))
+    costs = JOBS["field_spend_by_prescriber"](spark, model)
+    assert set(costs.inputFiles()) == set(model.sum_activity("field_activity").inputFiles())
+    assert costs.inputFiles() and not any(drawn_folder in path for path in costs.inputFiles())
+    assert plan_of(costs).count("Exchange hashpartitioning") == 2
+
+
 def test_facts_are_priced_without_a_shuffle(usual):
     assert "Exchange hashpartitioning" not in plan_of(usual.touchpoint_facts)
 
