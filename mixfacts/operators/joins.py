field_spend_by_prescriber: pick out heavy prescribers with a filter

Symptom: With 211 partitions, the task that shuffles field records peaked at 88 MB, above the job's 80 MB before that shuffle was shared.
Evidence: It held two broadcast tables, one to find the heavy prescribers and one for their salts.
Fix: The salts are joined once, and a filter on them separates the heavy prescribers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 1384 s, shuffle 5.48 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.98 GB, longest task 10 -> 29 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 6097 -> 4617 s, shuffle 27.59 -> 15.34 GB, spill 6.90 -> 0.00 GB, read 8.69 -> 11.87 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1237 -> 1231 s, shuffle 4.81 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.74 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -107,12 +107,13 @@ def distinct_for_join(rows: DataFrame, keys: Sequence[str], salts: DataFrame) ->
     ``salts`` come from `choose_salts`. A row's salt follows from its cells, so its copies meet in
     one task. A key that could overfill a task with copies of one row loses them beforehand.
     """
-    heavy = F.broadcast(salts.where(F.col("_salts") > _SALTS_PER_TASK))
-    if not heavy.isEmpty():
-        of_heavy_keys = join_null_safe(rows, heavy, keys, "semi").distinct()
-        rows = stack([of_heavy_keys, join_null_safe(rows, heavy, keys, "anti")])
+    marked = join_null_safe(rows, F.broadcast(salts), keys, "left")
+    is_heavy = _salt_count() > _SALTS_PER_TASK
+    if not salts.where(is_heavy).isEmpty():
+        marked = stack([marked.where(is_heavy).distinct(), marked.where(~is_heavy)])
     salt = F.pmod(F.hash(*map(quoted, rows.columns)), _salt_count())
-    keyed = _with_join_key(_with_salt(rows, keys, salts, salt), keys).repartition(JOIN_KEY)
+    salted = marked.withColumn("_salt", salt).drop("_salts")
+    keyed = _with_join_key(salted, keys).repartition(JOIN_KEY)
 
     # One sort needs less memory than the two hash tables that `distinct` would put into the task.
     copies = Window.partitionBy(*map(quoted, keyed.columns)).orderBy(F.lit(0))

@@ -121,6 +121,12 @@ def test_a_hot_key_fills_no_task_that_removes_copies(spark, hot_key, all_copies)
     assert shuffle.head().getRuntimeStatistics().rowCount().get() == distinct.count()
 
 
+def test_heavy_keys_are_told_apart_without_a_further_join(shuffling_spark):
+    rows, _ = skewed(shuffling_spark, "pool")
+    salts = frame(shuffling_spark, "key string, _salts int", [("pool", 30), ("7", 2)])
+    assert plan_of(distinct_for_join(rows, ["key"], salts)).count("BroadcastHashJoin") == 2
+
+
 def test_field_sums_by_extra_columns_do_not_depend_on_the_map_size(spark, shuffling_spark, drawn):
     contacts = drawn.inputs["field_activity"].withColumns(
         {"rep": F.nullif("feed", F.lit("")), "month": F.month("loaded_at")}
